@@ -1,0 +1,21 @@
+"""Running the streaming jobs on recorded datasets."""
+
+from pyspark.sql import DataFrame
+
+from tickshelf.plans.workspace import Workspace
+from tickshelf.sources.datasets import FEED_SCHEMAS, read_dataset
+from tickshelf.streaming.inbox import Inbox
+
+
+def open_inbox(workspace: Workspace, dataset: str, purpose: str = "replay") -> Inbox:
+    """The workspace's inbox for a dataset's feed, with that feed's declared schema."""
+    name = workspace.name(f"{dataset}_{purpose}_inbox")
+    return Inbox(workspace.spark, name, FEED_SCHEMAS[dataset])
+
+
+def replay_dataset(
+    workspace: Workspace, data_dir: str, dataset: str, commits: int, arrival_column: str = "seq"
+) -> DataFrame:
+    """All rows of a dataset, unchanged, as a stream that brings them in order of arrival."""
+    recording = read_dataset(workspace.spark, data_dir, dataset)
+    return open_inbox(workspace, dataset).replay(recording, arrival_column, commits)
