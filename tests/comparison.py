@@ -14,10 +14,14 @@ _EXTREME_NUMBER = re.compile(
 
 
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:
-    """Run a query with every dataset of the folder as a view."""
+    """Run a query over the datasets of a folder.
+
+    They are loaded first, because DuckDB trusts Parquet statistics, which leave NaN out.
+    """
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM read_parquet('{file}')")
+            if re.search(rf"\b{file.stem}\b", query):
+                connection.execute(f"CREATE TABLE {file.stem} AS FROM read_parquet('{file}')")
         return pa.table(connection.sql(query))
 
 

@@ -4,7 +4,8 @@ WITH booked AS (
            TRY_CAST(amount::VARCHAR AS DECIMAL(19, 4)) AS amount
     FROM trades t
     WHERE symbol IS NOT NULL AND ts IS NOT NULL AND side IN ('buy', 'sell')
-      AND t.price > 0 AND t.price < 1e9 AND t.amount > 0 AND t.amount < 1e9
+      AND isfinite(t.price) AND t.price > 0 AND t.price < 1e9
+      AND isfinite(t.amount) AND t.amount > 0 AND t.amount < 1e9
 ), running AS (
     SELECT *, if(side = 'buy', 1, -1) AS direction,
            sum(amount) OVER (PARTITION BY account_id, symbol, side ORDER BY ts, seq) AS through,

@@ -5,7 +5,7 @@ For every day and every segment, which is a venue and a client tier:
 1. Learn the tier's chance of dealing with us at any markup, from the offers of earlier days.
 2. Find the markup that earns most over the segment's hedging cost so far, and move the previous
    day's markup a limited step towards it. The cycle starts from the pricing rules in force.
-3. Evaluate the new markup against the rules' on that day's trades. The judge is a second model,
+3. Evaluate the new markup against the rules' on that day's trades. This uses a second model,
    fitted only to the offers from that day on, none of which had a say in the choice.
 
 The response model is a function of a few sums, so the models of all days come from running
@@ -44,7 +44,7 @@ def pricing_optimization_cycle(
     """Reset the markups by venue and tier day after day, and compare the profit with the rules'.
 
     Each row is one day of one segment. Its profits are expected values, with that day's turnover
-    taken as the business on offer; they are null where too few offers remain to judge by. The
+    taken as the business on offer; they are null where too few later offers remain. The
     final markups are written to ``proposed_rules``, in the form of ``pricing_rules``.
     """
     trades, quotes, offers, accounts, rules = (
@@ -134,9 +134,8 @@ def response_models(offers: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def reset_markups(days: DataFrame, max_step_bps: float) -> DataFrame:
     """Add each day's ``markup_bps``: the previous one, moved a step towards the best one."""
-    earlier_days = (
-        Window.partitionBy(*_SEGMENT).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy(*_SEGMENT).orderBy("trade_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def appraised(markup: Column) -> Column:
         margin = _accept_chance(F.col("learned"), markup) * (markup - F.col("usual_cost_bps"))
@@ -197,11 +196,12 @@ def _fit(sums: Column) -> Column:
     variance = (sums["gap_squares"] - won * won_mean**2 - lost * lost_mean**2) / (count - 2)
     slope = F.try_divide(won_mean - lost_mean, variance)
     rival_mean = sums["rivals"] / count
+    rival_variance = F.greatest(sums["rival_squares"] / count - rival_mean**2, F.lit(0.0))
     model = F.struct(
         (F.log(won / lost) - slope * (won_mean + lost_mean) / 2).alias("intercept"),
         slope.alias("slope"),
         rival_mean.alias("rival_mean"),
-        F.greatest(sums["rival_squares"] / count - rival_mean**2, F.lit(0.0)).alias("rival_variance"),
+        rival_variance.alias("rival_variance"),
     )
     return F.when(variance > 0, model)
 

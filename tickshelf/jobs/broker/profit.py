@@ -1,6 +1,6 @@
 """Profit and loss, in exact decimal arithmetic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickshelf.functions.numbers import clamp, is_positive
@@ -27,7 +27,7 @@ def daily_broker_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     running totals go over one row per day.
     """
     trades = _booked(read_dataset(spark, data_dir, "trades"))
-    taken = F.when(F.col("is_buy"), -F.col("amount")).otherwise(F.col("amount"))
+    taken = F.when(F.col("direction") > 0, -F.col("amount")).otherwise(F.col("amount"))
     days = trades.groupBy(utc_date("ts").alias("trade_date"), "symbol").agg(
         F.count("*").alias("trade_count"),
         F.sum(taken).alias("taken"),
@@ -53,40 +53,42 @@ def daily_broker_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each client's realized profit and open position per symbol, first in, first out.
 
-    No buy has to be paired with a sell. The matched units are simply the first ones on either
-    side, so a running total tells how much of each trade is among them.
+    No buy has to be paired with a sell: the matched units are simply the first ones on either
+    side. So each holding is walked through with all sells before all buys, and a running balance
+    tells how much of the other side is still unmatched when a trade's turn comes.
     """
     holding = ["account_id", "symbol"]
+    is_buy, amount = F.col("direction") > 0, F.col("amount")
+    signed_amount = F.when(is_buy, amount).otherwise(-amount)
     trades = _booked(read_dataset(spark, data_dir, "trades")).where(F.col("account_id").isNotNull())
-    is_buy, amount = F.col("is_buy"), F.col("amount")
-    bought, sold = F.when(is_buy, amount).otherwise(0), F.when(is_buy, 0).otherwise(amount)
     totals = {
-        "bought_before": Running("sum", bought, "before"),
-        "sold_before": Running("sum", sold, "before"),
-        "bought": Running("sum", bought, "all"),
-        "sold": Running("sum", sold, "all"),
+        "balance": Running("sum", signed_amount, "before"),
+        "bought": Running("sum", F.when(is_buy, amount), "all"),
     }
 
-    def position(value: Column) -> Column:
-        return F.zeroifnull(value).cast(_POSITION)
-
-    matched = position(F.least("bought", "sold"))
-    ahead = position(F.when(is_buy, F.col("bought_before")).otherwise(F.col("sold_before")))
-    matched_value = clamp(matched - ahead, 0, amount).cast(_QUANTITY) * F.col("price")
-    proceeds = F.when(is_buy, -matched_value).otherwise(matched_value)
+    balance, bought = (F.zeroifnull(name).cast(_POSITION) for name in totals)
+    unmatched = F.when(is_buy, -balance).otherwise(bought + balance)
+    matched = F.col("matched")
     return (
-        with_running(trades, holding, ["ts", "seq"], totals)
+        with_running(trades, holding, ["direction", "ts", "seq"], totals)
+        .withColumn("matched", clamp(unmatched, 0, amount).cast(_QUANTITY))
         .groupBy(*holding)
         .agg(
-            F.max(matched).cast("decimal(28, 4)").alias("matched_amount"),
-            F.sum(proceeds).cast("decimal(38, 8)").alias("realized_pnl"),
-            F.sum(bought - sold).cast("decimal(28, 4)").alias("open_amount"),
+            F.zeroifnull(F.sum(F.when(is_buy, matched))).alias("matched_amount"),
+            F.sum(F.when(is_buy, -matched).otherwise(matched) * F.col("price")).alias("proceeds"),
+            F.sum(signed_amount).alias("open_amount"),
+        )
+        .select(
+            *holding,
+            F.col("matched_amount").cast("decimal(28, 4)"),
+            F.col("proceeds").cast("decimal(38, 8)").alias("realized_pnl"),
+            F.col("open_amount").cast("decimal(28, 4)"),
         )
     )
 
 
 def _booked(trades: DataFrame) -> DataFrame:
-    """The plausible buys and sells, with price and amount rounded half up to four decimals."""
+    """The plausible buys (direction 1) and sells (-1), taken half up to four decimals."""
     plausible = is_positive("price", _IMPLAUSIBLE) & is_positive("amount", _IMPLAUSIBLE)
     return (
         in_series(trades)
@@ -96,7 +98,7 @@ def _booked(trades: DataFrame) -> DataFrame:
             "ts",
             "symbol",
             "account_id",
-            (F.col("side") == "buy").alias("is_buy"),
+            F.when(F.col("side") == "buy", 1).otherwise(-1).alias("direction"),
             F.col("price").cast(_QUANTITY),
             F.col("amount").cast(_QUANTITY),
         )

@@ -50,7 +50,7 @@ def resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
         "copy_no": Running("sum", F.lit(1), "before"),
     }
     return (
-        with_running(trades.select("seq", *_TRADE_IDENTITY), _TRADE_IDENTITY, ["seq"], earlier_copies)
+        with_running(trades, _TRADE_IDENTITY, ["seq"], earlier_copies)
         .where(F.col("original_seq").isNotNull())
         .select("seq", "symbol", "ts", "original_seq", "copy_no")
     )

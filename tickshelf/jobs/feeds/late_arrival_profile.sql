@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    SELECT ts,
+           max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
     FROM trades
     WHERE ts IS NOT NULL
 ), delays AS (

@@ -39,7 +39,7 @@ class MarketFeed:
 
     def ingest(self, messages: DataFrame) -> None:
         """Store each message once, however often it comes: as a trade, or as a reject."""
-        with cached(self._decoder.decode(messages)) as decoded:
+        with cached(self._decoder.decode(messages.dropDuplicates(["msg_id"]))) as decoded:
             is_good = F.col("status") == OK
             self.rejects.add(decoded.where(~is_good).select(*self.rejects.schema.names))
             merge(self.trades, decoded.where(is_good).select(*self.trades.schema.names))

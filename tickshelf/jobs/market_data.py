@@ -1,5 +1,7 @@
 """What the jobs agree on about trades and quotes: which rows count, and how they are stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tickshelf.tables import Layout, TimeSeriesTable, create_table
 TRADE_COLUMNS = ("seq", "symbol", "price", "amount", "ts")
 
 MONTHLY = Layout(time_column="ts", sequence_column="seq", unit="month")
-MONTHLY_INDEXED = Layout(time_column="ts", sequence_column="seq", unit="month", index_column="symbol")
+MONTHLY_INDEXED = replace(MONTHLY, index_column="symbol")
 
 
 def store_trades(

@@ -6,7 +6,8 @@ WITH used AS (
 ), books AS (
     SELECT q.seq, q.symbol, q.ts, latest.venue_id, latest.bid, latest.ask
     FROM used q
-    JOIN (SELECT DISTINCT symbol, day, venue_id FROM used) v ON q.symbol = v.symbol AND q.day = v.day
+    JOIN (SELECT DISTINCT symbol, day, venue_id FROM used) v
+        ON q.symbol = v.symbol AND q.day = v.day
     ASOF JOIN used latest
         ON q.symbol = latest.symbol AND q.day = latest.day AND v.venue_id = latest.venue_id
         AND q.place >= latest.place

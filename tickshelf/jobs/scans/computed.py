@@ -39,7 +39,7 @@ def arithmetic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_renderings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trade's time as epoch microseconds, as a millisecond client sees it, and as text."""
+    """Give each trade's time as epoch microseconds, cut down to milliseconds, and as text."""
     client_ts = period_start("ts", "millisecond")
     return read_dataset(spark, data_dir, "trades").select(
         "seq",

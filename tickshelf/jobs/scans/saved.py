@@ -34,7 +34,9 @@ def saved_period_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
         _matches(read_dataset(spark, data_dir, "trades"), scans)
         .groupBy("scan_id")
-        .agg(F.count("*").alias("hits"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("hits"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
     )
     valid = F.col("range_start").isNotNull()
     return scans.join(totals, "scan_id", "left").select(
@@ -59,12 +61,13 @@ def saved_range_scans(
     """
     has_from, has_to = F.col("range_from").isNotNull(), F.col("range_to").isNotNull()
     is_malformed = F.col("range_start").isNull() | F.col("range_end").isNull()
+    reason = F.when(has_from != has_to, "one_ended").when(is_malformed, "malformed")
     ranges = checkpoint(
         read_dataset(spark, data_dir, "saved_scans")
         .where(has_from | has_to)
         .withColumn("range_start", literal_start("range_from"))
         .withColumn("range_end", shift(literal_start("range_to"), 1))
-        .withColumn("reason", F.when(has_from != has_to, "one_ended").when(is_malformed, "malformed"))
+        .withColumn("reason", reason)
     )
     rejected = ranges.dropna(subset="reason").select("scan_id", "range_from", "range_to", "reason")
     name = Workspace.open(spark, database).name("rejected_scans")
@@ -83,7 +86,8 @@ def saved_range_scans(
 
 def _narrowed(trades: DataFrame, scans: DataFrame, hits_per_scan: int) -> DataFrame:
     """The scans with their ``match_count``, cut down to the last hours that hold enough hits."""
-    hourly = _matches(trades, scans).groupBy("scan_id", period_start("ts", "hour").alias("hour")).count()
+    hour = period_start("ts", "hour").alias("hour")
+    hourly = _matches(trades, scans).groupBy("scan_id", hour).count()
     from_the_end = F.sum("count").over(Window.partitionBy("scan_id").orderBy(F.desc("hour")))
     reach = (
         hourly.withColumn("needed", from_the_end - F.col("count") < hits_per_scan)

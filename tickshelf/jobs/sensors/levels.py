@@ -23,7 +23,9 @@ def sensor_clipped_baseline(
         .distinct()
     )
     clipped = clip_outliers(readings, ["sensor"], "temperature", deviations=deviations)
-    return clipped.withColumnsRenamed({"passes": "rounds", "mean": "baseline", "deviation": "noise"})
+    return clipped.withColumnsRenamed(
+        {"passes": "rounds", "mean": "baseline", "deviation": "noise"}
+    )
 
 
 def approx_sensor_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,8 @@ def nightly_table_upkeep(
     correct_trades(table, read_dataset(spark, data_dir, "trade_corrections"))
     drop_before(table, cutoff)
 
-    notional = F.when(is_positive("price") & is_positive("amount"), F.col("price") * F.col("amount"))
+    is_valid = is_positive("price") & is_positive("amount")
+    notional = F.when(is_valid, F.col("price") * F.col("amount"))
     return (
         table.read(with_origin=True)
         .groupBy("partition_start", "symbol")

@@ -35,7 +35,8 @@ def load_hourly_sensor_table(
     The time at which a reading was received is an ordinary column.
     """
     layout = Layout(time_column="measured_at", unit="hour")
-    readings = read_dataset(spark, data_dir, "sensor_readings").dropDuplicates(["seq", "measured_at"])
+    readings = read_dataset(spark, data_dir, "sensor_readings")
+    readings = readings.dropDuplicates(["seq", "measured_at"])
     name = Workspace.open(spark, database).name("sensor_readings")
     return create_table(name, readings, layout, if_absent=True).read(with_origin=True).drop(COMMIT)
 

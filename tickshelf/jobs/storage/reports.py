@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tickshelf.functions.periods import between
 from tickshelf.functions.rendering import client_time_text, iso_text, trade_line
 from tickshelf.jobs.market_data import MONTHLY_INDEXED, TRADE_COLUMNS, is_notable, store_trades
-from tickshelf.plans.sharing import checkpoint
+from tickshelf.plans.sharing import cached, checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
 from tickshelf.sources.text_export import export_lines
 from tickshelf.tables.sql import create_table_as, query_table
 
-RECEIVED_TRADES_SQL = "SELECT seq, symbol, price, amount, ts FROM {received}"
+RECEIVED_TRADES_SQL = "SELECT * FROM {received}"
 
 NOTABLE_TRADES_SQL = """
 SELECT seq, symbol, price, amount, ts
@@ -54,8 +54,8 @@ def trades_store_filter_report(
         .where(is_notable(price_above, amount_above))
         .select(*TRADE_COLUMNS, trade_line(iso_text("ts")).alias("line"))
     )
-    hits = checkpoint(hits)
-    export_lines(workspace.name(f"{table}_report"), hits, trades.layout.order, F.col("line"))
+    with cached(hits):
+        export_lines(workspace.name(f"{table}_report"), hits, trades.layout.order, F.col("line"))
     return hits
 
 

@@ -106,7 +106,7 @@ def roll_up(trades: TimeSeriesTable, summary_name: str, keep_from: str) -> TimeS
 def _daily_summaries(trades: DataFrame) -> DataFrame:
     price = F.when(is_positive("price"), F.col("price"))
     return (
-        trades.groupBy(period_start("ts", "day").alias("day_start"), "symbol", "partition_start", COMMIT)
+        trades.groupBy(period_start("ts", "day").alias("day_start"), "symbol", COMMIT)
         .agg(
             F.min("seq").alias("first_seq"),
             F.count("*").alias("trade_count"),
@@ -114,5 +114,5 @@ def _daily_summaries(trades: DataFrame) -> DataFrame:
             F.min(price).alias("low_price"),
             F.max(price).alias("high_price"),
         )
-        .drop("partition_start", COMMIT)
+        .drop(COMMIT)
     )

@@ -22,12 +22,14 @@ def stream_minute_bars(
     workspace = Workspace.open(spark, database)
     feed = sized(replay_dataset(workspace, data_dir, "trade_feed", commits)).select(*TRADE_COLUMNS)
     minute_bars = partial(price_bars, unit="minute")
-    trades = create_empty_table(spark, workspace.name("bar_trades"), feed.schema, MONTHLY)
+    trades = create_empty_table(
+        spark, workspace.name("bar_trades"), feed.schema, Layout(unit="day")
+    )
     bars = create_empty_table(
         spark,
         workspace.name("minute_bars"),
         minute_bars(trades.read()).schema,
-        Layout(time_column="bar_start", sequence_column="last_seq", unit="week"),
+        Layout(time_column="bar_start", sequence_column="last_seq", unit="day"),
     )
     sink = SummarySink(trades, bars, keys=["symbol"], unit="minute", summarize=minute_bars)
     drain(feed, sink, workspace.folder("minute_bars_progress"))

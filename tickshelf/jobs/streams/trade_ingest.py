@@ -104,7 +104,8 @@ def stream_query_during_ingest(
             if batch_no not in answered:
                 inbox.deliver(batch_no, rows)
                 wait_until_committed(query)
-                answers.put(batch_no, _status(readers_table).withColumn("batch_no", F.lit(batch_no)))
+                answer = _status(readers_table).withColumn("batch_no", F.lit(batch_no))
+                answers.put(batch_no, answer)
     return EntryLog(spark, answers.storage.name, answers.schema).read()
 
 

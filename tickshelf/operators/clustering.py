@@ -16,6 +16,8 @@ Centre = tuple[float, ...]
 
 # Centres are kept to this many decimals, which hides the order in which tasks added them up.
 _DECIMALS = 12
+# A point this close to a centre is that centre, and cannot seed another cluster.
+_SAME_POINT = 1e-10
 
 
 def k_means(points: DataFrame, vector: str, clusters: int) -> DataFrame:
@@ -41,7 +43,7 @@ def _seeded(points: DataFrame, vector: str, centres: list[Centre], clusters: int
     """Fill the centres up with the points farthest from them, starting from the greatest point."""
     while len(centres) < clusters:
         if centres:
-            apart = _assigned(points, vector, centres).where(F.col("distance") > 10.0**-(_DECIMALS - 2))
+            apart = _assigned(points, vector, centres).where(F.col("distance") > _SAME_POINT)
             farthest = apart.orderBy(F.desc("distance"), vector).select(vector).first()
         else:
             farthest = points.orderBy(F.desc(vector)).select(vector).first()

@@ -67,7 +67,9 @@ def correlation_matrix(
         present = ~np.isnan(matrix)
         entries = []
         for line in np.flatnonzero(block == low):
-            others = np.arange(line + 1, len(tile)) if low == high else np.flatnonzero(block == high)
+            others = np.flatnonzero(block == high)
+            if low == high:
+                others = others[others > line]
             others = others[(present[others] & present[line]).sum(axis=1) >= min_common]
             common = present[others] & present[line]
             own = standardized(np.where(common, matrix[line], np.nan))

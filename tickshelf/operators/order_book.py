@@ -62,9 +62,9 @@ def _books_by_column(quotes: DataFrame, venues: Sequence[int]) -> DataFrame:
     books = with_running(quotes.distinct(), _BOOK, _ORDER, carried, sized_like=quotes)
 
     def with_best(rows: DataFrame, side: str, pick: Callable[..., Column]) -> DataFrame:
-        best = f"best_{side}"
-        holders = (F.when(F.col(name) == F.col(best), venue) for venue, name in standing[side].items())
-        rows = rows.withColumn(best, pick(side, *standing[side].values()))
+        best, prices = f"best_{side}", standing[side]
+        holders = (F.when(F.col(name) == F.col(best), venue) for venue, name in prices.items())
+        rows = rows.withColumn(best, pick(side, *prices.values()))
         return rows.withColumn(f"{side}_venue_id", F.coalesce(*holders))
 
     present = (F.col(name).isNotNull().cast("int") for name in standing["bid"].values())

@@ -5,6 +5,8 @@ into its own cell. Long ranges are listed on a coarser grid, so that none fills
 hundred cells, even if it spans thousands of years.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def join_time_ranges(
         condition: A further condition over the columns of both sides.
     """
     first, last = epoch_micros("range_start"), epoch_micros("range_end") - 1
-    fitting = [F.when(last - first < wide, fine) for fine, wide in zip(_CELL_WIDTHS, _CELL_WIDTHS[1:])]
+    fitting = [F.when(last - first < wide, fine) for fine, wide in pairwise(_CELL_WIDTHS)]
     width = F.col("_width")
     placed = (
         ranges.where(first <= last)

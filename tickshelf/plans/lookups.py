@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -25,6 +25,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return total_bytes <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
 
 
+def rows_fit_broadcast(spark: SparkSession, row_count: int, fields: int) -> bool:
+    """Like ``fits_broadcast``, for rows of fixed-width fields whose number is already known."""
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * fields
+    return row_count * row_bytes <= MAX_BROADCAST_BYTES.get(spark)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they fit. For joins on keys that are unique on both sides."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows

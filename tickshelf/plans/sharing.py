@@ -1,9 +1,11 @@
-"""Keeping intermediate results in ways that survive the loss of an executor."""
+"""Sharing results and executors between Spark jobs, in ways that survive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,3 +42,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run an independent Spark action while a block of code runs its own, and wait for both.
+
+    A small side output then uses executors that the main write leaves idle, instead of adding its
+    latency to every commit. An error in either one is raised.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()

@@ -27,9 +27,12 @@ from tickshelf.plans.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 SLICE = "_slice"
 
 _UNCUT = -1
-_SLICES_PER_TASK = 2
+# Slices are dealt to tasks by hash, so a task's share has to be several of them to come out even.
+_SLICES_PER_TASK = 8
+# A series that would fill fewer slices than this is not worth cutting.
+_FEWEST_SLICES = 4
 _MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 24
+_SAMPLES_PER_SLICE = 16
 _LEAST_LONG = -(2**63)
 
 
@@ -57,7 +60,7 @@ class Slices:
             row_count // MIN_SLICE_ROWS.get(spark),
             _MAX_SLICES,
         )
-        if slice_count < 2:
+        if slice_count < _FEWEST_SLICES:
             return uncut
 
         step = min(_SAMPLES_PER_SLICE, row_count // slice_count)
@@ -126,4 +129,6 @@ def _even_cuts(points: list[tuple[int, ...]], step: int) -> list[tuple[int, ...]
     """The points that divide one series' sample into equal parts of at least ``step`` points."""
     points = sorted(points)
     parts = len(points) // step
+    if parts < _FEWEST_SLICES:
+        return []
     return [points[part * len(points) // parts] for part in range(1, parts)]

@@ -14,7 +14,7 @@ from tickshelf.plans.settings import MAX_FILE_ROWS
 
 
 def long_sequence(spark: SparkSession, row_count: int) -> DataFrame:
-    """The column ``seq`` from 1 to ``row_count``, in consecutive ranges of a file's size at most."""
+    """The column ``seq`` from 1 to ``row_count``, in consecutive ranges that fit into a file."""
     tasks = max(
         spark.sparkContext.defaultParallelism, math.ceil(row_count / MAX_FILE_ROWS.get(spark))
     )

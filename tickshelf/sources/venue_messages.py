@@ -37,22 +37,25 @@ class VenueDecoder:
         ``unknown_ticker``. No payload can fail the job.
         """
         payload, wire_format = F.col("payload"), F.col("wire_format")
-        fields = F.when(wire_format == "csv", _csv_fields(payload)).when(
-            wire_format == "json", _json_fields(payload)
-        )
+        fields = F.coalesce(_csv_fields(F.col("_parts")), _json_fields(F.col("_json"), payload))
         parsed = (
             lookup_join(messages, self._venues, ["venue_id"], broadcast=self._venues_fit)
+            .withColumn("_parts", F.when(wire_format == "csv", F.split(payload, ",")))
+            .withColumn("_json", F.when(wire_format == "json", _parse_json(payload)))
             .withColumn("_fields", fields)
             .withColumn("ticker", F.col("_fields.ticker"))
         )
-        named = lookup_join(parsed, self._tickers, ["venue_id", "ticker"], broadcast=self._tickers_fit)
+        named = lookup_join(
+            parsed, self._tickers, ["venue_id", "ticker"], broadcast=self._tickers_fit
+        )
 
         price, amount, time = (F.col("_fields")[name] for name in _FIELDS[1:])
-        checks = [F.col("ticker").isNotNull(), *(text.rlike(_WHOLE_NUMBER) for text in (price, amount, time))]
+        checks = (text.rlike(_WHOLE_NUMBER) for text in (price, amount, time))
+        is_well_formed = reduce(and_, checks, F.col("ticker").isNotNull()).eqNullSafe(True)
         micros = F.try_multiply(time.try_cast("long"), "clock_micros")
         status = (
             F.when(wire_format.isNull(), "unknown_venue")
-            .when(~reduce(and_, checks).eqNullSafe(True), "malformed")
+            .when(~is_well_formed, "malformed")
             .when(micros.isNull() | (micros > micros_of(datetime.max)), "bad_time")
             .when(F.col("symbol").isNull(), "unknown_ticker")
             .otherwise(OK)
@@ -70,23 +73,30 @@ class VenueDecoder:
         )
 
 
-def _csv_fields(payload: Column) -> Column:
+def _csv_fields(parts: Column) -> Column:
     """The fields as text, or null unless there are exactly four."""
-    parts = F.split(payload, ",", len(_FIELDS) + 1)
     fields = (F.get(parts, position).alias(name) for position, name in enumerate(_FIELDS))
     return F.when(F.size(parts) == len(_FIELDS), F.struct(*fields))
 
 
-def _json_fields(payload: Column) -> Column:
-    """The members as text, or null unless the payload is exactly one JSON object.
+def _parse_json(payload: Column) -> Column:
+    """Parse the payload as a member of an outer object that ends in the payload's checksum.
 
-    ``from_json`` stops reading after the first value and would accept any text behind it. So the
-    payload is parsed as a member of an outer object, which ends in the payload's checksum. Only a
-    payload that is one whole value lets the parser reach that end.
+    ``from_json`` stops reading after the first value and would accept any text behind it. This
+    way only a payload of whole values lets the parser reach the checksum.
     """
-    checksum = F.crc32(payload.cast("binary")).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), payload, F.lit('],"end":'), checksum, F.lit("}"))
+    wrapped = F.concat(
+        F.lit('{"body":['), payload, F.lit('],"end":'), _checksum(payload), F.lit("}")
+    )
     members = ", ".join(f"{name}: STRING" for name in _FIELDS)
-    parsed = F.from_json(wrapped, f"body ARRAY<STRUCT<{members}>>, end STRING", _STRICT_JSON)
-    is_whole = (parsed["end"] == checksum) & (F.size(parsed["body"]) == 1)
+    return F.from_json(wrapped, f"body ARRAY<STRUCT<{members}>>, end STRING", _STRICT_JSON)
+
+
+def _json_fields(parsed: Column, payload: Column) -> Column:
+    """The members as text, or null unless the payload was exactly one JSON object."""
+    is_whole = (parsed["end"] == _checksum(payload)) & (F.size(parsed["body"]) == 1)
     return F.when(is_whole, F.get(parsed["body"], 0))
+
+
+def _checksum(payload: Column) -> Column:
+    return F.crc32(payload.cast("binary")).cast("string")

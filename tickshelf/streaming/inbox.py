@@ -44,7 +44,7 @@ class Inbox:
     def replay(
         self, recording: DataFrame, arrival_column: str, commits: int, first_number: int = 0
     ) -> DataFrame:
-        """Deliver all rows of a recording, and return a stream that takes them in ``commits`` steps.
+        """Deliver a whole recording, and return a stream that takes it in ``commits`` steps.
 
         The steps are of about equal size and follow the order of arrival.
         """

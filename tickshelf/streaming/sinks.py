@@ -10,17 +10,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickshelf.functions.times import FIXED_UNITS, epoch_micros, moment_of, period_start
-from tickshelf.plans.lookups import lookup_join
-from tickshelf.plans.sharing import cached
-from tickshelf.tables import SymbolDictionary, TimeSeriesTable, append, drop_before, recover, upsert
-from tickshelf.tables.inserts import measure_extents, rows_around
-from tickshelf.tables.layout import PARTITION_KEY
+from tickshelf.plans.lookups import lookup_join, rows_fit_broadcast
+from tickshelf.tables import SymbolDictionary, TimeSeriesTable, append, drop_before, recover
+from tickshelf.tables.commits import commit
+from tickshelf.tables.layout import BOOKKEEPING, PARTITION_KEY
 from tickshelf.tables.retention import horizon
 from tickshelf.tables.side_tables import RowSet
+from tickshelf.tables.state import Changes
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,11 @@ class SummarySink:
     can be counted twice.
 
     Attributes:
-        keys: With the period, the columns that identify a group.
-        unit: The length of a group's period, such as ``minute``.
+        summaries: A table with the same partition unit as ``details``.
+        keys: With the period, the columns of both tables that identify a group.
+        unit: The length of a group's period, such as ``minute``. It must fit into a partition.
         summarize: Turns the rows of whole groups into rows of ``summaries``, whose designated
-            time is the period's start. A group that has yielded a row must go on yielding one.
+            time is the period's start.
     """
 
     details: TimeSeriesTable
@@ -85,20 +86,32 @@ class SummarySink:
     summarize: Callable[[DataFrame], DataFrame]
 
     def __post_init__(self) -> None:
-        if self.unit not in FIXED_UNITS or (self.unit, self.details.layout.unit) == ("day", "hour"):
+        partition_unit = self.details.layout.unit
+        if self.summaries.layout.unit != partition_unit:
+            raise ValueError("Summaries must be partitioned like the rows that they summarize")
+        if self.unit not in FIXED_UNITS or (self.unit, partition_unit) == ("day", "hour"):
             raise ValueError("A summary's period must be a day at most and fit into a partition")
 
     def __call__(self, batch: DataFrame) -> None:
-        append(self.details, batch)
-        layout = self.details.layout
-        extents = measure_extents(layout.with_keys(batch), layout)
-        extents.pop(None, None)
-
-        period = period_start(layout.time_column, self.unit).alias("_period")
-        touched = batch.select(*self.keys, period).distinct()
-        stored = rows_around(self.details.snapshot(), extents, margin=FIXED_UNITS[self.unit])
-        nearby = stored.select(*batch.columns, period)
-        groups = lookup_join(nearby, touched, [*self.keys, "_period"], "left_semi").drop("_period")
-        with cached(self.summarize(groups)) as revised:
-            summary_keys = [*self.keys, self.summaries.layout.time_column]
-            upsert(self.summaries, revised, summary_keys, incoming_wins=True)
+        extent = append(self.details, batch).offered
+        if not extent.partitions:
+            return
+        nearby = extent.covers(FIXED_UNITS[self.unit])
+        touched = batch.select(self._group(self.details)).distinct()
+        small = rows_fit_broadcast(batch.sparkSession, extent.overall.row_count, fields=1)
+
+        def select(table: TimeSeriesTable, rows: DataFrame, how: str) -> DataFrame:
+            marked = rows.withColumn("_group", F.when(nearby, self._group(table)))
+            return lookup_join(marked, touched, ["_group"], how, broadcast=small).drop("_group")
+
+        details = select(self.details, self.details.snapshot().rows.where(nearby), "left_semi")
+        revised = self.summaries.layout.with_keys(self.summarize(details.drop(*BOOKKEEPING)))
+        before = recover(self.summaries)
+        others = select(self.summaries, before.rows_in(extent.partitions), "left_anti")
+        changes = Changes(replaced=sorted(extent.partitions))
+        commit(self.summaries, before.state, changes, added=revised, kept=others)
+
+    def _group(self, table: TimeSeriesTable) -> Column:
+        """A hash of a row's group. A collision only makes one more group be summarized anew."""
+        period = period_start(table.layout.time_column, self.unit)
+        return F.xxhash64(period, *self.keys).alias("_group")

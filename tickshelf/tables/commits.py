@@ -65,6 +65,7 @@ def commit(
     added: DataFrame | None = None,
     kept: DataFrame | None = None,
     keeps_order: bool = True,
+    last_seq: int | None = None,
     label: str | None = None,
 ) -> TableState:
     """Apply ``changes`` as the commit after ``base``, and return the new state.
@@ -73,6 +74,7 @@ def commit(
         added: New rows with their keys, for appended and replaced partitions.
         kept: Stored rows, possibly altered, that the replaced partitions go on holding.
         keeps_order: False if appended rows may be older than rows of the same partition.
+        last_seq: A number that no stored or added arrival number exceeds, if one is known.
         label: A name to record with the commit.
     """
     if not changes.keys:
@@ -94,6 +96,7 @@ def commit(
         settling=_without_emptied(table, changes),
         unsorted=sorted(unsorted if keeps_order else unsorted | {*changes.appended}),
         labels=base.labels if label is None else [*base.labels, label],
+        last_seq=base.last_seq if added is None else last_seq,
     )
     published.save(table.storage)
     log.info("Published commit %d of %s: %s", published.commit, table.name, published.settling)

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickshelf.plans.settings import MAX_FILE_ROWS
+from tickshelf.plans.sharing import alongside
 from tickshelf.tables.catalog import TableError
 from tickshelf.tables.commits import in_storage_order
 from tickshelf.tables.layout import BOOKKEEPING, COMMIT, Layout
 from tickshelf.tables.state import TableState
 from tickshelf.tables.table import (
     LAYOUT_PROPERTY,
+    MISSING_TIME,
     REASON,
     TimeSeriesTable,
     table_exists,
     table_storage,
 )
 
-MISSING_TIME = "missing_time"
-
 log = logging.getLogger(__name__)
 
 
@@ -50,9 +53,8 @@ def create_table(
         log.info("Keeping the existing table %s", name)
         return TimeSeriesTable.open(spark, name)
 
-    table = declare_table(spark, name, rows.schema, layout)
-    _load(table, rows.where(F.col(layout.time_column).isNotNull()), presorted)
-    finish_table(table, rows)
+    with creating(spark, name, rows.schema, layout, source=rows) as table:
+        _load(table, rows.where(F.col(layout.time_column).isNotNull()), presorted)
     return table
 
 
@@ -62,9 +64,8 @@ def create_empty_table(
     """Open a table, first creating it without rows if it is absent."""
     if table_exists(spark, name):
         return TimeSeriesTable.open(spark, name)
-    table = declare_table(spark, name, schema, layout)
-    finish_table(table)
-    return table
+    with creating(spark, name, schema, layout) as table:
+        return table
 
 
 def copy_table(
@@ -74,18 +75,23 @@ def copy_table(
     layout = replace(source.layout, unit=unit)
     if if_absent and table_exists(source.spark, name):
         return TimeSeriesTable.open(source.spark, name)
-    table = declare_table(source.spark, name, source.schema, layout)
-    _load(table, source.read())
-    finish_table(table)
+    with creating(source.spark, name, source.schema, layout) as table:
+        _load(table, source.read())
     return table
 
 
-def declare_table(
-    spark: SparkSession, name: str, schema: StructType, layout: Layout
-) -> TimeSeriesTable:
-    """Put an empty table into the catalog, to be filled and then passed to ``finish_table``.
-
-    Until then it cannot be opened, and a new attempt at creating it starts over.
+@contextmanager
+def creating(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    layout: Layout,
+    source: DataFrame | None = None,
+) -> Iterator[TimeSeriesTable]:
+    """Put an empty table into the catalog, for a block of code to fill with its first rows.
+
+    Meanwhile the rows of ``source`` that lack a time are quarantined, and afterwards the index is
+    built. Only then can the table be opened; until then a new attempt at creating it starts over.
     """
     layout.check(schema)
     if table_exists(spark, name):
@@ -97,20 +103,21 @@ def declare_table(
         properties={LAYOUT_PROPERTY: layout.to_json()},
         options={"maxRecordsPerFile": str(MAX_FILE_ROWS.get(spark))},
     )
-    return TimeSeriesTable(storage, layout)
+    table = TimeSeriesTable(storage, layout)
+    with alongside(spark, partial(_start_quarantine, table, source)):
+        yield table
+        if layout.index_column is not None:
+            table.index.build(storage.read())
+    TableState().save(storage)
+    log.info("Created the table %s", name)
 
 
-def finish_table(table: TimeSeriesTable, source: DataFrame | None = None) -> None:
-    """Quarantine the source's rows without a time, build the index and open the table up."""
+def _start_quarantine(table: TimeSeriesTable, source: DataFrame | None) -> None:
     if source is None:
         table.quarantine.storage.drop()
     else:
         timeless = source.where(F.col(table.layout.time_column).isNull())
         table.quarantine.reset(timeless.withColumn(REASON, F.lit(MISSING_TIME)))
-    if table.layout.index_column is not None:
-        table.index.build(table.storage.read())
-    TableState().save(table.storage)
-    log.info("Created the table %s", table.name)
 
 
 def _load(table: TimeSeriesTable, rows: DataFrame, presorted: bool = False) -> None:

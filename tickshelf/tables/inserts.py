@@ -1,84 +1,69 @@
 """Adding rows to a table: appending, merging late rows in, and compacting.
 
 A row with the time and arrival number of a stored row is a replay and is skipped, as are repeats
-within a batch. Any of these writes can therefore be run again after a stop.
+within a batch. Any of these writes can therefore be run again after a stop. Rows without a time
+go to the table's quarantine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickshelf.functions.times import MINUTE, epoch_micros, micros_of
-from tickshelf.plans.sharing import cached
+from tickshelf.plans.sharing import alongside, cached
+from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit, recover
-from tickshelf.tables.create import MISSING_TIME
 from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
 from tickshelf.tables.state import Changes, Snapshot
-from tickshelf.tables.table import REASON, TimeSeriesTable
-
-NOT_NEWER = "not_newer_than_table"
+from tickshelf.tables.table import MISSING_TIME, NOT_NEWER, REASON, TimeSeriesTable
 
 
 @dataclass(frozen=True)
-class Extent:
-    """The size of a batch within one partition, and its range of times and arrival numbers."""
+class Receipt:
+    """The outcome of a write: where the offered rows fell, and which partitions they changed."""
 
-    row_count: int
-    first_micros: int
-    last_micros: int
-    first_seq: int
-    last_seq: int
+    offered: Extent
+    changes: Changes
 
 
-def append(table: TimeSeriesTable, rows: DataFrame) -> int:
-    """Add rows of any age without rewriting a file, and return how many were new.
+def append(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
+    """Add rows of any age without rewriting a file.
 
     This is the cheap way to take a heavy feed. Queries are right at once; ``compact`` later
     restores time order across the files of the partitions that gained rows.
     """
-    snapshot = recover(table)
-    with _unseen_rows(table, snapshot, rows) as (unseen, extents):
-        changes = Changes(appended=sorted(extents))
-        commit(table, snapshot.state, changes, added=unseen, keeps_order=False)
-    return _row_count(extents)
+    return _insert(table, rows, rewrites=False, keeps_order=False)
 
 
-def append_newer(table: TimeSeriesTable, rows: DataFrame) -> int:
-    """Append the rows that are later than the table's last row, and return how many there were.
+def append_newer(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
+    """Append the rows that are later than the table's last row, and quarantine all others.
 
-    The table stays in time order and no file is rewritten. All other rows are quarantined.
+    The table stays in time order, and no file is rewritten.
     """
     table.check_columns(rows)
-    snapshot = recover(table)
+    recover(table)
     time = F.col(table.layout.time_column)
     reason = F.when(time.isNull(), MISSING_TIME)
     if (last_time := table.last_time()) is not None:
         reason = reason.when(epoch_micros(time) <= micros_of(last_time), NOT_NEWER)
-    table.quarantine.add(rows.where(reason.isNotNull()).withColumn(REASON, reason))
+    set_aside = rows.where(reason.isNotNull()).withColumn(REASON, reason)
+    with alongside(table.spark, partial(table.quarantine.add, set_aside)):
+        return _insert(table, rows.where(reason.isNull()), rewrites=False, keeps_order=True)
 
-    with _unseen_rows(table, snapshot, rows.where(reason.isNull())) as (unseen, extents):
-        commit(table, snapshot.state, Changes(appended=sorted(extents)), added=unseen)
-    return _row_count(extents)
 
-
-def merge(table: TimeSeriesTable, rows: DataFrame) -> int:
-    """Sort rows of any age into their partitions, and return how many were new.
+def merge(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
+    """Sort rows of any age into their partitions.
 
     Every partition that gains a row is left in time order. It is rewritten only if it has to
     be: rows that all follow its last row are simply appended.
     """
-    snapshot = recover(table)
-    with _unseen_rows(table, snapshot, rows) as (unseen, extents):
-        unsorted = extents.keys() & snapshot.state.unsorted
-        replaced = sorted(unsorted | _overtaken(snapshot, table.layout, extents))
-        changes = Changes(appended=sorted(extents.keys() - replaced), replaced=replaced)
-        commit(table, snapshot.state, changes, added=unseen, kept=snapshot.rows_in(replaced))
-    return _row_count(extents)
+    return _insert(table, rows, rewrites=True, keeps_order=True)
 
 
 def compact(table: TimeSeriesTable, partitions: Collection[int] | None = None) -> list[int]:
@@ -93,69 +78,75 @@ def compact(table: TimeSeriesTable, partitions: Collection[int] | None = None) -
     return keys
 
 
-def measure_extents(keyed_rows: DataFrame, layout: Layout) -> dict[int | None, Extent]:
-    """The extent of a batch in each partition; the rows without a time come under ``None``."""
-    micros, seq = epoch_micros(layout.time_column), layout.sequence_column
-    measured = keyed_rows.groupBy(PARTITION_KEY).agg(
-        F.count_if(F.col(seq).isNull()),
-        F.count("*"),
-        F.min(micros),
-        F.max(micros),
-        F.min(seq),
-        F.max(seq),
-    )
-    extents = {}
-    for key, unnumbered, *figures in measured.collect():
-        if unnumbered:
-            raise ValueError(f"Rows without {seq!r} cannot be told apart from replays")
-        extents[key] = Extent(*figures)
-    return extents
-
-
-def rows_around(snapshot: Snapshot, extents: dict[int, Extent], margin: int = 0) -> DataFrame:
-    """The stored rows in a batch's partitions and minutes, give or take ``margin`` microseconds."""
-    first = min((extent.first_micros for extent in extents.values()), default=0) - margin
-    last = max((extent.last_micros for extent in extents.values()), default=0) + margin
-    in_range = F.col(MINUTE_KEY).between(first // MINUTE, last // MINUTE)
-    return snapshot.rows_in(extents).where(in_range)
-
-
-@contextmanager
-def _unseen_rows(
-    table: TimeSeriesTable, snapshot: Snapshot, rows: DataFrame
-) -> Iterator[tuple[DataFrame, dict[int, Extent]]]:
-    """Quarantine the rows without a time; yield those that are new, with their extents."""
+def _insert(table: TimeSeriesTable, rows: DataFrame, rewrites: bool, keeps_order: bool) -> Receipt:
     table.check_columns(rows)
-    layout = table.layout
+    snapshot, layout = recover(table), table.layout
+    offered = Extent.measure(rows, layout)
     has_time = F.col(layout.time_column).isNotNull()
-    extents = measure_extents(layout.with_keys(rows), layout)
-    if timeless := extents.pop(None, None):
-        set_aside = rows.where(~has_time).withColumn(REASON, F.lit(MISSING_TIME))
-        table.quarantine.add(set_aside, (timeless.first_seq, timeless.last_seq))
-
-    identity = [layout.sequence_column, layout.time_column]
-    unseen = rows.where(has_time).dropDuplicates(identity)
-    if extents.keys() & snapshot.partitions:
-        # Arrival numbers rise, so the batch's range of them rules out nearly all stored rows.
-        first_seq = min(extent.first_seq for extent in extents.values())
-        last_seq = max(extent.last_seq for extent in extents.values())
-        in_range = F.col(layout.sequence_column).between(first_seq, last_seq)
-        stored = rows_around(snapshot, extents).where(in_range)
-        unseen = unseen.join(stored.select(*identity), identity, "left_anti")
-
-    with cached(layout.with_keys(unseen)) as keyed:
-        yield keyed, measure_extents(keyed, layout)
-
-
-def _overtaken(snapshot: Snapshot, layout: Layout, extents: dict[int, Extent]) -> set[int]:
-    """The partitions that hold a row at or after the first row which the batch brings them."""
-    firsts = {key: extents[key].first_micros for key in extents.keys() & snapshot.partitions}
-    if not firsts:
-        return set()
-    recent = snapshot.rows_in(firsts).where(F.col(MINUTE_KEY) >= min(firsts.values()) // MINUTE)
-    lasts = recent.groupBy(PARTITION_KEY).agg(F.max(epoch_micros(layout.time_column)))
-    return {key for key, last in lasts.collect() if last >= firsts[key]}
-
-
-def _row_count(extents: dict[int, Extent]) -> int:
-    return sum(extent.row_count for extent in extents.values())
+
+    with ExitStack() as stack:
+        if offered.timeless_seqs is not None:
+            timeless = rows.where(~has_time).withColumn(REASON, F.lit(MISSING_TIME))
+            set_aside = partial(table.quarantine.add, timeless, offered.timeless_seqs)
+            stack.enter_context(alongside(table.spark, set_aside))
+        if not offered.partitions:
+            return Receipt(offered, Changes())
+
+        identity = [layout.sequence_column, layout.time_column]
+        fresh, extent = rows.where(has_time).dropDuplicates(identity), offered
+        last_stored_seq = _last_stored_seq(snapshot, layout, offered)
+        if offered.overall.first_seq <= last_stored_seq:
+            suspects = _possible_originals(snapshot, layout, offered).select(*identity)
+            fresh = stack.enter_context(cached(fresh.join(suspects, identity, "left_anti")))
+            extent = Extent.measure(fresh, layout)
+
+        replaced = _out_of_order(snapshot, layout, extent) if rewrites else set()
+        changes = Changes(sorted(extent.partitions.keys() - replaced), sorted(replaced))
+        commit(
+            table,
+            snapshot.state,
+            changes,
+            added=layout.with_keys(fresh),
+            kept=snapshot.rows_in(replaced) if replaced else None,
+            keeps_order=keeps_order,
+            last_seq=max(last_stored_seq, offered.overall.last_seq),
+        )
+    return Receipt(offered, changes)
+
+
+def _last_stored_seq(snapshot: Snapshot, layout: Layout, batch: Extent) -> int:
+    """A number that no stored arrival number exceeds.
+
+    A batch that begins above it holds no replay, which spares most commits a look at the table.
+    """
+    if snapshot.state.last_seq is not None:
+        return snapshot.state.last_seq
+    seq, before_batch = F.col(layout.sequence_column), batch.overall.first_seq - 1
+    if not snapshot.partitions:
+        return before_batch
+    found = snapshot.rows.where(seq >= batch.overall.first_seq).agg(F.max(seq)).first()[0]
+    return before_batch if found is None else found
+
+
+def _possible_originals(snapshot: Snapshot, layout: Layout, batch: Extent) -> DataFrame:
+    """The stored rows that a batch might be repeating, found by Parquet's statistics."""
+    span = batch.overall
+    in_range = F.col(layout.sequence_column).between(span.first_seq, span.last_seq)
+    return snapshot.rows.where(batch.covers() & in_range)
+
+
+def _out_of_order(snapshot: Snapshot, layout: Layout, batch: Extent) -> set[int]:
+    """The partitions that appending a batch would leave out of time order."""
+    reached = batch.partitions.keys() & snapshot.partitions
+    unsorted = reached & {*snapshot.state.unsorted}
+    if reached == unsorted:
+        return unsorted
+    last_times = (
+        snapshot.rows_in(reached - unsorted)
+        .where(F.col(MINUTE_KEY) >= batch.overall.first_micros // MINUTE)
+        .groupBy(PARTITION_KEY)
+        .agg(F.max(epoch_micros(layout.time_column)))
+        .collect()
+    )
+    overtaken = {key for key, last in last_times if last >= batch.partitions[key].first_micros}
+    return unsorted | overtaken

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 
-from tickshelf.functions.periods import parse_period
+from tickshelf.functions.periods import Period, parse_period
 from tickshelf.tables.commits import commit, recover
 from tickshelf.tables.layout import start_of
 from tickshelf.tables.state import Changes
@@ -38,10 +38,11 @@ def drop_periods(table: TimeSeriesTable, literals: Iterable[str]) -> list[int]:
     All literals are checked before anything is dropped.
     """
     periods = [parse_period(literal) for literal in literals]
-    bounds = [(period.start, table.layout.key_of(period.end)) for period in periods]
-    return _drop_where(
-        table, lambda key: any(key < end_key and start <= start_of(key) for start, end_key in bounds)
-    )
+
+    def is_inside(key: int, period: Period) -> bool:
+        return key < table.layout.key_of(period.end) and period.start <= start_of(key)
+
+    return _drop_where(table, lambda key: any(is_inside(key, period) for period in periods))
 
 
 def horizon(last_time: datetime, keep: timedelta) -> datetime:

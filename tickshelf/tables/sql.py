@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickshelf.functions.periods import Period
-from tickshelf.tables.create import declare_table, finish_table
+from tickshelf.tables.create import creating
 from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
 from tickshelf.tables.table import TimeSeriesTable, table_exists
 
@@ -44,10 +44,9 @@ def create_table_as(
     if if_absent and table_exists(spark, name):
         return TimeSeriesTable.open(spark, name)
     rows = spark.sql(select, dict(values or {}), **frames)
-    table = declare_table(spark, name, rows.schema, layout)
     names = {"table": name, "time": layout.time_column, "sequence": layout.sequence_column}
-    spark.sql(_FILL_TABLE, names, keyed_rows=layout.with_keys(rows))
-    finish_table(table, rows)
+    with creating(spark, name, rows.schema, layout, source=rows) as table:
+        spark.sql(_FILL_TABLE, names, keyed_rows=layout.with_keys(rows))
     return table
 
 

@@ -43,6 +43,7 @@ class TableState:
         settling: The changes of a published commit whose follow-up is not finished yet.
         unsorted: Partitions that were appended to in any order and await compaction.
         labels: Names of one-off changes that were applied and must not be repeated.
+        last_seq: A number that no stored arrival number exceeds, if one is known.
     """
 
     commit: int = 0
@@ -50,6 +51,7 @@ class TableState:
     settling: Changes = field(default_factory=Changes)
     unsorted: list[int] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
+    last_seq: int | None = None
 
     @classmethod
     def load(cls, storage: CatalogTable) -> TableState:

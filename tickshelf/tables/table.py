@@ -18,7 +18,12 @@ from tickshelf.tables.state import STATE_PROPERTY, Snapshot, TableState
 from tickshelf.tables.symbol_index import SymbolIndex
 
 LAYOUT_PROPERTY = "tickshelf.layout"
+
+# The column that tells why a row is in the quarantine, and its values.
 REASON = "quarantine_reason"
+MISSING_TIME = "missing_time"
+MISSING_KEY = "missing_key"
+NOT_NEWER = "not_newer_than_table"
 
 
 def table_storage(spark: SparkSession, name: str) -> CatalogTable:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,13 @@ from pyspark.sql.types import StructType
 from tickshelf.functions.periods import Period, parse_period
 from tickshelf.operators.latest import last_per_key
 from tickshelf.plans.lookups import broadcast_if_small, lookup_join
-from tickshelf.plans.sharing import cached
+from tickshelf.plans.sharing import alongside, cached
+from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit, recover
-from tickshelf.tables.create import MISSING_TIME
-from tickshelf.tables.inserts import measure_extents, rows_around
 from tickshelf.tables.layout import PARTITION_KEY
 from tickshelf.tables.side_tables import RowSet
 from tickshelf.tables.state import Changes
-from tickshelf.tables.table import REASON, TimeSeriesTable
-
-MISSING_KEY = "missing_key"
+from tickshelf.tables.table import MISSING_KEY, MISSING_TIME, REASON, TimeSeriesTable
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +98,8 @@ def apply_corrections(
     per_row = corrections.groupBy(F.col(target_column).alias(seq)).agg(*latest_values)
     with cached(per_row):
         patches = broadcast_if_small(per_row)
-        found = snapshot.rows.join(patches, seq).select(seq, PARTITION_KEY, differs.alias("differs"))
-        with cached(found):
+        matched = snapshot.rows.join(patches, seq)
+        with cached(matched.select(seq, PARTITION_KEY, differs.alias("differs"))) as found:
             targets = found.select(F.col(seq).alias(target_column))
             unmatched = lookup_join(corrections, targets, [target_column], "left_anti")
             unmatched_corrections(table, corrections.schema, id_column).add(unmatched)
@@ -119,9 +116,7 @@ def unmatched_corrections(table: TimeSeriesTable, schema: StructType, id_column:
     return RowSet(table.spark, f"{table.name}__unmatched_corrections", schema, id_column)
 
 
-def upsert(
-    table: TimeSeriesTable, rows: DataFrame, keys: Sequence[str], *, incoming_wins: bool = False
-) -> int:
+def upsert(table: TimeSeriesTable, rows: DataFrame, keys: Sequence[str]) -> int:
     """Keep one row per key in a table that has one so far, and return how many were written.
 
     The row that is last by time and arrival wins, whichever write brought it, so batches can be
@@ -130,39 +125,43 @@ def upsert(
     Args:
         keys: The key columns. If the time is among them, only the batch's own stretch of the
             table is searched. Otherwise a key's row may move to another partition.
-        incoming_wins: Let the batch's row replace the stored one in any case.
     """
     table.check_columns(rows)
-    snapshot = recover(table)
-    layout = table.layout
+    lacks_time = F.col(table.layout.time_column).isNull()
     lacks_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    reason = F.when(F.col(layout.time_column).isNull(), MISSING_TIME).when(lacks_key, MISSING_KEY)
-    table.quarantine.add(rows.where(reason.isNotNull()).withColumn(REASON, reason))
-    rows = rows.where(reason.isNull())
+    reason = F.when(lacks_time, MISSING_TIME).when(lacks_key, MISSING_KEY)
+    set_aside = rows.where(reason.isNotNull()).withColumn(REASON, reason)
+    with alongside(table.spark, partial(table.quarantine.add, set_aside)):
+        return _upsert_keyed(table, rows.where(reason.isNull()), list(keys))
 
-    searched = snapshot.rows
-    if layout.time_column in keys:
-        searched = rows_around(snapshot, measure_extents(layout.with_keys(rows), layout))
-    place = F.struct(*layout.order)
-    rivals = searched.select(*keys, place.alias("_old_place"), F.col(PARTITION_KEY).alias("_old_key"))
-    winners = layout.with_keys(last_per_key(rows, keys, layout.order)).join(rivals, [*keys], "left")
-    if not incoming_wins:
-        winners = winners.where(F.col("_old_place").isNull() | (place > F.col("_old_place")))
 
+def _upsert_keyed(table: TimeSeriesTable, rows: DataFrame, keys: list[str]) -> int:
+    snapshot, layout = recover(table), table.layout
+    searched = snapshot.rows
+    if layout.time_column in keys and snapshot.partitions:
+        extent = Extent.measure(rows, layout)
+        if not extent.partitions:
+            return 0
+        searched = searched.where(extent.covers())
+
+    place, old_place, old_key = F.struct(*layout.order), F.col("_old_place"), F.col("_old_key")
+    rivals = searched.select(*keys, place, PARTITION_KEY).toDF(*keys, "_old_place", "_old_key")
+    winners = (
+        layout.with_keys(last_per_key(rows, keys, layout.order))
+        .join(rivals, keys, "left")
+        .where(old_place.isNull() | (place > old_place))
+    )
     with cached(winners):
-        moves = winners.groupBy(PARTITION_KEY, "_old_key").count().collect()
-        touched = sorted({key for new, old, _ in moves for key in (new, old) if key is not None})
-        kept = snapshot.rows_in(touched)
-        if any(old is not None for _, old, _ in moves):
-            superseded = winners.where(F.col("_old_key").isNotNull()).select(*keys)
-            kept = kept.join(broadcast_if_small(superseded), [*keys], "left_anti")
-        existing = {*snapshot.partitions}
-        changes = Changes(
-            appended=[key for key in touched if key not in existing],
-            replaced=[key for key in touched if key in existing],
-        )
-        added = winners.drop("_old_place", "_old_key")
-        commit(table, snapshot.state, changes, added=added, kept=kept)
+        moves = winners.groupBy(PARTITION_KEY, old_key).count().collect()
+        losing = {old for _, old, _ in moves if old is not None}
+        touched = losing | {new for new, _, _ in moves}
+        replaced = touched & {*snapshot.partitions}
+        kept = snapshot.rows_in(replaced)
+        if losing:
+            superseded = winners.where(old_key.isNotNull()).select(*keys)
+            kept = kept.join(broadcast_if_small(superseded), keys, "left_anti")
+        changes = Changes(appended=sorted(touched - replaced), replaced=sorted(replaced))
+        commit(table, snapshot.state, changes, added=winners.drop(old_place, old_key), kept=kept)
     return sum(count for _, _, count in moves)
 
 
