@@ -1,6 +1,7 @@
 """Building small DataFrames, and looking at a table's files."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import chain
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,6 +85,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, run: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``run(name)`` for each selected test of a module; on small data jobs mostly wait."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def folder_of(storage: CatalogTable) -> Path:
     """The local folder of a catalog table."""
     return Path(urlparse(storage.location()).path)
@@ -106,3 +120,10 @@ def is_in_time_order(table: TimeSeriesTable) -> bool:
     runs = sorted([tuple(map(row.get, table.layout.order)) for row in rows] for rows in contents)
     places = list(chain.from_iterable(runs))
     return places == sorted(places)
+
+
+def assert_index_is_exact(table: TimeSeriesTable) -> None:
+    """The stored index equals one that is counted afresh from the table."""
+    rows = table.read(with_origin=True).dropna(subset=table.index.column)
+    counted = rows.groupBy(table.index.column, "partition_start").count()
+    assert sorted(table.index_entries().collect()) == sorted(counted.collect())

@@ -1,13 +1,12 @@
 """Every job that has a SQL statement beside it returns the rows of that statement."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
-import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_table, run_sql
-from tests.support import settings
+from tests.support import settings, side_by_side
 from tickshelf.jobs import all_jobs, equivalent_sql
 from tickshelf.plans.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 
@@ -26,16 +25,8 @@ def data_dir(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[str]
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected jobs, started side by side, since on small data they mostly wait."""
-
-    def run(name: str) -> pa.Table:
-        return JOBS[name](spark, data_dir).toArrow()
-
-    tests = (item for item in request.session.items if item.module is request.module)
-    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, lambda name: JOBS[name](spark, data_dir).toArrow()) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", JOBS)

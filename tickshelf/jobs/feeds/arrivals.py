@@ -1,13 +1,15 @@
 """How orderly trades arrive: how late, in which deliveries, and how often twice."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickshelf.functions.numbers import floor_div
 from tickshelf.functions.times import SECOND, micros_between, period_start, utc_date
 from tickshelf.operators.running import Running, with_running
 from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.sharing import checkpoint
 from tickshelf.sources.datasets import read_dataset
+from tickshelf.streaming.runner import MAX_COMMIT_LAG, MIN_COMMIT_LAG
 
 # Two trades that agree in these columns are the same trade.
 _TRADE_IDENTITY = ["ts", "symbol", "price", "amount", "side", "account_id", "venue_id"]
@@ -22,9 +24,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The bands show what share a commit lag of 2 or of 10 seconds would put in order, and
     ``past_partition_count`` how many trades would force an earlier month to be rewritten.
     """
-    trades = read_dataset(spark, data_dir, "trades").where(F.col("ts").isNotNull())
-    newest_so_far = {"newest": Running("max", "ts")}
-    lateness = micros_between("ts", "newest")
+    lateness = F.col("lateness")
     band = (
         F.when(lateness == 0, "in_order")
         .when(lateness <= 2 * SECOND, "within_2s")
@@ -32,7 +32,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("beyond_10s")
     )
     return (
-        with_running(trades.select("seq", "ts"), [], ["seq"], newest_so_far)
+        _with_lateness(read_dataset(spark, data_dir, "trades"))
         .groupBy(utc_date("ts").alias("trade_date"), band.alias("band"))
         .agg(
             F.count("*").alias("trade_count"),
@@ -42,6 +42,34 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def commit_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each venue what every possible commit lag would do to its late trades.
+
+    ``sorted_count`` trades are late by no more than the lag, so waiting that long puts them in
+    order. ``merged_count`` trades are later still, and cost a rewrite.
+    """
+    seconds_late = floor_div(F.col("lateness") + (SECOND - 1), SECOND)
+    capped = F.least(seconds_late, F.lit(MAX_COMMIT_LAG.seconds + 1)).alias("seconds_late")
+    lags = F.sequence(F.lit(MIN_COMMIT_LAG.seconds), F.lit(MAX_COMMIT_LAG.seconds))
+    late, lag = F.col("seconds_late"), F.col("lag_seconds")
+
+    def trades_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        _with_lateness(read_dataset(spark, data_dir, "trades"))
+        .groupBy("venue_id", capped)
+        .count()
+        .withColumn("lag_seconds", F.explode(lags))
+        .groupBy("venue_id", "lag_seconds")
+        .agg(
+            F.sum("count").alias("trade_count"),
+            trades_where(late.between(1, lag)).alias("sorted_count"),
+            trades_where(late > lag).alias("merged_count"),
+        )
+    )
+
+
 def resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trades that repeat an earlier one under a new arrival number, and their original."""
     trades = read_dataset(spark, data_dir, "trades").where(F.col("ts").isNotNull())
@@ -107,6 +135,13 @@ def feed_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_lateness(trades: DataFrame) -> DataFrame:
+    """The trades that have a time, with the ``newest`` time so far and their distance from it."""
+    timed = trades.where(F.col("ts").isNotNull())
+    arrivals = with_running(timed, [], ["seq"], {"newest": Running("max", "ts")})
+    return arrivals.withColumn("lateness", micros_between("ts", "newest"))
+
+
 def _batch_sizes(stored: DataFrame) -> DataFrame:
     """For each delivery: its rows, its last time, and the months that it touches and opens."""
     months = stored.groupBy("batch_no", period_start("ts", "month").alias("month")).agg(

@@ -9,7 +9,7 @@ from tickshelf.functions.numbers import is_above, is_positive
 from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
-from tickshelf.tables import Layout, TimeSeriesTable, create_table
+from tickshelf.tables import Layout, TimeSeriesTable, add_index, create_table
 
 TRADE_COLUMNS = ("seq", "symbol", "price", "amount", "ts")
 
@@ -20,9 +20,13 @@ MONTHLY_INDEXED = replace(MONTHLY, index_column="symbol")
 def store_trades(
     workspace: Workspace, data_dir: str, layout: Layout = MONTHLY, table: str = "trades"
 ) -> TimeSeriesTable:
-    """The workspace's table of the trade history, created now unless it exists."""
+    """The workspace's table of the trade history, created now unless it exists.
+
+    An existing table keeps its rows and its partition unit, and gains the index if it lacks it.
+    """
     trades = read_dataset(workspace.spark, data_dir, "trades")
-    return create_table(workspace.name(table), trades, layout, if_absent=True)
+    stored = create_table(workspace.name(table), trades, layout, if_absent=True)
+    return stored if layout.index_column is None else add_index(stored, layout.index_column)
 
 
 def feed_trades(workspace: Workspace, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tickshelf.tables import (
     append,
     append_newer,
     apply_corrections,
+    audit,
     compact,
     create_empty_table,
     drop_before,
@@ -165,6 +166,16 @@ def nightly_table_upkeep(
     )
 
 
+def audit_trade_table(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
+    """Merge the feed, then check every month for misplaced, repeated and unindexed rows."""
+    workspace = Workspace.open(spark, database)
+    table = store_trades(workspace, data_dir, MONTHLY_INDEXED)
+    merge(table, feed_trades(workspace, data_dir))
+    return audit(table)
+
+
 def correct_trades(table: TimeSeriesTable, corrections: DataFrame) -> int:
     """Apply rows of ``trade_corrections`` to a trade table; return how many trades changed."""
     return apply_corrections(

@@ -1,7 +1,6 @@
 """Streaming the trade feed into the table of the trade history."""
 
 import logging
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -20,7 +19,13 @@ from tickshelf.jobs.market_data import (
 from tickshelf.jobs.replay import open_inbox, replay_dataset
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import deliveries, read_dataset
-from tickshelf.streaming.runner import check_commit_lag, drain, ingesting, wait_until_committed
+from tickshelf.streaming.runner import (
+    Sink,
+    check_commit_lag,
+    drain,
+    ingesting,
+    wait_until_committed,
+)
 from tickshelf.tables import TimeSeriesTable, append, merge
 from tickshelf.tables.layout import COMMIT
 from tickshelf.tables.side_tables import EntryLog
@@ -73,7 +78,7 @@ def stream_drain_then_filter(
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir)
     inbox = open_inbox(workspace, "trade_feed", "backlog")
-    inbox.deliver(0, read_dataset(spark, data_dir, "trade_feed"))
+    inbox.deliver(read_dataset(spark, data_dir, "trade_feed"))
     feed = inbox.stream().drop("batch_no")
     drain(feed, partial(append, table), workspace.folder("trade_backlog_progress"))
     return (
@@ -102,7 +107,7 @@ def stream_query_during_ingest(
     with ingesting(feed, partial(append, table), workspace.folder("trade_live_progress")) as query:
         for batch_no, rows in deliveries(read_dataset(spark, data_dir, "trade_feed")):
             if batch_no not in answered:
-                inbox.deliver(batch_no, rows)
+                inbox.deliver(rows)
                 wait_until_committed(query)
                 answer = _status(readers_table).withColumn("batch_no", F.lit(batch_no))
                 answers.put(batch_no, answer)
@@ -125,13 +130,15 @@ def stream_restart_after_stop(
     recording = read_dataset(spark, data_dir, "trade_feed")
     is_early = F.col("batch_no") <= stop_after_batch
 
+    delivered_before = inbox.delivery_count()
     early = inbox.replay(recording.where(is_early), "seq", commits=2).drop("batch_no")
-    _drain_and_crash(early, partial(append, table), progress, after_commits=len(inbox.delivered()))
-    inbox.deliver(2, recording.where(~is_early))
+    commits = inbox.delivery_count() - delivered_before
+    _drain_and_crash(early, partial(append, table), progress, after_commits=commits)
+    inbox.deliver(recording.where(~is_early))
     drain(inbox.stream().drop("batch_no"), partial(append, table), progress)
 
     group = ["partition_start", "symbol"]
-    index = table.index.entries().select(*group, F.lit(True).alias("indexed"))
+    index = table.index_entries().select(*group, F.lit(True).alias("indexed"))
     return (
         table.read(with_origin=True)
         .groupBy(*group)
@@ -142,17 +149,16 @@ def stream_restart_after_stop(
 
 
 def _status(table: TimeSeriesTable) -> DataFrame:
-    euro_place = F.when(F.col("symbol") == "EURO", F.struct("ts", "seq"))
-    return table.read().agg(
-        F.count("*").alias("table_rows"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("price", euro_place).alias("euro_price"),
+    """The table's size, last time and last EURO price, which is sought from the end backwards."""
+    last_euro_trade = table.newest_first(1, where=F.col("symbol") == "EURO")
+    return (
+        table.read()
+        .agg(F.count("*").alias("table_rows"), F.max("ts").alias("last_ts"))
+        .withColumn("euro_price", last_euro_trade.select("price").scalar())
     )
 
 
-def _drain_and_crash(
-    stream: DataFrame, sink: Callable[[DataFrame], object], progress_folder: str, after_commits: int
-) -> None:
+def _drain_and_crash(stream: DataFrame, sink: Sink, progress: str, after_commits: int) -> None:
     """Drain a stream, but end it by an error between a commit and the record of its progress."""
     commits = 0
 
@@ -164,7 +170,7 @@ def _drain_and_crash(
             raise InterruptedError("The stream was stopped on purpose, to rehearse a restart")
 
     try:
-        drain(stream, commit_then_crash, progress_folder)
+        drain(stream, commit_then_crash, progress)
     except StreamingQueryException:
         if commits == 0 or commits != after_commits:
             raise

@@ -17,7 +17,7 @@ def symbol_index_upkeep(
     table = store_trades(workspace, data_dir, MONTHLY_INDEXED)
     merge(table, feed_trades(workspace, data_dir))
     drop_before(table, cutoff)
-    return table.index.entries()
+    return table.index_entries()
 
 
 def symbol_index_lookup(

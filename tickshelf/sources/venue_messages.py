@@ -15,6 +15,8 @@ OK = "ok"
 # The fields of a report, in the order in which a CSV venue sends them.
 _FIELDS = ("ticker", "price", "amount", "time")
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
+# Spark would hand a bare -0 on as the valid text "0", so it is kept visibly negative.
+_NEGATIVE_ZERO = r'("(?:price|amount|time)"\s*:\s*)-0'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -85,9 +87,8 @@ def _parse_json(payload: Column) -> Column:
     ``from_json`` stops reading after the first value and would accept any text behind it. This
     way only a payload of whole values lets the parser reach the checksum.
     """
-    wrapped = F.concat(
-        F.lit('{"body":['), payload, F.lit('],"end":'), _checksum(payload), F.lit("}")
-    )
+    body = F.regexp_replace(payload, _NEGATIVE_ZERO, "$1-1")
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":'), _checksum(payload), F.lit("}"))
     members = ", ".join(f"{name}: STRING" for name in _FIELDS)
     return F.from_json(wrapped, f"body ARRAY<STRUCT<{members}>>, end STRING", _STRICT_JSON)
 

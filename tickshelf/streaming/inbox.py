@@ -8,31 +8,27 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickshelf.plans.settings import MAX_FILE_ROWS, SHUFFLE_PARTITIONS
 from tickshelf.tables.side_tables import EntryLog
 
-_ROWS_PER_FILE = 250_000
+_MIN_FILE_ROWS = 25_000
 
 
 class Inbox:
-    """Numbered deliveries of a feed. All files of a delivery appear together.
-
-    A delivery that is already there is never written again, so a job that is rerun does not send
-    its input twice.
-    """
+    """The deliveries of a feed. All files of a delivery appear together."""
 
     def __init__(self, spark: SparkSession, name: str, schema: str) -> None:
         self._spark = spark
         self._deliveries = EntryLog(spark, name, schema)
         self.schema = self._deliveries.schema
 
-    def delivered(self) -> list[int]:
-        """The numbers of the deliveries so far, ascending."""
-        return self._deliveries.entries()
+    def delivery_count(self) -> int:
+        """How many deliveries have brought rows so far."""
+        return len(self._deliveries.entries())
 
-    def deliver(self, number: int, rows: DataFrame) -> None:
-        """Put rows into the inbox, unchanged, as the delivery with this number."""
-        if number not in self.delivered():
-            self._deliveries.put(number, rows)
+    def deliver(self, rows: DataFrame) -> None:
+        """Put rows into the inbox, unchanged, as the next delivery."""
+        self._deliveries.append(rows)
 
     def stream(self, files_per_commit: int | None = None) -> DataFrame:
         """The deliveries as a stream with the declared schema, oldest first."""
@@ -41,9 +37,7 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", files_per_commit)
         return reader.parquet(self._deliveries.storage.location())
 
-    def replay(
-        self, recording: DataFrame, arrival_column: str, commits: int, first_number: int = 0
-    ) -> DataFrame:
+    def replay(self, recording: DataFrame, arrival_column: str, commits: int) -> DataFrame:
         """Deliver a whole recording, and return a stream that takes it in ``commits`` steps.
 
         The steps are of about equal size and follow the order of arrival.
@@ -53,13 +47,17 @@ class Inbox:
         arrival = F.col(arrival_column)
         shares = [step / commits for step in range(commits)]
         row_count, starts = recording.agg(
-            F.count("*"), F.percentile_approx(arrival, shares, 100)
+            F.count("*"), F.percentile_approx(arrival, shares, 100 * commits)
         ).first()
-        files = max(1, math.ceil(row_count / commits / _ROWS_PER_FILE))
+        files = self._file_count(row_count // commits)
 
-        bounds = [None, *sorted(set((starts or [])[1:])), None]
-        for number, (low, high) in enumerate(pairwise(bounds), first_number):
+        for low, high in pairwise([None, *sorted(set((starts or [])[1:])), None]):
             from_low = F.lit(True) if low is None else arrival >= low
             below_high = F.lit(True) if high is None else arrival.isNull() | (arrival < high)
-            self.deliver(number, recording.where(from_low & below_high).repartition(files))
+            self.deliver(recording.where(from_low & below_high).repartition(files))
         return self.stream(files)
+
+    def _file_count(self, row_count: int) -> int:
+        """Enough files to keep the cluster busy, none of them tiny and none too large."""
+        parallel = min(SHUFFLE_PARTITIONS.get(self._spark), row_count // _MIN_FILE_ROWS)
+        return max(1, parallel, math.ceil(row_count / MAX_FILE_ROWS.get(self._spark)))

@@ -2,8 +2,9 @@
 
 from tickshelf.tables.catalog import TableError
 from tickshelf.tables.commits import recover
-from tickshelf.tables.create import copy_table, create_empty_table, create_table
+from tickshelf.tables.create import add_index, copy_table, create_empty_table, create_table
 from tickshelf.tables.dictionary import SymbolDictionary
+from tickshelf.tables.health import audit
 from tickshelf.tables.inserts import append, append_newer, compact, merge
 from tickshelf.tables.layout import Layout
 from tickshelf.tables.retention import drop_before, drop_periods, expire
@@ -15,9 +16,11 @@ __all__ = [
     "SymbolDictionary",
     "TableError",
     "TimeSeriesTable",
+    "add_index",
     "append",
     "append_newer",
     "apply_corrections",
+    "audit",
     "compact",
     "copy_table",
     "create_empty_table",

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import TableError
 from tickshelf.tables.layout import COMMIT, PARTITION_KEY, Layout
-from tickshelf.tables.state import STAGING_OFFSET, Changes, Snapshot, TableState
-from tickshelf.tables.table import TimeSeriesTable
+from tickshelf.tables.state import STAGING_OFFSET, STATE_PROPERTY, Changes, Snapshot, TableState
+from tickshelf.tables.table import LAYOUT_PROPERTY, TimeSeriesTable
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,10 @@ def recover(table: TimeSeriesTable) -> Snapshot:
 
     Every write starts with this. It must not be called while another writer is at work.
     """
-    state = TableState.load(table.storage)
+    properties = table.storage.properties()
+    if Layout.from_json(properties[LAYOUT_PROPERTY]) != table.layout:
+        raise TableError(f"The layout of {table.name} has changed; open it again")
+    state = TableState.from_json(properties[STATE_PROPERTY])
     if state.writing.keys:
         log.warning("Undoing the unpublished commit %d of %s", state.commit + 1, table.name)
         state = _undo(table, state)
@@ -128,8 +131,7 @@ def _settle(table: TimeSeriesTable, state: TableState) -> TableState:
     for key in waiting:
         storage.rename_partition(key + STAGING_OFFSET, key)
     if table.layout.index_column is not None:
-        table.index.forget(changes.dropped)
-        table.index.refresh(storage.read(), [*changes.appended, *changes.replaced])
+        table.index.refresh(storage.read(), changes)
     settled = replace(state, settling=Changes())
     settled.save(storage)
     return settled

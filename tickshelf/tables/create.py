@@ -6,18 +6,16 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickshelf.plans.settings import MAX_FILE_ROWS
-from tickshelf.plans.sharing import alongside
 from tickshelf.tables.catalog import TableError
-from tickshelf.tables.commits import in_storage_order
-from tickshelf.tables.layout import BOOKKEEPING, COMMIT, Layout
-from tickshelf.tables.state import TableState
+from tickshelf.tables.commits import in_storage_order, recover
+from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, Layout
+from tickshelf.tables.state import FIRST_STAGED_KEY, TableState
 from tickshelf.tables.table import (
     LAYOUT_PROPERTY,
     MISSING_TIME,
@@ -27,6 +25,10 @@ from tickshelf.tables.table import (
     table_storage,
 )
 
+# During the first load, rows without a time are parked in this partition. Taking them to the
+# quarantine from there saves another pass over the whole source.
+_PARKING_KEY = FIRST_STAGED_KEY
+
 log = logging.getLogger(__name__)
 
 
@@ -52,9 +54,8 @@ def create_table(
     if if_absent and table_exists(spark, name):
         log.info("Keeping the existing table %s", name)
         return TimeSeriesTable.open(spark, name)
-
-    with creating(spark, name, rows.schema, layout, source=rows) as table:
-        _load(table, rows.where(F.col(layout.time_column).isNotNull()), presorted)
+    with creating(spark, name, rows.schema, layout) as table:
+        table.storage.insert(in_storage_order(as_first_load(rows, layout), layout, presorted))
     return table
 
 
@@ -72,26 +73,39 @@ def copy_table(
     source: TimeSeriesTable, name: str, unit: str, *, if_absent: bool = False
 ) -> TimeSeriesTable:
     """Copy a table's rows into a new one with another partition unit."""
-    layout = replace(source.layout, unit=unit)
-    if if_absent and table_exists(source.spark, name):
-        return TimeSeriesTable.open(source.spark, name)
-    with creating(source.spark, name, source.schema, layout) as table:
-        _load(table, source.read())
-    return table
+    return create_table(name, source.read(), replace(source.layout, unit=unit), if_absent=if_absent)
+
+
+def add_index(table: TimeSeriesTable, column: str) -> TimeSeriesTable:
+    """Index a text column of an existing table, unless it is indexed already.
+
+    Returns the handle to write through from now on; older handles can still read.
+    """
+    if table.layout.index_column == column:
+        return table
+    if table.layout.index_column is not None:
+        raise TableError(f"{table.name} is already indexed on {table.layout.index_column!r}")
+    indexed = TimeSeriesTable(table.storage, replace(table.layout, index_column=column))
+    indexed.layout.check(table.schema)
+    indexed.index.build(recover(table).rows)
+    table.storage.set_property(LAYOUT_PROPERTY, indexed.layout.to_json())
+    return indexed
+
+
+def as_first_load(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with the bookkeeping columns that they take into a new table."""
+    key = F.coalesce(PARTITION_KEY, F.lit(_PARKING_KEY))
+    return layout.with_keys(rows.withColumn(COMMIT, F.lit(0))).withColumn(PARTITION_KEY, key)
 
 
 @contextmanager
 def creating(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    layout: Layout,
-    source: DataFrame | None = None,
+    spark: SparkSession, name: str, schema: StructType, layout: Layout
 ) -> Iterator[TimeSeriesTable]:
-    """Put an empty table into the catalog, for a block of code to fill with its first rows.
+    """Put an empty table into the catalog, for a block of code to fill with ``as_first_load``.
 
-    Meanwhile the rows of ``source`` that lack a time are quarantined, and afterwards the index is
-    built. Only then can the table be opened; until then a new attempt at creating it starts over.
+    Afterwards the quarantine and the index are written. Only then can the table be opened; until
+    then a new attempt at creating it starts over.
     """
     layout.check(schema)
     if table_exists(spark, name):
@@ -104,22 +118,19 @@ def creating(
         options={"maxRecordsPerFile": str(MAX_FILE_ROWS.get(spark))},
     )
     table = TimeSeriesTable(storage, layout)
-    with alongside(spark, partial(_start_quarantine, table, source)):
-        yield table
-        if layout.index_column is not None:
-            table.index.build(storage.read())
-    TableState().save(storage)
-    log.info("Created the table %s", name)
+    table.quarantine.storage.drop()
 
+    yield table
 
-def _start_quarantine(table: TimeSeriesTable, source: DataFrame | None) -> None:
-    if source is None:
-        table.quarantine.storage.drop()
-    else:
-        timeless = source.where(F.col(table.layout.time_column).isNull())
-        table.quarantine.reset(timeless.withColumn(REASON, F.lit(MISSING_TIME)))
+    _quarantine_parked_rows(table)
+    if layout.index_column is not None:
+        table.index.build(storage.read())
+    TableState().save(storage)
+    log.info("Created the table %s", name)
 
 
-def _load(table: TimeSeriesTable, rows: DataFrame, presorted: bool = False) -> None:
-    stamped = table.layout.with_keys(rows).withColumn(COMMIT, F.lit(0))
-    table.storage.insert(in_storage_order(stamped, table.layout, presorted))
+def _quarantine_parked_rows(table: TimeSeriesTable) -> None:
+    if _PARKING_KEY in table.storage.partitions():
+        parked = table.storage.read().where(F.col(PARTITION_KEY) == _PARKING_KEY)
+        table.quarantine.reset(parked.withColumn(REASON, F.lit(MISSING_TIME)))
+        table.storage.drop_partitions([_PARKING_KEY])

@@ -29,7 +29,7 @@ class RowSet:
         """Make the table hold exactly these rows."""
         self.storage.drop()
         self.storage.create(self.schema)
-        self.storage.insert(rows.hint("rebalance"))
+        self.storage.insert(rows)
 
     def add(self, rows: DataFrame, id_range: tuple[int, int] | None = None) -> None:
         """Store the rows that are not there yet.

@@ -8,16 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickshelf.functions.periods import Period
-from tickshelf.tables.create import creating
-from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
+from tickshelf.tables.create import as_first_load, creating
+from tickshelf.tables.layout import PARTITION_KEY, Layout
 from tickshelf.tables.table import TimeSeriesTable, table_exists
 
-_FILL_TABLE = f"""
+_FILL_TABLE = """
 INSERT INTO IDENTIFIER(:table)
-SELECT * EXCEPT ({MINUTE_KEY}, {PARTITION_KEY}), 0, {MINUTE_KEY}, {PARTITION_KEY}
-FROM {{keyed_rows}}
-WHERE IDENTIFIER(:time) IS NOT NULL
-ORDER BY {PARTITION_KEY}, IDENTIFIER(:time), IDENTIFIER(:sequence)
+SELECT * FROM {first_load}
+ORDER BY IDENTIFIER(:partition), IDENTIFIER(:time), IDENTIFIER(:sequence)
 """
 
 
@@ -44,9 +42,14 @@ def create_table_as(
     if if_absent and table_exists(spark, name):
         return TimeSeriesTable.open(spark, name)
     rows = spark.sql(select, dict(values or {}), **frames)
-    names = {"table": name, "time": layout.time_column, "sequence": layout.sequence_column}
-    with creating(spark, name, rows.schema, layout, source=rows) as table:
-        spark.sql(_FILL_TABLE, names, keyed_rows=layout.with_keys(rows))
+    names = {
+        "table": name,
+        "partition": PARTITION_KEY,
+        "time": layout.time_column,
+        "sequence": layout.sequence_column,
+    }
+    with creating(spark, name, rows.schema, layout) as table:
+        spark.sql(_FILL_TABLE, names, first_load=as_first_load(rows, layout))
     return table
 
 

@@ -56,7 +56,12 @@ class TableState:
     @classmethod
     def load(cls, storage: CatalogTable) -> TableState:
         """Read the state from the catalog."""
-        saved = json.loads(storage.properties()[STATE_PROPERTY])
+        return cls.from_json(storage.properties()[STATE_PROPERTY])
+
+    @classmethod
+    def from_json(cls, text: str) -> TableState:
+        """Read the state from the value of its table property."""
+        saved = json.loads(text)
         changes = {phase: Changes(**saved[phase]) for phase in ("writing", "settling")}
         return cls(**(saved | changes))
 

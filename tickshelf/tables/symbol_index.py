@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import CatalogTable
-from tickshelf.tables.layout import PARTITION_KEY, partition_start
+from tickshelf.tables.layout import PARTITION_KEY
+from tickshelf.tables.state import Changes, Snapshot
 
 
 class SymbolIndex:
@@ -18,33 +19,47 @@ class SymbolIndex:
         self.storage = CatalogTable(spark, f"{table_name}__index", "symbol index", PARTITION_KEY)
         self.column = column
 
-    def entries(self) -> DataFrame:
-        """The indexed column, ``partition_start`` and the symbol's ``row_count`` there."""
-        return self.storage.read().select(self.column, partition_start(), "row_count")
+    def entries(self, snapshot: Snapshot) -> DataFrame:
+        """Each symbol's ``row_count`` in each partition of a snapshot.
 
-    def partitions_holding(self, symbols: Collection[str]) -> set[int]:
+        No row is ever missing. While the entries of the last commit are being replaced, or if
+        that was interrupted, its partitions are counted from the table instead.
+        """
+        stored, pending = self.storage.read(), snapshot.state.settling.keys
+        if not pending:
+            return stored
+        settled = stored.where(~F.col(PARTITION_KEY).isin(pending))
+        return settled.unionByName(self._count(snapshot.rows_in(pending)))
+
+    def partitions_holding(self, snapshot: Snapshot, symbols: Collection[str]) -> set[int]:
         """The keys of the partitions in which any of the symbols occurs."""
-        found = self.storage.read().where(F.col(self.column).isin(list(symbols)))
+        found = self.entries(snapshot).where(F.col(self.column).isin(list(symbols)))
         return {key for (key,) in found.select(PARTITION_KEY).distinct().collect()}
 
+    def errors(self, snapshot: Snapshot) -> DataFrame:
+        """Per partition, the ``index_errors``: entries that differ from a count made afresh."""
+        counted = self._count(snapshot.rows).withColumnRenamed("row_count", "counted")
+        return (
+            counted.join(self.entries(snapshot), [self.column, PARTITION_KEY], "full")
+            .where(~F.col("counted").eqNullSafe(F.col("row_count")))
+            .groupBy(PARTITION_KEY)
+            .agg(F.count("*").alias("index_errors"))
+        )
+
     def build(self, stored: DataFrame) -> None:
-        """Index all stored rows of a new table."""
+        """Index all stored rows of a table."""
         entries = self._count(stored)
         self.storage.drop()
         self.storage.create(entries.schema)
         self.storage.insert(entries)
 
-    def refresh(self, stored: DataFrame, partitions: Collection[int]) -> None:
-        """Count some partitions anew, leaving the entries of all others as they are."""
-        if partitions:
-            touched = stored.where(F.col(PARTITION_KEY).isin(list(partitions)))
-            self.forget(partitions)
+    def refresh(self, stored: DataFrame, changes: Changes) -> None:
+        """Count the partitions that a commit changed anew, and leave all other entries alone."""
+        self.storage.drop_partitions(changes.keys)
+        if written := [*changes.appended, *changes.replaced]:
+            touched = stored.where(F.col(PARTITION_KEY).isin(written))
             self.storage.insert(self._count(touched), overwrite=True)
 
-    def forget(self, partitions: Collection[int]) -> None:
-        """Remove the entries of some partitions."""
-        self.storage.drop_partitions(partitions)
-
     def _count(self, stored: DataFrame) -> DataFrame:
         return (
             stored.where(F.col(self.column).isNotNull())

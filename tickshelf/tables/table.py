@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -98,8 +99,7 @@ class TimeSeriesTable:
         snapshot = self.snapshot()
         rows = snapshot.rows
         if symbols is not None:
-            # The index may not have caught up with the last commit, so its partitions are opened.
-            keys = self.index.partitions_holding(symbols) | {*snapshot.state.settling.keys}
+            keys = self.index.partitions_holding(snapshot, symbols)
             rows = snapshot.rows_in(keys).where(F.col(self.index.column).isin(list(symbols)))
         if period is not None:
             rows = rows.where(self.layout.within(period))
@@ -112,24 +112,29 @@ class TimeSeriesTable:
         """The rows in time order; rows of equal time come in order of arrival."""
         return self.read(period).orderBy(*self.layout.order)
 
-    def newest_first(self, count: int | None = None) -> DataFrame:
-        """The rows in the reverse of ``oldest_first``, or only the first ``count`` of them.
+    def newest_first(self, count: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows in the reverse of ``oldest_first``.
 
-        With a count, partitions are opened from the newest back only until they hold enough.
+        Args:
+            count: Stop after this many. Partitions are then opened from the newest back, and
+                only until they hold enough.
+            where: Take only the rows that meet this condition.
         """
         if count is not None and count < 0:
             raise ValueError(f"Cannot read {count} rows")
         snapshot = self.snapshot()
+        if where is not None:
+            snapshot = replace(snapshot, rows=snapshot.rows.where(where))
         backwards = [F.desc(name) for name in self.layout.order]
         if count is None:
             return snapshot.rows.drop(*BOOKKEEPING).orderBy(*backwards)
 
-        needed, found = [], 0
+        needed, missing = [], count
         for key in reversed(snapshot.partitions):
-            if found >= count:
+            if missing <= 0:
                 break
             needed.append(key)
-            found += snapshot.rows_in([key]).count()
+            missing -= snapshot.rows_in([key]).count()
         return snapshot.rows_in(needed).drop(*BOOKKEEPING).orderBy(*backwards).limit(count)
 
     def last_time(self) -> datetime | None:
@@ -151,6 +156,11 @@ class TimeSeriesTable:
             .select(partition_start(), "row_count", "file_count")
         )
 
+    def index_entries(self) -> DataFrame:
+        """The index: each symbol with a ``partition_start`` and its ``row_count`` there."""
+        entries = self.index.entries(self.snapshot())
+        return entries.select(self.index.column, partition_start(), "row_count")
+
     def check_columns(self, rows: DataFrame) -> None:
         """Raise ``ValueError`` unless the rows have just the table's columns, in any order."""
         expected = sorted(item.simpleString() for item in self.schema)

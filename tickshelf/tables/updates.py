@@ -98,7 +98,8 @@ def apply_corrections(
     per_row = corrections.groupBy(F.col(target_column).alias(seq)).agg(*latest_values)
     with cached(per_row):
         patches = broadcast_if_small(per_row)
-        matched = snapshot.rows.join(patches, seq)
+        first, last = per_row.agg(F.min(seq), F.max(seq)).first()
+        matched = snapshot.rows.where(F.col(seq).between(first, last)).join(patches, seq)
         with cached(matched.select(seq, PARTITION_KEY, differs.alias("differs"))) as found:
             targets = found.select(F.col(seq).alias(target_column))
             unmatched = lookup_join(corrections, targets, [target_column], "left_anti")
