@@ -54,8 +54,8 @@ def trades_store_filter_report(
         .where(is_notable(price_above, amount_above))
         .select(*TRADE_COLUMNS, trade_line(iso_text("ts")).alias("line"))
     )
-    with cached(hits):
-        export_lines(workspace.name(f"{table}_report"), hits, trades.layout.order, F.col("line"))
+    with cached(hits) as report:
+        export_lines(workspace.name(f"{table}_report"), report, trades.layout.order, F.col("line"))
     return hits
 
 

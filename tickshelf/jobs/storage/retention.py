@@ -97,8 +97,8 @@ def roll_up(trades: TimeSeriesTable, summary_name: str, keep_from: str) -> TimeS
     daily = _daily_summaries(trades.read(Period(oldest, cutoff), with_origin=True))
     layout = Layout(time_column="day_start", sequence_column="first_seq")
     summaries = create_empty_table(trades.spark, summary_name, daily.schema, layout)
-    with cached(daily):
-        merge(summaries, daily)
+    with cached(daily) as rows:
+        merge(summaries, rows)
     drop_before(trades, cutoff)
     return summaries
 

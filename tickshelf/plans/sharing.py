@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MIN_TASK_ROWS = 25_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, from ``spark.checkpoint.dir``.
@@ -36,10 +38,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a block of code reads more than once. Lost blocks are recomputed."""
+    """Cache rows that a block of code reads more than once. Lost blocks are recomputed.
+
+    Spark does not merge the small shuffle partitions of cached rows, so that is done here.
+    """
     rows.persist()
     try:
-        yield rows
+        yield rows.coalesce(1 + rows.count() // _MIN_TASK_ROWS)
     finally:
         rows.unpersist()
 

@@ -11,12 +11,12 @@ change a result.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
@@ -53,7 +53,7 @@ class Slices:
         """Choose cuts from a sample of ``rows``. Order columns are times or whole numbers."""
         spark = rows.sparkSession
         uncut = cls(tuple(keys), tuple(order), ())
-        points = rows.select(*uncut._coordinates(rows))
+        points = rows.select(*uncut._coordinates(rows).values())
         row_count = points.count()
         slice_count = min(
             _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark),
@@ -79,22 +79,19 @@ class Slices:
         """Add the column ``SLICE``, which never falls along a series' order."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
-        rows = rows.withColumns(
-            {"_point": F.struct(*self._coordinates(rows)), SLICE: F.when(self.is_cut, 0)}
-        )
-        # A binary search with one projection per step, which keeps it inside generated code.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            step = 1 << bit
-            passed = F.get(self._cut_array, F.col(SLICE) + (step - 1)) <= F.col("_point")
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-        return rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(_UNCUT))).drop("_point")
+        coordinates = self._coordinates(rows)
+        rows = rows.withColumns({**coordinates, SLICE: F.when(self.is_cut, 0)})
+        for step in self._search_steps:
+            rows = rows.withColumn(SLICE, step)
+        return rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(_UNCUT))).drop(*coordinates)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every slice of its series, with the column ``SLICE``."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
-        first = F.size(F.filter(self._cut_array, lambda cut: cut["c0"] < self._series_hash))
-        last = F.size(F.filter(self._cut_array, lambda cut: cut["c0"] <= self._series_hash))
+        hashes = self._cut_arrays[0]
+        first = F.size(F.filter(hashes, lambda series: series < self._series_hash))
+        last = F.size(F.filter(hashes, lambda series: series <= self._series_hash))
         numbers = F.when(self.is_cut, F.sequence(first, last)).otherwise(F.lit([_UNCUT]))
         return rows.withColumn(SLICE, F.explode(numbers))
 
@@ -103,14 +100,27 @@ class Slices:
         return F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("long")
 
     @cached_property
-    def _cut_array(self) -> Column:
-        """The cuts as one constant, handed over as a single text instead of value by value."""
-        names = [f"c{position}" for position in range(1 + len(self.order))]
-        text = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
-        fields = ", ".join(f"{name}: bigint" for name in names)
-        return F.from_json(F.lit(text), f"array<struct<{fields}>>")
-
-    def _coordinates(self, rows: DataFrame) -> list[Column]:
+    def _cut_arrays(self) -> list[Column]:
+        """The cuts as one constant array per coordinate."""
+        return [F.lit(np.array(values, dtype=np.int64)) for values in zip(*self.cuts)]
+
+    @cached_property
+    def _search_steps(self) -> list[Column]:
+        """A binary search for the number of cuts at or before a row.
+
+        Each step is a projection of its own, which keeps the search inside generated code.
+        """
+        steps = []
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probe = F.col(SLICE) + (2**bit - 1)
+            passed = F.lit(True)
+            for axis, values in reversed(list(enumerate(self._cut_arrays))):
+                cut, own = F.get(values, probe), F.col(f"_axis{axis}")
+                passed = (cut < own) | ((cut == own) & passed)
+            steps.append(F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+        return steps
+
+    def _coordinates(self, rows: DataFrame) -> dict[str, Column]:
         """A row's place among the cuts, as whole numbers. Nulls come first, as in a sort."""
         values = [self._series_hash]
         for name in self.order:
@@ -122,7 +132,7 @@ class Slices:
             else:
                 raise TypeError(f"Cannot slice by {name!r} of type {data_type.simpleString()}")
             values.append(F.coalesce(value, F.lit(_LEAST_LONG)))
-        return [value.alias(f"c{position}") for position, value in enumerate(values)]
+        return {f"_axis{axis}": value for axis, value in enumerate(values)}
 
 
 def _even_cuts(points: list[tuple[int, ...]], step: int) -> list[tuple[int, ...]]:

@@ -95,8 +95,8 @@ def apply_corrections(
     corrected = {name: F.coalesce(f"_new_{name}", name) for name in new_values}
     differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in corrected.items()))
 
-    per_row = corrections.groupBy(F.col(target_column).alias(seq)).agg(*latest_values)
-    with cached(per_row):
+    by_target = corrections.groupBy(F.col(target_column).alias(seq))
+    with cached(by_target.agg(*latest_values)) as per_row:
         patches = broadcast_if_small(per_row)
         first, last = per_row.agg(F.min(seq), F.max(seq)).first()
         matched = snapshot.rows.where(F.col(seq).between(first, last)).join(patches, seq)
@@ -147,12 +147,12 @@ def _upsert_keyed(table: TimeSeriesTable, rows: DataFrame, keys: list[str]) -> i
 
     place, old_place, old_key = F.struct(*layout.order), F.col("_old_place"), F.col("_old_key")
     rivals = searched.select(*keys, place, PARTITION_KEY).toDF(*keys, "_old_place", "_old_key")
-    winners = (
+    newer_rows = (
         layout.with_keys(last_per_key(rows, keys, layout.order))
         .join(rivals, keys, "left")
         .where(old_place.isNull() | (place > old_place))
     )
-    with cached(winners):
+    with cached(newer_rows) as winners:
         moves = winners.groupBy(PARTITION_KEY, old_key).count().collect()
         losing = {old for _, old, _ in moves if old is not None}
         touched = losing | {new for new, _, _ in moves}
