@@ -19,7 +19,9 @@ from tests.support import (
     files_on_disk,
     frame,
 )
+from tickshelf.jobs.streams.series_ingest import stream_ingest_quotes
 from tickshelf.operators.bars import price_bars
+from tickshelf.sources.datasets import FEED_SCHEMAS
 from tickshelf.streaming.inbox import Inbox
 from tickshelf.streaming.runner import drain, ingesting, start_ingest, wait_until_committed
 from tickshelf.streaming.sinks import EncodingSink, RollingSink, SummarySink
@@ -59,6 +61,22 @@ def test_a_replay_brings_every_row_once_in_order_of_arrival(spark, inbox, progre
     assert [row for batch in batches for row in batch] == HISTORY
 
 
+def test_a_folder_of_files_is_streamed_in_place_and_resumed(spark, workspace, tmp_path):
+    def ingest_after_adding(seqs):
+        quotes = [(seq, "EURO", 1, 1.0, 2.0, at("2023-01-01")) for seq in seqs]
+        new_files = frame(spark, quotes, FEED_SCHEMAS["quotes"]).coalesce(1).write
+        new_files.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/quotes.parquet", "append")
+        return stream_ingest_quotes(spark, str(tmp_path), database=workspace.database, commits=2)
+
+    assert sorted(column(ingest_after_adding([1, 2, 3, 2]))) == [1, 2, 3]
+    table = TimeSeriesTable.open(spark, workspace.name("quotes"))
+    commits = table.snapshot().state.commit
+
+    assert sorted(column(ingest_after_adding([4]))) == [1, 2, 3, 4]
+    assert table.snapshot().state.commit == commits + 1
+    assert [listed.name for listed in spark.catalog.listTables(workspace.database)] == ["quotes"]
+
+
 def test_a_restart_repeats_only_the_unrecorded_commit(spark, inbox, table, progress):
     seen = []
 

@@ -39,10 +39,10 @@ from tickshelf.tables import (
     drop_periods,
     expire,
     merge,
+    unmatched_corrections,
     update,
     upsert,
 )
-from tickshelf.tables.updates import unmatched_corrections
 
 TIMELESS = (99, "EURO", 1.0, 1.0, None)
 
@@ -196,11 +196,14 @@ def test_each_column_takes_its_latest_correction(spark, table, any_slicing):
 
     assert apply_corrections(table, corrections, **names) == 1
     assert apply_corrections(table, corrections, **names) == 0
+    assert apply_corrections(table, corrections.where("id = 1"), **names) == 0
     corrected = (5, "USD", math.inf, 2.0, HISTORY[4][-1])
     assert by_seq(table.read()) == [*HISTORY[:4], corrected, *HISTORY[5:]]
     assert changed_since(files, table.storage) == {JANUARY}
-    unmatched = unmatched_corrections(table, corrections.schema, "id").read()
-    assert sorted(column(unmatched, "id")) == [4, 5]
+
+    drop_before(table, "2023-02")
+    apply_corrections(table, corrections, **names)
+    assert sorted(column(unmatched_corrections(table), "id")) == [4, 5]
 
 
 @pytest.mark.parametrize("loads", [(0, 1), (1, 0, 1)])

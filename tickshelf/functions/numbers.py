@@ -31,6 +31,12 @@ def clamp(value: ColumnLike, low: Column | float, high: Column | float) -> Colum
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def log_ratio(later: ColumnLike, earlier: ColumnLike) -> Column:
+    """``ln(later / earlier)`` of two positive numbers, even if no double can hold their ratio."""
+    ratio = as_column(later) / as_column(earlier)
+    return F.when(is_positive(ratio), F.log(ratio)).otherwise(F.log(later) - F.log(earlier))
+
+
 def floor_to(value: ColumnLike, step: Column | int) -> Column:
     """The greatest multiple of ``step`` at or below a whole number."""
     value = as_column(value)

@@ -28,7 +28,7 @@ from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.sharing import checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
-from tickshelf.tables.side_tables import RowSet
+from tickshelf.tables.side_tables import save_report
 
 _SEGMENT = ["venue_id", "tier"]
 _MIN_MARKUP_BPS, _MAX_MARKUP_BPS = 1, 100
@@ -57,8 +57,7 @@ def pricing_optimization_cycle(
     outcome = checkpoint(evaluate_markups(reset_markups(days, max_step_bps)))
 
     proposals = _as_rules(outcome, first_id=(rules.agg(F.max("rule_id")).first()[0] or 0) + 1)
-    name = Workspace.open(spark, database).name("proposed_rules")
-    RowSet(spark, name, proposals.schema, "rule_id").reset(proposals)
+    save_report(Workspace.open(spark, database).name("proposed_rules"), proposals)
     return outcome
 
 

@@ -1,0 +1,32 @@
+"""Where the streaming jobs get their input from."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from tickshelf.plans.workspace import Workspace
+from tickshelf.sources.datasets import FEED_SCHEMAS, follow_dataset, read_dataset
+from tickshelf.streaming.inbox import Inbox
+
+
+def stream_dataset(
+    workspace: Workspace, data_dir: str, dataset: str, commits: int, arrival_column: str = "seq"
+) -> DataFrame:
+    """All rows of a dataset, unchanged, as a stream that brings them in about ``commits`` steps.
+
+    A dataset with enough files is read where it lies, and a later run takes only its new files.
+    One with fewer is first split by order of arrival, since a stream cannot take part of a file.
+    """
+    if commits < 1:
+        raise ValueError("A stream needs at least one commit")
+    recording = read_dataset(workspace.spark, data_dir, dataset)
+    files = len(recording.inputFiles())
+    if files >= commits:
+        return follow_dataset(workspace.spark, data_dir, dataset, math.ceil(files / commits))
+    return open_inbox(workspace, dataset, "replay").replay(recording, arrival_column, commits)
+
+
+def open_inbox(workspace: Workspace, dataset: str, purpose: str) -> Inbox:
+    """An inbox of the workspace for a dataset's feed, with that feed's declared schema."""
+    name = workspace.name(f"{dataset}_{purpose}_inbox")
+    return Inbox(workspace.spark, name, FEED_SCHEMAS[dataset])

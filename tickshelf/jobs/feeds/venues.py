@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickshelf.jobs.replay import replay_dataset
+from tickshelf.jobs.dataset_streams import stream_dataset
 from tickshelf.plans.sharing import cached
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import FEED_SCHEMAS, read_dataset
@@ -63,6 +63,6 @@ def stream_normalize_venue_feeds(
     """Decode the venue messages as a stream, which no bad payload stops; return the trades."""
     workspace = Workspace.open(spark, database)
     feed = MarketFeed(workspace, data_dir)
-    messages = replay_dataset(workspace, data_dir, "venue_messages", commits, "msg_id")
+    messages = stream_dataset(workspace, data_dir, "venue_messages", commits, "msg_id")
     drain(messages, feed.ingest, workspace.folder("market_trades_progress"))
     return feed.trades.read()

@@ -16,6 +16,12 @@ TRADE_COLUMNS = ("seq", "symbol", "price", "amount", "ts")
 MONTHLY = Layout(time_column="ts", sequence_column="seq", unit="month")
 MONTHLY_INDEXED = replace(MONTHLY, index_column="symbol")
 
+# The standard report on notable trades: its symbol, its thresholds and its range of time.
+REPORT_SYMBOL = "EURO"
+REPORT_PRICE_ABOVE = 49.99
+REPORT_AMOUNT_ABOVE = 15.0
+REPORT_START, REPORT_END = "2022-12", "2023-02"
+
 
 def store_trades(
     workspace: Workspace, data_dir: str, layout: Layout = MONTHLY, table: str = "trades"

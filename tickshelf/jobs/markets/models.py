@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickshelf.functions.numbers import floor_div
+from tickshelf.functions.numbers import floor_div, log_ratio
 from tickshelf.functions.times import DAY, HOUR, epoch_micros, utc_hour
 from tickshelf.jobs.market_data import in_series, priced
 from tickshelf.operators.bars import last_in_time
@@ -86,7 +86,7 @@ def _log_returns(trades: DataFrame, step_micros: int) -> DataFrame:
     in_order = Window.partitionBy("symbol").orderBy("step")
     return closes.withColumns(
         {
-            "log_return": F.log(F.col("close") / F.lag("close").over(in_order)),
+            "log_return": log_ratio("close", F.lag("close").over(in_order)),
             "steps_apart": F.col("step") - F.lag("step").over(in_order),
         }
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickshelf.functions.numbers import log_ratio
 from tickshelf.functions.periods import parse_period
 from tickshelf.functions.times import MINUTE, time_literal, utc_date
 from tickshelf.jobs.market_data import TRADE_COLUMNS, in_series, priced, sized
@@ -66,7 +67,7 @@ def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", utc_date("ts").alias("trade_date"), *_IN_TIME, "price"
     )
     history = {"previous": Running("last", "price", "before"), "peak": Running("max", "price")}
-    log_return = F.log(F.col("price") / F.col("previous"))
+    log_return = log_ratio("price", "previous")
     return (
         with_running(trades, ["trade_date", "symbol"], _IN_TIME, history)
         .groupBy("symbol", "trade_date")

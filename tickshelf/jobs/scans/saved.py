@@ -11,7 +11,7 @@ from tickshelf.operators.range_join import join_time_ranges
 from tickshelf.plans.sharing import checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
-from tickshelf.tables.side_tables import RowSet
+from tickshelf.tables.side_tables import save_report
 
 _FILTER = ("scan_id", "symbol", "price_above", "amount_above")
 
@@ -70,8 +70,7 @@ def saved_range_scans(
         .withColumn("reason", reason)
     )
     rejected = ranges.dropna(subset="reason").select("scan_id", "range_from", "range_to", "reason")
-    name = Workspace.open(spark, database).name("rejected_scans")
-    RowSet(spark, name, rejected.schema, "scan_id").reset(rejected)
+    save_report(Workspace.open(spark, database).name("rejected_scans"), rejected)
 
     trades = read_dataset(spark, data_dir, "trades")
     scans = ranges.where(F.col("reason").isNull()).select(*_FILTER, "range_start", "range_end")

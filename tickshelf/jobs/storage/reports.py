@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from tickshelf.functions.periods import between
 from tickshelf.functions.rendering import client_time_text, iso_text, trade_line
-from tickshelf.jobs.market_data import MONTHLY_INDEXED, TRADE_COLUMNS, is_notable, store_trades
+from tickshelf.jobs.market_data import (
+    MONTHLY_INDEXED,
+    REPORT_AMOUNT_ABOVE,
+    REPORT_END,
+    REPORT_PRICE_ABOVE,
+    REPORT_START,
+    REPORT_SYMBOL,
+    TRADE_COLUMNS,
+    is_notable,
+    store_trades,
+)
 from tickshelf.plans.sharing import cached, checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
@@ -34,11 +44,11 @@ def trades_store_filter_report(
     *,
     database: str | None = None,
     table: str = "trades",
-    symbol: str = "EURO",
-    price_above: float = 49.99,
-    amount_above: float = 15.0,
-    start: str = "2022-12",
-    end: str = "2023-02",
+    symbol: str = REPORT_SYMBOL,
+    price_above: float = REPORT_PRICE_ABOVE,
+    amount_above: float = REPORT_AMOUNT_ABOVE,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
 ) -> DataFrame:
     """Store the trades by month, and report one symbol's large, high-priced ones in a time range.
 
@@ -65,11 +75,11 @@ def sql_client_report(
     *,
     database: str | None = None,
     table: str = "client_trades",
-    symbol: str = "EURO",
-    price_above: float = 49.99,
-    amount_above: float = 15.0,
-    start: str = "2022-12",
-    end: str = "2023-02",
+    symbol: str = REPORT_SYMBOL,
+    price_above: float = REPORT_PRICE_ABOVE,
+    amount_above: float = REPORT_AMOUNT_ABOVE,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
 ) -> DataFrame:
     """Create and query a trade table through SQL text, and render the hits as a SQL client would.
 

@@ -1,5 +1,6 @@
 """Jobs that feed tables from streams.
 
-Each replays a recorded dataset in a few commits and ends when it has caught up. To run on a live
-source, give the same sink and any streaming DataFrame to ``tickshelf.streaming.runner``.
+Each streams a dataset in a few commits and ends when it has caught up; run again on the same
+database, it resumes from there. To keep one going on a live source, give the same sink and any
+streaming DataFrame to ``tickshelf.streaming.runner.start_ingest``.
 """

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickshelf.jobs.dataset_streams import stream_dataset
 from tickshelf.jobs.market_data import MONTHLY, TRADE_COLUMNS, in_series, sized
-from tickshelf.jobs.replay import replay_dataset
 from tickshelf.jobs.sensors.faults import attributable, find_conflicts
 from tickshelf.operators.bars import price_bars
 from tickshelf.plans.workspace import Workspace
@@ -20,7 +20,7 @@ def stream_minute_bars(
 ) -> DataFrame:
     """Keep a table of one-minute price bars, revising past bars when late trades arrive."""
     workspace = Workspace.open(spark, database)
-    feed = sized(replay_dataset(workspace, data_dir, "trade_feed", commits)).select(*TRADE_COLUMNS)
+    feed = sized(stream_dataset(workspace, data_dir, "trade_feed", commits)).select(*TRADE_COLUMNS)
     minute_bars = partial(price_bars, unit="minute")
     trades = create_empty_table(
         spark, workspace.name("bar_trades"), feed.schema, Layout(unit="day")
@@ -44,7 +44,7 @@ def stream_sensor_conflicts(
     Further readings for that time update the alert instead of raising another.
     """
     workspace = Workspace.open(spark, database)
-    feed = attributable(replay_dataset(workspace, data_dir, "sensor_readings", commits))
+    feed = attributable(stream_dataset(workspace, data_dir, "sensor_readings", commits))
     readings = create_empty_table(
         spark, workspace.name("watched_readings"), feed.schema, Layout("measured_at", unit="day")
     )
@@ -68,7 +68,7 @@ def stream_latest_quotes(
     behind in partitions that no commit rewrites.
     """
     workspace = Workspace.open(spark, database)
-    quotes = in_series(replay_dataset(workspace, data_dir, "quotes", commits))
+    quotes = in_series(stream_dataset(workspace, data_dir, "quotes", commits))
     board = create_empty_table(spark, workspace.name("quote_board"), quotes.schema, MONTHLY)
     sink = partial(upsert, board, keys=["symbol", "venue_id"])
     drain(quotes.where(F.col("venue_id").isNotNull()), sink, workspace.folder("board_progress"))

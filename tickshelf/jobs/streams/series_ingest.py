@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickshelf.jobs.dataset_streams import stream_dataset
 from tickshelf.jobs.market_data import MONTHLY
-from tickshelf.jobs.replay import replay_dataset
 from tickshelf.plans.workspace import Workspace
 from tickshelf.streaming.runner import drain
 from tickshelf.streaming.sinks import EncodingSink, RollingSink
@@ -21,7 +21,7 @@ def stream_ingest_quotes(
 ) -> DataFrame:
     """Append the quote feed to a monthly table, each quote once, and return the table."""
     workspace = Workspace.open(spark, database)
-    quotes = replay_dataset(workspace, data_dir, "quotes", commits)
+    quotes = stream_dataset(workspace, data_dir, "quotes", commits)
     table = create_empty_table(spark, workspace.name("quotes"), quotes.schema, MONTHLY)
     drain(quotes, partial(append, table), workspace.folder("quotes_progress"))
     return table.read(with_origin=True).drop(COMMIT)
@@ -40,7 +40,7 @@ def stream_rolling_retention(
     Returns the readings that remain.
     """
     workspace = Workspace.open(spark, database)
-    readings = replay_dataset(workspace, data_dir, "sensor_readings", commits)
+    readings = stream_dataset(workspace, data_dir, "sensor_readings", commits)
     layout = Layout(time_column="measured_at", unit="hour")
     table = create_empty_table(spark, workspace.name("recent_readings"), readings.schema, layout)
     sink = RollingSink(table, timedelta(hours=keep_hours))
@@ -56,7 +56,7 @@ def stream_symbol_dictionary(
     Returns each symbol with its id, and the count and first arrival number of its stored rows.
     """
     workspace = Workspace.open(spark, database)
-    feed = replay_dataset(workspace, data_dir, "trade_feed", commits)
+    feed = stream_dataset(workspace, data_dir, "trade_feed", commits)
     dictionary = SymbolDictionary(spark, workspace.name("feed_symbols"))
     schema = feed.drop("symbol").withColumn("symbol_id", F.lit(0)).schema
     encoded = RowSet(spark, workspace.name("encoded_feed"), schema, "seq")

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.functions.periods import between
+from tickshelf.jobs.dataset_streams import open_inbox, stream_dataset
 from tickshelf.jobs.market_data import (
     MONTHLY_INDEXED,
+    REPORT_AMOUNT_ABOVE,
+    REPORT_END,
+    REPORT_PRICE_ABOVE,
+    REPORT_START,
+    REPORT_SYMBOL,
     TRADE_COLUMNS,
     is_notable,
     store_trades,
     trades_by_partition,
 )
-from tickshelf.jobs.replay import open_inbox, replay_dataset
 from tickshelf.plans.workspace import Workspace
-from tickshelf.sources.datasets import deliveries, read_dataset
+from tickshelf.sources.datasets import deliveries, follow_dataset, read_dataset
 from tickshelf.streaming.runner import (
     Sink,
     check_commit_lag,
@@ -51,7 +56,7 @@ def stream_merge_late_trades(
     check_commit_lag(commit_lag)
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir)
-    feed = replay_dataset(workspace, data_dir, "trade_feed", commits).drop("batch_no")
+    feed = stream_dataset(workspace, data_dir, "trade_feed", commits).drop("batch_no")
     progress = workspace.folder("trade_merge_progress")
     with ingesting(feed, partial(merge, table), progress, commit_lag) as query:
         query.processAllAvailable()
@@ -63,11 +68,11 @@ def stream_drain_then_filter(
     data_dir: str,
     *,
     database: str | None = None,
-    symbol: str = "EURO",
-    price_above: float = 49.99,
-    amount_above: float = 15.0,
-    start: str = "2022-12",
-    end: str = "2023-02",
+    symbol: str = REPORT_SYMBOL,
+    price_above: float = REPORT_PRICE_ABOVE,
+    amount_above: float = REPORT_AMOUNT_ABOVE,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
 ) -> DataFrame:
     """Commit all that the feed has delivered, and only then look for large, high-priced trades.
 
@@ -77,9 +82,7 @@ def stream_drain_then_filter(
     period = between(start, end)
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir)
-    inbox = open_inbox(workspace, "trade_feed", "backlog")
-    inbox.deliver(read_dataset(spark, data_dir, "trade_feed"))
-    feed = inbox.stream().drop("batch_no")
+    feed = follow_dataset(spark, data_dir, "trade_feed").drop("batch_no")
     drain(feed, partial(append, table), workspace.folder("trade_backlog_progress"))
     return (
         table.read(period, with_origin=True)

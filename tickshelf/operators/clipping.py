@@ -28,7 +28,7 @@ def clip_outliers(
     A pass removes all values that lie farther from the mean of the remaining ones than
     ``deviations`` population standard deviations plus ``slack``. Each series yields its
     ``kept_count``, ``removed_count``, the ``passes`` that removed something, and the ``mean``
-    and ``deviation`` of what is left. All values must be finite.
+    and ``deviation`` of what is left. All values, and their squares, must be finite.
 
     A series is first reduced to its distinct values and their counts. One with no more than
     ``max_task_levels`` of them is clipped to the end inside one task. The others stay spread

@@ -1,9 +1,11 @@
 """The Parquet datasets that the jobs read, and the schemas that their live feeds must have."""
 
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FEED_SCHEMAS = {
     "trade_feed": (
@@ -23,7 +25,26 @@ FEED_SCHEMAS = {
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+
+
+def follow_dataset(
+    spark: SparkSession, data_dir: str, name: str, files_per_commit: int | None = None
+) -> DataFrame:
+    """Stream a feed's present and future files, with its declared schema."""
+    # A stream refuses the path of a single file, but accepts a pattern that matches only it.
+    pattern = posixpath.join(data_dir, f"{{{name}}}.parquet")
+    return follow_files(spark, pattern, FEED_SCHEMAS[name], files_per_commit)
+
+
+def follow_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_commit: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files under a path, oldest first, taking none of them twice."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_commit is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_commit)
+    return reader.parquet(path)
 
 
 def deliveries(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tickshelf.tables.catalog import CatalogTable
+from tickshelf.tables.side_tables import save_report
 
 log = logging.getLogger(__name__)
 
@@ -16,10 +17,6 @@ def export_lines(name: str, rows: DataFrame, order: Sequence[str], line: Column)
     The folder belongs to the text table ``name``, which is returned. A rerun replaces the lines
     through the catalog, so it can only ever remove an earlier export, not a mistyped path.
     """
-    lines = rows.orderBy(*order).select(line.alias("line"))
-    export = CatalogTable(rows.sparkSession, name, "text export")
-    if not export.exists():
-        export.create(lines.schema, file_format="text")
-    export.insert(lines, overwrite=True)
+    export = save_report(name, rows.orderBy(*order).select(line.alias("line")), "text")
     log.info("Exported %s to %s", name, export.location())
     return export

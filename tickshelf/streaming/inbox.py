@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.plans.settings import MAX_FILE_ROWS, SHUFFLE_PARTITIONS
+from tickshelf.sources.datasets import follow_files
 from tickshelf.tables.side_tables import EntryLog
 
 _MIN_FILE_ROWS = 25_000
@@ -32,10 +33,8 @@ class Inbox:
 
     def stream(self, files_per_commit: int | None = None) -> DataFrame:
         """The deliveries as a stream with the declared schema, oldest first."""
-        reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_commit is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_commit)
-        return reader.parquet(self._deliveries.storage.location())
+        folder = self._deliveries.storage.location()
+        return follow_files(self._spark, folder, self.schema, files_per_commit)
 
     def replay(self, recording: DataFrame, arrival_column: str, commits: int) -> DataFrame:
         """Deliver a whole recording, and return a stream that takes it in ``commits`` steps.

@@ -2,6 +2,7 @@
 
 from tickshelf.tables.catalog import TableError
 from tickshelf.tables.commits import recover
+from tickshelf.tables.corrections import apply_corrections, unmatched_corrections
 from tickshelf.tables.create import add_index, copy_table, create_empty_table, create_table
 from tickshelf.tables.dictionary import SymbolDictionary
 from tickshelf.tables.health import audit
@@ -9,7 +10,7 @@ from tickshelf.tables.inserts import append, append_newer, compact, merge
 from tickshelf.tables.layout import Layout
 from tickshelf.tables.retention import drop_before, drop_periods, expire
 from tickshelf.tables.table import TimeSeriesTable, table_exists
-from tickshelf.tables.updates import apply_corrections, update, upsert
+from tickshelf.tables.updates import update, upsert
 
 __all__ = [
     "Layout",
@@ -31,6 +32,7 @@ __all__ = [
     "merge",
     "recover",
     "table_exists",
+    "unmatched_corrections",
     "update",
     "upsert",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickshelf.plans.settings import MAX_FILE_ROWS
-from tickshelf.tables.catalog import TableError
+from tickshelf.tables.catalog import CatalogTable, TableError
 from tickshelf.tables.commits import in_storage_order, recover
 from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, Layout
 from tickshelf.tables.state import FIRST_STAGED_KEY, TableState
@@ -21,6 +21,7 @@ from tickshelf.tables.table import (
     MISSING_TIME,
     REASON,
     TimeSeriesTable,
+    quarantine_name,
     table_exists,
     table_storage,
 )
@@ -108,17 +109,14 @@ def creating(
     then a new attempt at creating it starts over.
     """
     layout.check(schema)
-    if table_exists(spark, name):
-        raise TableError(f"The table {name} exists already")
     storage = table_storage(spark, name)
-    storage.drop()
+    _claim_name(storage)
     storage.create(
         StructType([*schema, *(StructField(column, LongType()) for column in BOOKKEEPING)]),
         properties={LAYOUT_PROPERTY: layout.to_json()},
         options={"maxRecordsPerFile": str(MAX_FILE_ROWS.get(spark))},
     )
     table = TimeSeriesTable(storage, layout)
-    table.quarantine.storage.drop()
 
     yield table
 
@@ -129,8 +127,21 @@ def creating(
     log.info("Created the table %s", name)
 
 
+def _claim_name(storage: CatalogTable) -> None:
+    """Make sure that a name is free, taking back only what an unfinished creation left behind."""
+    spark, name = storage.spark, storage.name
+    if table_exists(spark, name):
+        raise TableError(f"The table {name} exists already")
+    if storage.exists():
+        log.warning("Starting the unfinished creation of %s over", name)
+        TimeSeriesTable(storage, Layout()).quarantine.storage.drop()
+        storage.drop()
+    elif spark.catalog.tableExists(quarantine_name(name)):
+        raise TableError(f"{quarantine_name(name)} exists, but was not created as part of {name}")
+
+
 def _quarantine_parked_rows(table: TimeSeriesTable) -> None:
     if _PARKING_KEY in table.storage.partitions():
         parked = table.storage.read().where(F.col(PARTITION_KEY) == _PARKING_KEY)
-        table.quarantine.reset(parked.withColumn(REASON, F.lit(MISSING_TIME)))
+        table.quarantine.create(parked.withColumn(REASON, F.lit(MISSING_TIME)))
         table.storage.drop_partitions([_PARKING_KEY])

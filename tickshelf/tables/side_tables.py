@@ -11,6 +11,15 @@ from tickshelf.tables.catalog import CatalogTable
 ENTRY = "entry_no"
 
 
+def save_report(name: str, rows: DataFrame, file_format: str = "parquet") -> CatalogTable:
+    """Store rows as the report ``name``, in place of the same report from an earlier run."""
+    report = CatalogTable(rows.sparkSession, name, f"{file_format} report")
+    if not report.exists():
+        report.create(rows.schema, file_format=file_format)
+    report.insert(rows, overwrite=True)
+    return report
+
+
 class RowSet:
     """An append-only table that holds each row once, as told by a rising arrival number."""
 
@@ -25,9 +34,8 @@ class RowSet:
             return self.storage.read()
         return _no_rows(self.storage.spark, self.schema)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
-        self.storage.drop()
+    def create(self, rows: DataFrame) -> None:
+        """Create the table with exactly these rows, repeated ones included."""
         self.storage.create(self.schema)
         self.storage.insert(rows)
 

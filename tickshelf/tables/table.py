@@ -32,6 +32,11 @@ def table_storage(spark: SparkSession, name: str) -> CatalogTable:
     return CatalogTable(spark, name, "time series", PARTITION_KEY)
 
 
+def quarantine_name(name: str) -> str:
+    """The name of the side table with the rows that writes to ``name`` set aside."""
+    return f"{name}__quarantine"
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether a time-series table exists. One whose creation never finished does not."""
     storage = table_storage(spark, name)
@@ -73,7 +78,7 @@ class TimeSeriesTable:
     def quarantine(self) -> RowSet:
         """The rows that writes set aside, each with its ``quarantine_reason``."""
         schema = StructType([*self.schema, StructField(REASON, StringType())])
-        return RowSet(self.spark, f"{self.name}__quarantine", schema, self.layout.sequence_column)
+        return RowSet(self.spark, quarantine_name(self.name), schema, self.layout.sequence_column)
 
     def snapshot(self) -> Snapshot:
         """The partitions and stored rows as of the last published commit."""
@@ -170,3 +175,12 @@ class TimeSeriesTable:
                 f"The rows do not fit {self.name}: they lack {sorted({*expected} - {*found})} "
                 f"and add {sorted({*found} - {*expected})}"
             )
+
+    def check_assignable(self, columns: Collection[str]) -> None:
+        """Raise ``ValueError`` unless stored rows may be given new values in these columns."""
+        if not columns:
+            raise ValueError("There is no column to assign to")
+        if fixed := {*columns} & {*self.layout.order}:
+            raise ValueError(f"{sorted(fixed)} cannot be assigned: rows keep their place in time")
+        if unknown := {*columns} - {*self.schema.names}:
+            raise ValueError(f"{self.name} has no columns {sorted(unknown)}")

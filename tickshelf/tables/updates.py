@@ -1,4 +1,4 @@
-"""Changing stored rows: by condition, by keyed corrections, and by upsert.
+"""Changing stored rows: by condition and by upsert.
 
 Each change first finds the partitions it affects, and then replaces just those in one commit.
 """
@@ -6,22 +6,20 @@ Each change first finds the partitions it affects, and then replaces just those
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickshelf.functions.periods import Period, parse_period
 from tickshelf.operators.latest import last_per_key
-from tickshelf.plans.lookups import broadcast_if_small, lookup_join
+from tickshelf.plans.lookups import broadcast_if_small
 from tickshelf.plans.sharing import alongside, cached
 from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit, recover
 from tickshelf.tables.layout import PARTITION_KEY
-from tickshelf.tables.side_tables import RowSet
 from tickshelf.tables.state import Changes
 from tickshelf.tables.table import MISSING_KEY, MISSING_TIME, REASON, TimeSeriesTable
 
@@ -47,7 +45,7 @@ def update(
         label: A name for this update. It is recorded with the commit, and an update under a
             recorded name is skipped, so rerunning a job cannot halve a price twice.
     """
-    _check_assignable(table, assignments)
+    table.check_assignable(assignments)
     snapshot = recover(table)
     if label in snapshot.state.labels:
         log.info("Skipping the update %r, which %s already has", label, table.name)
@@ -67,56 +65,6 @@ def update(
     return sum(counts.values())
 
 
-def apply_corrections(
-    table: TimeSeriesTable,
-    corrections: DataFrame,
-    *,
-    id_column: str,
-    target_column: str,
-    new_values: Mapping[str, str],
-) -> int:
-    """Merge keyed corrections into the stored rows, and return how many rows changed.
-
-    Each column takes its latest correction that is not null, independently of the others.
-    Corrections that match no stored row go to ``unmatched_corrections``.
-
-    Args:
-        id_column: The corrections' own arrival number.
-        target_column: Holds the arrival number of the stored row that is to be corrected.
-        new_values: For each stored column, the column of ``corrections`` with its new value.
-    """
-    _check_assignable(table, new_values)
-    snapshot = recover(table)
-    seq = table.layout.sequence_column
-    latest_values = [
-        F.max_by(source, F.when(F.col(source).isNotNull(), F.col(id_column))).alias(f"_new_{name}")
-        for name, source in new_values.items()
-    ]
-    corrected = {name: F.coalesce(f"_new_{name}", name) for name in new_values}
-    differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in corrected.items()))
-
-    by_target = corrections.groupBy(F.col(target_column).alias(seq))
-    with cached(by_target.agg(*latest_values)) as per_row:
-        patches = broadcast_if_small(per_row)
-        first, last = per_row.agg(F.min(seq), F.max(seq)).first()
-        matched = snapshot.rows.where(F.col(seq).between(first, last)).join(patches, seq)
-        with cached(matched.select(seq, PARTITION_KEY, differs.alias("differs"))) as found:
-            targets = found.select(F.col(seq).alias(target_column))
-            unmatched = lookup_join(corrections, targets, [target_column], "left_anti")
-            unmatched_corrections(table, corrections.schema, id_column).add(unmatched)
-            counts = dict(found.where("differs").groupBy(PARTITION_KEY).count().collect())
-
-        rows = snapshot.rows_in(counts)
-        patched = rows.join(patches, seq, "left").withColumns(corrected).select(*rows.columns)
-        commit(table, snapshot.state, Changes(replaced=sorted(counts)), kept=patched)
-    return sum(counts.values())
-
-
-def unmatched_corrections(table: TimeSeriesTable, schema: StructType, id_column: str) -> RowSet:
-    """The side table of corrections that named no stored row when they were applied."""
-    return RowSet(table.spark, f"{table.name}__unmatched_corrections", schema, id_column)
-
-
 def upsert(table: TimeSeriesTable, rows: DataFrame, keys: Sequence[str]) -> int:
     """Keep one row per key in a table that has one so far, and return how many were written.
 
@@ -166,14 +114,5 @@ def _upsert_keyed(table: TimeSeriesTable, rows: DataFrame, keys: list[str]) -> i
     return sum(count for _, _, count in moves)
 
 
-def _check_assignable(table: TimeSeriesTable, columns: Collection[str]) -> None:
-    if not columns:
-        raise ValueError("There is no column to assign to")
-    if fixed := {*columns} & {*table.layout.order}:
-        raise ValueError(f"{sorted(fixed)} cannot be assigned: rows keep their place in time")
-    if unknown := {*columns} - {*table.schema.names}:
-        raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-
-
 def _expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
