@@ -101,6 +101,7 @@ def assert_holds_exactly(table, rows):
         (("rename_partition", 1), None),
         (("rename_partition", 2), HISTORY + BATCH),
         (("drop_partitions", 1, "trades__index"), HISTORY + BATCH),
+        (("insert", 1, "trades__index"), HISTORY + BATCH),
     ],
 )
 def test_a_merge_that_is_stopped(spark, table, stop, visible):
@@ -186,6 +187,21 @@ def test_a_commit_on_an_outdated_state_is_refused(table):
         commit(table, outdated, Changes(dropped=[JANUARY]))
 
 
+def test_a_writer_whose_commit_was_undone_by_another_publishes_nothing(spark, table):
+    insert = CatalogTable.insert
+
+    def insert_while_another_writer_starts(storage, *args, **kwargs):
+        insert(storage, *args, **kwargs)
+        recover(table)
+
+    with (
+        patch.object(CatalogTable, "insert", insert_while_another_writer_starts),
+        pytest.raises(TableError, match="Another writer"),
+    ):
+        update(table, "true", {"price": "0"})
+    assert_holds_exactly(table, HISTORY)
+
+
 def test_summaries_are_neither_lost_nor_doubled(spark, workspace, table):
     name = workspace.name("summaries")
     with stopped_after("set_property", 4, of="summaries"):

@@ -1,6 +1,7 @@
 """Appending, merging, updating and expiring: what changes, and which files stay as they are."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -29,6 +30,7 @@ from tests.support import (
 from tickshelf.plans.workspace import Workspace
 from tickshelf.tables import (
     Layout,
+    TimeSeriesTable,
     append,
     append_newer,
     apply_corrections,
@@ -133,6 +135,26 @@ def test_a_reader_keeps_its_commit_while_rows_are_appended(spark, table):
     assert sorted(column(table.read(with_origin=True).where("commit_no = 1"))) == [16, 17, 18]
 
 
+def test_a_reader_beside_appends_sees_whole_commits_only(spark, table):
+    reader = TimeSeriesTable.open(spark.newSession(), table.name)
+    months = [at(f"2023-0{month}-05") for month in range(1, 6)]
+
+    def append_commits():
+        for number in range(100, 104):
+            append(table, frame(spark, [(number, "USD", 1.0, 1.0, ts) for ts in months]))
+
+    counts = []
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(append_commits)
+        while not writer.done():
+            counts.append(reader.read(symbols=["USD"]).count())
+        writer.result()
+
+    assert counts == sorted(counts)
+    assert 1 < len(set(counts)) and set(counts) <= {1, 6, 11, 16, 21}
+    assert_index_is_exact(reader)
+
+
 def test_append_newer_sets_all_other_rows_aside(spark, table):
     at_the_end = (19, "USD", 1.0, 1.0, HISTORY[-1][-1])
     feed = frame(spark, [*LATE, *LATE, at_the_end, TIMELESS])

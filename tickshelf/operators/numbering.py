@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ def number_rows(
     """Number the rows in ``order`` without gaps, and deliver them in that order.
 
     The rows are cut into slices. Each slice is numbered by a task of its own, starting from the
-    count of all rows before it, so the rows are shuffled and sorted once.
+    count of all rows before it. One shuffle and one sort serve both the numbers and the order.
 
     Args:
         order: Columns of times or whole numbers.
@@ -29,11 +30,12 @@ def number_rows(
     if slices.cuts:
         sizes = dict(sliced.groupBy(SLICE).count().collect())
         totals = accumulate((sizes.get(number, 0) for number in range(len(slices.cuts))), initial=0)
-        rows_before = F.get(F.from_json(F.lit(str(list(totals))), "array<bigint>"), SLICE)
+        rows_before = F.get(F.lit(np.fromiter(totals, np.int64)), SLICE)
 
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order, *ties))
     return (
-        sliced.repartitionById(len(slices.cuts) + 1, SLICE)
+        sliced.repartitionByRange(SLICE)
         .withColumn(name, position.cast("long") + rows_before + (first - 1))
+        .orderBy(SLICE, *order, *ties)
         .drop(SLICE)
     )

@@ -41,7 +41,8 @@ def follow_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_commit: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files under a path, oldest first, taking none of them twice."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that is dated a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_commit is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_commit)
     return reader.parquet(path)

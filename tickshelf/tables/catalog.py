@@ -91,18 +91,19 @@ class CatalogTable:
         listed = self._run("SHOW PARTITIONS IDENTIFIER(:table)").collect()
         return sorted(int(row.partition.rpartition("=")[2]) for row in listed)
 
-    def add_partitions(self, keys: Collection[int]) -> None:
-        """Register partitions, together with any files that already lie in their folders."""
-        if keys:
-            specs = " ".join(map(self._spec, keys))
-            self._run(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {specs}")
-
     def drop_partitions(self, keys: Collection[int]) -> None:
         """Drop those of the partitions that exist, which frees their storage."""
         if keys:
             specs = ", ".join(map(self._spec, keys))
             self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {specs}")
 
+    def discard_partitions(self, keys: Collection[int]) -> None:
+        """Drop partitions, even if a write stopped before the catalog heard of their files."""
+        if keys:
+            specs = " ".join(map(self._spec, keys))
+            self._run(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {specs}")
+            self.drop_partitions(keys)
+
     def rename_partition(self, old: int, new: int) -> None:
         """Give a partition another key without rewriting its files."""
         self._run(f"ALTER TABLE IDENTIFIER(:table) {self._spec(old)} RENAME TO {self._spec(new)}")

@@ -16,6 +16,7 @@ writer at a time.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -56,7 +57,7 @@ def recover(table: TimeSeriesTable) -> Snapshot:
         state = _undo(table, state)
     elif state.settling.keys:
         log.warning("Finishing commit %d of %s", state.commit, table.name)
-        state = _settle(table, state)
+        state = _settle(table, state, resumed=True)
     return Snapshot.take(table.storage, state)
 
 
@@ -82,15 +83,14 @@ def commit(
     """
     if not changes.keys:
         return base
-    if TableState.load(table.storage) != base:
-        raise TableError(f"Another writer has changed {table.name}")
-
     if added is not None:
         added = added.withColumn(COMMIT, F.lit(base.commit + 1).cast("long"))
+    current = base
     if parts := [rows for rows in (kept, added) if rows is not None]:
         # While an append is being undone, its partitions stay noted until that has succeeded.
-        appended = sorted({*base.writing.appended, *changes.appended})
-        replace(base, writing=Changes(appended, changes.replaced)).save(table.storage)
+        writing = Changes(sorted({*base.writing.appended, *changes.appended}), changes.replaced)
+        current = replace(base, writing=writing, writer=uuid.uuid4().hex)
+        _advance(table, base, current)
         _write(table, reduce(DataFrame.unionByName, parts), changes.replaced)
 
     unsorted = {*base.unsorted} - {*changes.replaced, *changes.dropped}
@@ -101,11 +101,17 @@ def commit(
         labels=base.labels if label is None else [*base.labels, label],
         last_seq=base.last_seq if added is None else last_seq,
     )
-    published.save(table.storage)
+    _advance(table, current, published)
     log.info("Published commit %d of %s: %s", published.commit, table.name, published.settling)
     return _settle(table, published)
 
 
+def _advance(table: TimeSeriesTable, expected: TableState, following: TableState) -> None:
+    if TableState.load(table.storage) != expected:
+        raise TableError(f"Another writer has changed {table.name}")
+    following.save(table.storage)
+
+
 def _write(table: TimeSeriesTable, rows: DataFrame, replaced: list[int]) -> None:
     key = F.col(PARTITION_KEY)
     target = F.when(key.isin(replaced), key + STAGING_OFFSET).otherwise(key)
@@ -124,28 +130,29 @@ def _staged(table: TimeSeriesTable, keys: list[int]) -> list[int]:
     return [key for key in keys if key + STAGING_OFFSET in listed]
 
 
-def _settle(table: TimeSeriesTable, state: TableState) -> TableState:
+def _settle(table: TimeSeriesTable, state: TableState, resumed: bool = False) -> TableState:
     changes, storage = state.settling, table.storage
     waiting = _staged(table, changes.replaced)
     storage.drop_partitions([*waiting, *changes.dropped])
     for key in waiting:
         storage.rename_partition(key + STAGING_OFFSET, key)
     if table.layout.index_column is not None:
-        table.index.refresh(storage.read(), changes)
+        if resumed:
+            table.index.recount(storage.read(), changes.keys)
+        else:
+            table.index.follow(storage.read(), changes, state.commit)
     settled = replace(state, settling=Changes())
     settled.save(storage)
     return settled
 
 
 def _undo(table: TimeSeriesTable, state: TableState) -> TableState:
-    appended, storage = state.writing.appended, table.storage
+    """Discard what was staged, and rewrite the appended partitions without their new rows."""
+    snapshot, appended = Snapshot.take(table.storage, state), {*state.writing.appended}
     staged = [key + STAGING_OFFSET for key in state.writing.replaced]
-    # The stop may have come after files were in place but before the catalog heard of them.
-    storage.add_partitions([*staged, *appended])
-    storage.drop_partitions(staged)
-    if appended:
-        published_rows = Snapshot.take(storage, state).rows_in(appended)
-        return commit(table, state, Changes(replaced=appended), kept=published_rows)
+    table.storage.discard_partitions([*staged, *(appended - {*snapshot.partitions})])
+    if listed := sorted(appended & {*snapshot.partitions}):
+        return commit(table, state, Changes(replaced=listed), kept=snapshot.rows_in(listed))
     undone = replace(state, writing=Changes())
-    undone.save(storage)
+    undone.save(table.storage)
     return undone

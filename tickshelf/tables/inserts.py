@@ -2,7 +2,8 @@
 
 A row with the time and arrival number of a stored row is a replay and is skipped, as are repeats
 within a batch. Any of these writes can therefore be run again after a stop. Rows without a time
-go to the table's quarantine.
+go to the table's quarantine. A batch is read more than once, so it must give the same rows
+each time; checkpoint it first if it would not.
 """
 
 from __future__ import annotations

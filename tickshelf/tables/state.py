@@ -40,6 +40,7 @@ class TableState:
     Attributes:
         commit: The last published commit; the initial load is 0. Later rows are invisible.
         writing: The changes of a commit that has begun and is not published yet.
+        writer: A random name for that attempt, by which it notices if another took its place.
         settling: The changes of a published commit whose follow-up is not finished yet.
         unsorted: Partitions that were appended to in any order and await compaction.
         labels: Names of one-off changes that were applied and must not be repeated.
@@ -48,6 +49,7 @@ class TableState:
 
     commit: int = 0
     writing: Changes = field(default_factory=Changes)
+    writer: str | None = None
     settling: Changes = field(default_factory=Changes)
     unsorted: list[int] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)

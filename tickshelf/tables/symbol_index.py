@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import CatalogTable
-from tickshelf.tables.layout import PARTITION_KEY
+from tickshelf.tables.layout import COMMIT, PARTITION_KEY
 from tickshelf.tables.state import Changes, Snapshot
 
 
 class SymbolIndex:
-    """A side table with one row per symbol and partition, partitioned like the table itself."""
+    """A side table of row counts by symbol, partitioned like the table itself.
+
+    An append adds counts for just its own rows, so its cost does not grow with the partition and
+    it takes nothing away from a reader. A partition that is rewritten is counted anew.
+    """
 
     def __init__(self, spark: SparkSession, table_name: str, column: str) -> None:
         self.storage = CatalogTable(spark, f"{table_name}__index", "symbol index", PARTITION_KEY)
@@ -22,19 +26,20 @@ class SymbolIndex:
     def entries(self, snapshot: Snapshot) -> DataFrame:
         """Each symbol's ``row_count`` in each partition of a snapshot.
 
-        No row is ever missing. While the entries of the last commit are being replaced, or if
-        that was interrupted, its partitions are counted from the table instead.
+        No row is ever missing. Until the index has caught up with the last commit, or if that was
+        interrupted, the partitions of that commit are counted from the table instead.
         """
-        stored, pending = self.storage.read(), snapshot.state.settling.keys
-        if not pending:
-            return stored
-        settled = stored.where(~F.col(PARTITION_KEY).isin(pending))
-        return settled.unionByName(self._count(snapshot.rows_in(pending)))
+        counts = self.storage.read().where(F.col(COMMIT) <= snapshot.state.commit)
+        if pending := snapshot.state.settling.keys:
+            settled = counts.where(~F.col(PARTITION_KEY).isin(pending))
+            counts = settled.unionByName(self._count(snapshot.rows_in(pending)))
+        return counts.groupBy(self.column, PARTITION_KEY).agg(F.sum("row_count").alias("row_count"))
 
     def partitions_holding(self, snapshot: Snapshot, symbols: Collection[str]) -> set[int]:
-        """The keys of the partitions in which any of the symbols occurs."""
-        found = self.entries(snapshot).where(F.col(self.column).isin(list(symbols)))
-        return {key for (key,) in found.select(PARTITION_KEY).distinct().collect()}
+        """The keys of all partitions of a snapshot in which any of the symbols may occur."""
+        found = self.storage.read().where(F.col(self.column).isin(list(symbols)))
+        listed = {key for (key,) in found.select(PARTITION_KEY).distinct().collect()}
+        return listed | {*snapshot.state.settling.keys}
 
     def errors(self, snapshot: Snapshot) -> DataFrame:
         """Per partition, the ``index_errors``: entries that differ from a count made afresh."""
@@ -48,22 +53,30 @@ class SymbolIndex:
 
     def build(self, stored: DataFrame) -> None:
         """Index all stored rows of a table."""
-        entries = self._count(stored)
+        counts = self._count(stored)
         self.storage.drop()
-        self.storage.create(entries.schema)
-        self.storage.insert(entries)
+        self.storage.create(counts.schema)
+        self._write(counts)
+
+    def follow(self, stored: DataFrame, changes: Changes, commit: int) -> None:
+        """Catch up with one commit, leaving the entries of all other partitions alone."""
+        self.storage.drop_partitions([*changes.replaced, *changes.dropped])
+        if changes.appended or changes.replaced:
+            key = F.col(PARTITION_KEY)
+            added = stored.where(key.isin(changes.appended) & (F.col(COMMIT) == commit))
+            self._write(self._count(added.union(stored.where(key.isin(changes.replaced)))))
 
-    def refresh(self, stored: DataFrame, changes: Changes) -> None:
-        """Count the partitions that a commit changed anew, and leave all other entries alone."""
-        self.storage.drop_partitions(changes.keys)
-        if written := [*changes.appended, *changes.replaced]:
-            touched = stored.where(F.col(PARTITION_KEY).isin(written))
-            self.storage.insert(self._count(touched), overwrite=True)
+    def recount(self, stored: DataFrame, partitions: Collection[int]) -> None:
+        """Count some partitions anew, whatever an interrupted ``follow`` has left of them."""
+        self.storage.discard_partitions(partitions)
+        self._write(self._count(stored.where(F.col(PARTITION_KEY).isin(list(partitions)))))
 
     def _count(self, stored: DataFrame) -> DataFrame:
         return (
             stored.where(F.col(self.column).isNotNull())
             .groupBy(self.column, PARTITION_KEY)
-            .agg(F.count("*").alias("row_count"))
-            .hint("rebalance", PARTITION_KEY)
+            .agg(F.count("*").alias("row_count"), F.max(COMMIT).alias(COMMIT))
         )
+
+    def _write(self, counts: DataFrame) -> None:
+        self.storage.insert(counts.hint("rebalance", PARTITION_KEY))
