@@ -35,31 +35,38 @@ def join_time_ranges(
         key: The column of both sides that must be equal.
         condition: A further condition over the columns of both sides.
     """
-    first, last = epoch_micros("range_start"), epoch_micros("range_end") - 1
+    first, last = F.col("_first"), F.col("_last")
     fitting = [F.when(last - first < wide, fine) for fine, wide in pairwise(_CELL_WIDTHS)]
-    width = F.col("_width")
     placed = (
-        ranges.where(first <= last)
-        .withColumnRenamed(key, "_key")
-        .withColumn("_width", F.coalesce(*fitting, F.lit(_CELL_WIDTHS[-1])))
-        .withColumn("_any_key", F.col("_key").isNull())
+        ranges.withColumn("_wanted", F.col(key).cast(rows.schema[key].dataType))
+        .drop(key)
+        .withColumn("_first", epoch_micros("range_start"))
+        .withColumn("_last", epoch_micros("range_end") - 1)
+        .where(first <= last)
+        .withColumn("_range_width", F.coalesce(*fitting, F.lit(_CELL_WIDTHS[-1])))
     )
-    cells = placed.withColumn(
-        "_cell", F.explode(F.sequence(floor_div(first, width), floor_div(last, width)))
+    range_width, wanted = F.col("_range_width"), F.col("_wanted")
+    overlapped = F.sequence(floor_div(first, range_width), floor_div(last, range_width))
+    cells = placed.withColumn("_cell", F.explode(overlapped)).withColumn(
+        "_cell", F.xxhash64(range_width, "_cell", wanted)
     )
 
     # A row looks once into each grid that is in use; there are eight at most.
-    grids = placed.select("_width", "_any_key").distinct().collect() or [(DAY, True)]
+    grids = placed.select(range_width, wanted.isNull()).distinct().collect() or [(DAY, True)]
     looks = [
-        F.struct(F.lit(grid_width).alias("_width"), F.lit(any_key).alias("_any_key"))
-        for grid_width, any_key in sorted(grids)
+        F.struct(F.lit(grid_width).alias("_width"), F.lit(is_open).alias("_any_key"))
+        for grid_width, is_open in sorted(grids)
     ]
-    micros = epoch_micros(time_column)
-    probes = rows.select("*", F.inline(F.array(*looks))).withColumns(
-        {"_cell": floor_div(micros, width), "_key": F.when(~F.col("_any_key"), F.col(key))}
+    micros, width, any_key = epoch_micros(time_column), F.col("_width"), F.col("_any_key")
+    asked = F.when(~any_key, F.col(key))
+    probes = rows.select("*", F.inline(F.array(*looks))).withColumn(
+        "_cell", F.xxhash64(width, floor_div(micros, width), asked)
     )
 
-    inside = micros.between(first, last)
-    on = ["_width", "_any_key", "_cell", "_key"]
-    matches = inside if condition is None else inside & condition
-    return lookup_join(probes, cells, on, "inner", condition=matches).drop(*on)
+    # Cells are joined by hash, which is fast; this check makes the join exact.
+    matches = micros.between(first, last) & (width == range_width) & asked.eqNullSafe(wanted)
+    if condition is not None:
+        matches &= condition
+    added = [name for name in ranges.columns if name != key]
+    joined = lookup_join(probes, cells, ["_cell"], "inner", condition=matches)
+    return joined.select(*rows.columns, *added)

@@ -7,6 +7,8 @@ the slice and those two rows gives what a window over the whole series would.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -81,18 +83,6 @@ def with_running(
 
 def _edge_rows(values: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
     """Two rows for each slice of a cut series, holding the totals of the slices on either side."""
-
-    def total(name: str, spec: Running) -> Column:
-        if spec.aggregate == "last":
-            return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place")))
-        return _AGGREGATES[spec.aggregate](name)
-
-    totals = (
-        slices.assign(values.where(slices.is_cut))
-        .withColumn("_place", F.struct(*slices.order))
-        .groupBy(*slices.keys, SLICE)
-        .agg(*(total(name, spec).alias(name) for name, spec in columns.items()))
-    )
     frames = _frames(slices.keys, [SLICE])
 
     def side(edge: int, span: str) -> Column:
@@ -105,10 +95,38 @@ def _edge_rows(values: DataFrame, slices: Slices, columns: Mapping[str, Running]
     sides = [side(-1, "before")]
     if any(spec.over in ("after", "all") for spec in columns.values()):
         sides.append(side(1, "after"))
-    paired = totals.withColumn("_sides", F.array(*sides))
+    paired = _slice_totals(values, slices, columns).withColumn("_sides", F.array(*sides))
     return paired.select(*slices.keys, SLICE, F.inline("_sides"))
 
 
+def _slice_totals(values: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
+    """One row for each slice of every cut series that has any value."""
+
+    def total(name: str, spec: Running) -> Column:
+        if spec.aggregate == "last":
+            return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place")))
+        return _AGGREGATES[spec.aggregate](name)
+
+    has_value = reduce(or_, (F.col(name).isNotNull() for name in columns))
+    totals = (
+        slices.assign(values.where(slices.is_cut & has_value))
+        .withColumn("_place", F.struct(*slices.order))
+        .groupBy(*slices.keys, F.col(SLICE).alias("_own"))
+        .agg(*(total(name, spec).alias(name) for name, spec in columns.items()))
+    )
+
+    # Slices without any value are filled in by the one before them, or by the series' first.
+    in_turn = Window.partitionBy(*slices.keys).orderBy("_own")
+    start = F.when(F.row_number().over(in_turn) == 1, slices.first).otherwise(F.col("_own"))
+    end = F.coalesce(F.lead("_own").over(in_turn) - 1, slices.last)
+    is_own = F.col(SLICE) == F.col("_own")
+    return (
+        totals.withColumn("_covered", F.sequence(start, end))
+        .withColumn(SLICE, F.explode("_covered"))
+        .select(*slices.keys, SLICE, *(F.when(is_own, F.col(name)).alias(name) for name in columns))
+    )
+
+
 def _frames(partition: Sequence[str], order: Sequence[str]) -> dict[str, WindowSpec]:
     """The window of each span.
 

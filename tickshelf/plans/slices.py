@@ -75,6 +75,16 @@ class Slices:
         """Whether a row belongs to a series that has more than one slice."""
         return self._series_hash.isin(sorted({cut[0] for cut in self.cuts}))
 
+    @cached_property
+    def first(self) -> Column:
+        """The number of the first slice of a row's series, if that is cut. Slow per row."""
+        return F.size(F.filter(self._cut_arrays[0], lambda series: series < self._series_hash))
+
+    @cached_property
+    def last(self) -> Column:
+        """The number of the last slice of a row's series, if that is cut. Slow per row."""
+        return F.size(F.filter(self._cut_arrays[0], lambda series: series <= self._series_hash))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along a series' order."""
         if not self.cuts:
@@ -89,10 +99,7 @@ class Slices:
         """Repeat each row once for every slice of its series, with the column ``SLICE``."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
-        hashes = self._cut_arrays[0]
-        first = F.size(F.filter(hashes, lambda series: series < self._series_hash))
-        last = F.size(F.filter(hashes, lambda series: series <= self._series_hash))
-        numbers = F.when(self.is_cut, F.sequence(first, last)).otherwise(F.lit([_UNCUT]))
+        numbers = F.when(self.is_cut, F.sequence(self.first, self.last)).otherwise(F.lit([_UNCUT]))
         return rows.withColumn(SLICE, F.explode(numbers))
 
     @cached_property
