@@ -64,7 +64,8 @@ def join_time_ranges(
     )
 
     # Cells are joined by hash, which is fast; this check makes the join exact.
-    matches = micros.between(first, last) & (width == range_width) & asked.eqNullSafe(wanted)
+    key_matches = F.when(any_key, wanted.isNull()).otherwise(F.col(key) == wanted)
+    matches = micros.between(first, last) & (width == range_width) & key_matches
     if condition is not None:
         matches &= condition
     added = [name for name in ranges.columns if name != key]
