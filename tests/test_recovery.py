@@ -202,6 +202,18 @@ def test_a_writer_whose_commit_was_undone_by_another_publishes_nothing(spark, ta
     assert_holds_exactly(table, HISTORY)
 
 
+def test_a_merge_survives_the_loss_of_its_cached_rows(spark, table):
+    insert = CatalogTable.insert
+
+    def insert_after_losing_the_cache(storage, *args, **kwargs):
+        spark.catalog.clearCache()
+        insert(storage, *args, **kwargs)
+
+    with patch.object(CatalogTable, "insert", insert_after_losing_the_cache):
+        merge(table, frame(spark, HISTORY + BATCH))
+    assert_holds_exactly(table, HISTORY + BATCH)
+
+
 def test_summaries_are_neither_lost_nor_doubled(spark, workspace, table):
     name = workspace.name("summaries")
     with stopped_after("set_property", 4, of="summaries"):

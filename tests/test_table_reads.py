@@ -51,7 +51,12 @@ def test_reversed_ends_match_nothing(table):
 
 @pytest.mark.parametrize(
     ("symbols", "rows", "partitions"),
-    [(["USD", "UNLISTED"], [5], {JANUARY}), (["UNLISTED"], [], set()), ([], [], set())],
+    [
+        (["USD", "UNLISTED"], [5], {JANUARY}),
+        ("USD", [5], {JANUARY}),
+        (["UNLISTED"], [], set()),
+        ([], [], set()),
+    ],
 )
 def test_the_index_decides_which_partitions_are_opened(table, symbols, rows, partitions):
     found = table.read(symbols=symbols)

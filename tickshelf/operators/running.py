@@ -35,8 +35,8 @@ class Running:
     Attributes:
         aggregate: ``sum``, ``min``, ``max``, or ``last`` for the most recent value.
         value: What is aggregated.
-        over: ``so_far`` for the rows up to and including this one, ``before`` or ``after`` for
-            those strictly before or after it, or ``all``.
+        over: ``so_far`` for the rows up to and including this one and any that tie with it,
+            ``before`` or ``after`` for the other rows on either side of it, or ``all``.
     """
 
     aggregate: str
@@ -62,7 +62,8 @@ def with_running(
 
     Args:
         keys: The columns that tell the series apart; none for a single series.
-        order: Columns of times or whole numbers that put a series' rows in a strict order.
+        order: Columns of times or whole numbers that order a series. Rows that tie in all of
+            them go to the same task, in no particular order.
         columns: The aggregate for each new column.
         sized_like: A cheaper DataFrame with the same key and order columns from which to plan
             the slices, such as the rows before they were deduplicated.
@@ -136,7 +137,7 @@ def _frames(partition: Sequence[str], order: Sequence[str]) -> dict[str, WindowS
     forward = Window.partitionBy(*partition).orderBy(*order)
     backward = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
     return {
-        "so_far": forward.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "so_far": forward.rangeBetween(Window.unboundedPreceding, Window.currentRow),
         "before": forward.rowsBetween(Window.unboundedPreceding, -1),
         "after": backward.rowsBetween(Window.unboundedPreceding, -1),
         "all": forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),

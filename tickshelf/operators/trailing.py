@@ -15,10 +15,12 @@ from tickshelf.functions.columns import ColumnLike, as_column
 from tickshelf.functions.numbers import floor_div
 from tickshelf.functions.times import epoch_micros
 from tickshelf.operators.running import Running, with_running
+from tickshelf.plans.slices import Slices
 
-# Each row is seen entering the window, leaving it one length later, and asking for its figures.
-# At equal times asking comes last, so rows that enter then count and rows that leave do not.
-_ENTERS, _LEAVES, _ASKS = 0, 1, 2
+# Each row enters the window and leaves it one length later. At equal times leaving comes first.
+# Rows of one instant enter together, and take their figures as they do. Only if they are too many
+# for one task do they enter one by one, and ask for their figures afterwards.
+_LEAVES, _ENTERS, _ASKS = 0, 1, 2
 
 _COMBINE = {
     "sum": lambda head, tail: F.coalesce(head + tail, head, tail),
@@ -45,10 +47,13 @@ def with_trailing(
     """
     if length_micros <= 0:
         raise ValueError("A trailing window needs a length above zero")
-    event = F.col("_event")
+    is_crowded = Slices.plan(rows, [*keys, time_column], [sequence_column]).is_cut
+    event, last_event = F.col("_event"), F.col("_last_event")
     happens_at = epoch_micros(time_column) + F.when(event == _LEAVES, length_micros).otherwise(0)
     events = (
-        rows.withColumn("_event", F.explode(F.lit([_ENTERS, _LEAVES, _ASKS])))
+        rows.withColumn("_last_event", F.when(is_crowded, _ASKS).otherwise(_ENTERS))
+        .withColumn("_turn", F.when(is_crowded, F.col(sequence_column)).otherwise(0))
+        .withColumn("_event", F.explode(F.sequence(F.lit(_LEAVES), last_event)))
         .withColumn("_at", happens_at)
         .withColumn("_block", floor_div("_at", length_micros))
     )
@@ -61,5 +66,5 @@ def with_trailing(
         parts[tail] = Running(aggregate, F.when(event == _LEAVES, as_column(value)), "after")
         results.append(_COMBINE[aggregate](F.col(head), F.col(tail)).alias(name))
 
-    scanned = with_running(events, ["_block", *keys], ["_at", "_event", sequence_column], parts)
-    return scanned.where(event == _ASKS).select(*rows.columns, *results)
+    scanned = with_running(events, ["_block", *keys], ["_at", "_event", "_turn"], parts)
+    return scanned.where(event == last_event).select(*rows.columns, *results)

@@ -38,13 +38,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a block of code reads more than once. Lost blocks are recomputed.
+    """Cache rows that a block of code reads more than once. Lost blocks are recomputed."""
+    with counted_cache(rows) as (kept, _):
+        yield kept
 
-    Spark does not merge the small shuffle partitions of cached rows, so that is done here.
-    """
+
+@contextmanager
+def counted_cache(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Like ``cached``, and also gives the number of rows."""
     rows.persist()
     try:
-        yield rows.coalesce(1 + rows.count() // _MIN_TASK_ROWS)
+        count = rows.count()
+        # Spark does not merge the small shuffle partitions of cached rows by itself.
+        yield rows.coalesce(1 + count // _MIN_TASK_ROWS), count
     finally:
         rows.unpersist()
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from tickshelf.functions.times import epoch_micros
 from tickshelf.plans.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from tickshelf.plans.sharing import counted_cache
 
 SLICE = "_slice"
 
@@ -50,22 +51,22 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose cuts from a sample of ``rows``. Order columns are times or whole numbers."""
+        """Choose cuts in one pass over ``rows``. Order columns are times or whole numbers."""
         spark = rows.sparkSession
         uncut = cls(tuple(keys), tuple(order), ())
         points = rows.select(*uncut._coordinates(rows).values())
-        row_count = points.count()
-        slice_count = min(
-            _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark),
-            row_count // MIN_SLICE_ROWS.get(spark),
-            _MAX_SLICES,
-        )
-        if slice_count < _FEWEST_SLICES:
-            return uncut
-
-        step = min(_SAMPLES_PER_SLICE, row_count // slice_count)
+        fewest_rows = MIN_SLICE_ROWS.get(spark)
+        most_slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES)
+        step = min(_SAMPLES_PER_SLICE, fewest_rows)
+
+        # The first sample is dense enough for the smallest slices. It stays on the executors, and
+        # is thinned out to a bounded size before it is fetched.
+        with counted_cache(points.sample(step / fewest_rows, seed=0)) as (dense, size):
+            share = min(1.0, step * most_slices / max(1, size))
+            sample = dense.sample(share, seed=1).collect()
+
         sampled_series = defaultdict(list)
-        for point in points.sample(step * slice_count / row_count, seed=0).collect():
+        for point in sample:
             sampled_series[point[0]].append(tuple(point))
         cuts = {cut for series in sampled_series.values() for cut in _even_cuts(series, step)}
         return cls(uncut.keys, uncut.order, tuple(sorted(cuts)))

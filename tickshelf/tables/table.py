@@ -87,7 +87,7 @@ class TimeSeriesTable:
     def read(
         self,
         period: Period | str | None = None,
-        symbols: Collection[str] | None = None,
+        symbols: Collection[str] | str | None = None,
         *,
         with_origin: bool = False,
     ) -> DataFrame:
@@ -101,6 +101,8 @@ class TimeSeriesTable:
         """
         if isinstance(period, str):
             period = parse_period(period)
+        if isinstance(symbols, str):
+            symbols = [symbols]
         snapshot = self.snapshot()
         rows = snapshot.rows
         if symbols is not None:
