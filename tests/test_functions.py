@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import PERIOD_LITERALS
 from tests.support import at, column, frame, settings
 from tickshelf.functions import times
-from tickshelf.functions.numbers import floor_div, is_above, is_finite, is_positive
+from tickshelf.functions.numbers import floor_div, is_above, is_finite, is_positive, log_ratio
 from tickshelf.functions.periods import Period, between, literal_end, literal_start, parse_period
 from tickshelf.functions.rendering import client_time_text, iso_text, trade_line
 from tickshelf.tables.layout import PARTITION_KEY, UNITS, Layout, partition_start, start_of
@@ -150,6 +150,12 @@ def test_floor_division_is_exact_for_negative_and_large_numbers(spark):
     assert column(rows.select(floor_div("x", 10).alias("q")), "q") == [x // 10 for x in values]
 
 
+def test_a_log_ratio_survives_ratios_beyond_a_double(spark):
+    rows = frame(spark, [(3.0, 2.0), (1e-300, 1e300), (1.0, None)], "a DOUBLE, b DOUBLE")
+    expected = [math.log(1.5), -600 * math.log(10), None]
+    assert column(rows.select(log_ratio("a", "b").alias("r")), "r") == pytest.approx(expected)
+
+
 def test_trade_lines(spark):
     trades = frame(
         spark,

@@ -6,12 +6,18 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
+from tests.comparison import assert_same_table, run_sql
 from tests.support import at, frame
+from tickshelf.jobs import equivalent_sql
 from tickshelf.jobs.broker.optimization import (
+    daily_business,
     pricing_optimization_cycle,
     reset_markups,
     response_models,
 )
+from tickshelf.jobs.broker.pricing import client_prices_by_rule
+from tickshelf.jobs.markets.quotes import trades_with_prevailing_quote
+from tickshelf.sources.datasets import read_dataset
 
 FIRST_DAY = date(2023, 1, 1)
 DAYS = 20
@@ -91,6 +97,26 @@ def test_the_cycle_earns_more_than_the_rules_by_held_out_offers(spark, data_root
     assert {(row.venue_id, row.tier): row.markup_bps for row in proposed.collect()} == last_markups
 
 
+def test_the_days_business_equals_that_of_the_single_trades(spark, awkward_dir):
+    expected = f"""
+        WITH dealt AS (
+            SELECT t.ts::DATE AS trade_date, venue_id, tier, markup_bps,
+                   t.price * amount AS notional, (ask - bid) / (ask + bid) * 10000 AS half_spread
+            FROM trades t
+            JOIN ({equivalent_sql(client_prices_by_rule)}) USING (seq)
+            JOIN ({equivalent_sql(trades_with_prevailing_quote)}) USING (seq)
+            WHERE t.symbol IS NOT NULL AND isfinite(amount) AND amount > 0
+        )
+        SELECT trade_date, venue_id, tier, count(*) AS trade_count, sum(notional) AS turnover,
+               weighted_avg(markup_bps, notional) AS rule_markup_bps,
+               weighted_avg(half_spread, notional) AS cost_bps
+        FROM dealt GROUP BY ALL
+    """
+    names = ("trades", "quotes", "accounts", "pricing_rules")
+    found = daily_business(*(read_dataset(spark, awkward_dir, name) for name in names))
+    assert_same_table(found.toArrow(), run_sql(awkward_dir, expected))
+
+
 def test_odd_rows_leave_every_figure_finite(spark, awkward_dir):
     days = pricing_optimization_cycle(spark, awkward_dir).collect()
 
