@@ -26,8 +26,10 @@ from tests.support import (
     files_on_disk,
     frame,
     is_in_time_order,
+    settings,
 )
 from tickshelf.plans.workspace import Workspace
+from tickshelf.sources.synthetic import random_trades
 from tickshelf.tables import (
     Layout,
     TimeSeriesTable,
@@ -127,6 +129,16 @@ def test_appending_rewrites_nothing_and_compaction_sorts_afterwards(spark, table
     assert compact(table) == []
 
 
+def test_a_large_batch_is_appended_by_many_tasks(spark, workspace):
+    batch = random_trades(spark, 60_000).repartition(3)
+    table = create_empty_table(spark, workspace.name("trades"), batch.schema)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        append(table, batch.union(batch))
+
+    assert [size[1:] for size in table.partition_sizes().collect()] == [(60_000, 8)]
+    assert is_in_time_order(table)
+
+
 def test_a_reader_keeps_its_commit_while_rows_are_appended(spark, table):
     earlier_read = table.read()
     append(table, frame(spark, LATE))

@@ -152,12 +152,13 @@ def stream_restart_after_stop(
 
 
 def _status(table: TimeSeriesTable) -> DataFrame:
-    """The table's size, last time and last EURO price, which is sought from the end backwards."""
-    last_euro_trade = table.newest_first(1, where=F.col("symbol") == "EURO")
+    """The table's size, and from its newest partitions its last time and last EURO price."""
+    is_euro = F.col("symbol") == "EURO"
+    last_price = F.max_by("price", F.when(is_euro, F.struct("ts", "seq")))
     return (
-        table.read()
-        .agg(F.count("*").alias("table_rows"), F.max("ts").alias("last_ts"))
-        .withColumn("euro_price", last_euro_trade.select("price").scalar())
+        table.newest_partitions(1, where=is_euro)
+        .agg(F.max("ts").alias("last_ts"), last_price.alias("euro_price"))
+        .withColumn("table_rows", table.read().groupBy().count().scalar())
     )
 
 

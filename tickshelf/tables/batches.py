@@ -27,10 +27,12 @@ class Extent:
     """Where the rows of a batch fall.
 
     Attributes:
+        row_count: The number of all its rows.
         partitions: The span of the batch's rows in each partition that it reaches.
         timeless_seqs: The range of arrival numbers of the rows without a time, if there are any.
     """
 
+    row_count: int
     partitions: dict[int, Span]
     timeless_seqs: tuple[int, int] | None
 
@@ -48,8 +50,9 @@ class Extent:
             spans[key] = Span(*figures)
             if numbered_rows < spans[key].row_count:
                 raise ValueError(f"Rows without {seq!r} cannot be told apart from replays")
+        row_count = sum(span.row_count for span in spans.values())
         timeless = spans.pop(None, None)
-        return cls(spans, None if timeless is None else (timeless.first_seq, timeless.last_seq))
+        return cls(row_count, spans, timeless and (timeless.first_seq, timeless.last_seq))
 
     @property
     def overall(self) -> Span:

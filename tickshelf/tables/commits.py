@@ -69,6 +69,7 @@ def commit(
     added: DataFrame | None = None,
     kept: DataFrame | None = None,
     keeps_order: bool = True,
+    presorted: bool = False,
     last_seq: int | None = None,
     label: str | None = None,
 ) -> TableState:
@@ -78,6 +79,7 @@ def commit(
         added: New rows with their keys, for appended and replaced partitions.
         kept: Stored rows, possibly altered, that the replaced partitions go on holding.
         keeps_order: False if appended rows may be older than rows of the same partition.
+        presorted: The rows' Spark partitions already are consecutive ranges of time.
         last_seq: A number that no stored or added arrival number exceeds, if one is known.
         label: A name to record with the commit.
     """
@@ -91,7 +93,7 @@ def commit(
         writing = Changes(sorted({*base.writing.appended, *changes.appended}), changes.replaced)
         current = replace(base, writing=writing, writer=uuid.uuid4().hex)
         _advance(table, base, current)
-        _write(table, reduce(DataFrame.unionByName, parts), changes.replaced)
+        _write(table, reduce(DataFrame.unionByName, parts), changes.replaced, presorted)
 
     unsorted = {*base.unsorted} - {*changes.replaced, *changes.dropped}
     published = TableState(
@@ -112,10 +114,11 @@ def _advance(table: TimeSeriesTable, expected: TableState, following: TableState
     following.save(table.storage)
 
 
-def _write(table: TimeSeriesTable, rows: DataFrame, replaced: list[int]) -> None:
+def _write(table: TimeSeriesTable, rows: DataFrame, replaced: list[int], presorted: bool) -> None:
     key = F.col(PARTITION_KEY)
     target = F.when(key.isin(replaced), key + STAGING_OFFSET).otherwise(key)
-    table.storage.insert(in_storage_order(rows.withColumn(PARTITION_KEY, target), table.layout))
+    routed = rows.withColumn(PARTITION_KEY, target)
+    table.storage.insert(in_storage_order(routed, table.layout, presorted))
 
 
 def _without_emptied(table: TimeSeriesTable, changes: Changes) -> Changes:

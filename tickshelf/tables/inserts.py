@@ -8,8 +8,8 @@ each time; checkpoint it first if it would not.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,9 @@ from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
 from tickshelf.tables.state import Changes, Snapshot
 from tickshelf.tables.table import MISSING_TIME, NOT_NEWER, REASON, TimeSeriesTable
 
+# A batch of at most this many rows is appended by one task, which is faster than any shuffle.
+_ONE_TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -83,38 +86,54 @@ def _insert(table: TimeSeriesTable, rows: DataFrame, rewrites: bool, keeps_order
     table.check_columns(rows)
     snapshot, layout = recover(table), table.layout
     offered = Extent.measure(rows, layout)
-    has_time = F.col(layout.time_column).isNotNull()
+    if is_small := offered.row_count <= _ONE_TASK_ROWS:
+        rows = rows.repartition(1)
 
-    with ExitStack() as stack:
-        if offered.timeless_seqs is not None:
-            timeless = rows.where(~has_time).withColumn(REASON, F.lit(MISSING_TIME))
-            set_aside = partial(table.quarantine.add, timeless, offered.timeless_seqs)
-            stack.enter_context(alongside(table.spark, set_aside))
+    with alongside(table.spark, partial(_quarantine_timeless, table, rows, offered)):
         if not offered.partitions:
             return Receipt(offered, Changes())
-
-        identity = [layout.sequence_column, layout.time_column]
-        fresh, extent = rows.where(has_time).dropDuplicates(identity), offered
         last_stored_seq = _last_stored_seq(snapshot, layout, offered)
-        if offered.overall.first_seq <= last_stored_seq:
-            suspects = _possible_originals(snapshot, layout, offered).select(*identity)
-            fresh = stack.enter_context(cached(fresh.join(suspects, identity, "left_anti")))
-            extent = Extent.measure(fresh, layout)
-
-        replaced = _out_of_order(snapshot, layout, extent) if rewrites else set()
-        changes = Changes(sorted(extent.partitions.keys() - replaced), sorted(replaced))
-        commit(
-            table,
-            snapshot.state,
-            changes,
-            added=layout.with_keys(fresh),
-            kept=snapshot.rows_in(replaced) if replaced else None,
-            keeps_order=keeps_order,
-            last_seq=max(last_stored_seq, offered.overall.last_seq),
-        )
+        with _new_rows(snapshot, layout, rows, offered, last_stored_seq) as (fresh, extent):
+            replaced = _out_of_order(snapshot, layout, extent) if rewrites else set()
+            changes = Changes(sorted(extent.partitions.keys() - replaced), sorted(replaced))
+            commit(
+                table,
+                snapshot.state,
+                changes,
+                added=layout.with_keys(fresh.coalesce(1) if is_small else fresh),
+                kept=snapshot.rows_in(replaced) if replaced else None,
+                keeps_order=keeps_order,
+                presorted=is_small and not replaced,
+                last_seq=max(last_stored_seq, offered.overall.last_seq),
+            )
     return Receipt(offered, changes)
 
 
+def _quarantine_timeless(table: TimeSeriesTable, rows: DataFrame, batch: Extent) -> None:
+    if batch.timeless_seqs is not None:
+        timeless = rows.where(F.col(table.layout.time_column).isNull())
+        table.quarantine.add(timeless.withColumn(REASON, F.lit(MISSING_TIME)), batch.timeless_seqs)
+
+
+@contextmanager
+def _new_rows(
+    snapshot: Snapshot, layout: Layout, rows: DataFrame, batch: Extent, last_stored_seq: int
+) -> Iterator[tuple[DataFrame, Extent]]:
+    """The batch's rows that have a time, less repeats and replays, and an extent around them."""
+    identity = [layout.sequence_column, layout.time_column]
+    distinct = rows.where(F.col(layout.time_column).isNotNull()).dropDuplicates(identity)
+    span = batch.overall
+    if span.first_seq > last_stored_seq:
+        yield distinct, batch
+        return
+
+    # Parquet's statistics narrow the search to the batch's own times and arrival numbers.
+    in_range = F.col(layout.sequence_column).between(span.first_seq, span.last_seq)
+    originals = snapshot.rows.where(batch.covers() & in_range).select(*identity)
+    with cached(distinct.join(originals, identity, "left_anti")) as fresh:
+        yield fresh, Extent.measure(fresh, layout)
+
+
 def _last_stored_seq(snapshot: Snapshot, layout: Layout, batch: Extent) -> int:
     """A number that no stored arrival number exceeds.
 
@@ -129,13 +148,6 @@ def _last_stored_seq(snapshot: Snapshot, layout: Layout, batch: Extent) -> int:
     return before_batch if found is None else found
 
 
-def _possible_originals(snapshot: Snapshot, layout: Layout, batch: Extent) -> DataFrame:
-    """The stored rows that a batch might be repeating, found by Parquet's statistics."""
-    span = batch.overall
-    in_range = F.col(layout.sequence_column).between(span.first_seq, span.last_seq)
-    return snapshot.rows.where(batch.covers() & in_range)
-
-
 def _out_of_order(snapshot: Snapshot, layout: Layout, batch: Extent) -> set[int]:
     """The partitions that appending a batch would leave out of time order."""
     reached = batch.partitions.keys() & snapshot.partitions

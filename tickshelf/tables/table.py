@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,30 +118,28 @@ class TimeSeriesTable:
         """The rows in time order; rows of equal time come in order of arrival."""
         return self.read(period).orderBy(*self.layout.order)
 
-    def newest_first(self, count: int | None = None, where: Column | None = None) -> DataFrame:
-        """The rows in the reverse of ``oldest_first``.
+    def newest_first(self, count: int | None = None) -> DataFrame:
+        """The rows in the reverse of ``oldest_first``, or only the first ``count`` of them."""
+        backwards = [F.desc(name) for name in self.layout.order]
+        if count is None:
+            return self.read().orderBy(*backwards)
+        return self.newest_partitions(count).orderBy(*backwards).limit(count)
 
-        Args:
-            count: Stop after this many. Partitions are then opened from the newest back, and
-                only until they hold enough.
-            where: Take only the rows that meet this condition.
+    def newest_partitions(self, count: int, where: Column | str = "true") -> DataFrame:
+        """All rows of the fewest newest partitions in which ``count`` rows meet a condition.
+
+        Partitions are opened from the newest back, so older ones are never read.
         """
-        if count is not None and count < 0:
+        if count < 0:
             raise ValueError(f"Cannot read {count} rows")
         snapshot = self.snapshot()
-        if where is not None:
-            snapshot = replace(snapshot, rows=snapshot.rows.where(where))
-        backwards = [F.desc(name) for name in self.layout.order]
-        if count is None:
-            return snapshot.rows.drop(*BOOKKEEPING).orderBy(*backwards)
-
         needed, missing = [], count
         for key in reversed(snapshot.partitions):
             if missing <= 0:
                 break
             needed.append(key)
-            missing -= snapshot.rows_in([key]).count()
-        return snapshot.rows_in(needed).drop(*BOOKKEEPING).orderBy(*backwards).limit(count)
+            missing -= snapshot.rows_in([key]).where(where).count()
+        return snapshot.rows_in(needed).drop(*BOOKKEEPING)
 
     def last_time(self) -> datetime | None:
         """The greatest designated time, from the newest partition; ``None`` for an empty table."""
