@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickshelf.operators.numbering import number_rows
 from tickshelf.plans.lookups import lookup_join
-from tickshelf.plans.sharing import cached
+from tickshelf.plans.sharing import counted_cache
 from tickshelf.tables.side_tables import EntryLog
 
 
@@ -31,14 +31,16 @@ class SymbolDictionary:
     def extend(
         self, rows: DataFrame, source: str, column: str = "symbol", sequence_column: str = "seq"
     ) -> None:
-        """Give ids to the symbols of ``rows`` that have none yet."""
+        """Give ids to the symbols of ``rows`` that have none yet, noting their ``source``."""
         known = self.entries()
         arrivals = (
             rows.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("symbol"))
             .agg(F.min(sequence_column).alias("first_seq"))
         )
-        with cached(arrivals.join(known, "symbol", "left_anti")) as newcomers:
+        with counted_cache(arrivals.join(known, "symbol", "left_anti")) as (newcomers, count):
+            if count == 0:
+                return
             numbered = number_rows(
                 newcomers, ["first_seq"], "symbol_id", first=known.count(), ties=["symbol"]
             )
