@@ -82,22 +82,19 @@ def _csv_fields(parts: Column) -> Column:
 
 
 def _parse_json(payload: Column) -> Column:
-    """Parse the payload as a member of an outer object that ends in the payload's checksum.
+    """Parse the payload as the first member of an array whose last one is the payload's digest.
 
-    ``from_json`` stops reading after the first value and would accept any text behind it. This
-    way only a payload of whole values lets the parser reach the checksum.
+    ``from_json`` stops reading after the first value and would accept any text behind it. Here a
+    payload that closes the array or leaves anything open keeps the parser from the digest, and no
+    payload can hold its own digest.
     """
     body = F.regexp_replace(payload, _NEGATIVE_ZERO, "$1-1")
-    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":'), _checksum(payload), F.lit("}"))
-    members = ", ".join(f"{name}: STRING" for name in _FIELDS)
-    return F.from_json(wrapped, f"body ARRAY<STRUCT<{members}>>, end STRING", _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"digest":"'), F.md5(payload), F.lit('"}]'))
+    members = ", ".join(f"{name}: STRING" for name in (*_FIELDS, "digest"))
+    return F.from_json(wrapped, f"ARRAY<STRUCT<{members}>>", _STRICT_JSON)
 
 
 def _json_fields(parsed: Column, payload: Column) -> Column:
     """The members as text, or null unless the payload was exactly one JSON object."""
-    is_whole = (parsed["end"] == _checksum(payload)) & (F.size(parsed["body"]) == 1)
-    return F.when(is_whole, F.get(parsed["body"], 0))
-
-
-def _checksum(payload: Column) -> Column:
-    return F.crc32(payload.cast("binary")).cast("string")
+    is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["digest"] == F.md5(payload))
+    return F.when(is_whole, F.get(parsed, 0).dropFields("digest"))
