@@ -1,7 +1,7 @@
 """Clipping, correlation and clustering, against direct computations."""
 
 import statistics
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -11,14 +11,15 @@ from tests.brute_force import assert_is_k_means_solution, clipped
 from tests.support import frame
 from tickshelf.operators.clipping import clip_outliers
 from tickshelf.operators.clustering import k_means
-from tickshelf.operators.correlation import correlation_matrix
+from tickshelf.operators.correlation import _tiles, correlation_matrix
 
 
-@pytest.mark.parametrize("max_task_levels", [0, 10, 1_000])
-def test_clipping_is_the_same_in_one_task_and_spread_out(spark, max_task_levels):
+def test_clipping_equals_a_plain_loop(spark, any_slicing):
     random = Random(1)
     series = {
         "spiky": [random.gauss(20, 1) for _ in range(60)] + [80.0, 1e4, -1e12],
+        "huge spike": [random.uniform(20, 25) for _ in range(50)] + [1e200],
+        "huge throughout": [1.7e308, 1.6e308, 1.5e308],
         "flat": [0.1] * 30,
         "flat but for one": [0.1] * 30 + [5.0],
         "single": [7.0],
@@ -27,7 +28,7 @@ def test_clipping_is_the_same_in_one_task_and_spread_out(spark, max_task_levels)
     rows = [(name, value) for name, values in series.items() for value in values]
     readings = frame(spark, rows, "name STRING, value DOUBLE")
 
-    found = clip_outliers(readings, ["name"], "value", max_task_levels=max_task_levels).collect()
+    found = clip_outliers(readings, ["name"], "value").collect()
     assert len(found) == len(series)
     for name, *figures in found:
         assert figures == pytest.approx(clipped(series[name]), rel=1e-12, abs=0)
@@ -57,6 +58,16 @@ def test_correlations_use_only_the_common_steps(spark, block_size):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_series_that_never_meet_form_no_tile(spark):
+    spans = [range(4 * number, 4 * number + 6) for number in range(20)] + [range(70, 200)]
+    rows = [(f"s{number}", list(span), [0.0] * len(span)) for number, span in enumerate(spans)]
+    series = frame(spark, rows, "name STRING, at ARRAY<INT>, level ARRAY<DOUBLE>")
+
+    tiles = {(row.low, row.high) for row in _tiles(series, min_common=2, block_size=1).collect()}
+    pairs = combinations_with_replacement(enumerate(spans), 2)
+    assert tiles == {(a, b) for (a, own), (b, other) in pairs if len({*own} & {*other}) >= 2}
+
+
 def test_k_means_converges_and_ignores_the_partitioning(spark):
     vectors = np.random.default_rng(3).random((60, 3))
     points = frame(spark, enumerate(vectors.tolist()), "id INT, vector ARRAY<DOUBLE>")

@@ -3,16 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickshelf.plans.lookups import lookup_join
+from tickshelf.plans.lookups import fits_broadcast, lookup_join
 from tickshelf.plans.sharing import checkpoint
 
-_FIGURES = "kept_count BIGINT, removed_count BIGINT, passes INT, mean DOUBLE, deviation DOUBLE"
-
 
 def clip_outliers(
     rows: DataFrame,
@@ -21,91 +17,53 @@ def clip_outliers(
     *,
     deviations: float = 3.0,
     slack: float = 1e-6,
-    max_task_levels: int = 50_000,
 ) -> DataFrame:
-    """Clip each series, with no limit on the number of passes.
+    """Clip each series of finite values, with no limit on the number of passes.
 
     A pass removes all values that lie farther from the mean of the remaining ones than
     ``deviations`` population standard deviations plus ``slack``. Each series yields its
     ``kept_count``, ``removed_count``, the ``passes`` that removed something, and the ``mean``
-    and ``deviation`` of what is left. All values, and their squares, must be finite.
+    and ``deviation`` of what is left.
 
-    A series is first reduced to its distinct values and their counts. One with no more than
-    ``max_task_levels`` of them is clipped to the end inside one task. The others stay spread
-    over the cluster and take one Spark job per pass.
+    A series is first reduced to its distinct values and their counts, which stay spread over the
+    cluster. What remains of it is always an interval of values, so only its ends are tracked.
     """
     if deviations < 1 or slack <= 0:
         raise ValueError("Clipping needs at least one deviation and some slack to keep any value")
     levels = checkpoint(
         rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_count"))
     )
-    large_keys = checkpoint(
-        levels.groupBy(*keys).count().where(F.col("count") > max_task_levels).drop("count")
-    )
-    if large_keys.isEmpty():
-        return _clip_in_tasks(levels, keys, deviations, slack)
-    small = lookup_join(levels, large_keys, keys, "left_anti")
-    large = lookup_join(levels, large_keys, keys, "left_semi")
-    return _clip_in_tasks(small, keys, deviations, slack).unionByName(
-        _clip_in_passes(checkpoint(large), keys, deviations, slack)
+    level, count = F.col("_value"), F.col("_count")
+    ends = checkpoint(
+        levels.groupBy(*keys).agg(
+            F.sum(count).alias("_total"), F.min(level).alias("_low"), F.max(level).alias("_high")
+        )
     )
+    small = fits_broadcast(ends)
 
+    def remaining_levels(series: DataFrame) -> DataFrame:
+        inside = level.between(F.col("_low"), F.col("_high"))
+        return lookup_join(levels, series, keys, "inner", condition=inside, broadcast=small)
 
-def _clip_in_tasks(
-    levels: DataFrame, keys: Sequence[str], deviations: float, slack: float
-) -> DataFrame:
-    def clip_series(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, int, float, float]:
-        ascending = np.argsort(values)
-        values, counts = values[ascending], counts[ascending]
-        total, passes = counts.sum(), 0
-        while True:
-            mean = values[0] if len(values) == 1 else np.average(values, weights=counts)
-            deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
-            outlying = np.abs(values - mean) > deviations * deviation + slack
-            if not outlying.any():
-                return counts.sum(), total - counts.sum(), passes, mean, deviation
-            values, counts, passes = values[~outlying], counts[~outlying], passes + 1
-
-    @F.pandas_udf(_FIGURES)
-    def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip_series, values, counts))
-
-    packed = levels.groupBy(*keys).agg(F.collect_list(F.struct("_value", "_count")).alias("_all"))
-    figures = clip("_all._value", "_all._count").alias("_figures")
-    return packed.select(*keys, figures).select(*keys, "_figures.*")
-
-
-def _clip_in_passes(
-    levels: DataFrame, keys: Sequence[str], deviations: float, slack: float
-) -> DataFrame:
-    """What remains of a series is always an interval of values, so only its ends are tracked."""
-    value, count = F.col("_value"), F.col("_count")
-
-    def remaining(keeps: Column) -> list[Column]:
-        kept_value, kept_count = F.when(keeps, value), F.when(keeps, count)
-        low, high = F.min(kept_value), F.max(kept_value)
-        mean = F.when(low == high, low).otherwise(F.sum(kept_value * count) / F.sum(kept_count))
-        return [low.alias("_low"), high.alias("_high"), mean.alias("_next_mean")]
-
-    active = levels.groupBy(*keys).agg(F.sum(count).alias("_total"), *remaining(F.lit(True)))
+    scaled = remaining_levels(ends.withColumn("_scale", _scale()))
+    active = scaled.groupBy(*keys, "_total", "_scale").agg(*_what_remains(F.lit(True)))
+    distance = F.abs(level / F.col("_scale") - F.col("mean") / F.col("_scale"))
+    outlying = distance > deviations * F.col("_spread") + slack / F.col("_scale")
     finished: list[DataFrame] = []
     while True:
-        bounds = active.select(*keys, "_total", "_low", "_high", F.col("_next_mean").alias("mean"))
-        inside = value.between(F.col("_low"), F.col("_high"))
-        distance = F.abs(value - F.col("mean"))
-        spreads = (
-            lookup_join(levels, bounds, keys, "inner", condition=inside)
-            .groupBy(*bounds.columns)
-            .agg(F.sqrt(F.sum(distance * distance * count) / F.sum(count)).alias("deviation"))
+        bounds = active.select(
+            *(*keys, "_total", "_low", "_high"),
+            F.col("_next_mean").alias("mean"),
+            _scale().alias("_scale"),
         )
-        outlying = distance > deviations * F.col("deviation") + slack
+        spread = F.sqrt(F.sum(distance * distance * count) / F.sum(count)).alias("_spread")
         outcome = checkpoint(
-            lookup_join(levels, checkpoint(spreads), keys, "inner", condition=inside)
-            .groupBy(*keys, "_total", "mean", "deviation")
+            remaining_levels(remaining_levels(bounds).groupBy(*bounds.columns).agg(spread))
+            .groupBy(*keys, "_total", "mean", "_spread", "_scale")
             .agg(
                 F.sum(count).alias("kept_count"),
                 F.bool_or(outlying).alias("_clipped"),
-                *remaining(~outlying),
+                *_what_remains(~outlying),
             )
         )
         finished.append(
@@ -115,9 +73,23 @@ def _clip_in_passes(
                 (F.col("_total") - F.col("kept_count")).alias("removed_count"),
                 F.lit(len(finished)).alias("passes"),
                 "mean",
-                "deviation",
+                (F.col("_spread") * F.col("_scale")).alias("deviation"),
             )
         )
         active = outcome.where("_clipped")
         if active.isEmpty():
             return reduce(DataFrame.unionByName, finished)
+
+
+def _scale() -> Column:
+    """A power of two near a series' largest magnitude, so that no sum or square overflows."""
+    largest = F.greatest(F.abs("_low"), F.abs("_high"), F.lit(1.0))
+    return F.pow(F.lit(2.0), F.floor(F.log2(largest)) - 1)
+
+
+def _what_remains(keeps: Column) -> list[Column]:
+    level, count = F.when(keeps, F.col("_value")), F.when(keeps, F.col("_count"))
+    low, high = F.min(level), F.max(level)
+    mean = F.sum(level / F.col("_scale") * count) / F.sum(count) * F.col("_scale")
+    mean = F.when(low == high, low).otherwise(mean)
+    return [low.alias("_low"), high.alias("_high"), mean.alias("_next_mean")]

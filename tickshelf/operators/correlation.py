@@ -1,17 +1,18 @@
 """The correlation matrix of many series, computed tile by tile.
 
 Joining the points of a day to each other would shuffle a row for every pair and day. Instead each
-series is packed into one row, the series are dealt into blocks of bounded size, and one task works
-out the tile of the matrix where two blocks meet. Only finished entries leave a task.
+series is packed into one row, series of about the same dates are dealt into blocks of bounded
+size, and one task works out the tile of the matrix where two blocks meet. Blocks whose dates
+overlap too little form no tile, and only finished entries leave a task.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickshelf.functions.numbers import floor_div
+from tickshelf.operators.numbering import number_rows
 from tickshelf.plans.sharing import checkpoint
 
 _ENTRY = "name_a STRING, name_b STRING, common_steps BIGINT, correlation DOUBLE"
@@ -39,13 +40,6 @@ def correlation_matrix(
         .where(F.size("_points") >= min_common)
         .select("name", F.col("_points")[step].alias("at"), F.col("_points")[value].alias("level"))
     )
-    blocks = max(1, math.ceil(series.count() / block_size))
-    tiles = (
-        series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("low", F.least("block", "partner"))
-        .withColumn("high", F.greatest("block", "partner"))
-    )
 
     def spread_out(tile: pd.DataFrame) -> np.ndarray:
         """The tile's series as rows of a matrix, with NaN at the steps that they lack."""
@@ -65,18 +59,52 @@ def correlation_matrix(
         low, high = key
         names, block, matrix = tile["name"].to_numpy(), tile["block"].to_numpy(), spread_out(tile)
         present = ~np.isnan(matrix)
-        entries = []
-        for line in np.flatnonzero(block == low):
-            others = np.flatnonzero(block == high)
-            if low == high:
-                others = others[others > line]
-            others = others[(present[others] & present[line]).sum(axis=1) >= min_common]
-            common = present[others] & present[line]
+        lines, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        counts = (present[lines].astype(float) @ present[others].T).astype(np.int64)
+        qualifies = np.triu(counts >= min_common, 1) if low == high else counts >= min_common
+        coefficients = np.zeros(counts.shape)
+        for row in np.flatnonzero(qualifies.any(axis=1)):
+            line, partners = lines[row], others[qualifies[row]]
+            common = present[partners] & present[line]
             own = standardized(np.where(common, matrix[line], np.nan))
-            theirs = standardized(np.where(common, matrix[others], np.nan))
-            coefficients = np.clip((own * theirs).sum(axis=1), -1.0, 1.0)
-            for other, count, coefficient in zip(names[others], common.sum(axis=1), coefficients):
-                entries.append((*sorted([names[line], other]), count, coefficient))
-        return pd.DataFrame(entries)
+            theirs = standardized(np.where(common, matrix[partners], np.nan))
+            coefficients[row, qualifies[row]] = np.clip((own * theirs).sum(axis=1), -1.0, 1.0)
+        rows, columns = np.nonzero(qualifies)
+        return pd.DataFrame(
+            {
+                "name_a": names[lines[rows]],
+                "name_b": names[others[columns]],
+                "common_steps": counts[qualifies],
+                "correlation": coefficients[qualifies],
+            }
+        )
+
+    tiles = _tiles(series, min_common, block_size).groupBy("low", "high")
+    in_order = {"name_a": F.least("name_a", "name_b"), "name_b": F.greatest("name_a", "name_b")}
+    return tiles.applyInPandas(correlate, _ENTRY).withColumns(in_order)
+
 
-    return tiles.groupBy("low", "high").applyInPandas(correlate, _ENTRY)
+def _tiles(series: DataFrame, min_common: int, block_size: int) -> DataFrame:
+    """Each series with its ``block``, once for every tile from ``low`` to ``high`` that has it."""
+    # Short series are kept apart from long ones, which would stretch their block's dates.
+    dated = series.withColumns({"first": F.array_min("at"), "last": F.array_max("at")}).withColumn(
+        "length_class", F.floor(F.log2(F.col("last") - F.col("first") + 1))
+    )
+    numbered = number_rows(dated, ["length_class", "first"], "block", first=0, ties=["name"])
+    blocked = checkpoint(numbered.withColumn("block", floor_div("block", block_size)))
+    blocks = blocked.groupBy("block").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+    # Of two blocks that share enough steps, one starts early enough within the other's dates.
+    starts = F.explode(F.sequence("first", F.col("last") - (min_common - 1))).alias("first")
+    pairs = (
+        blocks.select(F.col("block").alias("earlier"), starts)
+        .join(blocks, "first")
+        .select(
+            F.least("earlier", "block").alias("low"), F.greatest("earlier", "block").alias("high")
+        )
+        .distinct()
+    )
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return blocked.select("name", "at", "level", "block").join(sides, "block")
