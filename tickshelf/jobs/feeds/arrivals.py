@@ -21,8 +21,8 @@ _HISTORY = -(2**32)
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's trades by how far they lag behind the newest time seen before them.
 
-    The bands show what share a commit lag of 2 or of 10 seconds would put in order, and
-    ``past_partition_count`` how many trades would force an earlier month to be rewritten.
+    The bands show what share a commit lag of 2 or of 10 seconds could at best put in order, and
+    ``past_partition_count`` how many trades would have to be merged into an earlier month.
     """
     lateness = F.col("lateness")
     band = (
@@ -43,10 +43,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each venue what every possible commit lag would do to its late trades.
+    """Show for each venue the most that each possible commit lag can do for its late trades.
 
-    ``sorted_count`` trades are late by no more than the lag, so waiting that long puts them in
-    order. ``merged_count`` trades are later still, and cost a rewrite.
+    A lag sorts a late trade for free only if no commit falls between it and the trade that
+    overtook it. That depends on when the commits happen, so the figures are bounds:
+    ``sorted_at_most`` trades are late by no more than the lag, and ``merged_at_least`` trades are
+    later still and cost a rewrite on a busy market whenever the commits fall.
     """
     seconds_late = floor_div(F.col("lateness") + (SECOND - 1), SECOND)
     capped = F.least(seconds_late, F.lit(MAX_COMMIT_LAG.seconds + 1)).alias("seconds_late")
@@ -64,8 +66,8 @@ def commit_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("venue_id", "lag_seconds")
         .agg(
             F.sum("count").alias("trade_count"),
-            trades_where(late.between(1, lag)).alias("sorted_count"),
-            trades_where(late > lag).alias("merged_count"),
+            trades_where(late.between(1, lag)).alias("sorted_at_most"),
+            trades_where(late > lag).alias("merged_at_least"),
         )
     )
 

@@ -5,7 +5,7 @@ WITH arrivals AS (
 )
 SELECT venue_id, lag_seconds,
        count(*) AS trade_count,
-       count(*) FILTER (lateness BETWEEN 1 AND lag_seconds * 1000000) AS sorted_count,
-       count(*) FILTER (lateness > lag_seconds * 1000000) AS merged_count
+       count(*) FILTER (lateness BETWEEN 1 AND lag_seconds * 1000000) AS sorted_at_most,
+       count(*) FILTER (lateness > lag_seconds * 1000000) AS merged_at_least
 FROM (SELECT *, unnest(range(2, 11))::INTEGER AS lag_seconds FROM arrivals)
 GROUP BY venue_id, lag_seconds
