@@ -14,6 +14,7 @@ from tickshelf.jobs.broker.optimization import (
     pricing_optimization_cycle,
     reset_markups,
     response_models,
+    training_examples,
 )
 from tickshelf.jobs.broker.pricing import client_prices_by_rule
 from tickshelf.jobs.markets.quotes import trades_with_prevailing_quote
@@ -50,8 +51,34 @@ def business(spark):
     return frame(spark, days, schema)
 
 
+def models_from(spark, offers, business):
+    return response_models(training_examples(frame(spark, offers, OFFER_SCHEMA)), business)
+
+
+def test_the_search_covers_whatever_markups_were_offered(spark, offers, business):
+    dear = [(tier, ts, markup + 2000, rival + 2000, won) for tier, ts, markup, rival, won in offers]
+    days = business.join(models_from(spark, dear, business), ["tier", "trade_date"])
+    assert 2000 < max(reset_markups(days, max_step_bps=2.0).collect()).target_bps < 2030
+
+
+def test_every_offer_with_an_outcome_is_used_or_reported(spark):
+    first, second, third = (at(f"2023-01-0{day}") for day in (1, 2, 3))
+    cases = {
+        (first, 5.0, None): (None, "no_rival_seen_yet"),
+        (second, 0.0, 10.0): (-10.0, None),
+        (second, -2.0, 20.0): (-22.0, None),
+        (second, 1500.0, None): (1485.0, None),
+        (third, 20.0, 2e9): (5.0, None),
+        (third, None, None): (None, "unusable_markup"),
+        (None, 3.0, 1.0): (2.0, "missing_time"),
+    }
+    offers = frame(spark, [("pro", *case, True) for case in cases], OFFER_SCHEMA)
+    found = {x.markup_bps: (x.gap, x.unused_because) for x in training_examples(offers).collect()}
+    assert found == {case[1]: outcome for case, outcome in cases.items()}
+
+
 def test_markups_walk_from_the_rules_to_the_true_optimum(spark, offers, business):
-    models = response_models(frame(spark, offers, OFFER_SCHEMA), business)
+    models = models_from(spark, offers, business)
     days = reset_markups(business.join(models, ["tier", "trade_date"]), max_step_bps=2.0)
     markups = [row.markup_bps for row in days.orderBy("trade_date").collect()]
 
@@ -65,8 +92,7 @@ def test_a_days_model_knows_nothing_of_that_day_or_later_ones(spark, offers, bus
     boundary = at("2023-01-11")
     flipped = [(*offer[:-1], offer[-1] ^ (offer[1] >= boundary)) for offer in offers]
     honest, altered = (
-        sorted(response_models(frame(spark, rows, OFFER_SCHEMA), business).collect())[10]
-        for rows in (offers, flipped)
+        sorted(models_from(spark, rows, business).collect())[10] for rows in (offers, flipped)
     )
 
     assert honest.trade_date == boundary.date()
@@ -95,6 +121,9 @@ def test_the_cycle_earns_more_than_the_rules_by_held_out_offers(spark, data_root
     assert proposed.dtypes == rules.dtypes
     assert proposed.join(rules, "rule_id").isEmpty()
     assert {(row.venue_id, row.tier): row.markup_bps for row in proposed.collect()} == last_markups
+    segments = days.dropna(subset="markup_bps").select(segment_columns).distinct().count()
+    unruled = spark.table(workspace.name("unruled_segments"))
+    assert unruled.count() == segments - proposed.count() > 0
 
 
 def test_the_days_business_equals_that_of_the_single_trades(spark, awkward_dir):

@@ -3,7 +3,9 @@
 import logging
 import uuid
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,8 @@ from tickshelf.plans.sharing import checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
 
-# Tiers are hashed into this many slots, so a model needs no list of them and accepts new ones.
-_TIER_SLOTS = 16
-# Markups count as no larger than this, so that one absurd offer cannot bend the model.
-_MAX_BPS = 200.0
+# Beyond this size a markup counts by its logarithm, so one absurd offer cannot bend the model.
+_LINEAR_BPS = 50.0
 # No offer is ever taken to be surer than this.
 _LEAST_CHANCE = 1e-4
 # Chances are given to this many decimals, which hides the order in which tasks finished.
@@ -47,23 +47,39 @@ def learn_offer_acceptance(
         folder = Workspace.open(spark, database).folder(f"acceptance_model_{uuid.uuid4().hex}")
         train_acceptance_model(training).save(folder)
         log.info("Saved the acceptance model to %s", folder)
-        scored = score_offers(LogisticRegressionModel.load(folder), offers.where(is_later))
+        scored = score_offers(PipelineModel.load(folder), offers.where(is_later))
 
     scored = checkpoint(scored.select("offer_id", "accepted", "accept_chance"))
     log.info("The log loss on the offers from %s on is %s", score_from, log_loss(scored))
     return scored.drop("accepted")
 
 
-def train_acceptance_model(offers: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic model to offers that have a ``tier`` column and a known outcome."""
-    examples = offers.select(_features(), F.col("accepted").cast("double").alias("label"))
-    return LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+def train_acceptance_model(offers: DataFrame) -> PipelineModel:
+    """Fit a logistic model to offers that have a ``tier`` column and a known outcome.
 
-
-def score_offers(model: LogisticRegressionModel, offers: DataFrame) -> DataFrame:
+    Each tier, null included, gets a level and a slope of its own on top of the common ones. A
+    tier that the training has not seen gets the common ones alone.
+    """
+    stages = [
+        StringIndexer(
+            inputCol="tier_name",
+            outputCol="tier_no",
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
+        ),
+        OneHotEncoder(inputCol="tier_no", outputCol="tier_levels"),
+        Interaction(inputCols=["tier_levels", "gap"], outputCol="tier_slopes"),
+        VectorAssembler(inputCols=["common", "tier_levels", "tier_slopes"], outputCol="features"),
+        LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4),
+    ]
+    examples = offers.select(*_inputs(), F.col("accepted").cast("double").alias("label"))
+    return Pipeline(stages=stages).fit(examples)
+
+
+def score_offers(model: PipelineModel, offers: DataFrame) -> DataFrame:
     """Add the ``accept_chance`` of every offer, strictly between 0 and 1."""
     chance = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return model.transform(offers.select("*", _features())).select(
+    return model.transform(offers.select("*", *_inputs())).select(
         *offers.columns, clamp(chance, _LEAST_CHANCE, 1 - _LEAST_CHANCE).alias("accept_chance")
     )
 
@@ -75,25 +91,22 @@ def log_loss(scored: DataFrame) -> float | None:
     return scored.agg(-F.avg(F.log(chance_of_outcome))).first()[0]
 
 
-def _features() -> Column:
-    """Mainly by how much we are dearer than the rival, with a level and a slope for each tier.
+def _inputs() -> list[Column]:
+    """The tier, and mainly by how much we are dearer than the rival.
 
     Where that gap is unknown, a flag and our own markup stand in for it.
     """
 
-    def bps(column: str) -> Column:
-        return F.when(is_finite(column), clamp(column, -_MAX_BPS, _MAX_BPS))
+    def softened(bps: Column) -> Column:
+        return F.when(is_finite(bps), F.asinh(bps / _LINEAR_BPS) * _LINEAR_BPS)
 
-    markup = bps("markup_bps")
-    known_gap = markup - bps("rival_bps")
+    known_gap = softened(F.col("markup_bps") - F.col("rival_bps"))
     gap = F.zeroifnull(known_gap)
-    shared = F.array(
+    common = F.array(
         gap,
         known_gap.isNull().cast("double"),
-        F.zeroifnull(F.when(known_gap.isNull(), markup)),
+        F.zeroifnull(F.when(known_gap.isNull(), softened(F.col("markup_bps")))),
         F.zeroifnull(F.when(is_positive("amount"), F.log("amount"))),
     )
-    slot = F.pmod(F.xxhash64("tier"), F.lit(_TIER_SLOTS)).cast("int") + 1
-    other_slots = F.array_repeat(F.lit(0.0), _TIER_SLOTS - 1)
-    levels, slopes = (F.array_insert(other_slots, slot, value) for value in (F.lit(1.0), gap))
-    return array_to_vector(F.concat(shared, levels, slopes)).alias("features")
+    tier_name = F.coalesce(F.concat(F.lit("tier "), "tier"), F.lit("no tier"))
+    return [tier_name.alias("tier_name"), gap.alias("gap"), array_to_vector(common).alias("common")]

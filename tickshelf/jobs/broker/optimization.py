@@ -3,8 +3,9 @@
 For every day and every segment, which is a venue and a client tier:
 
 1. Learn the tier's chance of dealing with us at any markup, from the offers of earlier days.
-2. Find the markup that earns most over the segment's hedging cost so far, and move the previous
-   day's markup a limited step towards it. The cycle starts from the pricing rules in force.
+2. Among the whole markups in the range that was offered so far, find the one that earns most over
+   the segment's hedging cost, and move the previous day's markup a limited step towards it. The
+   cycle starts from the pricing rules in force.
 3. Evaluate the new markup against the rules' on that day's trades. This uses a second model,
    fitted only to the offers from that day on, none of which had a say in the choice.
 
@@ -17,9 +18,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickshelf.functions.numbers import clamp, is_positive
+from tickshelf.functions.numbers import clamp
 from tickshelf.functions.times import midnight, utc_date
-from tickshelf.jobs.broker.pricing import BPS, with_rule_in_force
+from tickshelf.jobs.broker.pricing import BPS, RuleBook
 from tickshelf.jobs.market_data import sized, two_sided, with_tier
 from tickshelf.operators.asof import asof_join
 from tickshelf.operators.latest import last_per_key
@@ -31,33 +32,52 @@ from tickshelf.sources.datasets import read_dataset
 from tickshelf.tables.side_tables import save_report
 
 _SEGMENT = ["venue_id", "tier"]
-_MIN_MARKUP_BPS, _MAX_MARKUP_BPS = 1, 100
-# Offers with a markup from here up are taken for errors.
-_IMPLAUSIBLE_BPS = 1_000
 # A response model needs this many accepted offers, and as many declined ones.
 _MIN_OUTCOMES = 10
 
 
 def pricing_optimization_cycle(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, max_step_bps: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    max_step_bps: float = 2.0,
+    implausible_bps: float = BPS,
 ) -> DataFrame:
     """Reset the markups by venue and tier day after day, and compare the profit with the rules'.
 
     Each row is one day of one segment. Its profits are expected values, with that day's turnover
     taken as the business on offer; they are null where too few later offers remain. The
-    final markups are written to ``proposed_rules``, in the form of ``pricing_rules``.
+    final markups are written to ``proposed_rules``, in the form of ``pricing_rules``. No rule can
+    name an unknown venue or tier, so the markups of those segments go to ``unruled_segments``.
+    Offers with an outcome that no model could learn from go to ``unused_offers``, with the reason.
+
+    Args:
+        max_step_bps: The most by which a segment's markup moves in a day.
+        implausible_bps: A markup of this size, up or down, is taken for an error. Ours makes the
+            offer unusable, and the rival's counts as not known.
     """
     trades, quotes, offers, accounts, rules = (
         read_dataset(spark, data_dir, name)
         for name in ("trades", "quotes", "price_offers", "accounts", "pricing_rules")
     )
     business = checkpoint(daily_business(trades, quotes, accounts, rules))
-    models = checkpoint(response_models(with_tier(offers, accounts), business))
+    examples = training_examples(with_tier(offers, accounts), implausible_bps)
+    models = checkpoint(response_models(examples, business))
     days = lookup_join(business, models, ["tier", "trade_date"])
     outcome = checkpoint(evaluate_markups(reset_markups(days, max_step_bps)))
 
-    proposals = _as_rules(outcome, first_id=(rules.agg(F.max("rule_id")).first()[0] or 0) + 1)
-    save_report(Workspace.open(spark, database).name("proposed_rules"), proposals)
+    markups = outcome.select("trade_date", *_SEGMENT, "markup_bps").dropna(subset="markup_bps")
+    latest = last_per_key(markups, _SEGMENT, ["trade_date"])
+    first_id = (rules.agg(F.max("rule_id")).first()[0] or 0) + 1
+    reports = {
+        "proposed_rules": _as_rules(latest.dropna(), first_id),
+        "unruled_segments": latest.where(F.col("venue_id").isNull() | F.col("tier").isNull()),
+        "unused_offers": examples.select("offer_id", "unused_because").dropna(),
+    }
+    workspace = Workspace.open(spark, database)
+    for name, rows in reports.items():
+        save_report(workspace.name(name), rows)
     return outcome
 
 
@@ -82,7 +102,8 @@ def daily_business(
         return F.try_divide(F.sum(weight * F.col(column)), F.sum(weight))
 
     return (
-        with_rule_in_force(with_tier(hedged, accounts), rules)
+        RuleBook(rules)
+        .apply(with_tier(hedged, accounts))
         .groupBy(utc_date("ts").alias("trade_date"), *_SEGMENT)
         .agg(
             F.count("*").alias("trade_count"),
@@ -93,29 +114,60 @@ def daily_business(
     )
 
 
-def response_models(offers: DataFrame, calendar: DataFrame) -> DataFrame:
+def training_examples(offers: DataFrame, implausible_bps: float = BPS) -> DataFrame:
+    """The offers with an outcome, each with its ``gap`` to the rival or ``unused_because``.
+
+    Where the rival's markup is not known, its mean over that day's offers to the tier stands in,
+    or else over the last earlier day that has one. ``rival_bps`` itself is then null.
+    """
+
+    def plausible(name: str) -> Column:
+        return F.when(F.abs(name) < implausible_bps, F.col(name))
+
+    offers = offers.withColumns({"trade_date": utc_date("ts"), "rival_bps": plausible("rival_bps")})
+    so_far = Window.partitionBy("tier").orderBy(F.asc_nulls_last("trade_date"))
+    usual = checkpoint(
+        offers.groupBy("tier", "trade_date")
+        .agg(F.avg("rival_bps").alias("usual_rival"))
+        .withColumn("usual_rival", F.last("usual_rival", ignorenulls=True).over(so_far))
+    )
+    reason = (
+        F.when(F.col("ts").isNull(), "missing_time")
+        .when(plausible("markup_bps").isNull(), "unusable_markup")
+        .when(F.col("gap").isNull(), "no_rival_seen_yet")
+    )
+    return (
+        lookup_join(offers.where(F.col("accepted").isNotNull()), usual, ["tier", "trade_date"])
+        .withColumn("gap", F.col("markup_bps") - F.coalesce("rival_bps", "usual_rival"))
+        .withColumn("unused_because", reason)
+    )
+
+
+def response_models(examples: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each tier and day of ``calendar``: the ``learned`` model and the ``held_out`` one.
 
     The first knows only the offers before that day, and the second only the others.
     """
-    accepted, rival = F.col("accepted"), F.col("rival_bps")
-    gap = F.col("markup_bps") - rival
+    accepted, rival, gap = F.col("accepted"), F.col("rival_bps"), F.col("gap")
     terms = {
         "won": accepted.cast("double"),
         "lost": (~accepted).cast("double"),
         "won_gaps": F.when(accepted, gap),
         "lost_gaps": F.when(~accepted, gap),
         "gap_squares": gap * gap,
+        "known_rivals": rival.isNotNull().cast("double"),
         "rivals": rival,
         "rival_squares": rival * rival,
+        "least_markup": F.floor("markup_bps"),
+        "greatest_markup": F.ceil("markup_bps"),
     }
-    plausible = is_positive("markup_bps", _IMPLAUSIBLE_BPS) & is_positive(rival, _IMPLAUSIBLE_BPS)
+    totals_by = dict.fromkeys(terms, F.sum) | {"least_markup": F.min, "greatest_markup": F.max}
     sums = (
-        offers.where(F.col("ts").isNotNull() & accepted.isNotNull() & plausible)
-        .withColumns({"trade_date": utc_date("ts"), **terms})
+        examples.where(F.col("unused_because").isNull())
+        .withColumns(terms)
         .unionByName(calendar.select("tier", "trade_date"), allowMissingColumns=True)
         .groupBy("tier", "trade_date")
-        .agg(*(F.sum(name).alias(name) for name in terms))
+        .agg(*(total(name).alias(name) for name, total in totals_by.items()))
     )
     tier = Window.partitionBy("tier")
     spans = {
@@ -123,7 +175,7 @@ def response_models(offers: DataFrame, calendar: DataFrame) -> DataFrame:
         "held_out": tier.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0),
     }
     totals = {
-        model: F.struct(*(F.sum(name).over(span).alias(name) for name in terms))
+        model: F.struct(*(total(name).over(span).alias(name) for name, total in totals_by.items()))
         for model, span in spans.items()
     }
     return sums.withColumns(totals).select(
@@ -140,7 +192,7 @@ def reset_markups(days: DataFrame, max_step_bps: float) -> DataFrame:
         margin = _accept_chance(F.col("learned"), markup) * (markup - F.col("usual_cost_bps"))
         return F.struct(margin.alias("margin"), markup.cast("double").alias("markup"))
 
-    trials = F.transform(F.sequence(F.lit(_MIN_MARKUP_BPS), F.lit(_MAX_MARKUP_BPS)), appraised)
+    trials = F.transform(F.sequence("learned.least_markup", "learned.greatest_markup"), appraised)
     aimed = days.withColumn(
         "usual_cost_bps", F.zeroifnull(F.avg("cost_bps").over(earlier_days))
     ).withColumn("target_bps", F.when(F.col("learned").isNotNull(), F.array_max(trials)["markup"]))
@@ -194,15 +246,18 @@ def _fit(sums: Column) -> Column:
     won_mean, lost_mean = sums["won_gaps"] / won, sums["lost_gaps"] / lost
     variance = (sums["gap_squares"] - won * won_mean**2 - lost * lost_mean**2) / (count - 2)
     slope = F.try_divide(won_mean - lost_mean, variance)
-    rival_mean = sums["rivals"] / count
-    rival_variance = F.greatest(sums["rival_squares"] / count - rival_mean**2, F.lit(0.0))
+    rival_mean, rival_square = (
+        F.try_divide(sums[name], sums["known_rivals"]) for name in ("rivals", "rival_squares")
+    )
+    rival_variance = F.greatest(rival_square - rival_mean**2, F.lit(0.0))
     model = F.struct(
         (F.log(won / lost) - slope * (won_mean + lost_mean) / 2).alias("intercept"),
         slope.alias("slope"),
         rival_mean.alias("rival_mean"),
         rival_variance.alias("rival_variance"),
+        *(sums[name].alias(name) for name in ("least_markup", "greatest_markup")),
     )
-    return F.when(variance > 0, model)
+    return F.when((variance > 0) & rival_mean.isNotNull(), model)
 
 
 def _accept_chance(model: Column, markup: Column) -> Column:
@@ -215,10 +270,8 @@ def _accept_chance(model: Column, markup: Column) -> Column:
     return 1 / (1 + F.exp(-logit / blur))
 
 
-def _as_rules(outcome: DataFrame, first_id: int) -> DataFrame:
+def _as_rules(latest: DataFrame, first_id: int) -> DataFrame:
     """Each named segment's last markup, as a rule that begins on the following day."""
-    markups = outcome.select("trade_date", *_SEGMENT, "markup_bps").dropna()
-    latest = last_per_key(markups, _SEGMENT, ["trade_date"])
     valid_from = midnight(F.date_add("trade_date", 1)).alias("valid_from")
     numbered = number_rows(latest, ["venue_id"], "rule_id", first=first_id, ties=["tier"])
     return numbered.select("rule_id", *_SEGMENT, valid_from, "markup_bps")

@@ -24,40 +24,44 @@ def client_prices_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tiered = with_tier(trades, read_dataset(spark, data_dir, "accounts"))
     client_price = (F.col("price") * F.col("price_factor")).alias("client_price")
-    return with_rule_in_force(tiered, read_dataset(spark, data_dir, "pricing_rules")).select(
-        "seq", "tier", "rule_id", "markup_bps", client_price
-    )
+    ruled = RuleBook(read_dataset(spark, data_dir, "pricing_rules")).apply(tiered)
+    return ruled.select("seq", "tier", "rule_id", "markup_bps", client_price)
 
 
-def with_rule_in_force(trades: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each trade's ``rule_id``, ``markup_bps`` and ``price_factor``; null without a rule.
+class RuleBook:
+    """The pricing rules, prepared once for any number of batches of trades.
 
     The most specific scope wins, and within it the rule that began last, then the highest id.
     The rules of a scope are turned into periods that do not overlap, so a trade finds at most
     one per scope: it is never multiplied, and it need not be shuffled to pick a winner.
     """
-    successor = Window.partitionBy("venue_id", "tier").orderBy("valid_from", "rule_id")
-    markup = F.col("markup_bps") / BPS
-    factor = F.when(F.col("side") == "buy", 1 + markup).otherwise(1 - markup)
-    terms = checkpoint(
-        rules.withColumn("valid_to", F.lead("valid_from").over(successor))
-        .withColumn("side", F.explode(F.lit(["buy", "sell"])))
-        .withColumn("rule", F.struct("rule_id", "markup_bps", factor.alias("price_factor")))
-    )
-    small = fits_broadcast(terms)
 
-    ts, valid_to = F.col("ts"), F.col("valid_to")
-    in_force = (F.col("valid_from") <= ts) & (valid_to.isNull() | (ts < valid_to))
-    names = [f"_rule{rank}" for rank in range(len(_SCOPES))]
-    ruled = trades
-    for name, scope in zip(names, _SCOPES):
-        of_scope = terms.where(
-            (F.col("venue_id").isNotNull() == ("venue_id" in scope))
-            & (F.col("tier").isNotNull() == ("tier" in scope))
-        ).select("side", *scope, "valid_from", "valid_to", F.col("rule").alias(name))
-        ruled = lookup_join(ruled, of_scope, ["side", *scope], condition=in_force, broadcast=small)
-        ruled = ruled.drop("valid_from", "valid_to")
-    return ruled.withColumn("_rule", F.coalesce(*names)).select(*trades.columns, "_rule.*")
+    def __init__(self, rules: DataFrame) -> None:
+        successor = Window.partitionBy("venue_id", "tier").orderBy("valid_from", "rule_id")
+        markup = F.col("markup_bps") / BPS
+        factor = F.when(F.col("side") == "buy", 1 + markup).otherwise(1 - markup)
+        self._terms = checkpoint(
+            rules.withColumn("valid_to", F.lead("valid_from").over(successor))
+            .withColumn("side", F.explode(F.lit(["buy", "sell"])))
+            .withColumn("rule", F.struct("rule_id", "markup_bps", factor.alias("price_factor")))
+        )
+        self._fits = fits_broadcast(self._terms)
+
+    def apply(self, trades: DataFrame) -> DataFrame:
+        """Add each trade's ``rule_id``, ``markup_bps`` and ``price_factor``, if a rule fits."""
+        ts, valid_to = F.col("ts"), F.col("valid_to")
+        in_force = (F.col("valid_from") <= ts) & (valid_to.isNull() | (ts < valid_to))
+        names = [f"_rule{rank}" for rank in range(len(_SCOPES))]
+        ruled = trades
+        for name, scope in zip(names, _SCOPES):
+            of_scope = self._terms.where(
+                (F.col("venue_id").isNotNull() == ("venue_id" in scope))
+                & (F.col("tier").isNotNull() == ("tier" in scope))
+            ).select("side", *scope, "valid_from", "valid_to", F.col("rule").alias(name))
+            keys = ["side", *scope]
+            ruled = lookup_join(ruled, of_scope, keys, condition=in_force, broadcast=self._fits)
+            ruled = ruled.drop("valid_from", "valid_to")
+        return ruled.withColumn("_rule", F.coalesce(*names)).select(*trades.columns, "_rule.*")
 
 
 def best_markup_backtest(spark: SparkSession, data_dir: str, *, max_bps: int = 100) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickshelf.functions.numbers import clamp, is_positive
+from tickshelf.functions.numbers import clamp
 from tickshelf.functions.times import utc_date
-from tickshelf.jobs.market_data import in_series
+from tickshelf.jobs.market_data import booked
 from tickshelf.operators.bars import last_in_time
 from tickshelf.operators.running import Running, with_running
 from tickshelf.sources.datasets import read_dataset
 
-# Prices and amounts from here up are taken for errors.
-_IMPLAUSIBLE = 1e9
-
 # Spark gives up decimals when a result could need more than 38 digits. These widths keep every
 # product of a position and a price, and every sum of two amounts of money, within that.
 _QUANTITY = "decimal(14, 4)"
@@ -26,7 +23,7 @@ def daily_broker_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     The broker takes the other side of every trade. Trades are reduced to days first, so the
     running totals go over one row per day.
     """
-    trades = _booked(read_dataset(spark, data_dir, "trades"))
+    trades = _in_decimals(read_dataset(spark, data_dir, "trades"))
     taken = F.when(F.col("direction") > 0, -F.col("amount")).otherwise(F.col("amount"))
     days = trades.groupBy(utc_date("ts").alias("trade_date"), "symbol").agg(
         F.count("*").alias("trade_count"),
@@ -60,7 +57,7 @@ def account_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     holding = ["account_id", "symbol"]
     is_buy, amount = F.col("direction") > 0, F.col("amount")
     signed_amount = F.when(is_buy, amount).otherwise(-amount)
-    trades = _booked(read_dataset(spark, data_dir, "trades")).where(F.col("account_id").isNotNull())
+    trades = _in_decimals(read_dataset(spark, data_dir, "trades")).dropna(subset="account_id")
     totals = {
         "balance": Running("sum", signed_amount, "before"),
         "bought": Running("sum", F.when(is_buy, amount), "all"),
@@ -87,19 +84,14 @@ def account_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _booked(trades: DataFrame) -> DataFrame:
+def _in_decimals(trades: DataFrame) -> DataFrame:
     """The plausible buys (direction 1) and sells (-1), taken half up to four decimals."""
-    plausible = is_positive("price", _IMPLAUSIBLE) & is_positive("amount", _IMPLAUSIBLE)
-    return (
-        in_series(trades)
-        .where(F.col("side").isin("buy", "sell") & plausible)
-        .select(
-            "seq",
-            "ts",
-            "symbol",
-            "account_id",
-            F.when(F.col("side") == "buy", 1).otherwise(-1).alias("direction"),
-            F.col("price").cast(_QUANTITY),
-            F.col("amount").cast(_QUANTITY),
-        )
+    return booked(trades).select(
+        "seq",
+        "ts",
+        "symbol",
+        "account_id",
+        F.when(F.col("side") == "buy", 1).otherwise(-1).alias("direction"),
+        F.col("price").cast(_QUANTITY),
+        F.col("amount").cast(_QUANTITY),
     )

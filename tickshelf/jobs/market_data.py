@@ -15,6 +15,8 @@ TRADE_COLUMNS = ("seq", "symbol", "price", "amount", "ts")
 
 MONTHLY = Layout(time_column="ts", sequence_column="seq", unit="month")
 MONTHLY_INDEXED = replace(MONTHLY, index_column="symbol")
+# For a table with one row per symbol or so, which is too small to be cut into days.
+BOARD = replace(MONTHLY, segment_unit="month")
 
 # The standard report on notable trades: its symbol, its thresholds and its range of time.
 REPORT_SYMBOL = "EURO"
@@ -22,6 +24,9 @@ REPORT_PRICE_ABOVE = 49.99
 REPORT_AMOUNT_ABOVE = 15.0
 REPORT_START, REPORT_END = "2022-12", "2023-02"
 
+# Prices and amounts from here up are taken for errors.
+_IMPLAUSIBLE = 1e9
+
 
 def store_trades(
     workspace: Workspace, data_dir: str, layout: Layout = MONTHLY, table: str = "trades"
@@ -50,6 +55,12 @@ def is_notable(price_above: float, amount_above: float) -> Column:
     return is_above("price", price_above) & is_above("amount", amount_above)
 
 
+def booked(trades: DataFrame) -> DataFrame:
+    """The buys and sells that count towards profit: priced, sized, and not absurdly large."""
+    plausible = is_positive("price", _IMPLAUSIBLE) & is_positive("amount", _IMPLAUSIBLE)
+    return in_series(trades).where(F.col("side").isin("buy", "sell") & plausible)
+
+
 def priced(trades: DataFrame) -> DataFrame:
     """The trades that make up a price series: with a symbol, a time and a finite price above 0."""
     return in_series(trades).where(is_positive("price"))
