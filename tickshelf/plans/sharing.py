@@ -1,5 +1,6 @@
 """Sharing results and executors between Spark jobs, in ways that survive a lost executor."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,14 +17,17 @@ _MIN_TASK_ROWS = 25_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, from ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a new temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickshelf-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="tickshelf-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
