@@ -102,15 +102,36 @@ def folder_of(storage: CatalogTable) -> Path:
     return Path(urlparse(storage.location()).path)
 
 
-def files_on_disk(storage: CatalogTable) -> dict[int, set[Path]]:
-    """The data files in each partition folder, whether or not the catalog knows of them."""
-    folders = folder_of(storage).glob("*=*")
-    return {int(folder.name.split("=")[1]): set(folder.glob("*.parquet")) for folder in folders}
+def files_on_disk(storage: CatalogTable, level: int = 0) -> dict[int, set[Path]]:
+    """The data files of each partition, or at level 1 each segment, known to the catalog or not."""
+    files, root = {}, folder_of(storage)
+    for file in root.glob("*=*/**/*.parquet"):
+        files.setdefault(int(file.relative_to(root).parts[level].split("=")[1]), set()).add(file)
+    return files
+
+
+def segments_changed(before: dict[int, set[Path]], storage: CatalogTable) -> set[int]:
+    """The segments whose files are no longer those of an earlier ``files_on_disk``."""
+    after = files_on_disk(storage, level=1)
+    return {key for key in before | after if before.get(key) != after.get(key)}
 
 
 def partitions_read(rows: DataFrame) -> set[int]:
     """The keys of the partitions whose files a query opens."""
-    return {int(Path(file).parent.name.split("=")[1]) for file in rows.inputFiles()}
+    return {int(Path(file).parts[-3].split("=")[1]) for file in rows.inputFiles()}
+
+
+def segments_read(rows: DataFrame) -> set[int]:
+    """The keys of the segments whose files a query opens."""
+    return {int(Path(file).parts[-2].split("=")[1]) for file in rows.inputFiles()}
+
+
+def write_datasets(folder: Path, like: str, **datasets: Iterable[Mapping[str, object]]) -> str:
+    """Write datasets with the schemas that they have in the folder ``like``; the rest is null."""
+    for name, records in datasets.items():
+        schema = pq.read_schema(f"{like}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def is_in_time_order(table: TimeSeriesTable) -> bool:

@@ -7,6 +7,7 @@ from tickshelf.jobs.storage.changes import audit_trade_table
 from tickshelf.tables import Layout, append, audit, compact, create_table
 from tickshelf.tables.create import as_first_load
 
+KEYS = ["part_key", "segment_key"]
 FAULTS = ["overlapping_files", "misplaced_rows", "repeated_rows", "index_errors"]
 
 
@@ -22,8 +23,8 @@ def faults(report):
 
 def test_overlapping_files_show_until_they_are_compacted(spark, workspace):
     table = create_table(workspace.name("trades"), frame(spark, HISTORY))
-    append(table, frame(spark, LATE))
-    assert faults(audit(table)) == {(1, "overlapping_files"): 1}
+    append(table, frame(spark, [*LATE, (19, "USD", 1.0, 1.0, at("2023-02-13 15:10"))]))
+    assert faults(audit(table)) == {(2, "overlapping_files"): 1}
 
     compact(table)
     assert faults(audit(table)) == {}
@@ -33,7 +34,7 @@ def test_rows_written_behind_the_librarys_back_are_found(spark, workspace):
     layout = Layout(index_column="symbol")
     table = create_table(workspace.name("trades"), frame(spark, HISTORY), layout)
     stray = as_first_load(frame(spark, [(20, None, 1.0, 1.0, at("2023-05-01"))]), layout)
-    table.storage.insert(stray.withColumn("part_key", F.lit(FEBRUARY)))
+    table.storage.insert(stray.withColumns(dict.fromkeys(KEYS, F.lit(FEBRUARY))))
     table.storage.insert(as_first_load(frame(spark, HISTORY[:1]), layout))
 
     assert faults(audit(table)) == {

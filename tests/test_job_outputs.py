@@ -8,6 +8,7 @@ from tests.comparison import run_sql
 from tests.support import DECEMBER, FEBRUARY, JANUARY, column, is_in_time_order, partitions_read
 from tickshelf.jobs import all_jobs
 from tickshelf.tables import TimeSeriesTable, unmatched_corrections
+from tickshelf.tables.side_tables import Ledger
 
 
 @pytest.fixture
@@ -42,6 +43,19 @@ def test_the_report_and_the_nightly_upkeep_share_one_table(spark, workspace, run
     )
 
 
+def segments_rewritten(caplog, table):
+    commits = [x.args for x in caplog.records if x.msg.startswith("Published")]
+    return [key for _, name, changes in commits if name.endswith(table) for key in changes.replaced]
+
+
+def test_the_nightly_run_rewrites_no_day_twice_and_none_that_expires(run, caplog):
+    with caplog.at_level(logging.INFO, logger="tickshelf"):
+        run("nightly_table_upkeep")
+    days = segments_rewritten(caplog, ".trades")
+    assert len(days) == len(set(days)) > 0
+    assert min(days) >= DECEMBER
+
+
 def test_unusable_ranges_are_reported(spark, workspace, run):
     answered = set(column(run("saved_range_scans"), "scan_id"))
     rejected = spark.table(workspace.name("rejected_scans")).collect()
@@ -55,7 +69,7 @@ def test_rejected_messages_keep_their_payload(spark, awkward_dir, workspace, run
     unusable = run("normalize_venue_feeds").where("status <> 'ok'").select("msg_id", "status")
     messages = spark.read.parquet(f"{awkward_dir}/venue_messages.parquet").distinct()
 
-    rejected = spark.table(workspace.name("rejected_messages"))
+    rejected = Ledger.open(spark, workspace.name("rejected_messages")).read()
     assert sorted(rejected.collect()) == sorted(messages.join(unusable, "msg_id").collect())
     assert is_in_time_order(TimeSeriesTable.open(spark, workspace.name("market_trades")))
 
@@ -68,7 +82,7 @@ def test_the_restart_rehearsal_really_stops_its_first_run(run, caplog):
     assert events == [
         "Published commit 1",
         "Published commit 2",
-        "Stopped after 2 commits, the last",
+        "Stopped before the last commit was recorded",
         "Published commit 3",
     ]
 

@@ -11,16 +11,25 @@ import pytest
 
 from tests.brute_force import assert_is_k_means_solution, clipped
 from tests.comparison import run_sql
-from tests.support import at
+from tests.support import at, frame
 from tickshelf.jobs import all_jobs, equivalent_sql
-from tickshelf.jobs.broker.acceptance import learn_offer_acceptance
+from tickshelf.jobs.broker.acceptance import (
+    learn_offer_acceptance,
+    score_offers,
+    train_acceptance_model,
+)
 from tickshelf.jobs.markets.models import cluster_symbol_activity
 from tickshelf.jobs.markets.sketches import approx_partition_cardinality, approx_price_quantiles
 from tickshelf.jobs.sensors.levels import approx_sensor_delay_quantiles, sensor_clipped_baseline
 from tickshelf.jobs.storage.changes import compact_appended_partitions
+from tickshelf.jobs.storage.statements import USUAL_STATEMENTS, serve_sql_statements
+from tickshelf.jobs.streams.upkeep import stream_side_table_upkeep
 
 JOBS = {name: job for name, job in all_jobs().items() if not equivalent_sql(job)}
 
+# These report on a fixed list of things, whatever the input.
+FIXED_ROWS = {"serve_sql_statements": 6, "stream_side_table_upkeep": 4}
+
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, data_root, awkward_dir):
@@ -40,7 +49,60 @@ def assert_is_quantile(estimate, values, quantile, tolerance):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    rows = JOBS[name](spark, empty_dir).collect()
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+    assert not any(figure for row in rows for figure in row[1:])
+
+
+def test_sql_statements_are_answered_as_by_a_full_scan_from_few_months(spark, data_dir):
+    found = {row.statement: row for row in serve_sql_statements(spark, data_dir).collect()}
+    stored = "WITH trades AS (FROM main.trades WHERE ts IS NOT NULL) "
+    for name, statement in USUAL_STATEMENTS.items():
+        assert [found[name][1:5]] == select(data_dir, stored + statement)
+    for name in ("symbol", "ends"):
+        selection = USUAL_STATEMENTS[name].partition("FROM")[2]
+        months = f"SELECT DISTINCT date_trunc('month', ts) FROM {selection}"
+        assert found[name].partitions_read == len(select(data_dir, stored + months))
+    assert [found[name].partitions_read for name in ("range", "hour", "returning")] == [3, 1, 2]
+
+
+def test_side_tables_expire_with_their_table_and_end_in_few_files(spark, awkward_dir):
+    counts = select(
+        awkward_dir,
+        """WITH received AS (
+               FROM trades UNION BY NAME FROM trade_feed ANTI JOIN trades USING (seq, ts)),
+           stored AS (FROM received WHERE ts IS NOT NULL),
+           first AS (SELECT min(seq) FROM stored WHERE ts >= '2023-03-01'),
+           entries AS (
+               SELECT 'quarantine', seq::TEXT, seq >= (FROM first) FROM received WHERE ts IS NULL
+               UNION SELECT 'corrections', correction_id::TEXT, trade_seq >= (FROM first)
+                     FROM trade_corrections
+               UNION SELECT 'index', strftime(ts, '%Y%m') || symbol, ts >= '2023-03-01' FROM stored
+               UNION SELECT 'dictionary', symbol, true FROM stored)
+           SELECT side, count(entry), count(entry) FILTER (stays)
+           FROM entries AS named(side, entry, stays) GROUP BY side""",
+    )
+    found = stream_side_table_upkeep(spark, awkward_dir).collect()
+
+    assert sorted(row[:3] for row in found) == sorted(counts)
+    assert all(row.file_count == 1 + (row.side_table == "index") for row in found)
+    assert all(row.byte_count > 0 for row in found)
+
+
+def test_tiers_that_respond_differently_get_different_chances(spark):
+    limits = {"retail": 10, "pro": -10, "active": 5, None: -5}
+    schema = "tier STRING, markup_bps DOUBLE, rival_bps DOUBLE, amount DOUBLE, accepted BOOLEAN"
+    # These offers are made up, with markups far above any usual one.
+    offers = [
+        (tier, 500.0 + gap, 500.0, 1.0, gap < limit)
+        for tier, limit in limits.items()
+        for gap in range(-20, 21)
+    ]
+    model = train_acceptance_model(frame(spark, offers, schema))
+    even = frame(spark, [(tier, 500.0, 500.0, 1.0, None) for tier in [*limits, "new"]], schema)
+    scored = score_offers(model, even).orderBy("accept_chance").collect()
+    assert [row.tier for row in scored] == ["pro", None, "new", "active", "retail"]
+    assert scored[0].accept_chance < 0.1 and scored[-1].accept_chance > 0.9
 
 
 def test_price_quantiles_are_close_by_rank(spark, data_dir):

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table, run_sql
 from tests.support import (
     FEBRUARY,
     HISTORY,
@@ -19,6 +21,8 @@ from tests.support import (
     frame,
     is_in_time_order,
 )
+from tickshelf.jobs import equivalent_sql
+from tickshelf.jobs.broker.closing import restate_closed_days
 from tickshelf.jobs.storage.retention import roll_up
 from tickshelf.tables import (
     Layout,
@@ -26,8 +30,10 @@ from tickshelf.tables import (
     TableError,
     append,
     compact,
+    compact_index,
     create_table,
     drop_before,
+    insert,
     merge,
     recover,
     table_exists,
@@ -35,12 +41,13 @@ from tickshelf.tables import (
 )
 from tickshelf.tables.catalog import CatalogTable
 from tickshelf.tables.commits import commit
+from tickshelf.tables.side_tables import RowSet
 from tickshelf.tables.state import Changes
 
 INDEXED = Layout(index_column="symbol")
 
-# Opens two partitions, and forces two others to be rewritten.
-BATCH = [*LATE, (19, "GBP", 1.0, 1.0, at("2023-02-02"))]
+# Opens two partitions, and forces a day in each of two others to be rewritten.
+BATCH = [*LATE, (19, "GBP", 1.0, 1.0, at("2023-02-13"))]
 
 
 class Stopped(Exception):
@@ -70,7 +77,8 @@ def stopped_before_partitions_are_registered() -> Iterator[None]:
     def write_files_only(storage, rows, overwrite=False):
         stored = storage.spark.table(storage.name).schema
         typed = rows.select(*(rows[field.name].cast(field.dataType) for field in stored))
-        typed.write.partitionBy(storage.partition_column).parquet(storage.location(), mode="append")
+        outer = [storage.grouping.column] if storage.grouping else []
+        typed.write.parquet(storage.location(), "append", [*outer, storage.partition_column])
         raise Stopped
 
     with patch.object(CatalogTable, "insert", write_files_only), pytest.raises(Stopped):
@@ -239,3 +247,62 @@ def test_a_stopped_extension_leaves_no_gap_in_a_dictionary(spark, workspace):
     dictionary.extend(frame(spark, LATE), "feed")
     ids = dictionary.entries().select("symbol", "symbol_id")
     assert dict(ids.collect()) == {"USD": 0, "GBP": 1}
+
+
+@pytest.mark.parametrize(
+    "stop", [("insert", 1, "trades__quarantine"), ("insert", 1), ("rename_partition", 1)]
+)
+def test_a_stopped_delivery_of_unnumbered_rows_is_stored_once(spark, workspace, stop):
+    def unnumbered(rows):
+        return frame(spark, rows).drop("seq")
+
+    layout = Layout(sequence_column=None, index_column="symbol")
+    table = create_table(workspace.name("trades"), unnumbered(HISTORY), layout)
+    delivery = unnumbered([*BATCH, (99, "EURO", 1.0, 1.0, None)] * 2)
+    with stopped_after(*stop):
+        insert(table, delivery, 1)
+    for _ in range(2):
+        insert(table, delivery, 1)
+
+    expected = [row[1:] for row in HISTORY + BATCH * 2]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected, key=str)
+    assert table.quarantine.read().count() == 2
+    assert_index_is_exact(table)
+
+
+def test_a_stopped_compaction_of_a_side_table_loses_and_doubles_nothing(spark, workspace):
+    rows = RowSet(spark, workspace.name("aside"), frame(spark, []).schema, "seq")
+    rows.add(frame(spark, HISTORY))
+    rows.add(frame(spark, LATE))
+    with stopped_before_partitions_are_registered():
+        rows.compact(keep=F.col("seq") > 9)
+    assert by_seq(rows.read()) == HISTORY + LATE
+
+    with stopped_after("insert", of="aside"):
+        rows.compact(keep=F.col("seq") > 2)
+    assert by_seq(rows.read()) == HISTORY[2:] + LATE
+    rows.compact()
+    assert by_seq(rows.read()) == HISTORY[2:] + LATE
+    assert rows.storage.files().count() == 1
+
+
+def test_a_stopped_compaction_of_the_index_leaves_it_exact(spark, table):
+    merge(table, frame(spark, [later := (16, "GBP", 1.0, 1.0, at("2023-02-20"))]))
+    with stopped_after("insert", of="trades__index"):
+        compact_index(table)
+    assert_index_is_exact(table)
+
+    compact_index(table)
+    assert_holds_exactly(table, [*HISTORY, later])
+    assert table.index.storage.files().count() == 4
+
+
+def test_the_books_come_out_the_same_after_a_stop_at_each_stage(spark, workspace, awkward_dir):
+    def run():
+        return restate_closed_days(spark, awkward_dir, database=workspace.database)
+
+    stages = ["daily_books", "booked_trades__index", "booked_trades__corrections", "daily_books"]
+    for table in stages:
+        with stopped_after("insert", of=table):
+            run()
+    assert_same_table(run().toArrow(), run_sql(awkward_dir, equivalent_sql(restate_closed_days)))

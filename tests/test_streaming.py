@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,12 +19,21 @@ from tests.support import (
     column,
     files_on_disk,
     frame,
+    segments_changed,
+    settings,
 )
 from tickshelf.jobs.streams.series_ingest import stream_ingest_quotes
 from tickshelf.operators.bars import price_bars
-from tickshelf.sources.datasets import FEED_SCHEMAS
+from tickshelf.plans.settings import MAX_BATCH_BYTES
+from tickshelf.sources.datasets import FEED_SCHEMAS, follow_dataset
 from tickshelf.streaming.inbox import Inbox
-from tickshelf.streaming.runner import drain, ingesting, start_ingest, wait_until_committed
+from tickshelf.streaming.runner import (
+    drain,
+    in_steps,
+    ingesting,
+    start_ingest,
+    wait_until_committed,
+)
 from tickshelf.streaming.sinks import EncodingSink, RollingSink, SummarySink
 from tickshelf.tables import (
     Layout,
@@ -51,14 +61,36 @@ def progress(workspace):
     return workspace.folder("progress")
 
 
-def test_a_replay_brings_every_row_once_in_order_of_arrival(spark, inbox, progress):
-    batches = []
-    stream = inbox.replay(frame(spark, reversed(HISTORY)), "seq", commits=3)
-    for _ in range(2):
-        drain(stream, lambda batch: batches.append(by_seq(batch)), progress)
+def test_a_batch_is_committed_in_steps_in_order_of_arrival(spark):
+    steps = []
+    in_steps(lambda step: steps.append(by_seq(step)), 3)(frame(spark, reversed(HISTORY)))
+
+    assert len(steps) == 3
+    assert [row for step in steps for row in step] == HISTORY
+
+
+@pytest.mark.parametrize("shape", ["one file", "many files", "partitioned"])
+def test_any_shape_of_dataset_is_streamed_whole_and_only_once(spark, workspace, tmp_path, shape):
+    quotes = [(seq, "EURO", seq % 3 or None, 1.0, 2.0, at("2023-01-01")) for seq in range(12)]
+    rows, path = frame(spark, quotes, FEED_SCHEMAS["quotes"]), f"{tmp_path}/quotes.parquet"
+    if shape == "one file":
+        pq.write_table(rows.toArrow(), path)
+    else:
+        rows.repartition(2).write.parquet(path, partitionBy=["venue_id"] * (shape == "partitioned"))
+
+    stored = stream_ingest_quotes(spark, str(tmp_path), database=workspace.database)
+    assert by_seq(stored.drop("partition_start")) == quotes
+    assert TimeSeriesTable.open(spark, workspace.name("quotes")).snapshot().state.commit == 3
+    assert [listed.name for listed in spark.catalog.listTables(workspace.database)] == ["quotes"]
 
-    assert len(batches) == 3
-    assert [row for batch in batches for row in batch] == HISTORY
+    batches, feed = [], follow_dataset(spark, str(tmp_path), "quotes")
+    drain(feed, batches.append, workspace.folder("quotes_progress"))
+    assert batches == []
+    with settings(spark, {MAX_BATCH_BYTES.key: 1}):
+        feed = follow_dataset(spark, str(tmp_path), "quotes")
+    drain(feed, lambda batch: batches.append(by_seq(batch)), workspace.folder("file_by_file"))
+    assert len(batches) == len(spark.read.parquet(path).inputFiles())
+    assert sorted(row for batch in batches for row in batch) == quotes
 
 
 def test_a_folder_of_files_is_streamed_in_place_and_resumed(spark, workspace, tmp_path):
@@ -145,13 +177,22 @@ def test_summaries_match_the_details_after_every_commit(spark, workspace, table,
     sink = SummarySink(table, bars, ["symbol"], "hour", hourly_bars)
     late = [(20, "OTHER", 9.0, 1.0, at("2023-02-13 15:10")), (21, None, 1.0, 1.0, HISTORY[7][-1])]
 
-    for rows in (HISTORY, late, late):
+    def days_rewritten_for(rows):
+        files = files_on_disk(bars.storage, level=1)
         sink(frame(spark, rows))
         stored, expected = (
             summary.drop("vwap").orderBy("last_seq").collect()
             for summary in (bars.read(), hourly_bars(table.read()))
         )
         assert stored == expected
+        return segments_changed(files, bars.storage)
+
+    assert len(days_rewritten_for(HISTORY)) == 10
+    assert days_rewritten_for(HISTORY + late) == {2023011200, 2023021300}
+    assert days_rewritten_for(late) == set()
+    # As after a stop between the two writes of the sink.
+    append(table, frame(spark, LATE[:1]))
+    assert days_rewritten_for(late) == {2023011000}
     assert bars.read("2023-02-13T15").first().trade_count == 4
 
 

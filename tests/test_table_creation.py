@@ -90,6 +90,8 @@ def test_a_layout_that_does_not_fit_the_rows_is_refused(spark, workspace, layout
 def test_unknown_units_and_reserved_columns_are_refused(spark, workspace):
     with pytest.raises(ValueError, match="partition unit"):
         Layout(unit="quarter")
+    with pytest.raises(ValueError, match="cannot be cut"):
+        Layout(unit="month", segment_unit="week")
     with pytest.raises(ValueError, match="reserved"):
         create_table(workspace.name("t"), frame(spark, HISTORY).withColumn("part_key", F.lit(1)))
 
@@ -151,8 +153,8 @@ def test_sql_text_creates_and_queries_the_same_kind_of_table(spark, workspace):
     assert column(table.quarantine.read()) == [99]
     assert column(table.read(symbols=["USD"])) == [5]
 
-    query = "SELECT seq FROM {table} WHERE symbol = :symbol ORDER BY seq"
-    hits = query_table(table, query, {"symbol": "EURO"}, period="2023-02")
+    query = "SELECT seq FROM trades WHERE symbol = :symbol AND ts >= '2023-02' ORDER BY seq"
+    hits = query_table(table, query, {"symbol": "EURO"})
     assert column(hits) == [10, 11]
     assert len(partitions_read(hits)) == 1
     assert column(query_table(table, query, {"symbol": "' OR '' = '"})) == []

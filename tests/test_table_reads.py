@@ -12,11 +12,13 @@ from tests.support import (
     column,
     frame,
     partitions_read,
+    segments_read,
 )
 from tickshelf.functions.periods import between
 from tickshelf.jobs.market_data import is_notable
 from tickshelf.plans.workspace import Workspace
 from tickshelf.tables import Layout, TableError, create_empty_table, create_table
+from tickshelf.tables.sql import query_table
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,47 @@ def test_an_hour_is_read_from_one_partition_and_filtered_inside_parquet(table, c
     assert "GreaterThanOrEqual(minute_key," in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("rest", "days"),
+    [
+        ("WHERE ts BETWEEN '2022-12' AND '2023-01-01'", 2),
+        ("WHERE ts < '2022-12-01' OR '2023-02-01 23:59:59.999999' < ts", 2),
+        ("WHERE ts <= '2022-12-01' OR ts >= '2023-02-01 23:59:59.999999'", 4),
+        ("WHERE NOT (ts > '2023-01-02' OR symbol = 'OTHER') -- {a comment}", 4),
+        ("WHERE ts IN ('2023-01-10 12:00', '2023-01-11', NULL);", 2),
+        (f"WHERE symbol IN ('USD', 'euro', {', '.join(map(repr, 'abcdefghijk'))})", 2),
+        ("WHERE symbol <> 'EURO' AND ts < '2023-01-12'", 2),
+        ("WHERE NOT symbol <=> 'EURO'", 4),
+        ("WHERE symbol = 'USD' AND ts > '2023-02' OR symbol > 'Z'", 1),
+        ("WHERE symbol IS NULL", 10),
+        ("WHERE symbol COLLATE UTF8_LCASE = 'usd'", 10),
+        ("WHERE ts < '2022-12' OR price < 1", 10),
+        ("WHERE ts < '2022-12' AND seq < (SELECT max(seq) FROM trades WHERE symbol = 'USD')", 2),
+        ("WHERE ts < '2022-12' AND (SELECT count(*) FROM trades) = 15", 10),
+        ("a WHERE symbol = 'USD' AND EXISTS (SELECT 1 FROM trades b WHERE b.ts > a.ts)", 10),
+        ("WHERE symbol = 'USD' UNION ALL SELECT seq FROM trades WHERE ts > '2023-02-02'", 2),
+        ("WHERE false", 0),
+    ],
+)
+def test_sql_text_opens_only_the_days_that_its_conditions_allow(spark, table, rest, days):
+    query = f"SELECT seq FROM trades {rest}"
+    unpruned = spark.newSession()
+    frame(unpruned, HISTORY).createTempView("trades")
+
+    answer = query_table(table, query)
+    assert sorted(column(answer)) == sorted(column(unpruned.sql(query)))
+    assert len(segments_read(answer)) == days
+
+
+def test_sql_text_keeps_its_own_names_and_order_and_skips_row_groups(table, capsys):
+    query = """WITH late AS (SELECT * FROM trades WHERE ts > '2023-02-13 15:00')
+               SELECT * FROM late ORDER BY seq DESC"""
+    answer = query_table(table, query)
+    assert (answer.columns, column(answer)) == (table.schema.names, [15, 14, 13])
+    answer.explain("formatted")
+    assert "GreaterThanOrEqual(minute_key," in capsys.readouterr().out
+
+
 def test_reversed_ends_match_nothing(table):
     assert table.read(between("2023-02", "2022-12")).isEmpty()
 

@@ -26,12 +26,14 @@ from tests.support import (
     files_on_disk,
     frame,
     is_in_time_order,
+    segments_changed,
     settings,
 )
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.synthetic import random_trades
 from tickshelf.tables import (
     Layout,
+    TableError,
     TimeSeriesTable,
     append,
     append_newer,
@@ -42,6 +44,7 @@ from tickshelf.tables import (
     drop_before,
     drop_periods,
     expire,
+    insert,
     merge,
     unmatched_corrections,
     update,
@@ -84,11 +87,84 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert column(table.quarantine.read()) == [99]
 
 
+def test_a_late_or_changed_row_rewrites_only_its_own_day(spark, table):
+    files = files_on_disk(table.storage, level=1)
+    merge(table, frame(spark, [(16, "GBP", 1.0, 1.0, at("2023-01-10 11:59:59"))]))
+    update(table, "seq = 12", {"symbol": "'GBP'"})
+
+    assert segments_changed(files, table.storage) == {2023011000, 2023021300}
+    assert is_in_time_order(table)
+    assert_index_is_exact(table)
+
+
+def test_a_busy_table_can_be_rewritten_by_the_hour(spark, workspace):
+    table = create_table(workspace.name("busy"), frame(spark, HISTORY), Layout(segment_unit="hour"))
+    files = files_on_disk(table.storage, level=1)
+    merge(table, frame(spark, [(16, "GBP", 1.0, 1.0, at("2023-02-13 15:10"))]))
+
+    assert segments_changed(files, table.storage) == {2023021315}
+    assert table.snapshot().partitions == [NOVEMBER, DECEMBER, JANUARY, FEBRUARY]
+
+
+@pytest.mark.parametrize("write", ["upsert", "merge", "drop"])
+def test_a_read_across_a_rewrite_fails_instead_of_losing_rows(spark, workspace, write):
+    table = create_table(workspace.name("board"), frame(spark, [*HISTORY[4:6], HISTORY[-1]]))
+    earlier_read, untouched, snapshot = table.read(), table.read("2023-02"), table.snapshot()
+    writes = {
+        "upsert": lambda: upsert(table, frame(spark, LATE[:1]), ["symbol"]),
+        "merge": lambda: merge(table, frame(spark, LATE[:1])),
+        "drop": lambda: drop_before(table, "2023-02"),
+    }
+    writes[write]()
+
+    assert by_seq(untouched) == HISTORY[-1:]
+    with settings(spark, {"spark.sql.files.ignoreMissingFiles": True}):
+        with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+            earlier_read.collect()
+    with pytest.raises(TableError, match="during the read"):
+        snapshot.rows.collect()
+
+
+def test_rows_without_arrival_numbers_keep_the_order_of_their_commits(spark, workspace):
+    def unnumbered(rows):
+        return frame(spark, rows).drop("seq")
+
+    layout = Layout(sequence_column=None)
+    table = create_table(workspace.name("plain"), unnumbered(HISTORY[4:5]), layout)
+    for delivery, symbol in enumerate(["Z", "A", "Z"]):
+        insert(table, unnumbered([(0, symbol, 1.0, 1.0, HISTORY[4][-1])] * 2), delivery)
+
+    assert table.oldest_first().columns == ["symbol", "price", "amount", "ts"]
+    assert column(table.oldest_first(), "symbol") == ["USD", *"ZZAAZZ"]
+    assert column(table.newest_first(3), "symbol") == [*"ZZA"]
+    assert is_in_time_order(table)
+    with pytest.raises(ValueError, match="no arrival numbers"):
+        merge(table, unnumbered(LATE))
+
+
+def test_set_aside_rows_that_share_only_their_number_all_stay(spark, workspace):
+    table = create_table(workspace.name("trades"), frame(spark, [*HISTORY, TIMELESS]))
+    old = (*TIMELESS[:-1], at("2022-01-01"))
+    for _ in range(2):
+        append_newer(table, frame(spark, [old, TIMELESS]))
+    assert sorted(column(table.quarantine.read(), "ts"), key=str) == [old[-1], None]
+
+
+def test_a_side_table_merges_its_files_as_it_grows(spark, table):
+    for seq in range(100, 118):
+        append(table, frame(spark, [(seq, *TIMELESS[1:])]))
+    assert sorted(column(table.quarantine.read())) == list(range(100, 118))
+    assert table.quarantine.storage.files().count() == 2 + 2
+
+    table.quarantine.compact(keep=F.lit(False))
+    assert table.quarantine.read().isEmpty() and table.quarantine.storage.files().isEmpty()
+
+
 def test_a_merge_of_rows_that_are_in_order_only_appends(spark, table):
     files = files_on_disk(table.storage)
     receipt = merge(table, frame(spark, [(16, "USD", 1.0, 1.0, at("2023-02-14"))]))
 
-    assert (receipt.changes.appended, receipt.changes.replaced) == ([FEBRUARY], [])
+    assert (receipt.changes.appended, receipt.changes.replaced) == ([2023021400], [])
     assert not lost_files(files, table.storage)
     assert is_in_time_order(table)
 
@@ -117,7 +193,8 @@ def test_any_split_and_order_of_batches_gives_the_same_table(spark, rows, cut, f
 
 def test_appending_rewrites_nothing_and_compaction_sorts_afterwards(spark, table):
     files = files_on_disk(table.storage)
-    append(table, frame(spark, LATE))
+    late = [*LATE, (19, "USD", 1.0, 1.0, at("2023-01-10 11:00"))]
+    append(table, frame(spark, late))
     assert not lost_files(files, table.storage)
     assert not is_in_time_order(table)
     assert column(table.read(symbols=["GBP"])) == [18]
@@ -125,17 +202,18 @@ def test_appending_rewrites_nothing_and_compaction_sorts_afterwards(spark, table
     assert compact(table) == [OCTOBER, JANUARY, MARCH]
     assert changed_since(files, table.storage) == {OCTOBER, JANUARY, MARCH}
     assert is_in_time_order(table)
-    assert by_seq(table.read()) == HISTORY + LATE
+    assert by_seq(table.read()) == HISTORY + late
     assert compact(table) == []
 
 
-def test_a_large_batch_is_appended_by_many_tasks(spark, workspace):
-    batch = random_trades(spark, 60_000).repartition(3)
+@pytest.mark.parametrize("size", [600, 60_000])
+def test_a_batch_of_any_size_is_appended_by_many_tasks(spark, workspace, size):
+    batch = random_trades(spark, size, spacing=timedelta(seconds=1)).repartition(3)
     table = create_empty_table(spark, workspace.name("trades"), batch.schema)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         append(table, batch.union(batch))
 
-    assert [size[1:] for size in table.partition_sizes().collect()] == [(60_000, 8)]
+    assert [row[1:] for row in table.partition_sizes().collect()] == [(size, 8)]
     assert is_in_time_order(table)
 
 

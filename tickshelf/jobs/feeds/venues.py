@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickshelf.jobs.dataset_streams import stream_dataset
 from tickshelf.plans.sharing import cached
 from tickshelf.plans.workspace import Workspace
-from tickshelf.sources.datasets import FEED_SCHEMAS, read_dataset
+from tickshelf.sources.datasets import FEED_SCHEMAS, follow_dataset, read_dataset
 from tickshelf.sources.venue_messages import OK, VenueDecoder
-from tickshelf.streaming.runner import drain
+from tickshelf.streaming.runner import Sink, drain, in_steps
 from tickshelf.tables import Layout, create_empty_table, merge
 from tickshelf.tables.side_tables import RowSet
 
@@ -37,12 +36,19 @@ class MarketFeed:
             spark, workspace.name("rejected_messages"), StructType.fromDDL(_REJECT_SCHEMA), "msg_id"
         )
 
-    def ingest(self, messages: DataFrame) -> None:
-        """Store each message once, however often it comes: as a trade, or as a reject."""
+    def ingest(self, messages: DataFrame, then: Sink | None = None) -> None:
+        """Store each message once, however often it comes: as a trade, or as a reject.
+
+        Args:
+            then: Is given the batch's trades once they are stored, repeated ones too.
+        """
         with cached(self._decoder.decode(messages)) as decoded:
             is_good = F.col("status") == OK
             self.rejects.add(decoded.where(~is_good).select(*self.rejects.schema.names))
-            merge(self.trades, decoded.where(is_good).select(*self.trades.schema.names))
+            trades = decoded.where(is_good).select(*self.trades.schema.names)
+            merge(self.trades, trades)
+            if then is not None:
+                then(trades)
 
 
 def normalize_venue_feeds(
@@ -63,6 +69,7 @@ def stream_normalize_venue_feeds(
     """Decode the venue messages as a stream, which no bad payload stops; return the trades."""
     workspace = Workspace.open(spark, database)
     feed = MarketFeed(workspace, data_dir)
-    messages = stream_dataset(workspace, data_dir, "venue_messages", commits, "msg_id")
-    drain(messages, feed.ingest, workspace.folder("market_trades_progress"))
+    messages = follow_dataset(spark, data_dir, "venue_messages")
+    sink = in_steps(feed.ingest, commits, "msg_id")
+    drain(messages, sink, workspace.folder("market_trades_progress"))
     return feed.trades.read()

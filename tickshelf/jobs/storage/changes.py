@@ -1,11 +1,14 @@
 """Bringing stored tables up to date with new, late and corrected rows."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.functions.numbers import is_positive
 from tickshelf.functions.periods import parse_period
 from tickshelf.functions.times import time_literal
+from tickshelf.jobs.deliveries import deliveries
 from tickshelf.jobs.market_data import (
     MONTHLY_INDEXED,
     TRADE_COLUMNS,
@@ -15,7 +18,7 @@ from tickshelf.jobs.market_data import (
 )
 from tickshelf.plans.sharing import checkpoint
 from tickshelf.plans.workspace import Workspace
-from tickshelf.sources.datasets import deliveries, read_dataset
+from tickshelf.sources.datasets import read_dataset
 from tickshelf.tables import (
     Layout,
     TimeSeriesTable,
@@ -62,9 +65,10 @@ def compact_appended_partitions(
 
     Reports for each partition what it gained, and its files before and after the compaction.
     """
-    table = store_trades(Workspace.open(spark, database), data_dir)
+    workspace = Workspace.open(spark, database)
+    table = store_trades(workspace, data_dir)
     loaded = checkpoint(table.partition_sizes()).toDF("partition_start", "loaded_rows", "_files")
-    for _, delivery in deliveries(read_dataset(spark, data_dir, "trade_feed")):
+    for _, delivery in deliveries(workspace, data_dir):
         append(table, delivery.drop("batch_no"))
     appended = checkpoint(table.partition_sizes()).toDF("partition_start", "_rows", "files_before")
     compact(table)
@@ -143,15 +147,17 @@ def nightly_table_upkeep(
 ) -> DataFrame:
     """Merge the feed, apply the corrections and expire old months; report by month and symbol.
 
-    Each stage is one commit that also updates the symbol index, and each can be repeated. After
-    a stop at any point it is enough to run the job again.
+    The feed is appended first and sorted last, so a day that has both late and corrected trades
+    is rewritten once, and a day that expires not at all. Each stage is one commit that also
+    updates the symbol index. After a stop at any point it is enough to run the job again.
     """
     cutoff = parse_period(keep_from).start
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir, MONTHLY_INDEXED)
-    merge(table, feed_trades(workspace, data_dir))
-    correct_trades(table, read_dataset(spark, data_dir, "trade_corrections"))
+    append(table, feed_trades(workspace, data_dir))
+    correct_trades(table, read_dataset(spark, data_dir, "trade_corrections"), keep_from=cutoff)
     drop_before(table, cutoff)
+    compact(table)
 
     is_valid = is_positive("price") & is_positive("amount")
     notional = F.when(is_valid, F.col("price") * F.col("amount"))
@@ -176,7 +182,9 @@ def audit_trade_table(
     return audit(table)
 
 
-def correct_trades(table: TimeSeriesTable, corrections: DataFrame) -> int:
+def correct_trades(
+    table: TimeSeriesTable, corrections: DataFrame, keep_from: datetime | None = None
+) -> int:
     """Apply rows of ``trade_corrections`` to a trade table; return how many trades changed."""
     return apply_corrections(
         table,
@@ -184,4 +192,5 @@ def correct_trades(table: TimeSeriesTable, corrections: DataFrame) -> int:
         id_column="correction_id",
         target_column="trade_seq",
         new_values={"price": "new_price", "amount": "new_amount"},
+        keep_from=keep_from,
     )

@@ -29,10 +29,11 @@ RECEIVED_TRADES_SQL = "SELECT * FROM {received}"
 
 NOTABLE_TRADES_SQL = """
 SELECT seq, symbol, price, amount, ts
-FROM {table}
+FROM IDENTIFIER(:table)
 WHERE symbol = :symbol
   AND price > :price_above AND NOT isnan(price)
   AND amount > :amount_above AND NOT isnan(amount)
+  AND ts >= CAST(:start AS TIMESTAMP_NTZ) AND ts < CAST(:end AS TIMESTAMP_NTZ)
 """
 
 log = logging.getLogger(__name__)
@@ -98,8 +99,15 @@ def sql_client_report(
     )
 
     started = time.perf_counter()
-    values = {"symbol": symbol, "price_above": price_above, "amount_above": amount_above}
-    hits = checkpoint(query_table(trades, NOTABLE_TRADES_SQL, values, period=period))
+    values = {
+        "table": table,
+        "symbol": symbol,
+        "price_above": price_above,
+        "amount_above": amount_above,
+        "start": period.start.isoformat(),
+        "end": period.end.isoformat(),
+    }
+    hits = checkpoint(query_table(trades, NOTABLE_TRADES_SQL, values))
     log.info("The query on %s took %.0f ms", trades.name, 1_000 * (time.perf_counter() - started))
     return hits.select("seq", trade_line(client_time_text("ts")).alias("line"))
 

@@ -1,6 +1,7 @@
 """Jobs that feed tables from streams.
 
-Each streams a dataset in a few commits and ends when it has caught up; run again on the same
-database, it resumes from there. To keep one going on a live source, give the same sink and any
-streaming DataFrame to ``tickshelf.streaming.runner.start_ingest``.
+Each streams a dataset where it lies, takes every batch of files in ``commits`` steps, and ends
+when it has caught up. Run again on the same database, it reads only the files that are new. To
+keep one going on a live source, give the same sink and any streaming DataFrame to
+``tickshelf.streaming.runner.start_ingest``.
 """

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickshelf.jobs.dataset_streams import stream_dataset
-from tickshelf.jobs.market_data import MONTHLY, TRADE_COLUMNS, in_series, sized
+from tickshelf.jobs.market_data import BOARD, TRADE_COLUMNS, in_series, sized
 from tickshelf.jobs.sensors.faults import attributable, find_conflicts
 from tickshelf.operators.bars import price_bars
 from tickshelf.plans.workspace import Workspace
-from tickshelf.streaming.runner import drain
+from tickshelf.sources.datasets import follow_dataset
+from tickshelf.streaming.runner import drain, in_steps
 from tickshelf.streaming.sinks import SummarySink
 from tickshelf.tables import Layout, create_empty_table, upsert
 
@@ -20,7 +20,7 @@ def stream_minute_bars(
 ) -> DataFrame:
     """Keep a table of one-minute price bars, revising past bars when late trades arrive."""
     workspace = Workspace.open(spark, database)
-    feed = sized(stream_dataset(workspace, data_dir, "trade_feed", commits)).select(*TRADE_COLUMNS)
+    feed = sized(follow_dataset(spark, data_dir, "trade_feed")).select(*TRADE_COLUMNS)
     minute_bars = partial(price_bars, unit="minute")
     trades = create_empty_table(
         spark, workspace.name("bar_trades"), feed.schema, Layout(unit="day")
@@ -32,7 +32,7 @@ def stream_minute_bars(
         Layout(time_column="bar_start", sequence_column="last_seq", unit="day"),
     )
     sink = SummarySink(trades, bars, keys=["symbol"], unit="minute", summarize=minute_bars)
-    drain(feed, sink, workspace.folder("minute_bars_progress"))
+    drain(feed, in_steps(sink, commits), workspace.folder("minute_bars_progress"))
     return bars.read().drop("vwap", "last_seq")
 
 
@@ -44,7 +44,7 @@ def stream_sensor_conflicts(
     Further readings for that time update the alert instead of raising another.
     """
     workspace = Workspace.open(spark, database)
-    feed = attributable(stream_dataset(workspace, data_dir, "sensor_readings", commits))
+    feed = attributable(follow_dataset(spark, data_dir, "sensor_readings"))
     readings = create_empty_table(
         spark, workspace.name("watched_readings"), feed.schema, Layout("measured_at", unit="day")
     )
@@ -55,7 +55,7 @@ def stream_sensor_conflicts(
         Layout(time_column="measured_at", sequence_column="last_seq", unit="day"),
     )
     sink = SummarySink(readings, alerts, ["sensor"], unit="microsecond", summarize=find_conflicts)
-    drain(feed, sink, workspace.folder("conflict_alerts_progress"))
+    drain(feed, in_steps(sink, commits), workspace.folder("conflict_alerts_progress"))
     return alerts.read().select("sensor", "measured_at", "variant_count", "last_seq")
 
 
@@ -68,8 +68,8 @@ def stream_latest_quotes(
     behind in partitions that no commit rewrites.
     """
     workspace = Workspace.open(spark, database)
-    quotes = in_series(stream_dataset(workspace, data_dir, "quotes", commits))
-    board = create_empty_table(spark, workspace.name("quote_board"), quotes.schema, MONTHLY)
-    sink = partial(upsert, board, keys=["symbol", "venue_id"])
+    quotes = in_series(follow_dataset(spark, data_dir, "quotes"))
+    board = create_empty_table(spark, workspace.name("quote_board"), quotes.schema, BOARD)
+    sink = in_steps(partial(upsert, board, keys=["symbol", "venue_id"]), commits)
     drain(quotes.where(F.col("venue_id").isNotNull()), sink, workspace.folder("board_progress"))
     return board.read().select("symbol", "venue_id", "seq", "bid", "ask", "ts")

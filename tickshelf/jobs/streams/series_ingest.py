@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickshelf.jobs.dataset_streams import stream_dataset
 from tickshelf.jobs.market_data import MONTHLY
 from tickshelf.plans.workspace import Workspace
-from tickshelf.streaming.runner import drain
+from tickshelf.sources.datasets import follow_dataset
+from tickshelf.streaming.runner import drain, in_steps
 from tickshelf.streaming.sinks import EncodingSink, RollingSink
 from tickshelf.tables import Layout, SymbolDictionary, append, create_empty_table
 from tickshelf.tables.layout import COMMIT
@@ -21,9 +21,9 @@ def stream_ingest_quotes(
 ) -> DataFrame:
     """Append the quote feed to a monthly table, each quote once, and return the table."""
     workspace = Workspace.open(spark, database)
-    quotes = stream_dataset(workspace, data_dir, "quotes", commits)
+    quotes = follow_dataset(spark, data_dir, "quotes")
     table = create_empty_table(spark, workspace.name("quotes"), quotes.schema, MONTHLY)
-    drain(quotes, partial(append, table), workspace.folder("quotes_progress"))
+    drain(quotes, in_steps(partial(append, table), commits), workspace.folder("quotes_progress"))
     return table.read(with_origin=True).drop(COMMIT)
 
 
@@ -40,11 +40,11 @@ def stream_rolling_retention(
     Returns the readings that remain.
     """
     workspace = Workspace.open(spark, database)
-    readings = stream_dataset(workspace, data_dir, "sensor_readings", commits)
+    readings = follow_dataset(spark, data_dir, "sensor_readings")
     layout = Layout(time_column="measured_at", unit="hour")
     table = create_empty_table(spark, workspace.name("recent_readings"), readings.schema, layout)
     sink = RollingSink(table, timedelta(hours=keep_hours))
-    drain(readings, sink, workspace.folder("recent_readings_progress"))
+    drain(readings, in_steps(sink, commits), workspace.folder("recent_readings_progress"))
     return table.read(with_origin=True).drop("received_at", COMMIT)
 
 
@@ -56,12 +56,12 @@ def stream_symbol_dictionary(
     Returns each symbol with its id, and the count and first arrival number of its stored rows.
     """
     workspace = Workspace.open(spark, database)
-    feed = stream_dataset(workspace, data_dir, "trade_feed", commits)
+    feed = follow_dataset(spark, data_dir, "trade_feed")
     dictionary = SymbolDictionary(spark, workspace.name("feed_symbols"))
     schema = feed.drop("symbol").withColumn("symbol_id", F.lit(0)).schema
     encoded = RowSet(spark, workspace.name("encoded_feed"), schema, "seq")
     sink = EncodingSink(dictionary, encoded, source="trade_feed")
-    drain(feed, sink, workspace.folder("encoded_feed_progress"))
+    drain(feed, in_steps(sink, commits), workspace.folder("encoded_feed_progress"))
 
     usage = (
         encoded.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.functions.periods import between
-from tickshelf.jobs.dataset_streams import open_inbox, stream_dataset
+from tickshelf.jobs.deliveries import deliveries, open_inbox
 from tickshelf.jobs.market_data import (
     MONTHLY_INDEXED,
     REPORT_AMOUNT_ABOVE,
@@ -23,16 +23,17 @@ from tickshelf.jobs.market_data import (
     trades_by_partition,
 )
 from tickshelf.plans.workspace import Workspace
-from tickshelf.sources.datasets import deliveries, follow_dataset, read_dataset
+from tickshelf.sources.datasets import follow_dataset, read_dataset
 from tickshelf.streaming.runner import (
     Sink,
     check_commit_lag,
     drain,
+    in_steps,
     ingesting,
     wait_until_committed,
 )
 from tickshelf.tables import TimeSeriesTable, append, merge
-from tickshelf.tables.layout import COMMIT
+from tickshelf.tables.layout import COMMIT, SEGMENT_KEY
 from tickshelf.tables.side_tables import EntryLog
 
 _ANSWER_SCHEMA = "batch_no INT, table_rows BIGINT, last_ts TIMESTAMP_NTZ, euro_price DOUBLE"
@@ -56,9 +57,9 @@ def stream_merge_late_trades(
     check_commit_lag(commit_lag)
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir)
-    feed = stream_dataset(workspace, data_dir, "trade_feed", commits).drop("batch_no")
+    feed = follow_dataset(spark, data_dir, "trade_feed").drop("batch_no")
     progress = workspace.folder("trade_merge_progress")
-    with ingesting(feed, partial(merge, table), progress, commit_lag) as query:
+    with ingesting(feed, in_steps(partial(merge, table), commits), progress, commit_lag) as query:
         query.processAllAvailable()
     return trades_by_partition(table)
 
@@ -100,20 +101,17 @@ def stream_query_during_ingest(
     commits only. Returns the log of answers: the table's size, its last time and the EURO price.
     """
     workspace = Workspace.open(spark, database)
-    table = store_trades(workspace, data_dir)
-    inbox = open_inbox(workspace, "trade_feed", "live")
+    table = store_trades(workspace, data_dir, MONTHLY_INDEXED)
+    inbox = open_inbox(workspace, "live")
     readers_table = TimeSeriesTable.open(spark.newSession(), table.name)
     answers = EntryLog(readers_table.spark, workspace.name("reader_answers"), _ANSWER_SCHEMA)
-    answered = answers.entries()
 
     feed = inbox.stream().drop("batch_no")
     with ingesting(feed, partial(append, table), workspace.folder("trade_live_progress")) as query:
-        for batch_no, rows in deliveries(read_dataset(spark, data_dir, "trade_feed")):
-            if batch_no not in answered:
-                inbox.deliver(rows)
-                wait_until_committed(query)
-                answer = _status(readers_table).withColumn("batch_no", F.lit(batch_no))
-                answers.put(batch_no, answer)
+        for batch_no, rows in deliveries(workspace, data_dir, skipped=answers.entries()):
+            inbox.deliver(rows, batch_no)
+            wait_until_committed(query)
+            answers.put(batch_no, _status(readers_table).withColumn("batch_no", F.lit(batch_no)))
     return EntryLog(spark, answers.storage.name, answers.schema).read()
 
 
@@ -128,17 +126,20 @@ def stream_restart_after_stop(
     """
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir, MONTHLY_INDEXED)
-    inbox = open_inbox(workspace, "trade_feed", "rehearsal")
+    inbox = open_inbox(workspace, "rehearsal")
     progress = workspace.folder("trade_rehearsal_progress")
     recording = read_dataset(spark, data_dir, "trade_feed")
     is_early = F.col("batch_no") <= stop_after_batch
+    middle = recording.where(is_early).agg(F.percentile_approx("seq", 0.5, 100)).first()[0]
+    is_first = F.col("seq") < F.lit(middle)
 
-    delivered_before = inbox.delivery_count()
-    early = inbox.replay(recording.where(is_early), "seq", commits=2).drop("batch_no")
-    commits = inbox.delivery_count() - delivered_before
-    _drain_and_crash(early, partial(append, table), progress, after_commits=commits)
-    inbox.deliver(recording.where(~is_early))
-    drain(inbox.stream().drop("batch_no"), partial(append, table), progress)
+    feed, sink = inbox.stream().drop("batch_no"), partial(append, table)
+    inbox.deliver(recording.where(is_early & is_first), number=1)
+    drain(feed, sink, progress)
+    inbox.deliver(recording.where(is_early & ~is_first), number=2)
+    _drain_and_crash(feed, sink, progress)
+    inbox.deliver(recording.where(~is_early), number=3)
+    drain(feed, sink, progress)
 
     group = ["partition_start", "symbol"]
     index = table.index_entries().select(*group, F.lit(True).alias("indexed"))
@@ -152,30 +153,30 @@ def stream_restart_after_stop(
 
 
 def _status(table: TimeSeriesTable) -> DataFrame:
-    """The table's size, and from its newest partitions its last time and last EURO price."""
-    is_euro = F.col("symbol") == "EURO"
-    last_price = F.max_by("price", F.when(is_euro, F.struct("ts", "seq")))
-    return (
-        table.newest_partitions(1, where=is_euro)
-        .agg(F.max("ts").alias("last_ts"), last_price.alias("euro_price"))
-        .withColumn("table_rows", table.read().groupBy().count().scalar())
+    """The table's size from its index; its last time and EURO price from two segments at most."""
+    snapshot, is_euro = table.snapshot(), F.col("symbol") == "EURO"
+    newest = (F.max(F.when(wanted, F.col(SEGMENT_KEY))) for wanted in (F.lit(True), is_euro))
+    size, *segments = table.index.counts(snapshot).agg(F.sum("row_count"), *newest).first()
+    return snapshot.rows_in(segments).agg(
+        F.lit(size or 0).alias("table_rows"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("price", F.when(is_euro, F.struct("ts", "seq"))).alias("euro_price"),
     )
 
 
-def _drain_and_crash(stream: DataFrame, sink: Sink, progress: str, after_commits: int) -> None:
+def _drain_and_crash(stream: DataFrame, sink: Sink, progress: str) -> None:
     """Drain a stream, but end it by an error between a commit and the record of its progress."""
-    commits = 0
+    committed = False
 
     def commit_then_crash(batch: DataFrame) -> None:
-        nonlocal commits
+        nonlocal committed
         sink(batch)
-        commits += 1
-        if commits == after_commits:
-            raise InterruptedError("The stream was stopped on purpose, to rehearse a restart")
+        committed = True
+        raise InterruptedError("The stream was stopped on purpose, to rehearse a restart")
 
     try:
         drain(stream, commit_then_crash, progress)
     except StreamingQueryException:
-        if commits == 0 or commits != after_commits:
+        if not committed:
             raise
-        log.info("Stopped after %d commits, the last of them not recorded", commits)
+        log.info("Stopped before the last commit was recorded")

@@ -27,3 +27,6 @@ MIN_SLICE_ROWS = Setting("spark.tickshelf.minSliceRows", 20_000)
 
 # A data file holds at most this many rows.
 MAX_FILE_ROWS = Setting("spark.tickshelf.maxFileRows", 20_000_000)
+
+# A stream takes at most this many bytes of files, or else a single file, into one batch.
+MAX_BATCH_BYTES = Setting("spark.tickshelf.maxBatchBytes", 16 * 1024**3)

@@ -1,17 +1,21 @@
 """The Parquet datasets that the jobs read, and the schemas that their live feeds must have."""
 
 import posixpath
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tickshelf.plans.settings import MAX_BATCH_BYTES
+
 FEED_SCHEMAS = {
     "trade_feed": (
         "seq BIGINT, symbol STRING, price DOUBLE, amount DOUBLE, ts TIMESTAMP_NTZ, side STRING, "
         "account_id BIGINT, venue_id BIGINT, settle_date STRING, memo STRING, batch_no INT"
     ),
+    "trade_corrections": (
+        "correction_id BIGINT, trade_seq BIGINT, new_price DOUBLE, new_amount DOUBLE"
+    ),
     "quotes": (
         "seq BIGINT, symbol STRING, venue_id BIGINT, bid DOUBLE, ask DOUBLE, ts TIMESTAMP_NTZ"
     ),
@@ -28,27 +32,20 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
-def follow_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_commit: int | None = None
-) -> DataFrame:
-    """Stream a feed's present and future files, with its declared schema."""
+def follow_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a feed's present and future files where they lie, with its declared schema.
+
+    The feed may be one file, a folder, or a folder that is partitioned by some of its columns.
+    """
+    schema = StructType.fromDDL(FEED_SCHEMAS[name])
+    reader = file_stream(spark, schema).options(
+        basePath=data_dir, maxBytesPerTrigger=MAX_BATCH_BYTES.get(spark)
+    )
     # A stream refuses the path of a single file, but accepts a pattern that matches only it.
-    pattern = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    return follow_files(spark, pattern, FEED_SCHEMAS[name], files_per_commit)
+    return reader.parquet(posixpath.join(data_dir, f"{{{name}}}.parquet")).select(*schema.names)
 
 
-def follow_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_commit: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files under a path, oldest first, taking none of them twice."""
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes files oldest first, each of them once."""
     # By default Spark passes over a file that is dated a week before the newest it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_commit is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_commit)
-    return reader.parquet(path)
-
-
-def deliveries(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each ``batch_no`` of a recorded feed with its rows, in ascending order."""
-    for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-        yield number, feed.where(F.col("batch_no") == number)
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")

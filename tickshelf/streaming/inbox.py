@@ -1,19 +1,12 @@
-"""A landing folder that streams read from, and replaying a recorded feed into it."""
+"""A landing folder that streams read from."""
 
 from __future__ import annotations
 
-import math
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickshelf.plans.settings import MAX_FILE_ROWS, SHUFFLE_PARTITIONS
-from tickshelf.sources.datasets import follow_files
+from tickshelf.sources.datasets import file_stream
 from tickshelf.tables.side_tables import EntryLog
 
-_MIN_FILE_ROWS = 25_000
-
 
 class Inbox:
     """The deliveries of a feed. All files of a delivery appear together."""
@@ -23,40 +16,17 @@ class Inbox:
         self._deliveries = EntryLog(spark, name, schema)
         self.schema = self._deliveries.schema
 
-    def delivery_count(self) -> int:
-        """How many deliveries have brought rows so far."""
-        return len(self._deliveries.entries())
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Put rows into the inbox, unchanged, as the next delivery."""
-        self._deliveries.append(rows)
+    def deliver(self, rows: DataFrame, number: int | None = None) -> None:
+        """Put rows into the inbox as the next delivery, or under a number unless that is taken."""
+        if number is None:
+            self._deliveries.append(rows)
+        elif number not in self._deliveries.entries():
+            self._deliveries.put(number, rows)
 
     def stream(self, files_per_commit: int | None = None) -> DataFrame:
         """The deliveries as a stream with the declared schema, oldest first."""
-        folder = self._deliveries.storage.location()
-        return follow_files(self._spark, folder, self.schema, files_per_commit)
-
-    def replay(self, recording: DataFrame, arrival_column: str, commits: int) -> DataFrame:
-        """Deliver a whole recording, and return a stream that takes it in ``commits`` steps.
-
-        The steps are of about equal size and follow the order of arrival.
-        """
-        if commits < 1:
-            raise ValueError("A replay needs at least one commit")
-        arrival = F.col(arrival_column)
-        shares = [step / commits for step in range(commits)]
-        row_count, starts = recording.agg(
-            F.count("*"), F.percentile_approx(arrival, shares, 100 * commits)
-        ).first()
-        files = self._file_count(row_count // commits)
-
-        for low, high in pairwise([None, *sorted(set((starts or [])[1:])), None]):
-            from_low = F.lit(True) if low is None else arrival >= low
-            below_high = F.lit(True) if high is None else arrival.isNull() | (arrival < high)
-            self.deliver(recording.where(from_low & below_high).repartition(files))
-        return self.stream(files)
-
-    def _file_count(self, row_count: int) -> int:
-        """Enough files to keep the cluster busy, none of them tiny and none too large."""
-        parallel = min(SHUFFLE_PARTITIONS.get(self._spark), row_count // _MIN_FILE_ROWS)
-        return max(1, parallel, math.ceil(row_count / MAX_FILE_ROWS.get(self._spark)))
+        # The folders only number the deliveries; no column of the feed is in their names.
+        reader = file_stream(self._spark, self.schema).option("recursiveFileLookup", True)
+        if files_per_commit is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_commit)
+        return reader.parquet(self._deliveries.storage.location())

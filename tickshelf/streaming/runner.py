@@ -1,10 +1,12 @@
-"""Running a stream into a sink, one commit per micro-batch."""
+"""Running a stream into a sink, batch by batch."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Commits one batch. After a stop the last batch may come again, which must change nothing.
@@ -22,9 +24,9 @@ def start_ingest(
 
     Args:
         progress_folder: Where the stream records what it has done; on shared storage.
-        commit_lag: Gather rows for this long between commits, so that slightly late ones are
-            sorted within their batch instead of forcing a rewrite. It is no cut-off: later rows
-            are taken all the same. Without it, each commit follows the last at once.
+        commit_lag: Gather rows for this long between commits, so that most slightly late ones
+            are sorted within their batch instead of forcing a rewrite. It is no cut-off: later
+            rows are taken all the same. Without it, each commit follows the last at once.
     """
     writer = _writer(stream, sink, progress_folder)
     if commit_lag is not None:
@@ -63,6 +65,26 @@ def drain(stream: DataFrame, sink: Sink, progress_folder: str) -> None:
     _writer(stream, sink, progress_folder).trigger(availableNow=True).start().awaitTermination()
 
 
+def in_steps(sink: Sink, commits: int, arrival_column: str = "seq") -> Sink:
+    """A sink that commits each batch in about ``commits`` even steps, in order of arrival.
+
+    A stream cannot take part of a file, so this is what lets readers see a large one arrive bit by
+    bit. Nothing is copied: each step is a range of arrival numbers over the batch's own files.
+    """
+    if commits < 1:
+        raise ValueError("A batch needs at least one commit")
+    arrival, shares = F.col(arrival_column), [step / commits for step in range(commits)]
+
+    def commit_in_steps(batch: DataFrame) -> None:
+        starts = batch.agg(F.percentile_approx(arrival, shares, 100 * commits)).first()[0]
+        for low, high in pairwise([None, *sorted({*(starts or [])})[1:], None]):
+            from_low = F.lit(True) if low is None else arrival >= low
+            below_high = F.lit(True) if high is None else arrival.isNull() | (arrival < high)
+            sink(batch.where(from_low & below_high))
+
+    return commit_in_steps
+
+
 def check_commit_lag(commit_lag: timedelta) -> None:
     """Raise ``ValueError`` for a commit lag that is out of bounds."""
     if not MIN_COMMIT_LAG <= commit_lag <= MAX_COMMIT_LAG:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tickshelf.functions.times import FIXED_UNITS, epoch_micros, moment_of, period_start
 from tickshelf.plans.lookups import lookup_join, rows_fit_broadcast
 from tickshelf.tables import SymbolDictionary, TimeSeriesTable, append, drop_before, recover
+from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit
-from tickshelf.tables.layout import BOOKKEEPING, PARTITION_KEY
+from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY
 from tickshelf.tables.retention import horizon
 from tickshelf.tables.side_tables import RowSet
 from tickshelf.tables.state import Changes
@@ -67,12 +68,12 @@ class EncodingSink:
 class SummarySink:
     """Keeps a table of summaries per key and period current, however late their rows come.
 
-    Rows are appended to ``details``, which drops repeats. Then just the groups that the batch
-    touches are summarized anew from there. Nothing is added onto an earlier figure, so nothing
-    can be counted twice.
+    Rows are appended to ``details``, which drops repeats. Then just the groups that gained a
+    row are summarized anew from there. Nothing is added onto an earlier figure, so nothing can be
+    counted twice, and a batch that brings nothing new rewrites nothing.
 
     Attributes:
-        summaries: A table with the same partition unit as ``details``.
+        summaries: A table with the same partitions and segments as ``details``.
         keys: With the period, the columns of both tables that identify a group.
         unit: The length of a group's period, such as ``minute``. It must fit into a partition.
         summarize: Turns the rows of whole groups into rows of ``summaries``, whose designated
@@ -86,30 +87,44 @@ class SummarySink:
     summarize: Callable[[DataFrame], DataFrame]
 
     def __post_init__(self) -> None:
-        partition_unit = self.details.layout.unit
-        if self.summaries.layout.unit != partition_unit:
+        partition_unit, segment_unit = self.details.layout.units
+        if self.summaries.layout.units != (partition_unit, segment_unit):
             raise ValueError("Summaries must be partitioned like the rows that they summarize")
-        if self.unit not in FIXED_UNITS or (self.unit, partition_unit) == ("day", "hour"):
+        if self.unit not in FIXED_UNITS or (self.unit, segment_unit) == ("day", "hour"):
             raise ValueError("A summary's period must be a day at most and fit into a partition")
 
     def __call__(self, batch: DataFrame) -> None:
-        extent = append(self.details, batch).offered
-        if not extent.partitions:
+        changes = append(self.details, batch).changes
+        stored, before = self.details.snapshot(), recover(self.summaries)
+        summarized = -1 if before.state.last_delivery is None else before.state.last_delivery
+        if stored.state.commit == summarized:
             return
-        nearby = extent.covers(FIXED_UNITS[self.unit])
-        touched = batch.select(self._group(self.details)).distinct()
-        small = rows_fit_broadcast(batch.sparkSession, extent.overall.row_count, fields=1)
+        # After a stop, the commits that still lack their summaries may lie in any segment.
+        is_only_news = changes.keys and stored.state.commit == summarized + 1
+        searched = stored.rows_in(changes.keys if is_only_news else stored.segments)
+        news = searched.where(F.col(COMMIT) > summarized)
+
+        extent = Extent.measure(news, self.details.layout)
+        touched = news.select(self._group(self.details)).distinct()
+        small = rows_fit_broadcast(
+            batch.sparkSession, sum(span.row_count for span in extent.segments.values()), fields=1
+        )
 
         def select(table: TimeSeriesTable, rows: DataFrame, how: str) -> DataFrame:
-            marked = rows.withColumn("_group", F.when(nearby, self._group(table)))
+            is_near = extent.covers(FIXED_UNITS[self.unit])
+            marked = rows.withColumn("_group", F.when(is_near, self._group(table)))
             return lookup_join(marked, touched, ["_group"], how, broadcast=small).drop("_group")
 
-        details = select(self.details, self.details.snapshot().rows.where(nearby), "left_semi")
-        revised = self.summaries.layout.with_keys(self.summarize(details.drop(*BOOKKEEPING)))
-        before = recover(self.summaries)
-        others = select(self.summaries, before.rows_in(extent.partitions), "left_anti")
-        changes = Changes(replaced=sorted(extent.partitions))
-        commit(self.summaries, before.state, changes, added=revised, kept=others)
+        nearby = extent.stored_rows(stored, FIXED_UNITS[self.unit])
+        details = select(self.details, nearby, "left_semi").drop(*BOOKKEEPING)
+        commit(
+            self.summaries,
+            before.state,
+            Changes(replaced=sorted(extent.segments)),
+            added=self.summaries.layout.with_keys(self.summarize(details)),
+            kept=select(self.summaries, before.rows_in(extent.segments), "left_anti"),
+            delivery=stored.state.commit,
+        )
 
     def _group(self, table: TimeSeriesTable) -> Column:
         """A hash of a row's group. A collision only makes one more group be summarized anew."""

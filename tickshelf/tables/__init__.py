@@ -6,7 +6,7 @@ from tickshelf.tables.corrections import apply_corrections, unmatched_correction
 from tickshelf.tables.create import add_index, copy_table, create_empty_table, create_table
 from tickshelf.tables.dictionary import SymbolDictionary
 from tickshelf.tables.health import audit
-from tickshelf.tables.inserts import append, append_newer, compact, merge
+from tickshelf.tables.inserts import append, append_newer, compact, compact_index, insert, merge
 from tickshelf.tables.layout import Layout
 from tickshelf.tables.retention import drop_before, drop_periods, expire
 from tickshelf.tables.table import TimeSeriesTable, table_exists
@@ -23,12 +23,14 @@ __all__ = [
     "apply_corrections",
     "audit",
     "compact",
+    "compact_index",
     "copy_table",
     "create_empty_table",
     "create_table",
     "drop_before",
     "drop_periods",
     "expire",
+    "insert",
     "merge",
     "recover",
     "table_exists",

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickshelf.functions.times import MINUTE, epoch_micros
-from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
+from tickshelf.functions.times import HOUR, MINUTE, epoch_micros
+from tickshelf.tables.layout import MINUTE_KEY, SEGMENT_KEY, Layout
+from tickshelf.tables.state import Snapshot
 
 
 @dataclass(frozen=True)
@@ -27,22 +28,20 @@ class Extent:
     """Where the rows of a batch fall.
 
     Attributes:
-        row_count: The number of all its rows.
-        partitions: The span of the batch's rows in each partition that it reaches.
+        segments: The span of the batch's rows in each segment that it reaches.
         timeless_seqs: The range of arrival numbers of the rows without a time, if there are any.
     """
 
-    row_count: int
-    partitions: dict[int, Span]
+    segments: dict[int, Span]
     timeless_seqs: tuple[int, int] | None
 
     @classmethod
     def measure(cls, rows: DataFrame, layout: Layout) -> Extent:
         """Measure a batch in one pass over its time and sequence columns."""
-        micros, seq = epoch_micros(layout.time_column), layout.sequence_column
+        micros, seq = epoch_micros(layout.time_column), layout.sequence_column or F.lit(0)
         measured = (
             layout.with_keys(rows)
-            .groupBy(PARTITION_KEY)
+            .groupBy(SEGMENT_KEY)
             .agg(F.count(seq), F.count("*"), F.min(micros), F.max(micros), F.min(seq), F.max(seq))
         )
         spans = {}
@@ -50,14 +49,13 @@ class Extent:
             spans[key] = Span(*figures)
             if numbered_rows < spans[key].row_count:
                 raise ValueError(f"Rows without {seq!r} cannot be told apart from replays")
-        row_count = sum(span.row_count for span in spans.values())
         timeless = spans.pop(None, None)
-        return cls(row_count, spans, timeless and (timeless.first_seq, timeless.last_seq))
+        return cls(spans, timeless and (timeless.first_seq, timeless.last_seq))
 
     @property
     def overall(self) -> Span:
         """The span of all rows that have a time. There must be at least one."""
-        spans = self.partitions.values()
+        spans = self.segments.values()
         return Span(
             row_count=sum(span.row_count for span in spans),
             first_micros=min(span.first_micros for span in spans),
@@ -66,13 +64,22 @@ class Extent:
             last_seq=max(span.last_seq for span in spans),
         )
 
+    def stored_rows(self, snapshot: Snapshot, step_micros: int = MINUTE) -> DataFrame:
+        """The rows of a table that ``covers`` lets through, from the batch's segments alone."""
+        return snapshot.rows_in(self.segments).where(self.covers(step_micros))
+
     def covers(self, step_micros: int = MINUTE) -> Column:
-        """A filter for the stored rows in the batch's partitions and within its range of time.
+        """A filter for the batch's range of time in each segment, which prunes row groups.
 
-        The range is widened to whole steps. The filter prunes partitions and row groups.
+        The ranges are widened to whole steps, and those that almost meet are joined.
         """
-        overall = self.overall
-        start = overall.first_micros // step_micros * step_micros
-        end = (overall.last_micros // step_micros + 1) * step_micros
-        in_range = F.col(MINUTE_KEY).between(start // MINUTE, (end - 1) // MINUTE)
-        return F.col(PARTITION_KEY).isin(list(self.partitions)) & in_range
+        ranges: list[list[int]] = []
+        for _, span in sorted(self.segments.items()):
+            start = span.first_micros // step_micros * step_micros
+            last = (span.last_micros // step_micros + 1) * step_micros - 1
+            if ranges and start <= ranges[-1][1] + HOUR:
+                ranges[-1][1] = last
+            else:
+                ranges.append([start, last])
+        tests = (f"{MINUTE_KEY} BETWEEN {a // MINUTE} AND {b // MINUTE}" for a, b in ranges)
+        return F.expr(" OR ".join(tests) or "false")

@@ -7,8 +7,10 @@ and it refuses to work on a table that it did not create.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,14 @@ class TableError(RuntimeError):
     """A table is missing, exists already, or is not in a state that allows the operation."""
 
 
+@dataclass(frozen=True)
+class Grouping:
+    """An outer partition column, whose value follows from that of the inner one."""
+
+    column: str
+    of: Callable[[int], int]
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A managed table, optionally partitioned by one whole-number column."""
@@ -28,6 +38,7 @@ class CatalogTable:
     name: str
     role: str
     partition_column: str | None = None
+    grouping: Grouping | None = None
 
     def exists(self) -> bool:
         """Whether the table exists. Raises if its name is taken by some other table."""
@@ -49,7 +60,9 @@ class CatalogTable:
         properties = {ROLE_PROPERTY: self.role, **(properties or {})}
         option_list, option_values = _bound_pairs("option", options)
         property_list, property_values = _bound_pairs("property", properties)
-        partitioning = f"PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
+        outer = f"{self.grouping.column}, " if self.grouping else ""
+        inner = self.partition_column
+        partitioning = f"PARTITIONED BY ({outer}{inner})" if inner else ""
         self._run(
             f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING {file_format} "
             f"OPTIONS ({option_list}) {partitioning} TBLPROPERTIES ({property_list})",
@@ -67,6 +80,25 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_partitions(self, keys: Collection[int], groups: Collection[int] = ()) -> DataFrame:
+        """The rows of some partitions and whole groups, bound to the files that they have now.
+
+        The result never picks up a later file, and it fails if one of its own has gone.
+        """
+        folders = ["/".join(self._assignments(key)) for key in sorted(keys)]
+        folders += [f"{self.grouping.column}={group:d}" for group in sorted(groups)]
+        if not folders:
+            return self.spark.table(self.name).where("false")
+        root, schema = self._root_and_schema
+        literal_root = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", root)
+        reader = self.spark.read.schema(schema).options(basePath=root, ignoreMissingFiles=False)
+        return reader.parquet(*(f"{literal_root}/{folder}" for folder in folders))
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each Parquet file in the table's folder."""
+        listing = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return listing.load(self.location(), "binaryFile").select("path", "length")
+
     def insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Write rows, matching their columns to the table's by name."""
         columns = [f"`{name}`" for name in self.spark.table(self.name).columns]
@@ -108,8 +140,16 @@ class CatalogTable:
         """Give a partition another key without rewriting its files."""
         self._run(f"ALTER TABLE IDENTIFIER(:table) {self._spec(old)} RENAME TO {self._spec(new)}")
 
+    @cached_property
+    def _root_and_schema(self) -> tuple[str, StructType]:
+        return self.location(), self.spark.table(self.name).schema
+
+    def _assignments(self, key: int) -> list[str]:
+        outer = [f"{self.grouping.column}={self.grouping.of(key):d}"] if self.grouping else []
+        return [*outer, f"{self.partition_column}={key:d}"]
+
     def _spec(self, key: int) -> str:
-        return f"PARTITION ({self.partition_column} = {key:d})"
+        return f"PARTITION ({', '.join(self._assignments(key))})"
 
     def _run(self, statement: str, **values: str) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name, **values})

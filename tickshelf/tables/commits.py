@@ -1,12 +1,12 @@
-"""Making a change to several partitions take effect at once, and resuming after a stop.
+"""Making a change to several segments take effect at once, and resuming after a stop.
 
 A commit takes four steps:
 
-1. Note in the table's state which partitions are about to be written.
+1. Note in the table's state which segments are about to be written.
 2. Write, in one Spark job. New rows carry the next commit number, and the new content of a
-   replaced partition goes to a staging partition, so readers see none of it.
+   replaced segment goes to a staging segment, so readers see none of it.
 3. Publish, by raising the commit number in the state.
-4. Settle: exchange the staged partitions for the old ones and update the symbol index.
+4. Settle: exchange the staged segments for the old ones and update the symbol index.
 
 The next writer undoes a commit that stopped before step 3 and finishes one that stopped after
 it. Old files are thus never given up before their replacements are complete. A table has one
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import TableError
-from tickshelf.tables.layout import COMMIT, PARTITION_KEY, Layout
+from tickshelf.tables.layout import COMMIT, PARTITION_KEY, SEGMENT_KEY, Layout
 from tickshelf.tables.state import STAGING_OFFSET, STATE_PROPERTY, Changes, Snapshot, TableState
 from tickshelf.tables.table import LAYOUT_PROPERTY, TimeSeriesTable
 
@@ -34,13 +34,13 @@ log = logging.getLogger(__name__)
 def in_storage_order(rows: DataFrame, layout: Layout, presorted: bool = False) -> DataFrame:
     """Arrange keyed rows so that each file is sorted and no two files overlap in time.
 
-    Tasks take even ranges of time and arrival, not whole partitions, so a crowded month, hour or
+    Tasks take even ranges of time and arrival, not whole segments, so a crowded month, hour or
     instant is written by many of them. The input partition splits even identical rows.
     """
     if not presorted:
         spread = rows.withColumn("_source", F.spark_partition_id())
         rows = spread.repartitionByRange(*layout.order, "_source").drop("_source")
-    return rows.sortWithinPartitions(PARTITION_KEY, *layout.order)
+    return rows.sortWithinPartitions(PARTITION_KEY, SEGMENT_KEY, *layout.order)
 
 
 def recover(table: TimeSeriesTable) -> Snapshot:
@@ -72,16 +72,18 @@ def commit(
     presorted: bool = False,
     last_seq: int | None = None,
     label: str | None = None,
+    delivery: int | None = None,
 ) -> TableState:
     """Apply ``changes`` as the commit after ``base``, and return the new state.
 
     Args:
-        added: New rows with their keys, for appended and replaced partitions.
-        kept: Stored rows, possibly altered, that the replaced partitions go on holding.
-        keeps_order: False if appended rows may be older than rows of the same partition.
+        added: New rows with their keys, for appended and replaced segments.
+        kept: Stored rows, possibly altered, that the replaced segments go on holding.
+        keeps_order: False if appended rows may be older than rows of the same segment.
         presorted: The rows' Spark partitions already are consecutive ranges of time.
         last_seq: A number that no stored or added arrival number exceeds, if one is known.
         label: A name to record with the commit.
+        delivery: The number of the delivery that the commit completes.
     """
     if not changes.keys:
         return base
@@ -89,7 +91,7 @@ def commit(
         added = added.withColumn(COMMIT, F.lit(base.commit + 1).cast("long"))
     current = base
     if parts := [rows for rows in (kept, added) if rows is not None]:
-        # While an append is being undone, its partitions stay noted until that has succeeded.
+        # While an append is being undone, its segments stay noted until that has succeeded.
         writing = Changes(sorted({*base.writing.appended, *changes.appended}), changes.replaced)
         current = replace(base, writing=writing, writer=uuid.uuid4().hex)
         _advance(table, base, current)
@@ -102,6 +104,8 @@ def commit(
         unsorted=sorted(unsorted if keeps_order else unsorted | {*changes.appended}),
         labels=base.labels if label is None else [*base.labels, label],
         last_seq=base.last_seq if added is None else last_seq,
+        last_delivery=base.last_delivery if delivery is None else delivery,
+        last_removal=base.commit + 1 if changes.removes_files else base.last_removal,
     )
     _advance(table, current, published)
     log.info("Published commit %d of %s: %s", published.commit, table.name, published.settling)
@@ -115,17 +119,17 @@ def _advance(table: TimeSeriesTable, expected: TableState, following: TableState
 
 
 def _write(table: TimeSeriesTable, rows: DataFrame, replaced: list[int], presorted: bool) -> None:
-    key = F.col(PARTITION_KEY)
+    key = F.col(SEGMENT_KEY)
     target = F.when(key.isin(replaced), key + STAGING_OFFSET).otherwise(key)
-    routed = rows.withColumn(PARTITION_KEY, target)
+    routed = rows.withColumn(SEGMENT_KEY, target)
     table.storage.insert(in_storage_order(routed, table.layout, presorted))
 
 
 def _without_emptied(table: TimeSeriesTable, changes: Changes) -> Changes:
-    """Count a replaced partition as dropped if no row was staged for it."""
+    """Count a replaced segment as dropped if no row was staged for it."""
     staged = _staged(table, changes.replaced)
     emptied = {*changes.replaced} - {*staged}
-    return Changes(changes.appended, staged, sorted({*changes.dropped, *emptied}))
+    return replace(changes, replaced=staged, dropped=sorted({*changes.dropped, *emptied}))
 
 
 def _staged(table: TimeSeriesTable, keys: list[int]) -> list[int]:
@@ -140,21 +144,19 @@ def _settle(table: TimeSeriesTable, state: TableState, resumed: bool = False) ->
     for key in waiting:
         storage.rename_partition(key + STAGING_OFFSET, key)
     if table.layout.index_column is not None:
-        if resumed:
-            table.index.recount(storage.read(), changes.keys)
-        else:
-            table.index.follow(storage.read(), changes, state.commit)
+        catch_up = table.index.recount if resumed else table.index.follow
+        catch_up(Snapshot.take(storage, state))
     settled = replace(state, settling=Changes())
     settled.save(storage)
     return settled
 
 
 def _undo(table: TimeSeriesTable, state: TableState) -> TableState:
-    """Discard what was staged, and rewrite the appended partitions without their new rows."""
+    """Discard what was staged, and rewrite the appended segments without their new rows."""
     snapshot, appended = Snapshot.take(table.storage, state), {*state.writing.appended}
     staged = [key + STAGING_OFFSET for key in state.writing.replaced]
-    table.storage.discard_partitions([*staged, *(appended - {*snapshot.partitions})])
-    if listed := sorted(appended & {*snapshot.partitions}):
+    table.storage.discard_partitions([*staged, *(appended - {*snapshot.segments})])
+    if listed := sorted(appended & {*snapshot.segments}):
         return commit(table, state, Changes(replaced=listed), kept=snapshot.rows_in(listed))
     undone = replace(state, writing=Changes())
     undone.save(table.storage)

@@ -7,17 +7,19 @@ keeps an old correction that comes again from undoing a newer one.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tickshelf.plans.lookups import fits_broadcast, lookup_join
 from tickshelf.plans.sharing import cached
 from tickshelf.tables.commits import commit, recover
-from tickshelf.tables.layout import PARTITION_KEY
-from tickshelf.tables.side_tables import RowSet
+from tickshelf.tables.layout import SEGMENT_KEY
+from tickshelf.tables.side_tables import Ledger, RowSet
 from tickshelf.tables.state import Changes
 from tickshelf.tables.table import TimeSeriesTable
 
@@ -31,21 +33,24 @@ def apply_corrections(
     id_column: str,
     target_column: str,
     new_values: Mapping[str, str],
+    keep_from: datetime | None = None,
 ) -> int:
     """Give rows their latest corrected values, and return how many rows changed.
 
     Each column takes its latest correction that is not null, independently of the others. Only
-    the partitions in which a value really changes are rewritten.
+    the segments in which a value really changes are rewritten.
 
     Args:
         id_column: The corrections' own arrival number.
         target_column: Holds the arrival number of the stored row that is to be corrected.
         new_values: For each stored column, the column of ``corrections`` with its new value.
+        keep_from: Partitions that end by this time are about to be dropped. Corrections of their
+            rows are logged as matched, but not applied.
     """
+    table.check_numbered()
     table.check_assignable(new_values)
     snapshot, seq = recover(table), table.layout.sequence_column
-    log_schema = corrections.withColumn(_MATCHED, F.lit(True)).schema
-    log = RowSet(table.spark, _log_name(table), log_schema, id_column)
+    log = corrections_log(table, corrections.schema, id_column)
     first_target, last_target, *id_range = corrections.agg(
         F.min(target_column), F.max(target_column), F.min(id_column), F.max(id_column)
     ).first()
@@ -59,23 +64,31 @@ def apply_corrections(
         if small := fits_broadcast(patches):
             patches = F.broadcast(patches)
         candidates = snapshot.rows.where(F.col(seq).between(first_target, last_target))
-        hits = candidates.join(patches, seq).select(seq, PARTITION_KEY, differs.alias("_differs"))
+        hits = candidates.join(patches, seq).select(seq, SEGMENT_KEY, differs.alias("_differs"))
         with cached(hits) as found:
-            counts = dict(found.where("_differs").groupBy(PARTITION_KEY).count().collect())
+            counts = dict(found.where("_differs").groupBy(SEGMENT_KEY).count().collect())
             targets = found.select(F.col(seq).alias(target_column), F.lit(True).alias(_MATCHED))
             outcomes = lookup_join(corrections, targets, [target_column], broadcast=small)
             log.add(outcomes.fillna({_MATCHED: False}), tuple(id_range))
 
+        if keep_from is not None:
+            counts = {key: n for key, n in counts.items() if key >= table.layout.key_of(keep_from)}
         rows = snapshot.rows_in(counts)
         patched = rows.join(patches, seq, "left").withColumns(corrected).select(*rows.columns)
         commit(table, snapshot.state, Changes(replaced=sorted(counts)), kept=patched)
     return sum(counts.values())
 
 
+def corrections_log(table: TimeSeriesTable, schema: StructType, id_column: str) -> RowSet:
+    """The side table that holds each correction of this schema once, matched or not."""
+    logged = StructType([*schema, StructField(_MATCHED, BooleanType())])
+    return RowSet(table.spark, _log_name(table), logged, id_column)
+
+
 def unmatched_corrections(table: TimeSeriesTable) -> DataFrame:
     """The corrections that named no stored row when they first came. Some must have come."""
-    table.spark.catalog.refreshTable(_log_name(table))
-    return table.spark.table(_log_name(table)).where(~F.col(_MATCHED)).drop(_MATCHED)
+    logged = Ledger.open(table.spark, _log_name(table)).read()
+    return logged.where(~F.col(_MATCHED)).drop(_MATCHED)
 
 
 def _log_name(table: TimeSeriesTable) -> str:

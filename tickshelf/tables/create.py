@@ -14,9 +14,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickshelf.plans.settings import MAX_FILE_ROWS
 from tickshelf.tables.catalog import CatalogTable, TableError
 from tickshelf.tables.commits import in_storage_order, recover
-from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, Layout
-from tickshelf.tables.state import FIRST_STAGED_KEY, TableState
+from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, SEGMENT_KEY, Layout
+from tickshelf.tables.state import PARKING_KEY, Snapshot, TableState
 from tickshelf.tables.table import (
+    DELIVERY,
     LAYOUT_PROPERTY,
     MISSING_TIME,
     REASON,
@@ -26,10 +27,6 @@ from tickshelf.tables.table import (
     table_storage,
 )
 
-# During the first load, rows without a time are parked in this partition. Taking them to the
-# quarantine from there saves another pass over the whole source.
-_PARKING_KEY = FIRST_STAGED_KEY
-
 log = logging.getLogger(__name__)
 
 
@@ -74,7 +71,8 @@ def copy_table(
     source: TimeSeriesTable, name: str, unit: str, *, if_absent: bool = False
 ) -> TimeSeriesTable:
     """Copy a table's rows into a new one with another partition unit."""
-    return create_table(name, source.read(), replace(source.layout, unit=unit), if_absent=if_absent)
+    layout = replace(source.layout, unit=unit, segment_unit=None)
+    return create_table(name, source.read(), layout, if_absent=if_absent)
 
 
 def add_index(table: TimeSeriesTable, column: str) -> TimeSeriesTable:
@@ -88,15 +86,15 @@ def add_index(table: TimeSeriesTable, column: str) -> TimeSeriesTable:
         raise TableError(f"{table.name} is already indexed on {table.layout.index_column!r}")
     indexed = TimeSeriesTable(table.storage, replace(table.layout, index_column=column))
     indexed.layout.check(table.schema)
-    indexed.index.build(recover(table).rows)
+    indexed.index.build(recover(table))
     table.storage.set_property(LAYOUT_PROPERTY, indexed.layout.to_json())
     return indexed
 
 
 def as_first_load(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows with the bookkeeping columns that they take into a new table."""
-    key = F.coalesce(PARTITION_KEY, F.lit(_PARKING_KEY))
-    return layout.with_keys(rows.withColumn(COMMIT, F.lit(0))).withColumn(PARTITION_KEY, key)
+    keys = {name: F.coalesce(name, F.lit(PARKING_KEY)) for name in (PARTITION_KEY, SEGMENT_KEY)}
+    return layout.with_keys(rows.withColumn(COMMIT, F.lit(0).cast("long"))).withColumns(keys)
 
 
 @contextmanager
@@ -109,7 +107,7 @@ def creating(
     then a new attempt at creating it starts over.
     """
     layout.check(schema)
-    storage = table_storage(spark, name)
+    storage = table_storage(spark, name, layout)
     _claim_name(storage)
     storage.create(
         StructType([*schema, *(StructField(column, LongType()) for column in BOOKKEEPING)]),
@@ -122,7 +120,7 @@ def creating(
 
     _quarantine_parked_rows(table)
     if layout.index_column is not None:
-        table.index.build(storage.read())
+        table.index.build(Snapshot.take(storage, TableState()))
     TableState().save(storage)
     log.info("Created the table %s", name)
 
@@ -141,7 +139,10 @@ def _claim_name(storage: CatalogTable) -> None:
 
 
 def _quarantine_parked_rows(table: TimeSeriesTable) -> None:
-    if _PARKING_KEY in table.storage.partitions():
-        parked = table.storage.read().where(F.col(PARTITION_KEY) == _PARKING_KEY)
-        table.quarantine.create(parked.withColumn(REASON, F.lit(MISSING_TIME)))
-        table.storage.drop_partitions([_PARKING_KEY])
+    if PARKING_KEY in table.storage.partitions():
+        parked = table.storage.read().where(F.col(SEGMENT_KEY) == PARKING_KEY)
+        marks = {REASON: F.lit(MISSING_TIME)}
+        if table.layout.sequence_column is None:
+            marks[DELIVERY] = F.lit(None)
+        table.quarantine.append(parked.withColumns(marks))
+        table.storage.drop_partitions([PARKING_KEY])

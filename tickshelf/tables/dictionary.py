@@ -6,11 +6,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickshelf.operators.numbering import number_rows
 from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.sharing import counted_cache
-from tickshelf.tables.side_tables import EntryLog
+from tickshelf.tables.side_tables import Ledger
 
 
 class SymbolDictionary:
@@ -22,11 +23,11 @@ class SymbolDictionary:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         schema = "symbol STRING, symbol_id INT, first_seq BIGINT, source STRING"
-        self._extensions = EntryLog(spark, name, schema)
+        self.ledger = Ledger(spark, name, StructType.fromDDL(schema))
 
     def entries(self) -> DataFrame:
         """Each ``symbol`` with its ``symbol_id``, and the ``first_seq`` and ``source`` it had."""
-        return self._extensions.read()
+        return self.ledger.read()
 
     def extend(
         self, rows: DataFrame, source: str, column: str = "symbol", sequence_column: str = "seq"
@@ -44,7 +45,7 @@ class SymbolDictionary:
             numbered = number_rows(
                 newcomers, ["first_seq"], "symbol_id", first=known.count(), ties=["symbol"]
             )
-            self._extensions.append(numbered.withColumn("source", F.lit(source)))
+            self.ledger.append(numbered.withColumn("source", F.lit(source)))
 
     def ids_of(self, symbols: Collection[str]) -> list[int]:
         """The ids of those of the symbols that have one, for filtering encoded rows."""

@@ -29,10 +29,10 @@ def audit(table: TimeSeriesTable) -> DataFrame:
 
 def _file_faults(snapshot: Snapshot, layout: Layout) -> DataFrame:
     keys, place = F.struct(PARTITION_KEY, MINUTE_KEY), F.struct(*layout.order)
-    stored = snapshot.rows.select(*layout.order, "_metadata.file_name", keys.alias("stored"))
+    stored = snapshot.rows.select(*layout.order, "_metadata.file_path", keys.alias("stored"))
     files = (
         layout.with_keys(stored)
-        .groupBy(F.col("stored")[PARTITION_KEY].alias("partition"), "file_name")
+        .groupBy(F.col("stored")[PARTITION_KEY].alias("partition"), "file_path")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(~F.col("stored").eqNullSafe(keys)).alias("misplaced"),

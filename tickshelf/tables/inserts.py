@@ -20,17 +20,14 @@ from tickshelf.functions.times import MINUTE, epoch_micros, micros_of
 from tickshelf.plans.sharing import alongside, cached
 from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit, recover
-from tickshelf.tables.layout import MINUTE_KEY, PARTITION_KEY, Layout
+from tickshelf.tables.layout import MINUTE_KEY, SEGMENT_KEY, Layout
 from tickshelf.tables.state import Changes, Snapshot
-from tickshelf.tables.table import MISSING_TIME, NOT_NEWER, REASON, TimeSeriesTable
-
-# A batch of at most this many rows is appended by one task, which is faster than any shuffle.
-_ONE_TASK_ROWS = 50_000
+from tickshelf.tables.table import DELIVERY, MISSING_TIME, NOT_NEWER, REASON, TimeSeriesTable
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """The outcome of a write: where the offered rows fell, and which partitions they changed."""
+    """The outcome of a write: where the offered rows fell, and which segments they changed."""
 
     offered: Extent
     changes: Changes
@@ -40,7 +37,7 @@ def append(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
     """Add rows of any age without rewriting a file.
 
     This is the cheap way to take a heavy feed. Queries are right at once; ``compact`` later
-    restores time order across the files of the partitions that gained rows.
+    restores time order across the files of the segments that gained rows.
     """
     return _insert(table, rows, rewrites=False, keeps_order=False)
 
@@ -50,6 +47,7 @@ def append_newer(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
 
     The table stays in time order, and no file is rewritten.
     """
+    table.check_numbered()
     table.check_columns(rows)
     recover(table)
     time = F.col(table.layout.time_column)
@@ -64,51 +62,86 @@ def append_newer(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
 def merge(table: TimeSeriesTable, rows: DataFrame) -> Receipt:
     """Sort rows of any age into their partitions.
 
-    Every partition that gains a row is left in time order. It is rewritten only if it has to
-    be: rows that all follow its last row are simply appended.
+    Every segment that gains a row is left in time order. It is rewritten only if it has to be:
+    rows that all follow its last row are simply appended. Other segments are not touched.
     """
     return _insert(table, rows, rewrites=True, keeps_order=True)
 
 
+def insert(table: TimeSeriesTable, rows: DataFrame, delivery: int) -> Changes:
+    """Sort rows into a table without arrival numbers, after the stored rows of equal time.
+
+    Nothing identifies such a row, so equal rows all stay, in the table or in its quarantine.
+
+    Args:
+        delivery: A number that rises from one call to the next. A delivery that the table has
+            already taken is skipped, so that it can be retried after a stop.
+    """
+    if table.layout.sequence_column is not None:
+        raise ValueError(f"{table.name} has arrival numbers; add rows with merge() or append()")
+    table.check_columns(rows)
+    snapshot, layout = recover(table), table.layout
+    if snapshot.state.last_delivery is not None and delivery <= snapshot.state.last_delivery:
+        return Changes()
+
+    extent, quarantine = Extent.measure(rows, layout), table.quarantine
+    if extent.timeless_seqs and quarantine.read().where(F.col(DELIVERY) == delivery).isEmpty():
+        marks = {REASON: F.lit(MISSING_TIME), DELIVERY: F.lit(delivery)}
+        quarantine.append(rows.where(F.col(layout.time_column).isNull()).withColumns(marks))
+    changes = _changes(extent, _out_of_order(snapshot, layout, extent))
+    added = layout.with_keys(rows.where(F.col(layout.time_column).isNotNull()))
+    kept = snapshot.rows_in(changes.replaced)
+    commit(table, snapshot.state, changes, added=added, kept=kept, delivery=delivery)
+    return changes
+
+
 def compact(table: TimeSeriesTable, partitions: Collection[int] | None = None) -> list[int]:
-    """Rewrite partitions as few, sorted files, and return their keys. No row changes.
+    """Rewrite segments as few, sorted files, and return their partitions' keys. No row changes.
 
-    By default these are the partitions that ``append`` has added to since they were last sorted.
+    By default these are the segments that ``append`` has added to since they were last sorted.
     """
     snapshot = recover(table)
-    wanted = snapshot.state.unsorted if partitions is None else partitions
-    keys = sorted({*wanted} & {*snapshot.partitions})
+    keys = snapshot.state.unsorted if partitions is None else snapshot.segments_of(partitions)
     commit(table, snapshot.state, Changes(replaced=keys), kept=snapshot.rows_in(keys))
-    return keys
+    return sorted(snapshot.partitions_of(keys))
+
+
+def compact_index(table: TimeSeriesTable) -> None:
+    """Merge the files that appends have added to the symbol index. The table is not read."""
+    snapshot = recover(table)
+    scattered = snapshot.segments_of(table.index.scattered_partitions())
+    commit(table, snapshot.state, Changes(reindexed=scattered))
 
 
 def _insert(table: TimeSeriesTable, rows: DataFrame, rewrites: bool, keeps_order: bool) -> Receipt:
+    table.check_numbered()
     table.check_columns(rows)
     snapshot, layout = recover(table), table.layout
     offered = Extent.measure(rows, layout)
-    if is_small := offered.row_count <= _ONE_TASK_ROWS:
-        rows = rows.repartition(1)
 
     with alongside(table.spark, partial(_quarantine_timeless, table, rows, offered)):
-        if not offered.partitions:
+        if not offered.segments:
             return Receipt(offered, Changes())
         last_stored_seq = _last_stored_seq(snapshot, layout, offered)
         with _new_rows(snapshot, layout, rows, offered, last_stored_seq) as (fresh, extent):
             replaced = _out_of_order(snapshot, layout, extent) if rewrites else set()
-            changes = Changes(sorted(extent.partitions.keys() - replaced), sorted(replaced))
+            changes = _changes(extent, replaced)
             commit(
                 table,
                 snapshot.state,
                 changes,
-                added=layout.with_keys(fresh.coalesce(1) if is_small else fresh),
+                added=layout.with_keys(fresh),
                 kept=snapshot.rows_in(replaced) if replaced else None,
                 keeps_order=keeps_order,
-                presorted=is_small and not replaced,
                 last_seq=max(last_stored_seq, offered.overall.last_seq),
             )
     return Receipt(offered, changes)
 
 
+def _changes(batch: Extent, replaced: set[int]) -> Changes:
+    return Changes(sorted(batch.segments.keys() - replaced), sorted(replaced))
+
+
 def _quarantine_timeless(table: TimeSeriesTable, rows: DataFrame, batch: Extent) -> None:
     if batch.timeless_seqs is not None:
         timeless = rows.where(F.col(table.layout.time_column).isNull())
@@ -129,7 +162,7 @@ def _new_rows(
 
     # Parquet's statistics narrow the search to the batch's own times and arrival numbers.
     in_range = F.col(layout.sequence_column).between(span.first_seq, span.last_seq)
-    originals = snapshot.rows.where(batch.covers() & in_range).select(*identity)
+    originals = batch.stored_rows(snapshot).where(in_range).select(*identity)
     with cached(distinct.join(originals, identity, "left_anti")) as fresh:
         yield fresh, Extent.measure(fresh, layout)
 
@@ -142,24 +175,24 @@ def _last_stored_seq(snapshot: Snapshot, layout: Layout, batch: Extent) -> int:
     if snapshot.state.last_seq is not None:
         return snapshot.state.last_seq
     seq, before_batch = F.col(layout.sequence_column), batch.overall.first_seq - 1
-    if not snapshot.partitions:
+    if not snapshot.segments:
         return before_batch
     found = snapshot.rows.where(seq >= batch.overall.first_seq).agg(F.max(seq)).first()[0]
     return before_batch if found is None else found
 
 
 def _out_of_order(snapshot: Snapshot, layout: Layout, batch: Extent) -> set[int]:
-    """The partitions that appending a batch would leave out of time order."""
-    reached = batch.partitions.keys() & snapshot.partitions
+    """The segments that appending a batch would leave out of time order."""
+    reached = batch.segments.keys() & snapshot.segments
     unsorted = reached & {*snapshot.state.unsorted}
     if reached == unsorted:
         return unsorted
     last_times = (
         snapshot.rows_in(reached - unsorted)
         .where(F.col(MINUTE_KEY) >= batch.overall.first_micros // MINUTE)
-        .groupBy(PARTITION_KEY)
+        .groupBy(SEGMENT_KEY)
         .agg(F.max(epoch_micros(layout.time_column)))
         .collect()
     )
-    overtaken = {key for key, last in last_times if last >= batch.partitions[key].first_micros}
+    overtaken = {key for key, last in last_times if last >= batch.segments[key].first_micros}
     return unsorted | overtaken

@@ -1,8 +1,9 @@
-"""How a time-series table places its rows: by partition, then by time, then by arrival."""
+"""How a time-series table places its rows: by partition, segment, time and arrival."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -24,8 +25,13 @@ COMMIT = "commit_no"
 MINUTE_KEY = "minute_key"
 # The first instant of the row's partition, as the number yyyyMMddHH.
 PARTITION_KEY = "part_key"
+# Likewise for its segment, the subfolder of a partition that is rewritten as one.
+SEGMENT_KEY = "segment_key"
 
-BOOKKEEPING = (COMMIT, MINUTE_KEY, PARTITION_KEY)
+BOOKKEEPING = (COMMIT, MINUTE_KEY, PARTITION_KEY, SEGMENT_KEY)
+
+# The difference between the keys of two moments 400 years apart, after which the calendar repeats.
+_CALENDAR_CYCLE = 400 * 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,19 +41,27 @@ class Layout:
     Attributes:
         time_column: The designated timestamp. It is not a key; any number of rows may share it.
         sequence_column: A number that rises with arrival. It orders rows of equal time, and
-            together with the time it tells a replayed row from a new one.
+            together with the time it tells a replayed row from a new one. Without one, rows of
+            equal time are ordered by their commits and are added with ``insert``.
         unit: The length of a partition: hour, day, week (from Monday), month or year, in UTC.
-        index_column: A text column whose values are indexed by partition, if any.
+        index_column: A text column whose values are indexed by segment, if any.
+        segment_unit: The length of a segment, which is what one late or changed row causes to be
+            rewritten: hour, day, or for small tables the partition's own unit. The default is a
+            day, or an hour in hourly partitions.
     """
 
     time_column: str = "ts"
-    sequence_column: str = "seq"
+    sequence_column: str | None = "seq"
     unit: str = "month"
     index_column: str | None = None
+    segment_unit: str | None = None
 
     def __post_init__(self) -> None:
         if self.unit not in UNITS:
             raise ValueError(f"Unknown partition unit {self.unit!r}; use one of {UNITS}")
+        fitting = {None, "hour", self.unit} | ({"day"} if self.unit != "hour" else set())
+        if self.segment_unit not in fitting:
+            raise ValueError(f"A {self.unit} cannot be cut into segments of a {self.segment_unit}")
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
@@ -61,69 +75,103 @@ class Layout:
     @property
     def order(self) -> list[str]:
         """The columns by which rows are stored and scanned."""
-        return [self.time_column, self.sequence_column]
+        return [self.time_column, self.sequence_column or COMMIT]
+
+    @property
+    def units(self) -> tuple[str, str]:
+        """The lengths of a partition and of a segment."""
+        return self.unit, self._segment_unit
 
     def check(self, schema: StructType) -> None:
         """Raise ``ValueError`` unless rows of this schema can be stored in this layout."""
         _require(schema, self.time_column, (TimestampNTZType, TimestampType), "a timestamp")
-        _require(schema, self.sequence_column, (IntegralType,), "a whole number")
+        if self.sequence_column is not None:
+            _require(schema, self.sequence_column, (IntegralType,), "a whole number")
         if self.index_column is not None:
             _require(schema, self.index_column, (StringType,), "text")
         if reserved := [name for name in schema.names if name.lower() in BOOKKEEPING]:
             raise ValueError(f"The column names {reserved} are reserved")
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
-        """Add the minute key and the partition key, both null for a row without a time."""
+        """Add the keys of the minute, partition and segment, all null for a row without a time."""
         return rows.withColumns(self._keys)
 
     def key_of(self, moment: datetime) -> int:
         """The key of the partition that holds a moment."""
-        moment = times.moment_of(times.micros_of(moment))
-        day = moment.date()
-        if self.unit == "week":
-            day -= timedelta(days=day.weekday())
-        elif self.unit == "month":
-            day = day.replace(day=1)
-        elif self.unit == "year":
-            day = day.replace(month=1, day=1)
-        hour = moment.hour if self.unit == "hour" else 0
-        return day.year * 1_000_000 + day.month * 10_000 + day.day * 100 + hour
+        return _key_of(moment, self.unit)
+
+    def partition_of(self, segment: int) -> int:
+        """The key of the partition that holds a segment, also in years that Python cannot name."""
+        cycles = (segment // _CALENDAR_CYCLE - 1) * _CALENDAR_CYCLE
+        return self.key_of(start_of(segment - cycles)) + cycles
+
+    def overlapping(self, segments: Iterable[int], period: Period) -> list[int]:
+        """Those of the segments that can hold rows of a period."""
+        ends = (period.start, period.end - times.TICK)
+        first, last = (_key_of(moment, self._segment_unit) for moment in ends)
+        return [key for key in segments if first <= key <= last]
 
     def within(self, period: Period) -> Column:
-        """A filter on stored rows that prunes partitions, then row groups, then rows."""
+        """A filter on stored rows that prunes row groups and then rows."""
         first, last = times.micros_of(period.start), times.micros_of(period.end) - 1
-        last_key = self.key_of(period.end - times.TICK)
-        return (
-            F.col(PARTITION_KEY).between(self.key_of(period.start), last_key)
-            & F.col(MINUTE_KEY).between(first // times.MINUTE, last // times.MINUTE)
-            & times.epoch_micros(self.time_column).between(first, last)
-        )
+        in_minutes = F.col(MINUTE_KEY).between(first // times.MINUTE, last // times.MINUTE)
+        return in_minutes & times.epoch_micros(self.time_column).between(first, last)
+
+    def segment_minutes(self) -> tuple[Column, Column]:
+        """The first and the last minute key that a row's segment can hold."""
+        start, unit = _start_column(SEGMENT_KEY), self._segment_unit
+        ends = (start, start + F.make_interval(**{f"{unit}s": F.lit(1)}))
+        first, following = (floor_div(times.epoch_micros(end), times.MINUTE) for end in ends)
+        return first, following - 1
+
+    @property
+    def _segment_unit(self) -> str:
+        return self.segment_unit or ("hour" if self.unit == "hour" else "day")
 
     @cached_property
     def _keys(self) -> dict[str, Column]:
-        day = times.utc_date(self.time_column)
-        if self.unit in times.CALENDAR_UNITS:
-            day = F.trunc(day, self.unit)
-        key = F.year(day).cast("long") * 1_000_000 + F.month(day) * 10_000 + F.day(day) * 100
-        if self.unit == "hour":
-            key += times.utc_hour(self.time_column)
-        minute = floor_div(times.epoch_micros(self.time_column), times.MINUTE)
-        return {MINUTE_KEY: minute, PARTITION_KEY: key}
+        return {
+            MINUTE_KEY: floor_div(times.epoch_micros(self.time_column), times.MINUTE),
+            PARTITION_KEY: _key_column(self.time_column, self.unit),
+            SEGMENT_KEY: _key_column(self.time_column, self._segment_unit),
+        }
 
 
 def start_of(key: int) -> datetime:
-    """The first instant of the partition with this key."""
+    """The first instant of the partition or segment with this key."""
     return datetime(key // 1_000_000, key // 10_000 % 100, key // 100 % 100, key % 100)
 
 
 def partition_start() -> Column:
     """The column ``partition_start``: the first instant of the partition a row was read from."""
-    month, day, hour = (
-        F.pmod(floor_div(PARTITION_KEY, scale), F.lit(100)) for scale in (10_000, 100, 1)
-    )
-    date = F.make_date(floor_div(PARTITION_KEY, 1_000_000), month, day)
-    micros = F.unix_date(date) * F.lit(times.DAY) + hour * F.lit(times.HOUR)
-    return times.from_epoch_micros(micros).alias("partition_start")
+    return _start_column(PARTITION_KEY).alias("partition_start")
+
+
+def _key_of(moment: datetime, unit: str) -> int:
+    moment = times.moment_of(times.micros_of(moment))
+    day = moment.date()
+    if unit == "week":
+        day -= timedelta(days=day.weekday())
+    elif unit == "month":
+        day = day.replace(day=1)
+    elif unit == "year":
+        day = day.replace(month=1, day=1)
+    hour = moment.hour if unit == "hour" else 0
+    return day.year * 1_000_000 + day.month * 10_000 + day.day * 100 + hour
+
+
+def _key_column(time_column: str, unit: str) -> Column:
+    day = times.utc_date(time_column)
+    if unit in times.CALENDAR_UNITS:
+        day = F.trunc(day, unit)
+    key = F.year(day).cast("long") * 1_000_000 + F.month(day) * 10_000 + F.day(day) * 100
+    return key + times.utc_hour(time_column) if unit == "hour" else key
+
+
+def _start_column(key: str) -> Column:
+    month, day, hour = (F.pmod(floor_div(key, scale), F.lit(100)) for scale in (10_000, 100, 1))
+    date = F.make_date(floor_div(key, 1_000_000), month, day)
+    return times.from_epoch_micros(F.unix_date(date) * F.lit(times.DAY) + hour * F.lit(times.HOUR))
 
 
 def _require(schema: StructType, name: str, types: tuple[type, ...], kind: str) -> None:

@@ -53,5 +53,5 @@ def horizon(last_time: datetime, keep: timedelta) -> datetime:
 def _drop_where(table: TimeSeriesTable, is_unwanted: Callable[[int], bool]) -> list[int]:
     snapshot = recover(table)
     dropped = [key for key in snapshot.partitions if is_unwanted(key)]
-    commit(table, snapshot.state, Changes(dropped=dropped))
+    commit(table, snapshot.state, Changes(dropped=snapshot.segments_of({*dropped})))
     return dropped

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickshelf.tables.catalog import CatalogTable
+from tickshelf.plans.settings import MAX_FILE_ROWS
+from tickshelf.tables.catalog import CatalogTable, TableError
 
 ENTRY = "entry_no"
 
+# The key of a ledger's partition is its number times this, plus the numbers that it replaces.
+_SPANS = 10**9
+_MERGED_AT_ONCE = 8
+
 
 def save_report(name: str, rows: DataFrame, file_format: str = "parquet") -> CatalogTable:
     """Store rows as the report ``name``, in place of the same report from an earlier run."""
@@ -20,42 +25,91 @@ def save_report(name: str, rows: DataFrame, file_format: str = "parquet") -> Cat
     return report
 
 
-class RowSet:
-    """An append-only table that holds each row once, as told by a rising arrival number."""
+class Ledger:
+    """An append-only table that merges its files as it grows.
+
+    Each write is a partition that appears whole or not at all. Its key holds the write's number,
+    and how many of the numbers before it it stands in for. A merge is thus one more write, which
+    hides the partitions that it replaces even before they are dropped.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, id_column: str) -> None:
-        self.storage = CatalogTable(spark, name, "row set")
+    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
+        self.storage = CatalogTable(spark, name, "ledger", ENTRY)
         self.schema = schema
-        self.id_column = id_column
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str) -> Ledger:
+        """Open a ledger that has been written to."""
+        return cls(spark, name, spark.table(name).drop(ENTRY).schema)
 
     def read(self) -> DataFrame:
-        """All rows; none if nothing was ever written."""
-        if self.storage.exists():
-            return self.storage.read()
-        return _no_rows(self.storage.spark, self.schema)
+        """All rows as of now. The result fails rather than lose rows to a later merge."""
+        if not self.storage.exists():
+            return _no_rows(self.storage.spark, self.schema)
+        live = _live(self.storage.partitions())
+        rows = self.storage.read_partitions(live)
+        if not {*live} <= {*self.storage.partitions()}:
+            raise TableError(f"{self.storage.name} was compacted during the read. Try again.")
+        return rows.drop(ENTRY)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows as they are. Whenever enough writes of one size pile up, merge them."""
+        if not self.storage.exists():
+            self.storage.create(StructType([*self.schema, StructField(ENTRY, LongType())]))
+        live = self._write(rows, replaced=[])
+        while len(live) >= _MERGED_AT_ONCE and live[-_MERGED_AT_ONCE] % _SPANS == live[-1] % _SPANS:
+            live = self._merge(live[-_MERGED_AT_ONCE:], F.lit(True))
+
+    def compact(self, keep: Column | None = None) -> None:
+        """Rewrite the table as few files, without the rows that fail ``keep``."""
+        live = self._drop_replaced() if self.storage.exists() else []
+        if len(live) > 1 or (live and keep is not None):
+            self._merge(live, F.lit(True) if keep is None else keep)
+
+    def _merge(self, keys: list[int], keep: Column) -> list[int]:
+        rows = self.storage.read_partitions(keys).where(keep)
+        files = 1 + rows.count() // MAX_FILE_ROWS.get(self.storage.spark)
+        return self._write(rows.repartition(files), replaced=keys)
+
+    def _write(self, rows: DataFrame, replaced: list[int]) -> list[int]:
+        number = max(self._drop_replaced(), default=-1) // _SPANS + 1
+        key = number * _SPANS + number - min(map(_first_number, replaced), default=number)
+        self.storage.insert(rows.withColumn(ENTRY, F.lit(key)), overwrite=True)
+        self.storage.drop_partitions(replaced)
+        return self.storage.partitions()
+
+    def _drop_replaced(self) -> list[int]:
+        """Finish a merge that was stopped, and return the keys that remain."""
+        listed = self.storage.partitions()
+        live = _live(listed)
+        self.storage.drop_partitions({*listed} - {*live})
+        return live
+
 
-    def create(self, rows: DataFrame) -> None:
-        """Create the table with exactly these rows, repeated ones included."""
-        self.storage.create(self.schema)
-        self.storage.insert(rows)
+class RowSet(Ledger):
+    """A ledger that holds each row once, as told by a rising number and any further columns."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, schema: StructType, id_column: str, *further: str
+    ) -> None:
+        super().__init__(spark, name, schema)
+        self.id_column = id_column
+        self._identity = [id_column, *further]
 
     def add(self, rows: DataFrame, id_range: tuple[int, int] | None = None) -> None:
-        """Store the rows that are not there yet.
+        """Store the rows that are not there yet; in the further columns null equals null.
 
         Only stored rows within the batch's range of arrival numbers are compared. It is measured
         unless the caller already knows it and passes ``id_range``.
         """
-        row_id = self.id_column
+        row_id, identity = self.id_column, F.struct(*self._identity)
         first, last = id_range or rows.agg(F.min(row_id), F.max(row_id)).first()
         if first is None:
             return
-        unseen = rows.dropDuplicates([row_id])
-        if self.storage.exists():
-            stored = self.storage.read().where(F.col(row_id).between(first, last))
-            unseen = unseen.join(stored.select(row_id), row_id, "left_anti")
-        else:
-            self.storage.create(self.schema)
-        self.storage.insert(unseen)
+        stored = self.read().where(F.col(row_id).between(first, last))
+        known = stored.select(identity.alias("_known"))
+        distinct = rows.dropDuplicates(self._identity)
+        self.append(distinct.join(known, identity == F.col("_known"), "left_anti"))
 
 
 class EntryLog:
@@ -85,6 +139,19 @@ class EntryLog:
         return self.storage.read().where(F.col(ENTRY) <= F.lit(last)).drop(ENTRY)
 
 
+def _first_number(key: int) -> int:
+    return key // _SPANS - key % _SPANS
+
+
+def _live(keys: list[int]) -> list[int]:
+    """Those of a ledger's ascending keys for which no later one stands in."""
+    live: list[int] = []
+    for key in reversed(keys):
+        if not live or key // _SPANS < _first_number(live[0]):
+            live.insert(0, key)
+    return live
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*nulls)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickshelf.functions.periods import Period
 from tickshelf.tables.create import as_first_load, creating
-from tickshelf.tables.layout import PARTITION_KEY, Layout
+from tickshelf.tables.layout import BOOKKEEPING, MINUTE_KEY, PARTITION_KEY, SEGMENT_KEY, Layout
+from tickshelf.tables.pruning import STRETCH, stretches_needed
 from tickshelf.tables.table import TimeSeriesTable, table_exists
 
 _FILL_TABLE = """
 INSERT INTO IDENTIFIER(:table)
 SELECT * FROM {first_load}
-ORDER BY IDENTIFIER(:partition), IDENTIFIER(:time), IDENTIFIER(:sequence)
+ORDER BY IDENTIFIER(:partition), IDENTIFIER(:segment), IDENTIFIER(:time), IDENTIFIER(:sequence)
 """
 
 
@@ -45,8 +47,8 @@ def create_table_as(
     names = {
         "table": name,
         "partition": PARTITION_KEY,
-        "time": layout.time_column,
-        "sequence": layout.sequence_column,
+        "segment": SEGMENT_KEY,
+        **dict(zip(("time", "sequence"), layout.order)),
     }
     with creating(spark, name, rows.schema, layout) as table:
         spark.sql(_FILL_TABLE, names, first_load=as_first_load(rows, layout))
@@ -54,16 +56,31 @@ def create_table_as(
 
 
 def query_table(
-    table: TimeSeriesTable,
-    query: str,
-    values: Mapping[str, Any] | None = None,
-    *,
-    period: Period | str | None = None,
+    table: TimeSeriesTable, query: str, values: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a SQL query in which ``{table}`` stands for the table's committed rows.
+    """Run any SQL query in which the table's name, without its database, is its committed rows.
+
+    Only the segments are opened that the query's comparisons of the time or the indexed column
+    with constants allow.
 
     Args:
         values: The values of the query's ``:name`` markers.
-        period: Limit ``{table}`` to this stretch of time, so that other partitions stay closed.
     """
-    return table.spark.sql(query, dict(values or {}), table=table.read(period))
+    spark, layout, snapshot = table.spark, table.layout, table.snapshot()
+    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    statement = f"WITH {table.name.rpartition('.')[2]} AS (SELECT * FROM {{rows}}) (\n{body}\n)"
+
+    def run_on(rows: DataFrame) -> DataFrame:
+        return spark.sql(statement, dict(values or {}), rows=rows)
+
+    needed = stretches_needed(spark, table.schema, layout, run_on)
+    if layout.index_column is None:
+        keys = F.explode(F.lit(np.array(snapshot.segments, np.int64))).alias(SEGMENT_KEY)
+        directory = spark.range(1).select(keys)
+    else:
+        directory = table.index.counts(snapshot)
+    found = directory.withColumns(dict(zip(STRETCH, layout.segment_minutes()))).where(needed)
+    rows = snapshot.rows_in(key for (key,) in found.select(SEGMENT_KEY).distinct().collect())
+    # A minute is a stretch too, and on that column Parquet can skip row groups.
+    rows = rows.withColumns(dict.fromkeys(STRETCH, F.col(MINUTE_KEY))).where(needed)
+    return run_on(rows.drop(*STRETCH, *BOOKKEEPING))

@@ -3,34 +3,44 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import CatalogTable, TableError
-from tickshelf.tables.layout import COMMIT, PARTITION_KEY
+from tickshelf.tables.layout import COMMIT, SEGMENT_KEY
 
 STATE_PROPERTY = "tickshelf.state"
 
-# The new content of partition k is first written as partition k + STAGING_OFFSET.
+# The new content of segment k is first written as segment k + STAGING_OFFSET.
 STAGING_OFFSET = 10**14
 FIRST_STAGED_KEY = STAGING_OFFSET // 2
 
+# During the first load, rows without a time are parked under this key. Taking them to the
+# quarantine from there saves another pass over the whole source.
+PARKING_KEY = FIRST_STAGED_KEY
+
 
 @dataclass(frozen=True)
 class Changes:
-    """The keys of the partitions that one commit adds files to, replaces and drops."""
+    """The segments that one commit adds files to, replaces, drops, or only indexes anew."""
 
     appended: list[int] = field(default_factory=list)
     replaced: list[int] = field(default_factory=list)
     dropped: list[int] = field(default_factory=list)
+    reindexed: list[int] = field(default_factory=list)
 
     @property
     def keys(self) -> list[int]:
-        """All partitions that the commit touches."""
-        return sorted({*self.appended, *self.replaced, *self.dropped})
+        """All segments that the commit touches."""
+        return sorted({*self.appended, *self.replaced, *self.dropped, *self.reindexed})
+
+    @property
+    def removes_files(self) -> bool:
+        """Whether the commit takes away files that a reader may be using."""
+        return bool(self.replaced or self.dropped or self.reindexed)
 
 
 @dataclass(frozen=True)
@@ -42,9 +52,11 @@ class TableState:
         writing: The changes of a commit that has begun and is not published yet.
         writer: A random name for that attempt, by which it notices if another took its place.
         settling: The changes of a published commit whose follow-up is not finished yet.
-        unsorted: Partitions that were appended to in any order and await compaction.
+        unsorted: Segments that were appended to in any order and await compaction.
         labels: Names of one-off changes that were applied and must not be repeated.
         last_seq: A number that no stored arrival number exceeds, if one is known.
+        last_delivery: The number of the last numbered delivery that the table has taken.
+        last_removal: The last commit that removed files.
     """
 
     commit: int = 0
@@ -54,11 +66,14 @@ class TableState:
     unsorted: list[int] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
     last_seq: int | None = None
+    last_delivery: int | None = None
+    last_removal: int = 0
 
     @classmethod
     def load(cls, storage: CatalogTable) -> TableState:
-        """Read the state from the catalog."""
-        return cls.from_json(storage.properties()[STATE_PROPERTY])
+        """Read the state from the catalog. A table that is being created is in the first one."""
+        saved = storage.properties().get(STATE_PROPERTY)
+        return cls() if saved is None else cls.from_json(saved)
 
     @classmethod
     def from_json(cls, text: str) -> TableState:
@@ -74,11 +89,15 @@ class TableState:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as of its last published commit, with the bookkeeping columns."""
+    """A table as of its last published commit, with the bookkeeping columns.
+
+    Its DataFrames are bound to their files. They give exactly the rows of that commit, or they
+    fail because a later one has removed a file; they never give a mix.
+    """
 
+    storage: CatalogTable
     state: TableState
-    partitions: list[int]
-    rows: DataFrame
+    segments: list[int]
 
     @classmethod
     def take(cls, storage: CatalogTable, state: TableState) -> Snapshot:
@@ -87,15 +106,40 @@ class Snapshot:
         live = [key for key in listed if key < FIRST_STAGED_KEY]
         if state.settling.replaced and live != listed:
             raise TableError(
-                f"Partitions of {storage.name} are being exchanged. Try again, or run recover() "
+                f"Segments of {storage.name} are being exchanged. Try again, or run recover() "
                 "if the writer has stopped."
             )
-        key = F.col(PARTITION_KEY)
-        visible = (F.col(COMMIT) <= state.commit) & (key < FIRST_STAGED_KEY)
-        if dropped := state.settling.dropped:
-            visible &= ~key.isin(dropped)
-        return cls(state, sorted(set(live) - set(dropped)), storage.read().where(visible))
-
-    def rows_in(self, partitions: Collection[int]) -> DataFrame:
-        """The rows of some partitions; the others are not opened."""
-        return self.rows.where(F.col(PARTITION_KEY).isin(list(partitions)))
+        return cls(storage, state, sorted({*live} - {*state.settling.dropped}))
+
+    @property
+    def partitions(self) -> list[int]:
+        """The keys of the partitions, ascending."""
+        return sorted(self.partitions_of(self.segments))
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self.rows_in(self.segments)
+
+    def partitions_of(self, segments: Iterable[int]) -> set[int]:
+        """The partitions that hold some segments."""
+        return {self.storage.grouping.of(key) for key in segments}
+
+    def segments_of(self, partitions: Collection[int]) -> list[int]:
+        """The segments of some partitions, ascending."""
+        return [key for key in self.segments if self.storage.grouping.of(key) in partitions]
+
+    def rows_in(self, segments: Iterable[int]) -> DataFrame:
+        """The rows of those of the segments that exist; the others are not even listed."""
+        wanted = {*segments} & {*self.segments}
+        unwanted = {*self.segments, *self.state.settling.dropped} - wanted
+        whole = self.partitions_of(wanted) - self.partitions_of(unwanted)
+        rows = self.storage.read_partitions(wanted - {*self.segments_of(whole)}, whole)
+        self.check_files_remain()
+        is_published = F.col(COMMIT) <= self.state.commit
+        return rows.where(is_published & (F.col(SEGMENT_KEY) < FIRST_STAGED_KEY))
+
+    def check_files_remain(self) -> None:
+        """Raise unless all that was listed since the snapshot was taken still belongs to it."""
+        if TableState.load(self.storage).last_removal != self.state.last_removal:
+            raise TableError(f"{self.storage.name} was rewritten during the read. Try again.")

@@ -1,82 +1,115 @@
-"""The symbol index: which partitions of a table hold which values of one text column."""
+"""The symbol index: which segments of a table hold which values of one text column."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.tables.catalog import CatalogTable
-from tickshelf.tables.layout import COMMIT, PARTITION_KEY
-from tickshelf.tables.state import Changes, Snapshot
+from tickshelf.tables.layout import COMMIT, PARTITION_KEY, SEGMENT_KEY
+from tickshelf.tables.state import Snapshot
 
 
 class SymbolIndex:
-    """A side table of row counts by symbol, partitioned like the table itself.
+    """A side table of row counts by symbol and segment, with the table's own partitions.
 
-    An append adds counts for just its own rows, so its cost does not grow with the partition and
-    it takes nothing away from a reader. A partition that is rewritten is counted anew.
+    A commit counts only the rows that it wrote. An append adds those counts as a file, so it takes
+    nothing away from a reader. Any other commit merges them with the partition's other counts.
     """
 
     def __init__(self, spark: SparkSession, table_name: str, column: str) -> None:
         self.storage = CatalogTable(spark, f"{table_name}__index", "symbol index", PARTITION_KEY)
         self.column = column
 
-    def entries(self, snapshot: Snapshot) -> DataFrame:
-        """Each symbol's ``row_count`` in each partition of a snapshot.
+    def counts(self, snapshot: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
+        """Parts of the ``row_count`` of each symbol, null too, and the commit that counted them.
 
         No row is ever missing. Until the index has caught up with the last commit, or if that was
         interrupted, the partitions of that commit are counted from the table instead.
         """
-        counts = self.storage.read().where(F.col(COMMIT) <= snapshot.state.commit)
-        if pending := snapshot.state.settling.keys:
-            settled = counts.where(~F.col(PARTITION_KEY).isin(pending))
-            counts = settled.unionByName(self._count(snapshot.rows_in(pending)))
-        return counts.groupBy(self.column, PARTITION_KEY).agg(F.sum("row_count").alias("row_count"))
-
-    def partitions_holding(self, snapshot: Snapshot, symbols: Collection[str]) -> set[int]:
-        """The keys of all partitions of a snapshot in which any of the symbols may occur."""
-        found = self.storage.read().where(F.col(self.column).isin(list(symbols)))
-        listed = {key for (key,) in found.select(PARTITION_KEY).distinct().collect()}
-        return listed | {*snapshot.state.settling.keys}
+        wanted = {*(snapshot.partitions if partitions is None else partitions)}
+        pending = wanted & snapshot.partitions_of(snapshot.state.settling.keys)
+        # A partition that only an unpublished commit has opened is not in the index yet.
+        opening = snapshot.partitions_of(snapshot.state.writing.appended)
+        unborn = opening and opening - {*self.storage.partitions()}
+        stored = self.storage.read_partitions(wanted - pending - unborn)
+        snapshot.check_files_remain()
+        counts = stored.where(F.col(COMMIT) <= snapshot.state.commit)
+        if not pending:
+            return counts
+        unsettled = snapshot.rows_in(snapshot.segments_of(pending))
+        return counts.unionByName(self._count(unsettled, snapshot))
+
+    def entries(self, snapshot: Snapshot) -> DataFrame:
+        """Each symbol's ``row_count`` in each partition of a snapshot."""
+        return self._by_partition(self.counts(snapshot))
+
+    def segments_where(
+        self, snapshot: Snapshot, condition: Column, among: Collection[int]
+    ) -> list[int]:
+        """Those of some segments that have a row of ``counts`` which meets a condition."""
+        found = self.counts(snapshot, snapshot.partitions_of(among)).where(condition)
+        return sorted({key for (key,) in found.select(SEGMENT_KEY).distinct().collect()} & {*among})
 
     def errors(self, snapshot: Snapshot) -> DataFrame:
         """Per partition, the ``index_errors``: entries that differ from a count made afresh."""
-        counted = self._count(snapshot.rows).withColumnRenamed("row_count", "counted")
+        counted = self._by_partition(self._count(snapshot.rows, snapshot))
         return (
-            counted.join(self.entries(snapshot), [self.column, PARTITION_KEY], "full")
+            counted.withColumnRenamed("row_count", "counted")
+            .join(self.entries(snapshot), [self.column, PARTITION_KEY], "full")
             .where(~F.col("counted").eqNullSafe(F.col("row_count")))
             .groupBy(PARTITION_KEY)
             .agg(F.count("*").alias("index_errors"))
         )
 
-    def build(self, stored: DataFrame) -> None:
-        """Index all stored rows of a table."""
-        counts = self._count(stored)
+    def scattered_partitions(self) -> set[int]:
+        """The partitions of the index that lie in more than one file."""
+        files = self.storage.read().select(PARTITION_KEY, "_metadata.file_name").distinct()
+        return {key for key, count in files.groupBy(PARTITION_KEY).count().collect() if count > 1}
+
+    def build(self, snapshot: Snapshot) -> None:
+        """Index all rows of a table."""
+        counts = self._count(snapshot.rows, snapshot)
         self.storage.drop()
         self.storage.create(counts.schema)
         self._write(counts)
 
-    def follow(self, stored: DataFrame, changes: Changes, commit: int) -> None:
-        """Catch up with one commit, leaving the entries of all other partitions alone."""
-        self.storage.drop_partitions([*changes.replaced, *changes.dropped])
-        if changes.appended or changes.replaced:
-            key = F.col(PARTITION_KEY)
-            added = stored.where(key.isin(changes.appended) & (F.col(COMMIT) == commit))
-            self._write(self._count(added.union(stored.where(key.isin(changes.replaced)))))
-
-    def recount(self, stored: DataFrame, partitions: Collection[int]) -> None:
-        """Count some partitions anew, whatever an interrupted ``follow`` has left of them."""
-        self.storage.discard_partitions(partitions)
-        self._write(self._count(stored.where(F.col(PARTITION_KEY).isin(list(partitions)))))
-
-    def _count(self, stored: DataFrame) -> DataFrame:
-        return (
-            stored.where(F.col(self.column).isNotNull())
-            .groupBy(self.column, PARTITION_KEY)
-            .agg(F.count("*").alias("row_count"), F.max(COMMIT).alias(COMMIT))
+    def follow(self, snapshot: Snapshot) -> None:
+        """Catch up with the commit that is settling, leaving all other partitions alone."""
+        changes, segment = snapshot.state.settling, F.col(SEGMENT_KEY)
+        touched = snapshot.partitions_of(changes.keys)
+        self.storage.drop_partitions(touched - {*snapshot.partitions})
+        if touched.isdisjoint(snapshot.partitions):
+            return
+        is_written = (F.col(COMMIT) == snapshot.state.commit) | segment.isin(changes.replaced)
+        written = snapshot.rows_in([*changes.appended, *changes.replaced]).where(is_written)
+        counts = self._count(written, snapshot)
+        if changes.removes_files:
+            earlier = self.storage.read_partitions(touched & {*self.storage.partitions()})
+            counts = (
+                earlier.where(~segment.isin([*changes.replaced, *changes.dropped]))
+                .unionByName(counts)
+                .groupBy(self.column, PARTITION_KEY, SEGMENT_KEY)
+                .agg(F.sum("row_count").alias("row_count"), F.max(COMMIT).alias(COMMIT))
+            )
+        self._write(counts, overwrite=changes.removes_files)
+
+    def recount(self, snapshot: Snapshot) -> None:
+        """Count a settling commit's partitions anew, whatever a stopped ``follow`` left of them."""
+        touched = snapshot.partitions_of(snapshot.state.settling.keys)
+        self.storage.discard_partitions(touched)
+        self._write(self._count(snapshot.rows_in(snapshot.segments_of(touched)), snapshot))
+
+    def _count(self, stored: DataFrame, snapshot: Snapshot) -> DataFrame:
+        return stored.groupBy(self.column, PARTITION_KEY, SEGMENT_KEY).agg(
+            F.count("*").alias("row_count"), F.lit(snapshot.state.commit).cast("long").alias(COMMIT)
         )
 
-    def _write(self, counts: DataFrame) -> None:
-        self.storage.insert(counts.hint("rebalance", PARTITION_KEY))
+    def _by_partition(self, counts: DataFrame) -> DataFrame:
+        named = counts.where(F.col(self.column).isNotNull())
+        return named.groupBy(self.column, PARTITION_KEY).agg(F.sum("row_count").alias("row_count"))
+
+    def _write(self, counts: DataFrame, overwrite: bool = False) -> None:
+        self.storage.insert(counts.hint("rebalance", PARTITION_KEY), overwrite)

@@ -5,16 +5,29 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickshelf.functions.periods import Period, parse_period
 from tickshelf.functions.times import epoch_micros, moment_of
-from tickshelf.tables.catalog import CatalogTable, TableError
-from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, Layout, partition_start
+from tickshelf.tables.catalog import CatalogTable, Grouping, TableError
+from tickshelf.tables.layout import (
+    BOOKKEEPING,
+    COMMIT,
+    PARTITION_KEY,
+    SEGMENT_KEY,
+    Layout,
+    partition_start,
+)
 from tickshelf.tables.side_tables import RowSet
-from tickshelf.tables.state import STATE_PROPERTY, Snapshot, TableState
+from tickshelf.tables.state import (
+    PARKING_KEY,
+    STAGING_OFFSET,
+    STATE_PROPERTY,
+    Snapshot,
+    TableState,
+)
 from tickshelf.tables.symbol_index import SymbolIndex
 
 LAYOUT_PROPERTY = "tickshelf.layout"
@@ -25,10 +38,20 @@ MISSING_TIME = "missing_time"
 MISSING_KEY = "missing_key"
 NOT_NEWER = "not_newer_than_table"
 
+# In the quarantine of a table without arrival numbers, the delivery that brought a row.
+DELIVERY = "delivery_no"
 
-def table_storage(spark: SparkSession, name: str) -> CatalogTable:
+
+def table_storage(spark: SparkSession, name: str, layout: Layout = Layout()) -> CatalogTable:
     """The catalog table that holds the rows of the time-series table ``name``."""
-    return CatalogTable(spark, name, "time series", PARTITION_KEY)
+
+    def partition_of(key: int) -> int:
+        if key == PARKING_KEY:
+            return key
+        return layout.partition_of(key - STAGING_OFFSET if key > PARKING_KEY else key)
+
+    grouping = Grouping(PARTITION_KEY, partition_of)
+    return CatalogTable(spark, name, "time series", SEGMENT_KEY, grouping)
 
 
 def quarantine_name(name: str) -> str:
@@ -46,8 +69,8 @@ class TimeSeriesTable:
     """A named Parquet table, partitioned by time and sorted by time and arrival.
 
     The handle holds no rows and never goes stale: each read asks the catalog for the last
-    published commit. Appends can run beside any number of readers. A DataFrame from before a
-    partition was rewritten or dropped must not be used afterwards; read again instead.
+    published commit. Appends can run beside any number of readers. A DataFrame from before one
+    of its segments was rewritten or dropped fails when it is used; read again instead.
     """
 
     def __init__(self, storage: CatalogTable, layout: Layout) -> None:
@@ -63,8 +86,8 @@ class TimeSeriesTable:
         """Open a table by name, with the layout that was recorded at its creation."""
         if not table_exists(spark, name):
             raise TableError(f"There is no time-series table {name}")
-        storage = table_storage(spark, name)
-        return cls(storage, Layout.from_json(storage.properties()[LAYOUT_PROPERTY]))
+        layout = Layout.from_json(table_storage(spark, name).properties()[LAYOUT_PROPERTY])
+        return cls(table_storage(spark, name, layout), layout)
 
     @property
     def index(self) -> SymbolIndex:
@@ -77,10 +100,13 @@ class TimeSeriesTable:
     def quarantine(self) -> RowSet:
         """The rows that writes set aside, each with its ``quarantine_reason``."""
         schema = StructType([*self.schema, StructField(REASON, StringType())])
-        return RowSet(self.spark, quarantine_name(self.name), schema, self.layout.sequence_column)
+        name, layout = quarantine_name(self.name), self.layout
+        if layout.sequence_column is None:
+            return RowSet(self.spark, name, schema.add(DELIVERY, LongType()), DELIVERY)
+        return RowSet(self.spark, name, schema, layout.sequence_column, layout.time_column)
 
     def snapshot(self) -> Snapshot:
-        """The partitions and stored rows as of the last published commit."""
+        """The segments and stored rows as of the last published commit."""
         return Snapshot.take(self.storage, TableState.load(self.storage))
 
     def read(
@@ -93,8 +119,8 @@ class TimeSeriesTable:
         """The table's rows, in no particular order.
 
         Args:
-            period: Keep this stretch of time, and open only the partitions that overlap it.
-            symbols: Keep these values of the indexed column, and open only the partitions that
+            period: Keep this stretch of time, and open only the segments that overlap it.
+            symbols: Keep these values of the indexed column, and open only the segments that
                 the index names for them.
             with_origin: Add each row's ``partition_start`` and the ``commit_no`` that added it.
         """
@@ -103,12 +129,14 @@ class TimeSeriesTable:
         if isinstance(symbols, str):
             symbols = [symbols]
         snapshot = self.snapshot()
-        rows = snapshot.rows
-        if symbols is not None:
-            keys = self.index.partitions_holding(snapshot, symbols)
-            rows = snapshot.rows_in(keys).where(F.col(self.index.column).isin(list(symbols)))
+        keys, is_wanted = snapshot.segments, F.lit(True)
         if period is not None:
-            rows = rows.where(self.layout.within(period))
+            keys, is_wanted = self.layout.overlapping(keys, period), self.layout.within(period)
+        if symbols is not None:
+            has_symbol = F.col(self.index.column).isin(list(symbols))
+            keys = self.index.segments_where(snapshot, has_symbol, keys)
+            is_wanted &= has_symbol
+        rows = snapshot.rows_in(keys).where(is_wanted)
         if with_origin:
             hidden = [name for name in BOOKKEEPING if name != COMMIT]
             return rows.select("*", partition_start()).drop(*hidden)
@@ -123,29 +151,13 @@ class TimeSeriesTable:
         backwards = [F.desc(name) for name in self.layout.order]
         if count is None:
             return self.read().orderBy(*backwards)
-        return self.newest_partitions(count).orderBy(*backwards).limit(count)
-
-    def newest_partitions(self, count: int, where: Column | str = "true") -> DataFrame:
-        """All rows of the fewest newest partitions in which ``count`` rows meet a condition.
-
-        Partitions are opened from the newest back, so older ones are never read.
-        """
-        if count < 0:
-            raise ValueError(f"Cannot read {count} rows")
-        snapshot = self.snapshot()
-        needed, missing = [], count
-        for key in reversed(snapshot.partitions):
-            if missing <= 0:
-                break
-            needed.append(key)
-            missing -= snapshot.rows_in([key]).where(where).count()
-        return snapshot.rows_in(needed).drop(*BOOKKEEPING)
+        return self._newest_segments(count).orderBy(*backwards).limit(count)
 
     def last_time(self) -> datetime | None:
         """The greatest designated time, from the newest partition; ``None`` for an empty table."""
         snapshot = self.snapshot()
         greatest = epoch_micros(F.max(self.layout.time_column))
-        for key in reversed(snapshot.partitions):
+        for key in reversed(snapshot.segments):
             micros = snapshot.rows_in([key]).agg(greatest).first()[0]
             if micros is not None:
                 return moment_of(micros)
@@ -153,7 +165,7 @@ class TimeSeriesTable:
 
     def partition_sizes(self) -> DataFrame:
         """One row per partition: ``partition_start``, ``row_count`` and ``file_count``."""
-        files = self.snapshot().rows.groupBy(PARTITION_KEY, "_metadata.file_name").count()
+        files = self.snapshot().rows.groupBy(PARTITION_KEY, "_metadata.file_path").count()
         return (
             files.groupBy(PARTITION_KEY)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
@@ -175,6 +187,11 @@ class TimeSeriesTable:
                 f"and add {sorted({*found} - {*expected})}"
             )
 
+    def check_numbered(self) -> None:
+        """Raise ``ValueError`` unless the table's rows can be told apart by arrival numbers."""
+        if self.layout.sequence_column is None:
+            raise ValueError(f"{self.name} has no arrival numbers; add rows with insert()")
+
     def check_assignable(self, columns: Collection[str]) -> None:
         """Raise ``ValueError`` unless stored rows may be given new values in these columns."""
         if not columns:
@@ -183,3 +200,17 @@ class TimeSeriesTable:
             raise ValueError(f"{sorted(fixed)} cannot be assigned: rows keep their place in time")
         if unknown := {*columns} - {*self.schema.names}:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+
+    def _newest_segments(self, count: int) -> DataFrame:
+        """The fewest newest segments that hold ``count`` rows. Older partitions are not read."""
+        if count < 0:
+            raise ValueError(f"Cannot read {count} rows")
+        snapshot = self.snapshot()
+        partitions, needed, missing = snapshot.partitions, [], count
+        while partitions and missing > 0:
+            newest = snapshot.rows_in(snapshot.segments_of([partitions.pop()]))
+            for key, size in sorted(newest.groupBy(SEGMENT_KEY).count().collect(), reverse=True):
+                if missing > 0:
+                    needed.append(key)
+                    missing -= size
+        return snapshot.rows_in(needed).drop(*BOOKKEEPING)

@@ -1,6 +1,6 @@
 """Changing stored rows: by condition and by upsert.
 
-Each change first finds the partitions it affects, and then replaces just those in one commit.
+Each change first finds the segments it affects, and then replaces just those in one commit.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tickshelf.plans.lookups import broadcast_if_small
 from tickshelf.plans.sharing import alongside, cached
 from tickshelf.tables.batches import Extent
 from tickshelf.tables.commits import commit, recover
-from tickshelf.tables.layout import PARTITION_KEY
+from tickshelf.tables.layout import SEGMENT_KEY
 from tickshelf.tables.state import Changes
 from tickshelf.tables.table import MISSING_KEY, MISSING_TIME, REASON, TimeSeriesTable
 
@@ -41,7 +41,7 @@ def update(
     Args:
         where: The condition, as a column or as SQL text.
         assignments: The new value of each column, as a column or as SQL text.
-        period: Limit the update to this stretch of time, so that other partitions are not read.
+        period: Limit the update to this stretch of time, so that other segments are not read.
         label: A name for this update. It is recorded with the commit, and an update under a
             recorded name is skipped, so rerunning a job cannot halve a price twice.
     """
@@ -51,10 +51,12 @@ def update(
         log.info("Skipping the update %r, which %s already has", label, table.name)
         return 0
 
-    matches = _expression(where)
+    searched, matches = snapshot.segments, _expression(where)
     if period is not None:
-        matches &= table.layout.within(parse_period(period) if isinstance(period, str) else period)
-    counts = dict(snapshot.rows.where(matches).groupBy(PARTITION_KEY).count().collect())
+        period = parse_period(period) if isinstance(period, str) else period
+        searched = table.layout.overlapping(searched, period)
+        matches &= table.layout.within(period)
+    counts = dict(snapshot.rows_in(searched).where(matches).groupBy(SEGMENT_KEY).count().collect())
 
     def assigned(name: str) -> Column:
         value = _expression(assignments[name]).cast(table.schema[name].dataType)
@@ -75,6 +77,7 @@ def upsert(table: TimeSeriesTable, rows: DataFrame, keys: Sequence[str]) -> int:
         keys: The key columns. If the time is among them, only the batch's own stretch of the
             table is searched. Otherwise a key's row may move to another partition.
     """
+    table.check_numbered()
     table.check_columns(rows)
     lacks_time = F.col(table.layout.time_column).isNull()
     lacks_key = reduce(or_, (F.col(key).isNull() for key in keys))
@@ -86,25 +89,23 @@ def upsert(table: TimeSeriesTable, rows: DataFrame, keys: Sequence[str]) -> int:
 
 def _upsert_keyed(table: TimeSeriesTable, rows: DataFrame, keys: list[str]) -> int:
     snapshot, layout = recover(table), table.layout
-    searched = snapshot.rows
-    if layout.time_column in keys and snapshot.partitions:
-        extent = Extent.measure(rows, layout)
-        if not extent.partitions:
-            return 0
-        searched = searched.where(extent.covers())
+    if layout.time_column in keys and snapshot.segments:
+        searched = Extent.measure(rows, layout).stored_rows(snapshot)
+    else:
+        searched = snapshot.rows
 
     place, old_place, old_key = F.struct(*layout.order), F.col("_old_place"), F.col("_old_key")
-    rivals = searched.select(*keys, place, PARTITION_KEY).toDF(*keys, "_old_place", "_old_key")
+    rivals = searched.select(*keys, place, SEGMENT_KEY).toDF(*keys, "_old_place", "_old_key")
     newer_rows = (
         layout.with_keys(last_per_key(rows, keys, layout.order))
         .join(rivals, keys, "left")
         .where(old_place.isNull() | (place > old_place))
     )
     with cached(newer_rows) as winners:
-        moves = winners.groupBy(PARTITION_KEY, old_key).count().collect()
+        moves = winners.groupBy(SEGMENT_KEY, old_key).count().collect()
         losing = {old for _, old, _ in moves if old is not None}
         touched = losing | {new for new, _, _ in moves}
-        replaced = touched & {*snapshot.partitions}
+        replaced = touched & {*snapshot.segments}
         kept = snapshot.rows_in(replaced)
         if losing:
             superseded = winners.where(old_key.isNotNull()).select(*keys)
