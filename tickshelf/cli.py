@@ -6,7 +6,7 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 from tickshelf.jobs import Job, all_jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickshelf").setLevel(logging.INFO)
@@ -29,15 +29,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(output, mode="errorifexists")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, whose flags are that job's keyword options."""
     parser = argparse.ArgumentParser(prog="tickshelf", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )

@@ -13,6 +13,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,11 +24,17 @@ def all_jobs() -> dict[str, Job]:
     """Every job of this package, by name."""
     jobs = {}
     for found in pkgutil.walk_packages(__path__, f"{__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
 
 
