@@ -106,7 +106,8 @@ def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
 def test_a_tie_links_and_repeated_or_nameless_rows_do_no_harm(spark):
     words = [f"w{number}" for number in range(100_000)]
     whole, tie, less = (" ".join(part) for part in (words, words[:80_000], words[20_001:]))
-    rows = [(1, whole), (1, whole), (2, tie), (2, tie), (3, less), (None, whole), (4, None), (5, "")]
+    rows = [(1, whole), (1, whole), (2, tie), (2, tie), (3, less), (None, whole)]
+    rows += [(4, None), (5, "")]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(shingle_words=1)).collect()
     assert_extras_are_intact(kept)
     assert sorted((row.doc_id for row in kept), key=str) == [1, 1, 3, 4, 5, None]

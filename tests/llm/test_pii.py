@@ -35,11 +35,12 @@ def plain_spans(text):
     ]
 
 
-PIECES = [*"a@.-+ (1é😀７\u200b", "b.c", "1.2", "256", "007", "4111 1111", "11111111", "[at]", " dot "]
+PIECES = [*"a@.-+ (1é😀７\u200b", "b.c", "1.2", "256", "007", "4111 1111", "11111111"]
+PIECES += ["[at]", " at ", " dot ", "one", "plus"]
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*PIECES, "one", "plus"]), max_size=16).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_plain_spans_are_those_of_the_simple_patterns(text):
     spans = _spans(text)
     assert [span[:3] for span in spans if not span[3]] == plain_spans(text)
@@ -54,6 +55,9 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "jo dot doe at example dot org"),
         ("email", "jо＠ехаmple．cоm"),
         ("email", "ﬁ\u200bona@exam\u00adple.oﬀ"),
+        ("email", "jo.doe at mail.example.com"),
+        ("email", "jo AT example.com"),
+        ("email", "jo77 at example.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111-1111 one one one one"),
@@ -72,6 +76,7 @@ def test_a_disguised_span_covers_its_source_characters(kind, disguise):
     "text",
     [
         "Look at example.com, or meet at one of the two dot matrix printers.",
+        "SEE US AT EXAMPLE.COM in 2023 at example.com, e.g. at 10.30 or in v2 at 3.50",
         "Version 1.2.3 costs 1,250.00 plus 20 percent; someone atoned.",
         "999.1.1.1 and 4111 1111 1111 1112 and +1 555",
     ],

@@ -21,7 +21,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         *((1, first), (2, first), (2, first), (3, second), (4, edited(chance, second, 2))),
         *((5, prose(chance, 50) + item), (6, third), (7, ["1234"]), (None, prose(chance, 9))),
     ]
-    rows = [(number, " ".join(words), "xx", None if number == 6 else "a") for number, words in texts]
+    rows = [(n, " ".join(words), "xx", None if n == 6 else "a") for n, words in texts]
     rows += [(8, None, None, None), (9, "", "xx", "a")]
     schema = "doc_id BIGINT, text STRING, lang STRING, source STRING"
     docs = with_clashing_columns(frame(spark, rows, schema))

@@ -12,11 +12,11 @@ import pytest
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import words_in
 from tests.llm.test_pii import plain_spans
-from tickshelf.jobs import equivalent_sql
+from tickshelf.jobs import equivalent_sql, jobs_of
 from tickshelf.llm import jobs
 from tickshelf.llm.warc_format import digest
 
-REPORTS = [job for name, job in vars(jobs).items() if name.endswith("_report")]
+REPORTS = list(jobs_of(jobs).values())
 
 
 def run_all(spark, folder):

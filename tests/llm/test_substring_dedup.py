@@ -31,7 +31,8 @@ def kept_words(texts, window):
 def patchwork(seed, window):
     """Texts that quote edited parts of each other, so that many match only a later holder."""
     chance = random.Random(seed)
-    texts = [prose(chance, 1500), ["la"] * 300, ["la", "di"] * 200, prose(chance, 600, vocabulary=2)]
+    texts = [prose(chance, 1500), ["la"] * 300, ["la", "di"] * 200]
+    texts.append(prose(chance, 600, vocabulary=2))
     for _ in range(120):
         words = []
         for _ in range(chance.randint(1, 3)):

@@ -29,7 +29,8 @@ def archive(spark, folder, pages, **options):
 @pytest.mark.parametrize("stream", [False, True])
 def test_pages_come_back_and_equal_ones_are_stored_once(spark, tmp_path, any_slicing, stream):
     folder = archive(spark, tmp_path / "my archives", PAGES, records_per_file=2)
-    rows = sorted(read_archives(spark, folder, stream=stream).collect(), key=lambda x: str(x.page_id))
+    rows = read_archives(spark, folder, stream=stream).collect()
+    rows.sort(key=lambda row: str(row.page_id))
     assert [(x.page_id, x.record_type, x.refers_to, x.url, x.payload) for x in rows] == [
         (1, "revisit", 2, "http://a.example/1", None),
         (2, "response", None, "http://a.example/a%20b%0D%0AX:%20y", TRICKY.encode()),

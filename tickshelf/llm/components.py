@@ -26,10 +26,10 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             )
             .distinct()
         )
-        ends = edges.unionByName(edges.select(F.col("target").alias("doc_id")), True)
-        nodes = store(
-            ends.groupBy("doc_id").agg(F.min("target").alias("parent"), F.count("*").alias("n_rows"))
-        )
+        targets = edges.select(F.col("target").alias("doc_id"))
+        ends = edges.unionByName(targets, allowMissingColumns=True)
+        parent, degree = F.min("target").alias("parent"), F.count("*").alias("n_rows")
+        nodes = store(ends.groupBy("doc_id").agg(parent, degree))
         if nodes.where(F.col("parent").isNotNull() & (F.col("n_rows") > 1)).isEmpty():
             return nodes.select("doc_id", F.coalesce("parent", "doc_id").alias("component_id"))
         links = _moved_up(edges, nodes)

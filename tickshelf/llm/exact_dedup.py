@@ -91,7 +91,8 @@ def split_off_unique(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     )
 
     number, bitmap = spare_name(rows, "page"), spare_name(rows, "bitmap")
-    tested = rows.join(F.broadcast(marked_twice.toDF(number, bitmap)), page == F.col(number), "left")
+    bloom_filter = F.broadcast(marked_twice.toDF(number, bitmap))
+    tested = rows.join(bloom_filter, page == F.col(number), "left")
     is_suspect = reduce(and_, (_is_set(F.col(bitmap), cell) for cell in cells))
     unique, suspects = tested.where(~is_suspect), tested.where(is_suspect)
     return unique.drop(number, bitmap), suspects.drop(number, bitmap)

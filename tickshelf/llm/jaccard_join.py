@@ -21,6 +21,7 @@ Four things keep this affordable on a large corpus. None of them can lose a link
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ from tickshelf.llm.shingle_sets import Pigeonholes, ShingleSets
 from tickshelf.llm.words import as_lists, by_chunks, chunks, signed, small_batches
 from tickshelf.plans.sharing import checkpoint
 
+_TILE = ("left_block", "right_block")
 # The average size of one side of a tile.
 _BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 500_000
@@ -98,7 +100,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
         clusters = index.hubs.select(
             "doc_id", F.col("hub").alias("cluster"), F.lit(False).alias("connected")
         )
-        pairs = index.tiles(clusters, store).groupBy("left_block", "right_block").applyInArrow(
+        tiles = index.tiles(clusters, store).groupBy(*_TILE)
+        pairs = tiles.applyInArrow(
             _all_links(similarity.pigeonholes), "doc_id long, other_id long, similarity double"
         )
         return SimilarPairs(checkpoint(members.drop("n_rows")), checkpoint(pairs))
@@ -120,7 +123,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
             F.coalesce("component_id", "hub").alias("cluster"),
             F.col("component_id").isNotNull().alias("connected"),
         )
-        further = index.tiles(clusters, store).groupBy("left_block", "right_block").applyInArrow(
+        tiles = index.tiles(clusters, store).groupBy(*_TILE)
+        further = tiles.applyInArrow(
             _spanning_links(similarity.pigeonholes), "doc_id long, other_id long"
         )
         links = further.unionByName(known.withColumnRenamed("component_id", "other_id"))
@@ -167,7 +171,11 @@ def _classes(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame
 
 
 def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes that share enough subsets to have a partner, and the ``oddity`` of each."""
+    """The classes that share enough subsets to have a partner, and the ``oddity`` of each.
+
+    The oddity is least for a class that has many copies and no subset to itself, as the original
+    of a group of near copies does. It only steers the choice of hubs.
+    """
     pigeonholes = similarity.pigeonholes
 
     def list_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +238,8 @@ class _Index:
     @classmethod
     def build(
         cls, docs: DataFrame, members: DataFrame, similarity: Similarity, store: Store
-    ) -> "_Index":
+    ) -> Self:
+        """Index the classes that may have a partner, and let each choose its lookups."""
         texts = identified_texts(docs)
         sets = store(_sets(texts, store(_suspects(texts, members, similarity)), similarity))
         subsets = store(_entries(sets, similarity.pigeonholes, whole=True))
@@ -400,7 +409,7 @@ def _all_links(pigeonholes: Pigeonholes) -> Callable[[pa.Table], pa.Table]:
     def verify(tile: pa.Table) -> pa.Table:
         ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
         sets = ShingleSets.of_lists(tile["shingles"].combine_chunks())
-        on_left, on_right = (block == tile[side].to_numpy() for side in ("left_block", "right_block"))
+        on_left, on_right = (block == tile[side].to_numpy() for side in _TILE)
         left, right = sets.select(on_left), sets.select(on_right)
         overlaps = left.overlaps(right)
         linked = pigeonholes.links(overlaps, left.sizes, right.sizes)

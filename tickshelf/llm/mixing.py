@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickshelf.llm.frames import attach, identified_texts
+from tickshelf.llm.frames import identified_texts
 from tickshelf.llm.text import words_of
 from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.settings import SHUFFLE_PARTITIONS
@@ -70,9 +70,8 @@ class Mix:
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         totals = self.sources.select("source", "source_size", "target")
         rows = lookup_join(self.sizes, totals, ["source"]).join(taken, "doc_id", "left")
-        return rows.select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        rows = rows.fillna({"taken": 0})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def passages(self, docs: DataFrame) -> DataFrame:
         """The pieces with their ``text``, which is their words joined by one space."""
@@ -188,10 +187,10 @@ def _pack(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """The part of each document that lies in each ``block`` of its source."""
     order = F.xxhash64("doc_id", F.lit(recipe.seed))
     range_bits = (4 * SHUFFLE_PARTITIONS.get(sizes.sparkSession)).bit_length()
-    in_range = F.shiftright(order, 64 - range_bits)
-    laid = _with_total_before(sizes, ["source"], in_range, [order, "doc_id"], F.col("size"), "start")
+    in_range, size = F.shiftright(order, 64 - range_bits), F.col("size")
+    laid = _with_total_before(sizes, ["source"], in_range, [order, "doc_id"], size, "start")
 
-    start, end, length = F.col("start"), F.col("start") + F.col("size"), recipe.block_words
+    start, end, length = F.col("start"), F.col("start") + size, recipe.block_words
     block_start = F.col("block") * length
     first = F.greatest(start, block_start)
     blocks = F.sequence(_divide(start, length), _divide(end - 1, length))

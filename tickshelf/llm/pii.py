@@ -24,7 +24,7 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 )
 
-# The patterns start at a rare character and never back up over a long run, so they take linear time.
+# Each pattern starts at a rare character and never starts over within a run, so it is linear.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _MAILBOX_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -139,6 +139,14 @@ def _spelled_number(match: re.Match) -> str:
     return "".join(name if name.isdigit() else str(_DIGIT_NAMES.index(name)) for name in names)
 
 
+def _at_before_domain(match: re.Match) -> str:
+    """Read "at" as a sign if it is set off in capitals, or follows what looks like a mailbox."""
+    before = match.string[max(0, match.start() - 64) : match.start()]
+    mailbox = before[len(before.rstrip(_MAILBOX_CHARS)) :]
+    is_set_off = match[0].isupper() and mailbox.islower()
+    return "@" if is_set_off or re.search(r"[A-Za-z]{2}(?:[._]\w|[0-9])", mailbox) else match[0]
+
+
 def _transducer(pattern: str, output: str | Callable[[re.Match], str]) -> _Transducer:
     compiled = re.compile(pattern, re.ASCII | re.IGNORECASE)
     return _Transducer(compiled, output if callable(output) else lambda _: output)
@@ -147,6 +155,7 @@ def _transducer(pattern: str, output: str | Callable[[re.Match], str]) -> _Trans
 _DIGIT_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
 _DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_)"
 _LABEL = "[a-z0-9-]{1,63}+"
+_PLAIN_DOMAIN = rf"(?:{_LABEL}\.){{1,4}}[a-z]{{2,24}}\b(?![\w.%+-]{{0,64}}@)"
 _TRANSDUCERS = (
     # Accented Latin letters are common and stand for themselves.
     _Transducer(re.compile("[^\x00-\x7f\xc0-ɏ]"), _plain_character),
@@ -155,6 +164,7 @@ _TRANSDUCERS = (
     _transducer(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_| @ ", "@"),
     # A bare "at" is an ordinary word, unless a disguised domain follows it.
     _transducer(rf" at (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}[a-z])", "@"),
+    _transducer(f" at (?={_PLAIN_DOMAIN})", _at_before_domain),
     _transducer(_DOT, "."),
 )
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickshelf.llm.frames import (
@@ -116,7 +116,8 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(winnow, "doc_id long, anchor long, position long, first long, last long")
+    columns = "doc_id long, anchor long, position long, first long, last long"
+    return texts.mapInArrow(winnow, columns)
 
 
 def _seeds(anchors: DataFrame, store: Store) -> DataFrame:
@@ -187,9 +188,9 @@ def _excerpts(texts: DataFrame, chains: DataFrame, window: int, store: Store) ->
             _fetch, "doc_id long, source_id long, page long, start long, skip long, text string"
         )
     )
-    is_page = F.col("skip").isNull()
-    page_texts = fetched.where(is_page).select("source_id", "page", F.col("text").alias("page_text"))
-    return spread_join(fetched.where(~is_page), page_texts, ["source_id", "page"], counts=pages)
+    key, is_page = ["source_id", "page"], F.col("skip").isNull()
+    page_texts = fetched.where(is_page).select(*key, F.col("text").alias("page_text"))
+    return spread_join(fetched.where(~is_page), page_texts, key, counts=pages)
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,7 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the winning ``rule`` and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
     case, and the path from there to ``?`` or ``#``. A URL that is null or has no ``://`` has an

@@ -36,7 +36,9 @@ _RECORDS = pa.schema(
     }
 )
 _BATCH_BYTES = 4 << 20
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 
 
