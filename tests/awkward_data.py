@@ -161,4 +161,5 @@ def _datasets(random: Random) -> dict[str, list[tuple]]:
         "venue_tickers": [(1, "E", "EURO"), (1, "007", "USD"), (2, "E", "OTHER"), (2, "7", "EURO")],
         "pricing_rules": [rule(rule_id) for rule_id in range(24)],
         "saved_scans": [scan(scan_id) for scan_id in range(120)],
+        "offer_venues": [(offer_id, venue()) for offer_id in range(20, 600)],
     }

@@ -22,6 +22,7 @@ from tickshelf.sources.datasets import read_dataset
 
 FIRST_DAY = date(2023, 1, 1)
 DAYS = 20
+DAY_OF_SEGMENT = ["venue_id", "tier", "trade_date"]
 OFFER_SCHEMA = (
     "tier STRING, ts TIMESTAMP_NTZ, markup_bps DOUBLE, rival_bps DOUBLE, accepted BOOLEAN"
 )
@@ -51,13 +52,22 @@ def business(spark):
     return frame(spark, days, schema)
 
 
-def models_from(spark, offers, business):
-    return response_models(training_examples(frame(spark, offers, OFFER_SCHEMA)), business)
+def models_from(spark, offers, business, elsewhere=()):
+    placed = [*((1, *offer) for offer in offers), *((2, *offer) for offer in elsewhere)]
+    examples = training_examples(frame(spark, placed, f"venue_id LONG, {OFFER_SCHEMA}"))
+    return response_models(examples, business)
+
+
+def test_a_market_is_judged_by_its_own_offers_or_else_by_its_tiers(spark, offers, business):
+    dear = [(tier, ts, markup + 20, rival + 20, won) for tier, ts, markup, rival, won in offers]
+    for own, rival_mean in ((offers, 30), ([], 50)):
+        last_day = max(models_from(spark, own, business, dear).where("venue_id = 1").collect())
+        assert last_day.learned.rival_mean == pytest.approx(rival_mean, abs=0.6)
 
 
 def test_the_search_covers_whatever_markups_were_offered(spark, offers, business):
     dear = [(tier, ts, markup + 2000, rival + 2000, won) for tier, ts, markup, rival, won in offers]
-    days = business.join(models_from(spark, dear, business), ["tier", "trade_date"])
+    days = business.join(models_from(spark, dear, business), DAY_OF_SEGMENT)
     assert 2000 < max(reset_markups(days, max_step_bps=2.0).collect()).target_bps < 2030
 
 
@@ -79,7 +89,7 @@ def test_every_offer_with_an_outcome_is_used_or_reported(spark):
 
 def test_markups_walk_from_the_rules_to_the_true_optimum(spark, offers, business):
     models = models_from(spark, offers, business)
-    days = reset_markups(business.join(models, ["tier", "trade_date"]), max_step_bps=2.0)
+    days = reset_markups(business.join(models, DAY_OF_SEGMENT), max_step_bps=2.0)
     markups = [row.markup_bps for row in days.orderBy("trade_date").collect()]
 
     rivals = np.random.default_rng(5).normal(30, 5, 100_000)

@@ -2,7 +2,8 @@
 
 For every day and every segment, which is a venue and a client tier:
 
-1. Learn the tier's chance of dealing with us at any markup, from the offers of earlier days.
+1. Learn its chance of dealing with us at any markup, from the offers of earlier days. Where it has
+   few of its own, those to the same tier at all venues fill in.
 2. Among the whole markups in the range that was offered so far, find the one that earns most over
    the segment's hedging cost, and move the previous day's markup a limited step towards it. The
    cycle starts from the pricing rules in force.
@@ -34,6 +35,8 @@ from tickshelf.tables.side_tables import save_report
 _SEGMENT = ["venue_id", "tier"]
 # A response model needs this many accepted offers, and as many declined ones.
 _MIN_OUTCOMES = 10
+# In a segment's model, all offers to its tier together count as this many of its own at most.
+_TIER_WEIGHT = 200
 
 
 def pricing_optimization_cycle(
@@ -62,9 +65,10 @@ def pricing_optimization_cycle(
         for name in ("trades", "quotes", "price_offers", "accounts", "pricing_rules")
     )
     business = checkpoint(daily_business(trades, quotes, accounts, rules))
+    offers = offers.join(read_dataset(spark, data_dir, "offer_venues"), "offer_id", "left")
     examples = training_examples(with_tier(offers, accounts), implausible_bps)
     models = checkpoint(response_models(examples, business))
-    days = lookup_join(business, models, ["tier", "trade_date"])
+    days = lookup_join(business, models, [*_SEGMENT, "trade_date"])
     outcome = checkpoint(evaluate_markups(reset_markups(days, max_step_bps)))
 
     markups = outcome.select("trade_date", *_SEGMENT, "markup_bps").dropna(subset="markup_bps")
@@ -144,7 +148,7 @@ def training_examples(offers: DataFrame, implausible_bps: float = BPS) -> DataFr
 
 
 def response_models(examples: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each tier and day of ``calendar``: the ``learned`` model and the ``held_out`` one.
+    """For each segment and day of ``calendar``: the ``learned`` model and the ``held_out`` one.
 
     The first knows only the offers before that day, and the second only the others.
     """
@@ -161,25 +165,33 @@ def response_models(examples: DataFrame, calendar: DataFrame) -> DataFrame:
         "least_markup": F.floor("markup_bps"),
         "greatest_markup": F.ceil("markup_bps"),
     }
-    totals_by = dict.fromkeys(terms, F.sum) | {"least_markup": F.min, "greatest_markup": F.max}
-    sums = (
+    extremes = {"least_markup": F.min, "greatest_markup": F.max}
+    totals = {name: extremes.get(name, F.sum)(name) for name in terms}
+    daily = checkpoint(
         examples.where(F.col("unused_because").isNull())
         .withColumns(terms)
-        .unionByName(calendar.select("tier", "trade_date"), allowMissingColumns=True)
-        .groupBy("tier", "trade_date")
-        .agg(*(total(name).alias(name) for name, total in totals_by.items()))
+        .unionByName(calendar.select(*_SEGMENT, "trade_date"), allowMissingColumns=True)
+        .groupBy(*_SEGMENT, "trade_date")
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
-    tier = Window.partitionBy("tier")
-    spans = {
-        "learned": tier.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1),
-        "held_out": tier.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0),
-    }
-    totals = {
-        model: F.struct(*(total(name).over(span).alias(name) for name, total in totals_by.items()))
-        for model, span in spans.items()
-    }
-    return sums.withColumns(totals).select(
-        "tier", "trade_date", *(_fit(F.col(model)).alias(model) for model in spans)
+
+    def pooled_sums(day: Column, last_day: int) -> Column:
+        days = Window.orderBy(day).rangeBetween(Window.unboundedPreceding, last_day)
+        own, tier = days.partitionBy(*_SEGMENT), days.partitionBy("tier")
+        tier_offers = totals["won"].over(tier) + totals["lost"].over(tier)
+        share = _TIER_WEIGHT / F.greatest(tier_offers, F.lit(_TIER_WEIGHT))
+        sums = {
+            name: F.zeroifnull(total.over(own)) + share * total.over(tier)
+            for name, total in totals.items()
+        }
+        sums |= {name: totals[name].over(tier) for name in extremes}
+        return F.struct(*(value.alias(name) for name, value in sums.items()))
+
+    spans = {"learned": pooled_sums(F.col("_day"), -1), "held_out": pooled_sums(F.desc("_day"), 0)}
+    return (
+        daily.withColumn("_day", F.unix_date("trade_date"))
+        .withColumns(spans)
+        .select(*_SEGMENT, "trade_date", *(_fit(F.col(model)).alias(model) for model in spans))
     )
 
 
