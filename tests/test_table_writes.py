@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -29,6 +30,7 @@ from tests.support import (
     segments_changed,
     settings,
 )
+from tickshelf.plans.settings import MAX_FILE_ROWS
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.synthetic import random_trades
 from tickshelf.tables import (
@@ -50,6 +52,7 @@ from tickshelf.tables import (
     update,
     upsert,
 )
+from tickshelf.tables.catalog import CatalogTable
 
 TIMELESS = (99, "EURO", 1.0, 1.0, None)
 
@@ -292,6 +295,22 @@ def test_an_update_sees_old_values_and_happens_once_per_label(table):
     assert_index_is_exact(table)
 
 
+def test_an_update_rewrites_each_file_by_itself_without_a_shuffle(spark, workspace):
+    with settings(spark, {MAX_FILE_ROWS.key: 25}):
+        table = create_table(workspace.name("trades"), random_trades(spark, 1_000))
+    write, plans = CatalogTable.insert, []
+
+    def insert_and_note_plan(storage, rows):
+        plans.append((rows.rdd.getNumPartitions(), rows._jdf.queryExecution().simpleString()))
+        write(storage, rows)
+
+    with patch.object(CatalogTable, "insert", insert_and_note_plan):
+        assert update(table, "seq % 2 = 0", {"price": "-1"}) == 500
+    assert [(tasks, "Exchange" in plan) for tasks, plan in plans] == [(40, False)]
+    assert table.read().where("price = -1").count() == 500
+    assert is_in_time_order(table)
+
+
 def test_time_arrival_number_and_unknown_columns_cannot_be_assigned(table):
     for name in ("ts", "seq", "TS", "part_key", "colour"):
         with pytest.raises(ValueError, match=name):

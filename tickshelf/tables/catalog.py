@@ -80,10 +80,15 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def read_partitions(self, keys: Collection[int], groups: Collection[int] = ()) -> DataFrame:
+    def read_partitions(
+        self, keys: Collection[int], groups: Collection[int] = (), *, files_apart: bool = False
+    ) -> DataFrame:
         """The rows of some partitions and whole groups, bound to the files that they have now.
 
         The result never picks up a later file, and it fails if one of its own has gone.
+
+        Args:
+            files_apart: Let no task read from two files, however small they are.
         """
         folders = ["/".join(self._assignments(key)) for key in sorted(keys)]
         folders += [f"{self.grouping.column}={group:d}" for group in sorted(groups)]
@@ -91,8 +96,11 @@ class CatalogTable:
             return self.spark.table(self.name).where("false")
         root, schema = self._root_and_schema
         literal_root = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", root)
-        reader = self.spark.read.schema(schema).options(basePath=root, ignoreMissingFiles=False)
-        return reader.parquet(*(f"{literal_root}/{folder}" for folder in folders))
+        session = self._unpacking_session if files_apart else self.spark
+        reader = session.read.schema(schema).options(basePath=root, ignoreMissingFiles=False)
+        rows = reader.parquet(*(f"{literal_root}/{folder}" for folder in folders))
+        # The scan keeps its session's setting, while the union brings it back into the caller's.
+        return self.read_partitions([]).unionByName(rows) if files_apart else rows
 
     def files(self) -> DataFrame:
         """The ``path`` and ``length`` of each Parquet file in the table's folder."""
@@ -144,6 +152,12 @@ class CatalogTable:
     def _root_and_schema(self) -> tuple[str, StructType]:
         return self.location(), self.spark.table(self.name).schema
 
+    @cached_property
+    def _unpacking_session(self) -> SparkSession:
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.files.openCostInBytes", 1 << 40)
+        return session
+
     def _assignments(self, key: int) -> list[str]:
         outer = [f"{self.grouping.column}={self.grouping.of(key):d}"] if self.grouping else []
         return [*outer, f"{self.partition_column}={key:d}"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import reduce
 
@@ -37,10 +38,8 @@ def in_storage_order(rows: DataFrame, layout: Layout, presorted: bool = False) -
     Tasks take even ranges of time and arrival, not whole segments, so a crowded month, hour or
     instant is written by many of them. The input partition splits even identical rows.
     """
-    if not presorted:
-        spread = rows.withColumn("_source", F.spark_partition_id())
-        rows = spread.repartitionByRange(*layout.order, "_source").drop("_source")
-    return rows.sortWithinPartitions(PARTITION_KEY, SEGMENT_KEY, *layout.order)
+    ranges = rows if presorted else _in_ranges(rows, layout)
+    return ranges.sortWithinPartitions(PARTITION_KEY, SEGMENT_KEY, *layout.order)
 
 
 def recover(table: TimeSeriesTable) -> Snapshot:
@@ -112,6 +111,36 @@ def commit(
     return _settle(table, published)
 
 
+def change_values(
+    table: TimeSeriesTable,
+    snapshot: Snapshot,
+    segments: Collection[int],
+    change: Callable[[DataFrame], DataFrame],
+    *,
+    shuffles: bool = False,
+    label: str | None = None,
+) -> None:
+    """Commit ``change(rows)`` in place of some segments' rows, which keep their place in time.
+
+    A segment that is in order stays so if each of its files is rewritten by itself, so only the
+    others are shuffled.
+
+    Args:
+        shuffles: The change itself moves rows between tasks, so all have to be arranged anew.
+    """
+    disordered = {*segments} if shuffles else {*segments} & {*snapshot.state.unsorted}
+    rows = change(snapshot.rows_in({*segments} - disordered, files_apart=True))
+    if disordered:
+        rows = rows.unionByName(_in_ranges(change(snapshot.rows_in(disordered)), table.layout))
+    changes = Changes(replaced=sorted(segments))
+    commit(table, snapshot.state, changes, kept=rows, presorted=True, label=label)
+
+
+def _in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
+    spread = rows.withColumn("_source", F.spark_partition_id())
+    return spread.repartitionByRange(*layout.order, "_source").drop("_source")
+
+
 def _advance(table: TimeSeriesTable, expected: TableState, following: TableState) -> None:
     if TableState.load(table.storage) != expected:
         raise TableError(f"Another writer has changed {table.name}")

@@ -17,10 +17,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tickshelf.plans.lookups import fits_broadcast, lookup_join
 from tickshelf.plans.sharing import cached
-from tickshelf.tables.commits import commit, recover
+from tickshelf.tables.commits import change_values, recover
 from tickshelf.tables.layout import SEGMENT_KEY
 from tickshelf.tables.side_tables import Ledger, RowSet
-from tickshelf.tables.state import Changes
 from tickshelf.tables.table import TimeSeriesTable
 
 _MATCHED = "matched_a_row"
@@ -71,11 +70,12 @@ def apply_corrections(
             outcomes = lookup_join(corrections, targets, [target_column], broadcast=small)
             log.add(outcomes.fillna({_MATCHED: False}), tuple(id_range))
 
+        def patched(rows: DataFrame) -> DataFrame:
+            return rows.join(patches, seq, "left").withColumns(corrected).select(*rows.columns)
+
         if keep_from is not None:
             counts = {key: n for key, n in counts.items() if key >= table.layout.key_of(keep_from)}
-        rows = snapshot.rows_in(counts)
-        patched = rows.join(patches, seq, "left").withColumns(corrected).select(*rows.columns)
-        commit(table, snapshot.state, Changes(replaced=sorted(counts)), kept=patched)
+        change_values(table, snapshot, counts, patched, shuffles=not small)
     return sum(counts.values())
 
 

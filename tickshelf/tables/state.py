@@ -129,12 +129,13 @@ class Snapshot:
         """The segments of some partitions, ascending."""
         return [key for key in self.segments if self.storage.grouping.of(key) in partitions]
 
-    def rows_in(self, segments: Iterable[int]) -> DataFrame:
+    def rows_in(self, segments: Iterable[int], *, files_apart: bool = False) -> DataFrame:
         """The rows of those of the segments that exist; the others are not even listed."""
         wanted = {*segments} & {*self.segments}
         unwanted = {*self.segments, *self.state.settling.dropped} - wanted
         whole = self.partitions_of(wanted) - self.partitions_of(unwanted)
-        rows = self.storage.read_partitions(wanted - {*self.segments_of(whole)}, whole)
+        single = wanted - {*self.segments_of(whole)}
+        rows = self.storage.read_partitions(single, whole, files_apart=files_apart)
         self.check_files_remain()
         is_published = F.col(COMMIT) <= self.state.commit
         return rows.where(is_published & (F.col(SEGMENT_KEY) < FIRST_STAGED_KEY))

@@ -18,7 +18,7 @@ from tickshelf.operators.latest import last_per_key
 from tickshelf.plans.lookups import broadcast_if_small
 from tickshelf.plans.sharing import alongside, cached
 from tickshelf.tables.batches import Extent
-from tickshelf.tables.commits import commit, recover
+from tickshelf.tables.commits import change_values, commit, recover
 from tickshelf.tables.layout import SEGMENT_KEY
 from tickshelf.tables.state import Changes
 from tickshelf.tables.table import MISSING_KEY, MISSING_TIME, REASON, TimeSeriesTable
@@ -62,8 +62,8 @@ def update(
         value = _expression(assignments[name]).cast(table.schema[name].dataType)
         return F.when(matches, value).otherwise(F.col(name))
 
-    updated = snapshot.rows_in(counts).withColumns({name: assigned(name) for name in assignments})
-    commit(table, snapshot.state, Changes(replaced=sorted(counts)), kept=updated, label=label)
+    values = {name: assigned(name) for name in assignments}
+    change_values(table, snapshot, counts, lambda rows: rows.withColumns(values), label=label)
     return sum(counts.values())
 
 
