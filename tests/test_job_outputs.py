@@ -1,12 +1,14 @@
 """What jobs do besides returning rows: side tables, exports, pruned reads and early refusals."""
 
 import logging
+from unittest.mock import patch
 
 import pytest
 
 from tests.comparison import run_sql
 from tests.support import DECEMBER, FEBRUARY, JANUARY, column, is_in_time_order, partitions_read
 from tickshelf.jobs import all_jobs
+from tickshelf.jobs.storage import reports
 from tickshelf.tables import TimeSeriesTable, unmatched_corrections
 from tickshelf.tables.side_tables import Ledger
 
@@ -25,9 +27,10 @@ def ids(awkward_dir):
 
 
 def test_the_report_and_the_nightly_upkeep_share_one_table(spark, workspace, run, ids):
-    hits = run("trades_store_filter_report")
+    with patch.object(reports, "checkpoint", wraps=reports.checkpoint) as computed:
+        hits = run("trades_store_filter_report")
     exported = spark.table(workspace.name("trades_report"))
-    assert partitions_read(hits) == {DECEMBER, JANUARY, FEBRUARY}
+    assert partitions_read(*computed.call_args.args) == {DECEMBER, JANUARY, FEBRUARY}
     assert column(exported, "line") == column(hits.orderBy("ts", "seq"), "line") != []
 
     run("nightly_table_upkeep")

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.plans.workspace import Workspace
@@ -12,21 +12,20 @@ from tickshelf.tables.catalog import CatalogTable
 
 
 def deliveries(
-    workspace: Workspace, data_dir: str, skipped: Collection[int] = ()
+    spark: SparkSession, data_dir: str, skipped: Collection[int] = ()
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each ``batch_no`` of the feed that is not ``skipped`` with its rows, in ascending order.
 
     The feed is read once, into a table with a partition for each delivery. That table is dropped
     after the last one, so use each delivery before asking for the next.
     """
-    feed = read_dataset(workspace.spark, data_dir, "trade_feed")
-    staged = CatalogTable(workspace.spark, workspace.name("staged_feed"), "staged feed", "batch_no")
-    staged.drop()
-    staged.create(feed.schema)
-    staged.insert(feed.where(~F.col("batch_no").isin(list(skipped))).hint("rebalance", "batch_no"))
-    for number in staged.partitions():
-        yield number, staged.read_partitions([number])
-    staged.drop()
+    feed = read_dataset(spark, data_dir, "trade_feed").where(~F.col("batch_no").isin(list(skipped)))
+    with Workspace.temporary(spark) as workspace:
+        staged = CatalogTable(spark, workspace.name("deliveries"), "staged feed", "batch_no")
+        staged.create(feed.schema)
+        staged.insert(feed.hint("rebalance", "batch_no"))
+        for number in staged.partitions():
+            yield number, staged.read_partitions([number])
 
 
 def open_inbox(workspace: Workspace, purpose: str) -> Inbox:

@@ -68,7 +68,7 @@ def compact_appended_partitions(
     workspace = Workspace.open(spark, database)
     table = store_trades(workspace, data_dir)
     loaded = checkpoint(table.partition_sizes()).toDF("partition_start", "loaded_rows", "_files")
-    for _, delivery in deliveries(workspace, data_dir):
+    for _, delivery in deliveries(spark, data_dir):
         append(table, delivery.drop("batch_no"))
     appended = checkpoint(table.partition_sizes()).toDF("partition_start", "_rows", "files_before")
     compact(table)

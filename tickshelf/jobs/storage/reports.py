@@ -19,7 +19,7 @@ from tickshelf.jobs.market_data import (
     is_notable,
     store_trades,
 )
-from tickshelf.plans.sharing import cached, checkpoint
+from tickshelf.plans.sharing import checkpoint
 from tickshelf.plans.workspace import Workspace
 from tickshelf.sources.datasets import read_dataset
 from tickshelf.sources.text_export import export_lines
@@ -53,20 +53,19 @@ def trades_store_filter_report(
 ) -> DataFrame:
     """Store the trades by month, and report one symbol's large, high-priced ones in a time range.
 
-    An existing table is kept. The query opens only the partitions that are in the range and that
-    the index names for the symbol. Each hit is returned with its ``line`` of text, and the lines
+    An existing table is kept. The query opens only the days that are in the range and that the
+    index names for the symbol. Each hit is returned with its ``line`` of text, and the lines
     are exported as ``<table>_report``.
     """
     period = between(start, end)
     workspace = Workspace.open(spark, database)
     trades = store_trades(workspace, data_dir, MONTHLY_INDEXED, table)
-    hits = (
+    hits = checkpoint(
         trades.read(period, symbols=[symbol])
         .where(is_notable(price_above, amount_above))
         .select(*TRADE_COLUMNS, trade_line(iso_text("ts")).alias("line"))
     )
-    with cached(hits) as report:
-        export_lines(workspace.name(f"{table}_report"), report, trades.layout.order, F.col("line"))
+    export_lines(workspace.name(f"{table}_report"), hits, trades.layout.order, F.col("line"))
     return hits
 
 

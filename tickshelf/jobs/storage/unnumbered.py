@@ -39,7 +39,7 @@ def unnumbered_trade_table(
     workspace = Workspace.open(spark, database)
     history = plain(read_dataset(spark, data_dir, "trades"))
     table = create_table(workspace.name("plain_trades"), history, PLAIN, if_absent=True)
-    for batch_no, rows in deliveries(workspace, data_dir):
+    for batch_no, rows in deliveries(spark, data_dir):
         insert(table, plain(rows), delivery=batch_no)
 
     stored = table.read(with_origin=True)

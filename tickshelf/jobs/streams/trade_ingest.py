@@ -108,7 +108,7 @@ def stream_query_during_ingest(
 
     feed = inbox.stream().drop("batch_no")
     with ingesting(feed, partial(append, table), workspace.folder("trade_live_progress")) as query:
-        for batch_no, rows in deliveries(workspace, data_dir, skipped=answers.entries()):
+        for batch_no, rows in deliveries(spark, data_dir, skipped=answers.entries()):
             inbox.deliver(rows, batch_no)
             wait_until_committed(query)
             answers.put(batch_no, _status(readers_table).withColumn("batch_no", F.lit(batch_no)))

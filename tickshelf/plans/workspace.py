@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,16 @@ class Workspace:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         return cls(spark, database)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Workspace]:
+        """A new database that is dropped, with all that was put into it, at the end of a block."""
+        workspace = cls.open(spark)
+        try:
+            yield workspace
+        finally:
+            spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": workspace.database})
+
     def name(self, table: str) -> str:
         """The full name of a table in this database."""
         return f"{self.database}.{table}"
