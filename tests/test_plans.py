@@ -80,6 +80,13 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_nested_values_are_measured_as_they_lie_in_memory(spark):
+    spans = F.array_repeat(F.struct(F.lit(1).alias("start"), F.lit(2).alias("end")), 1_000)
+    for limit, fits in ((320_000, False), (330_000, True)):
+        with settings(spark, {MAX_BROADCAST_BYTES.key: limit}):
+            assert fits_broadcast(spark.range(10).withColumn("spans", spans)) == fits
+
+
 def test_checkpoints_and_new_workspaces_lie_in_the_shared_folder(spark):
     first, second = Workspace.open(spark), Workspace.open(spark)
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tickshelf.plans.settings import MAX_BROADCAST_BYTES
 from tickshelf.plans.slices import SLICE, Slices
@@ -14,13 +14,8 @@ _BYTES_PER_FIELD = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, long texts included, and tell whether every executor can hold them."""
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    """Measure the rows, texts and arrays included, and tell if every executor can hold them."""
+    row_bytes = _BYTES_PER_ROW + _content_bytes(F.struct("*"), rows.schema)
     total_bytes = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     return total_bytes <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
 
@@ -70,6 +65,25 @@ def lookup_join(
     return _join(sliced, copies, [*on, SLICE], how, condition).drop(SLICE)
 
 
+def _content_bytes(value: Column, data_type: DataType) -> Column:
+    """What a value takes up in Spark's row format, beyond the field that holds or points to it."""
+    size = F.lit(0)
+    if isinstance(data_type, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        contents = (_content_bytes(value[field.name], field.dataType) for field in data_type)
+        size = sum(contents, F.lit(_BYTES_PER_FIELD * (1 + len(data_type))))
+    elif isinstance(data_type, ArrayType):
+        slots = (F.array_size(value) + 2).cast("long") * _BYTES_PER_FIELD
+        size = F.aggregate(
+            value, slots, lambda total, item: total + _content_bytes(item, data_type.elementType)
+        )
+    elif isinstance(data_type, MapType):
+        size = _content_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        size += _content_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    return F.zeroifnull(size).cast("long")
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
