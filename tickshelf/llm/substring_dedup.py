@@ -180,14 +180,9 @@ def _excerpts(texts: DataFrame, chains: DataFrame, window: int, store: Store) ->
         allowMissingColumns=True,
     )
     request = F.struct("source_id", "page", "start", "end", "skip")
-    wanted = store(requests.groupBy("doc_id").agg(F.collect_list(request).alias("requests")))
-    fetched = store(
-        attach(texts, wanted, "wanted", "inner")
-        .select("doc_id", "text", "wanted.requests")
-        .mapInArrow(
-            _fetch, "doc_id long, source_id long, page long, start long, skip long, text string"
-        )
-    )
+    wanted = requests.groupBy("doc_id").agg(F.collect_list(request).alias("requests"))
+    columns = "doc_id long, source_id long, page long, start long, skip long, text string"
+    fetched = store(texts.join(wanted, "doc_id").mapInArrow(_fetch, columns))
     key, is_page = ["source_id", "page"], F.col("skip").isNull()
     page_texts = fetched.where(is_page).select(*key, F.col("text").alias("page_text"))
     return spread_join(fetched.where(~is_page), page_texts, key, counts=pages)
