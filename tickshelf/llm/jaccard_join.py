@@ -18,6 +18,7 @@ Four things keep this affordable on a large corpus. None of them can lose a link
   costs one comparison per member; only members that stay outside are tiled against it.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -41,12 +42,14 @@ from tickshelf.llm.frames import (
 )
 from tickshelf.llm.shingle_sets import Pigeonholes, ShingleSets
 from tickshelf.llm.words import as_lists, by_chunks, chunks, signed, small_batches
+from tickshelf.plans.settings import SHUFFLE_PARTITIONS
 from tickshelf.plans.sharing import checkpoint
 
 _TILE = ("left_block", "right_block")
-# The average size of one side of a tile.
-_BLOCK_DOCUMENTS = 512
+# The most that one side of a tile holds on average, and the fewest documents worth a side.
+_BLOCK_DOCUMENTS = 1024
 _BLOCK_SHINGLES = 500_000
+_FEWEST_BLOCK_DOCUMENTS = 64
 
 
 @dataclass(frozen=True)
@@ -290,11 +293,7 @@ class _Index:
         sizes = self.sets.select("doc_id", F.array_size("shingles").alias("size"))
         cluster = F.struct(F.col("cluster").alias("id"), "connected").alias("cluster")
         clusters = store(clusters.join(sizes, "doc_id").select("doc_id", "size", cluster))
-        blocks = F.greatest(F.count("*") / _BLOCK_DOCUMENTS, F.sum("size") / _BLOCK_SHINGLES)
-        extents = clusters.groupBy("cluster").agg(
-            F.count("*").alias("n_rows"), F.ceil(blocks).alias("blocks")
-        )
-        placed = spread_join(clusters, store(extents), ["cluster"]).select(
+        placed = spread_join(clusters, store(_extents(clusters)), ["cluster"]).select(
             "doc_id", F.col("cluster.id").alias("cluster"), "cluster.connected", "blocks"
         )
         postings = store(self.postings.join(placed, "doc_id"))
@@ -405,6 +404,19 @@ def _allocate(shared: DataFrame) -> DataFrame:
     )
 
 
+def _extents(clusters: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each cluster, and the number of ``blocks`` that it is cut into.
+
+    Large blocks mean fewer copies of each set, but two large clusters should still form a tile for
+    every task.
+    """
+    n_rows = F.count("*")
+    tiles_per_side = math.sqrt(SHUFFLE_PARTITIONS.get(clusters.sparkSession))
+    to_spread = F.least(n_rows / _FEWEST_BLOCK_DOCUMENTS, F.lit(tiles_per_side))
+    blocks = F.greatest(n_rows / _BLOCK_DOCUMENTS, F.sum("size") / _BLOCK_SHINGLES, to_spread)
+    return clusters.groupBy("cluster").agg(n_rows.alias("n_rows"), F.ceil(blocks).alias("blocks"))
+
+
 def _all_links(pigeonholes: Pigeonholes) -> Callable[[pa.Table], pa.Table]:
     def verify(tile: pa.Table) -> pa.Table:
         ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
