@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import (
+    ODD_TEXTS,
     assert_extras_are_intact,
     edited,
     prose,
@@ -13,6 +16,8 @@ from tests.llm.corpus import (
 from tests.support import frame
 from tickshelf.sources.datasets import read_dataset
 
+SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
+
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     chance = random.Random(8)
@@ -23,8 +28,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     ]
     rows = [(n, " ".join(words), "xx", None if n == 6 else "a") for n, words in texts]
     rows += [(8, None, None, None), (9, "", "xx", "a")]
-    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING"
-    docs = with_clashing_columns(frame(spark, rows, schema))
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
     items = frame(spark, [(1, " ".join(item))], "item_id BIGINT, text STRING")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -45,6 +49,19 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert dict(mixed.groupBy("doc_id").sum("n_words").collect()) == {2: 900, 3: 900, 6: 28_800}
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [("language_id", 6), ("exact_dedup", 7), ("jaccard_join", 10), ("decontamination", 10)],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, corpus_dir, name, kept):
+    rows = [(n, text, "xx" if n % 2 else None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(7, "twice", "xx", "a"), (7, "twice", "xx", "a"), (None, "twice", None, "a")]
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, str(corpus_dir)).collect()
+    assert len(found) == kept
+    assert {*found} <= {*docs.collect()}
+
+
 def test_the_mix_consists_of_passages_of_the_documents(spark, corpus_dir):
     docs = read_dataset(spark, str(corpus_dir), "documents").collect()
     words = {row.doc_id: words_in(row.text) for row in docs}

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,6 +53,21 @@ def test_empty_datasets_give_empty_reports(spark, results, empty_corpus_dir):
         assert (table.num_rows, table.schema.types) == (0, results[job].schema.types)
 
 
+def test_odd_ids_and_columns_named_like_results_lose_no_row(spark, results, corpus_dir, tmp_path):
+    result_names = {name for table in results.values() for name in table.column_names}
+    for file in corpus_dir.iterdir():
+        table = pq.read_table(file)[:40]
+        rows, key = table.to_pylist(), table.column_names[0]
+        rows += [*rows[:10], *(row | {key: odd_id} for row in rows[10:15] for odd_id in (None, 20))]
+        table = pa.Table.from_pylist(rows, table.schema)
+        for name in sorted(result_names - {*table.column_names}):
+            table = table.append_column(name, [["extra"] * len(rows)])
+        pq.write_table(table, tmp_path / file.name)
+
+    for job, table in run_all(spark, tmp_path).items():
+        assert (table.num_rows, table.schema.types) == (60, results[job].schema.types)
+
+
 def test_archives_hold_every_page(beside_input):
     pairs = beside_input(jobs.archive_report, "pages", "page_id")
     last_with = {page["html"] or "": page["page_id"] for _, page in pairs}

@@ -81,7 +81,9 @@ def find_leaks(
 ) -> DataFrame:
     """Find each pair of a document and a test item that it contains.
 
-    Documents and items without an id are passed over, and null texts match nothing.
+    Documents and items without an id are passed over, and null or empty texts match nothing. Texts
+    of any length are searched whole, and repeated rows count once. Other columns are ignored. If
+    either table is empty, so is the result.
 
     Args:
         items: ``item_id`` and ``text``. Different texts under one id are each searched for.
@@ -108,7 +110,8 @@ def mark_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of the best copy.
 
-    Of equally good copies the least ``item_id`` is named. A clean document has neither.
+    Of equally good copies the least ``item_id`` is named. A clean document has neither. Other
+    columns pass through, unless they have the name of a result column.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "item_id", "similarity"))
     leaks = find_leaks(docs, items, sensitivity).groupBy("doc_id")

@@ -8,7 +8,8 @@ a false positive costs a little work and never a row.
 The filter grows with the number of rows up to the session's broadcast limit. Beyond that its
 false positives rise, until at worst every row is grouped.
 
-Texts are equal if they are identical once A to Z are in lower case. Null equals empty.
+Texts are equal if they are identical once A to Z are in lower case. Null equals empty, and a text
+of any length is hashed whole. Other columns never matter, and an empty table gives an empty result.
 """
 
 from functools import reduce
@@ -60,7 +61,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep exactly one row of each text, the one with the greatest id, with all its columns.
 
     A null id ranks below all others, and of repeated rows one stays. Each task reduces its copies
-    of a text to one before the shuffle, so a text that fills the table is no burden.
+    of a text to one before the shuffle, so a text that fills the table is no burden. Texts are
+    hashed again by each pass rather than copied, so ``docs`` should be stored rows.
     """
     text_hash = spare_name(docs, "text_hash")
     hashed = docs.withColumn(text_hash, _text_hash())

@@ -16,6 +16,9 @@ Four things keep this affordable on a large corpus. None of them can lose a link
 * For components, each candidate is first checked against the most typical document of its longest
   list, and documents that this connects are not compared again. A huge group of near copies thus
   costs one comparison per member; only members that stay outside are tiled against it.
+
+Texts of any length are read whole. Repeated rows are one document and all get its answer. Other
+columns never matter, and an empty table gives an empty result.
 """
 
 import math
@@ -132,7 +135,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         )
         links = further.unionByName(known.withColumnRenamed("component_id", "other_id"))
         components = connected_components(links, store).withColumnRenamed("doc_id", "class_id")
-        classes = members.where(F.col("doc_id") == F.col("class_id")).distinct()
+        classes = _representatives(members).distinct()
         joined = spread_join(members, components, ["class_id"], "left", counts=classes)
         component_id = F.coalesce("component_id", "class_id").alias("component_id")
         return checkpoint(joined.select("doc_id", "n_shingles", component_id))
@@ -173,6 +176,10 @@ def _classes(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     )
 
 
+def _representatives(members: DataFrame) -> DataFrame:
+    return members.where((F.col("doc_id") == F.col("class_id")) & (F.col("n_shingles") > 0))
+
+
 def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The classes that share enough subsets to have a partner, and the ``oddity`` of each.
 
@@ -197,7 +204,6 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("band", "segments")).alias("alone"))
     )
-    classes = members.where((F.col("doc_id") == F.col("class_id")) & (F.col("n_shingles") > 0))
     above, below = pigeonholes.threshold.as_integer_ratio()
     size = F.col("n_shingles")
     ruled_out = F.filter(
@@ -206,7 +212,8 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     lonely = F.zeroifnull(F.array_max("alone").segments)
     tie_breaker = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 40)
     return (
-        classes.join(alone, "doc_id", "left")
+        _representatives(members)
+        .join(alone, "doc_id", "left")
         .where(F.zeroifnull(F.array_size(ruled_out)) < _band_count(size, pigeonholes))
         .groupBy("doc_id")
         .agg(F.min((lonely + 1 / F.col("n_rows")) / size + tie_breaker).alias("oddity"))

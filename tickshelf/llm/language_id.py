@@ -1,7 +1,7 @@
 """Telling a text's language with multinomial naive Bayes over hashed character n-grams.
 
 Features are the n-grams of a text's letters in lower case, with one space for everything between
-them. Training counts them over all labelled texts; only the summed counts reach the driver, and
+them. Training counts them over all labelled texts; only the summed counts are collected, and
 their number is bounded by the size of the model, which is checked first.
 """
 
@@ -124,7 +124,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's posterior probability, with the evidence divided by the number of
     n-grams that cover each character, since they are far from independent. A tie goes to the
     language that sorts first. A text that is null or has no letter gets ``und`` and the score 0,
-    as does every text if the model knows no language.
+    as does every text if the model knows no language. Every row, repeated or without an id, is
+    judged alone and by its whole text. Other columns pass through, unless they have the name of a
+    result column, and an empty table stays empty.
     """
     features, log_priors = model.features, model.log_priors
     names = pa.array([*model.languages, UNDETERMINED])

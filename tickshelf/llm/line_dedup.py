@@ -17,7 +17,8 @@ def drop_common_lines(docs: DataFrame, *, min_documents: int = 3, min_chars: int
 
     A null or empty text is one empty line. A text that loses every line becomes empty, and one
     that loses none stays as it is, null included. A row without an id is left alone and does not
-    count.
+    count, and repeated rows count once. Texts of any length are read whole. Other columns pass
+    through, unless they have the name of a result column, and an empty table stays empty.
 
     Args:
         min_documents: A line is common if at least this many documents have it.

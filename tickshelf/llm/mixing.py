@@ -23,7 +23,7 @@ from tickshelf.plans.lookups import lookup_join
 from tickshelf.plans.settings import SHUFFLE_PARTITIONS
 from tickshelf.plans.sharing import checkpoint
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_TURNS = 48
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A source gives its target rounded to a whole word. A null ``source`` is a source like any
     other. A null or blank text has the size 0. Repeated rows count once, and a row without an id
-    does not count and is never taken.
+    does not count and is never taken. A long text runs on over as many blocks as it needs. Other
+    columns are ignored, and an empty table gives an empty mix.
 
     Args:
         weights: ``source`` and ``weight``. A source without a positive weight is left out.
@@ -154,7 +155,7 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS))
     return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 

@@ -49,7 +49,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     whether it was ``disguised``. Plain spans of one kind are the leftmost matches that do not
     overlap. IP addresses have parts up to 255, cards 16 to 19 digits that pass the Luhn check, and
     phone numbers a plus and 8 to 15 digits; a match that fails is dropped whole. A disguised span
-    may overlap plain ones. A null text has no spans. Each row is judged alone, without a shuffle.
+    may overlap plain ones. A null or empty text has no spans.
+
+    Every row, repeated or without an id, is searched alone, whole and without a shuffle. Other
+    columns pass through, but for one named ``pii``, and an empty table stays empty.
     """
 
     def scan_chunk(texts: pa.Array) -> pa.Array:

@@ -72,6 +72,10 @@ def repeated_spans(docs: DataFrame, *, window: int = 50) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     """Cut the ``repeated_spans`` out of the texts, each with the blanks that follow it.
 
+    Texts of any length are read whole. Repeated rows share an id, so none is earlier than another
+    and all are cut alike. Other columns pass through, unless they have the name of a result column,
+    and an empty table stays empty.
+
     Returns:
         The documents with their new ``text``, ``n_words`` (before) and ``n_removed``. A null
         text stays null and has no words.

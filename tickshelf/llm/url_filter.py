@@ -71,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> D
     case, and the path from there to ``?`` or ``#``. A URL that is null or has no ``://`` has an
     empty host and path and matches no rule. Without a match, ``rule`` is null and the verdict is
     ``default``. Each distinct URL is judged once, so repeated rows get the same answer. Other
-    columns pass through, but for those that have the name of a result column.
+    columns pass through, but for those that have the name of a result column. URLs of any length
+    are read whole, and an empty table stays empty.
 
     Args:
         rules: Rows of ``RULE_SCHEMA``; see ``Rule``. One without a pattern never matches.

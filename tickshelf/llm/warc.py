@@ -57,7 +57,8 @@ def write_archives(
     with the greatest id is a response and the others are revisits of it, which carry the HTTP
     headers and the digest but no payload. A repeated row is written again as it is, and a row
     without an id is always a response. Blanks and control characters in a URL are percent-encoded,
-    and a null URL becomes ``about:blank``. Other columns are ignored.
+    and a null URL becomes ``about:blank``. A page of any size is one record. Other columns are
+    ignored, and an empty table gives a folder without records.
 
     Spark's own file committer writes the files, so a retried task leaves no half or double
     archive on any store. They are named ``part-*.txt`` and hold ordinary ``.warc.gz`` content.
