@@ -5,8 +5,9 @@ datasets. All but the last return some of their input rows with every column unc
 result is written as Parquet and read back, so no stage is ever computed twice.
 
 Null and letterless texts go in the first stage, and repeated rows in the second. Rows without an
-id cannot be compared, so they pass the third and fourth, and the mix leaves them out. Empty input
-gives empty output.
+id cannot be compared, so they pass the third and fourth, and the mix leaves them out. A null
+``lang`` only keeps a row out of the training, and a null ``source`` is a source of its own. Every
+stage reads whole texts, accepts further columns of any name, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
