@@ -129,6 +129,20 @@ def test_a_merge_that_is_stopped(spark, table, stop, visible):
     assert_holds_exactly(table, HISTORY + BATCH)
 
 
+@pytest.mark.parametrize("stop", [("set_property", 2), ("insert", 1, "trades__index")])
+def test_the_index_answers_for_an_append_that_it_has_not_caught_up_with(spark, table, stop):
+    earlier = table.snapshot()
+    with stopped_after(*stop):
+        append(table, frame(spark, BATCH))
+    assert sorted(column(table.read(symbols=["GBP"]))) == [18, 19]
+    assert_index_is_exact(table)
+
+    recover(table)
+    assert_index_is_exact(table)
+    with pytest.raises(TableError, match="during the read"):
+        table.index.entries(earlier)
+
+
 def test_files_that_the_catalog_never_heard_of_do_not_resurface(spark, table):
     with stopped_before_partitions_are_registered():
         merge(table, frame(spark, BATCH))

@@ -56,6 +56,9 @@ def recover(table: TimeSeriesTable) -> Snapshot:
         state = _undo(table, state)
     elif state.settling.keys:
         log.warning("Finishing commit %d of %s", state.commit, table.name)
+        # The index is counted anew, which takes files away even after a plain append.
+        state = replace(state, last_removal=state.commit)
+        state.save(table.storage)
         state = _settle(table, state, resumed=True)
     return Snapshot.take(table.storage, state)
 

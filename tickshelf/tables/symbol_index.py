@@ -27,20 +27,28 @@ class SymbolIndex:
         """Parts of the ``row_count`` of each symbol, null too, and the commit that counted them.
 
         No row is ever missing. Until the index has caught up with the last commit, or if that was
-        interrupted, the partitions of that commit are counted from the table instead.
+        interrupted, the table is counted instead: just the new rows after an append, and otherwise
+        the partitions that the commit touched.
         """
+        state = snapshot.state
         wanted = {*(snapshot.partitions if partitions is None else partitions)}
-        pending = wanted & snapshot.partitions_of(snapshot.state.settling.keys)
-        # A partition that only an unpublished commit has opened is not in the index yet.
-        opening = snapshot.partitions_of(snapshot.state.writing.appended)
+        pending = wanted & snapshot.partitions_of(state.settling.keys)
+        in_flux = pending if state.last_removal == state.commit else set()
+        # A partition that an unfinished append has opened may not be in the index yet.
+        opening = snapshot.partitions_of([*state.writing.appended, *state.settling.appended])
         unborn = opening and opening - {*self.storage.partitions()}
-        stored = self.storage.read_partitions(wanted - pending - unborn)
+        stored = self.storage.read_partitions(wanted - in_flux - unborn)
         snapshot.check_files_remain()
-        counts = stored.where(F.col(COMMIT) <= snapshot.state.commit)
         if not pending:
-            return counts
-        unsettled = snapshot.rows_in(snapshot.segments_of(pending))
-        return counts.unionByName(self._count(unsettled, snapshot))
+            return stored.where(F.col(COMMIT) <= state.commit)
+
+        if in_flux:
+            unsettled = snapshot.rows_in(snapshot.segments_of(in_flux))
+        else:
+            appended = snapshot.rows_in({*state.settling.keys} & {*snapshot.segments_of(pending)})
+            unsettled = appended.where(F.col(COMMIT) == state.commit)
+        settled = stored.where(F.col(COMMIT) < state.commit)
+        return settled.unionByName(self._count(unsettled, snapshot))
 
     def entries(self, snapshot: Snapshot) -> DataFrame:
         """Each symbol's ``row_count`` in each partition of a snapshot."""
