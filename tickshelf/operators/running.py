@@ -57,6 +57,7 @@ def with_running(
     columns: Mapping[str, Running],
     *,
     sized_like: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add running aggregates to the rows, with one shuffle.
 
@@ -67,8 +68,9 @@ def with_running(
         columns: The aggregate for each new column.
         sized_like: A cheaper DataFrame with the same key and order columns from which to plan
             the slices, such as the rows before they were deduplicated.
+        slices: The slices themselves, if the caller has planned them already.
     """
-    slices = Slices.plan(rows if sized_like is None else sized_like, keys, order)
+    slices = slices or Slices.plan(rows if sized_like is None else sized_like, keys, order)
     values = rows.withColumns({name: as_column(spec.value) for name, spec in columns.items()})
     sliced = slices.assign(values).withColumn(_EDGE, F.lit(0))
     if slices.cuts:

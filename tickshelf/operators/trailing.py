@@ -15,7 +15,7 @@ from tickshelf.functions.columns import ColumnLike, as_column
 from tickshelf.functions.numbers import floor_div
 from tickshelf.functions.times import epoch_micros
 from tickshelf.operators.running import Running, with_running
-from tickshelf.plans.slices import Slices
+from tickshelf.plans.slices import Slices, dense_sample
 
 # Each row enters the window and leaves it one length later. At equal times leaving comes first.
 # Rows of one instant enter together, and take their figures as they do. Only if they are too many
@@ -47,16 +47,22 @@ def with_trailing(
     """
     if length_micros <= 0:
         raise ValueError("A trailing window needs a length above zero")
-    is_crowded = Slices.plan(rows, [*keys, time_column], [sequence_column]).is_cut
     event, last_event = F.col("_event"), F.col("_last_event")
     happens_at = epoch_micros(time_column) + F.when(event == _LEAVES, length_micros).otherwise(0)
-    events = (
-        rows.withColumn("_last_event", F.when(is_crowded, _ASKS).otherwise(_ENTERS))
-        .withColumn("_turn", F.when(is_crowded, F.col(sequence_column)).otherwise(0))
-        .withColumn("_event", F.explode(F.sequence(F.lit(_LEAVES), last_event)))
-        .withColumn("_at", happens_at)
-        .withColumn("_block", floor_div("_at", length_micros))
-    )
+    series, order = ["_block", *keys], ["_at", "_event", "_turn"]
+
+    def events_of(source: DataFrame, is_crowded: Column) -> DataFrame:
+        return (
+            source.withColumn("_last_event", F.when(is_crowded, _ASKS).otherwise(_ENTERS))
+            .withColumn("_turn", F.when(is_crowded, F.col(sequence_column)).otherwise(0))
+            .withColumn("_event", F.explode(F.sequence(F.lit(_LEAVES), last_event)))
+            .withColumn("_at", happens_at)
+            .withColumn("_block", floor_div("_at", length_micros))
+        )
+
+    with dense_sample(rows.select(*keys, time_column, sequence_column)) as (sample, size):
+        crowded = Slices.from_sample(sample, size, [*keys, time_column], [sequence_column]).is_cut
+        slices = Slices.from_sample(events_of(sample, crowded), (_ASKS + 1) * size, series, order)
 
     parts: dict[str, Running] = {}
     results: list[Column] = []
@@ -66,5 +72,5 @@ def with_trailing(
         parts[tail] = Running(aggregate, F.when(event == _LEAVES, as_column(value)), "after")
         results.append(_COMBINE[aggregate](F.col(head), F.col(tail)).alias(name))
 
-    scanned = with_running(events, ["_block", *keys], ["_at", "_event", "_turn"], parts)
+    scanned = with_running(events_of(rows, crowded), series, order, parts, slices=slices)
     return scanned.where(event == last_event).select(*rows.columns, *results)

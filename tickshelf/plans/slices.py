@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,18 +53,23 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts in one pass over ``rows``. Order columns are times or whole numbers."""
-        spark = rows.sparkSession
+        with dense_sample(rows.select(*dict.fromkeys([*keys, *order]))) as (dense, size):
+            return cls.from_sample(dense, size, keys, order)
+
+    @classmethod
+    def from_sample(
+        cls, dense: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]
+    ) -> Slices:
+        """Choose cuts from a ``dense_sample`` of at most ``size`` rows.
+
+        It is thinned out to a bounded size before it is fetched.
+        """
+        spark = dense.sparkSession
         uncut = cls(tuple(keys), tuple(order), ())
-        points = rows.select(*uncut._coordinates(rows).values())
-        fewest_rows = MIN_SLICE_ROWS.get(spark)
         most_slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES)
-        step = min(_SAMPLES_PER_SLICE, fewest_rows)
-
-        # The first sample is dense enough for the smallest slices. It stays on the executors, and
-        # is thinned out to a bounded size before it is fetched.
-        with counted_cache(points.sample(step / fewest_rows, seed=0)) as (dense, size):
-            share = min(1.0, step * most_slices / max(1, size))
-            sample = dense.sample(share, seed=1).collect()
+        step = min(_SAMPLES_PER_SLICE, MIN_SLICE_ROWS.get(spark))
+        share = min(1.0, step * most_slices / max(1, size))
+        sample = dense.select(*uncut._coordinates(dense).values()).sample(share, seed=1).collect()
 
         sampled_series = defaultdict(list)
         for point in sample:
@@ -143,6 +149,12 @@ class Slices:
         return {f"_axis{axis}": value for axis, value in enumerate(values)}
 
 
+def dense_sample(rows: DataFrame) -> AbstractContextManager[tuple[DataFrame, int]]:
+    """A sample dense enough for the smallest slices, cached on the executors, and its size."""
+    share = min(1.0, _SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(rows.sparkSession))
+    return counted_cache(rows.sample(share, seed=0))
+
+
 def _even_cuts(points: list[tuple[int, ...]], step: int) -> list[tuple[int, ...]]:
     """The points that divide one series' sample into equal parts of at least ``step`` points."""
     points = sorted(points)
