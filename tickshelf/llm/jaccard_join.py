@@ -21,7 +21,6 @@ Texts of any length are read whole. Repeated rows are one document and all get i
 columns never matter, and an empty table gives an empty result.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -52,7 +51,7 @@ _TILE = ("left_block", "right_block")
 # The most that one side of a tile holds on average, and the fewest documents worth a side.
 _BLOCK_DOCUMENTS = 1024
 _BLOCK_SHINGLES = 500_000
-_FEWEST_BLOCK_DOCUMENTS = 64
+_FEWEST_BLOCK_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
@@ -150,7 +149,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each row's ``n_shingles``, its ``class_id``, and the ``n_rows`` of its class."""
+    """Each row's ``n_shingles``, its ``class_id``, and the ``n_rows`` with an id in its class."""
 
     def describe_chunk(texts: pa.Array) -> pa.Array:
         sets = similarity.sets(texts)
@@ -165,7 +164,7 @@ def _classes(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     repeated = store(
         described.groupBy("digest")
-        .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n_rows"))
+        .agg(F.min("doc_id").alias("least_id"), F.count("doc_id").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
     return spread_join(described, repeated, ["digest"], "left").select(
@@ -194,14 +193,14 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
                 columns = [batch["doc_id"].take(found["row"]), found["band"], found["signature"]]
                 yield pa.record_batch(columns, ["doc_id", "band", "signature"])
 
+    # A class has a subset to itself if it holds it first, and its own rows are all the holders.
     alone = (
         texts.mapInArrow(list_subsets, "doc_id long, band long, signature long")
         .groupBy("band", "signature")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id", "band")
+        .groupBy("doc_id", "band", "holders")
         .agg(F.count("*").alias("segments"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.col("holders").alias("n_rows"))
         .agg(F.collect_list(F.struct("band", "segments")).alias("alone"))
     )
     above, below = pigeonholes.threshold.as_integer_ratio()
@@ -213,7 +212,7 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     tie_breaker = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 40)
     return (
         _representatives(members)
-        .join(alone, "doc_id", "left")
+        .join(alone, ["doc_id", "n_rows"], "left")
         .where(F.zeroifnull(F.array_size(ruled_out)) < _band_count(size, pigeonholes))
         .groupBy("doc_id")
         .agg(F.min((lonely + 1 / F.col("n_rows")) / size + tie_breaker).alias("oddity"))
@@ -414,13 +413,13 @@ def _allocate(shared: DataFrame) -> DataFrame:
 def _extents(clusters: DataFrame) -> DataFrame:
     """The ``n_rows`` of each cluster, and the number of ``blocks`` that it is cut into.
 
-    Large blocks mean fewer copies of each set, but two large clusters should still form a tile for
-    every task.
+    Large blocks mean fewer copies of each set. They are made smaller only if there are too few
+    candidates altogether to give every task one.
     """
+    per_task = clusters.count() // SHUFFLE_PARTITIONS.get(clusters.sparkSession)
+    block_documents = min(max(per_task, _FEWEST_BLOCK_DOCUMENTS), _BLOCK_DOCUMENTS)
     n_rows = F.count("*")
-    tiles_per_side = math.sqrt(SHUFFLE_PARTITIONS.get(clusters.sparkSession))
-    to_spread = F.least(n_rows / _FEWEST_BLOCK_DOCUMENTS, F.lit(tiles_per_side))
-    blocks = F.greatest(n_rows / _BLOCK_DOCUMENTS, F.sum("size") / _BLOCK_SHINGLES, to_spread)
+    blocks = F.greatest(n_rows / block_documents, F.sum("size") / _BLOCK_SHINGLES)
     return clusters.groupBy("cluster").agg(n_rows.alias("n_rows"), F.ceil(blocks).alias("blocks"))
 
 
