@@ -38,5 +38,8 @@ def test_a_second_run_changes_nothing(name, results):
     if name in NOTHING_LEFT:
         column, value = NOTHING_LEFT[name]
         assert set(second[column].to_pylist()) == {value} != set(first[column].to_pylist())
+    elif name == "stream_side_table_upkeep":
+        # The second expiry starts from what the first one left, and takes nothing more.
+        assert_same_table(second, first.set_column(1, "rows_before", first["rows_after"]))
     else:
         assert_same_table(second, first)

@@ -2,24 +2,22 @@
 
 from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickshelf.plans.workspace import Workspace
-from tickshelf.sources.datasets import FEED_SCHEMAS, read_dataset
+from tickshelf.sources.datasets import FEED_SCHEMAS
 from tickshelf.streaming.inbox import Inbox
 from tickshelf.tables.catalog import CatalogTable
 
 
-def deliveries(
-    spark: SparkSession, data_dir: str, skipped: Collection[int] = ()
-) -> Iterator[tuple[int, DataFrame]]:
+def deliveries(feed: DataFrame, skipped: Collection[int] = ()) -> Iterator[tuple[int, DataFrame]]:
     """Each ``batch_no`` of the feed that is not ``skipped`` with its rows, in ascending order.
 
     The feed is read once, into a table with a partition for each delivery. That table is dropped
     after the last one, so use each delivery before asking for the next.
     """
-    feed = read_dataset(spark, data_dir, "trade_feed").where(~F.col("batch_no").isin(list(skipped)))
+    spark, feed = feed.sparkSession, feed.where(~F.col("batch_no").isin(list(skipped)))
     with Workspace.temporary(spark) as workspace:
         staged = CatalogTable(spark, workspace.name("deliveries"), "staged feed", "batch_no")
         staged.create(feed.schema)

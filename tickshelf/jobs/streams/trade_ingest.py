@@ -106,9 +106,9 @@ def stream_query_during_ingest(
     readers_table = TimeSeriesTable.open(spark.newSession(), table.name)
     answers = EntryLog(readers_table.spark, workspace.name("reader_answers"), _ANSWER_SCHEMA)
 
-    feed = inbox.stream().drop("batch_no")
+    recording, feed = read_dataset(spark, data_dir, "trade_feed"), inbox.stream().drop("batch_no")
     with ingesting(feed, partial(append, table), workspace.folder("trade_live_progress")) as query:
-        for batch_no, rows in deliveries(spark, data_dir, skipped=answers.entries()):
+        for batch_no, rows in deliveries(recording, skipped=answers.entries()):
             inbox.deliver(rows, batch_no)
             wait_until_committed(query)
             answers.put(batch_no, _status(readers_table).withColumn("batch_no", F.lit(batch_no)))
