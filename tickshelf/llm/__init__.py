@@ -13,3 +13,10 @@ on documents share these conventions:
 * Intermediate results are kept in ``spark.checkpoint.dir``, so a lost executor costs only its
   running tasks. The operators therefore start work when they are called, not when they are read.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
