@@ -15,7 +15,8 @@ Four things keep this affordable on a large corpus. None of them can lose a link
   product gives their exact overlaps.
 * For components, each candidate is first checked against the most typical document of its longest
   list, and documents that this connects are not compared again. A huge group of near copies thus
-  costs one comparison per member; only members that stay outside are tiled against it.
+  costs one comparison per member; only members that stay outside are tiled against it, at a cost
+  of their number times the group's size.
 
 Texts of any length are read whole. Repeated rows are one document and all get its answer. Other
 columns never matter, and an empty table gives an empty result.
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickshelf.functions.numbers import clamp
 from tickshelf.llm.components import connected_components
 from tickshelf.llm.frames import (
     Store,
@@ -252,7 +254,8 @@ class _Index:
         texts = identified_texts(docs)
         sets = store(_sets(texts, store(_suspects(texts, members, similarity)), similarity))
         subsets = store(_entries(sets, similarity.pigeonholes, whole=True))
-        # A deletion can only ever match a whole subset, never another deletion.
+        # A deletion can only ever match a whole subset, never another deletion. The entries of a
+        # large group fall on as many signatures as it has shingles, so none needs a salt here.
         deletions = _entries(sets, similarity.pigeonholes, whole=False)
         entries = subsets.unionByName(store(deletions.join(subsets, "signature", "left_semi")))
 
@@ -413,14 +416,17 @@ def _allocate(shared: DataFrame) -> DataFrame:
 def _extents(clusters: DataFrame) -> DataFrame:
     """The ``n_rows`` of each cluster, and the number of ``blocks`` that it is cut into.
 
-    Large blocks mean fewer copies of each set. They are made smaller only if there are too few
-    candidates altogether to give every task one.
+    Large blocks mean fewer copies of each set. They are made smaller only if there would be too
+    few tiles altogether to occupy all tasks.
     """
-    per_task = clusters.count() // SHUFFLE_PARTITIONS.get(clusters.sparkSession)
-    block_documents = min(max(per_task, _FEWEST_BLOCK_DOCUMENTS), _BLOCK_DOCUMENTS)
-    n_rows = F.count("*")
-    blocks = F.greatest(n_rows / block_documents, F.sum("size") / _BLOCK_SHINGLES)
-    return clusters.groupBy("cluster").agg(n_rows.alias("n_rows"), F.ceil(blocks).alias("blocks"))
+    n_rows, tasks = F.col("n_rows"), SHUFFLE_PARTITIONS.get(clusters.sparkSession)
+    totals = clusters.groupBy("cluster").agg(
+        F.count("*").alias("n_rows"), F.sum("size").alias("size")
+    )
+    affordable = F.greatest(F.sum(n_rows) / tasks, F.sqrt(F.sum(n_rows**2) / (2 * tasks)))
+    per_block = totals.agg(clamp(affordable, _FEWEST_BLOCK_DOCUMENTS, _BLOCK_DOCUMENTS)).first()[0]
+    blocks = F.greatest(n_rows / per_block, F.col("size") / _BLOCK_SHINGLES)
+    return totals.select("cluster", "n_rows", F.ceil(blocks).alias("blocks"))
 
 
 def _all_links(pigeonholes: Pigeonholes) -> Callable[[pa.Table], pa.Table]:
