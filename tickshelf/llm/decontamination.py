@@ -2,12 +2,12 @@
 
 Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
 
-1. Documents are scanned for the items' word n-grams. A Bloom filter of bounded size keeps all
+1. The items' word n-grams are counted over the whole corpus. A Bloom filter of bounded size keeps
    other n-grams from leaving their task.
-2. The hits are counted over the whole corpus, and the rare n-grams become seeds. So that a widely
-   leaked item cannot hide behind its own frequency, the rarest n-gram of each short stretch of an
-   item is a seed as well.
-3. Two seeds of an item at about the same offset in a document mark a passage.
+2. The rare n-grams become seeds. So that a widely leaked item cannot hide behind its own
+   frequency, the rarest n-gram of each short stretch of an item is a seed as well.
+3. A second scan finds the seeds, so the places of common phrases are never stored or shuffled.
+   Two seeds of an item at about the same offset in a document mark a passage.
 4. Smith-Waterman alignment of the passage with the item decides.
 """
 
@@ -97,10 +97,12 @@ def find_leaks(
         items = items.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
         item_grams = store(_grams(items.select("item", "text"), sensitivity.seed_words))
-        hits = store(_grams(texts, sensitivity.seed_words, _bloom_filter(item_grams)))
-        counts = store(hits.groupBy("gram").agg(F.count("*").alias("n_rows")))
+        sightings = _grams(texts, sensitivity.seed_words, _bloom_filter(item_grams))
+        counts = store(sightings.groupBy("gram").agg(F.count("*").alias("n_rows")))
         rare = max(sensitivity.rare_count, sensitivity.rare_share * texts.count())
-        seeded = spread_join(hits, _seeds(item_grams, counts, rare), ["gram"], counts=counts)
+        seeds = store(_seeds(item_grams, counts, rare))
+        hits = _grams(texts, sensitivity.seed_words, _bloom_filter(seeds))
+        seeded = spread_join(hits, seeds, ["gram"], counts=counts)
         passages = store(_passages(seeded, sensitivity.seed_words))
         return checkpoint(_copies(_aligned(passages, texts, items, store), sensitivity))
 
