@@ -3,6 +3,9 @@
 Features are the n-grams of a text's letters in lower case, with one space for everything between
 them. Training counts them over all labelled texts; only the summed counts are collected, and
 their number is bounded by the size of the model, which is checked first.
+
+The learned languages compete with a background class in which all n-grams are equally likely.
+Without it, any long text would be assigned to one of them with certainty, whatever its script.
 """
 
 import unicodedata
@@ -22,6 +25,8 @@ UNDETERMINED = "und"
 
 _SPACE, _MARK, _LETTER = 0, 1, 2
 _SLICE_CHARS = 1 << 16
+# The prior odds that a text is in none of the learned languages.
+_BACKGROUND_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -122,11 +127,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from the text alone and without a shuffle.
 
     The score is the language's posterior probability, with the evidence divided by the number of
-    n-grams that cover each character, since they are far from independent. A tie goes to the
-    language that sorts first. A text that is null or has no letter gets ``und`` and the score 0,
-    as does every text if the model knows no language. Every row, repeated or without an id, is
-    judged alone and by its whole text. Other columns pass through, unless they have the name of a
-    result column, and an empty table stays empty.
+    n-grams that cover each character, since they are far from independent. Gibberish and texts in
+    an unknown script get the nearest language with a score near 0; an unknown language that is
+    spelled much like a learned one can pass for it. A tie goes to the language that sorts first.
+
+    A text that is null or has no letter gets ``und`` and the score 0, as does every text if the
+    model knows no language. Every row, repeated or without an id, is judged alone and by its whole
+    text. Other columns pass through, unless they have the name of a result column, and an empty
+    table stays empty.
     """
     features, log_priors = model.features, model.log_priors
     names = pa.array([*model.languages, UNDETERMINED])
@@ -134,8 +142,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict_chunk(texts: pa.Array) -> pa.Array:
         points, bounds, has_letter = _letters(texts)
+        # How much likelier each text is in each language than in the background, as a logarithm.
         evidence = np.zeros((len(log_priors), len(texts)))
         for buckets, per_text in features.of(points, bounds):
+            evidence += per_text * np.log(1 << features.bits)
             rows = np.flatnonzero(per_text)
             starts = offsets(per_text)[rows]
             for sums, weights in zip(evidence, matrix.value):
@@ -145,7 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if len(log_priors):
             log_odds = (evidence / sum(features.orders) + log_priors[:, None])[:, has_letter]
             best[has_letter] = log_odds.argmax(axis=0)
-            score[has_letter] = 1 / np.exp(log_odds - log_odds.max(axis=0)).sum(axis=0)
+            total = np.logaddexp.reduce(log_odds, axis=0, initial=np.log(_BACKGROUND_ODDS))
+            score[has_letter] = np.exp(log_odds.max(axis=0) - total)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     @F.arrow_udf("lang_pred string, score double")
