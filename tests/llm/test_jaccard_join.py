@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -16,7 +17,9 @@ from tests.llm.corpus import (
     prose,
     words_in,
 )
+from tests.support import settings
 from tickshelf.llm import jaccard_join
+from tickshelf.llm.frames import scratch_tables
 from tickshelf.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -116,3 +119,17 @@ def test_a_tie_links_and_repeated_or_nameless_rows_do_no_harm(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(threshold=0)
+
+
+def test_the_deletions_of_a_large_group_are_matched_in_several_tasks(spark):
+    pigeonholes, shingles = Similarity().pigeonholes, F.lit([7, 9]).cast("array<long>")
+    own = F.when(F.col("id") > 0, shingles).otherwise(F.slice(shingles, 1, 1))
+    sets = spark.range(6001).select("id", F.lit(0.0), own).toDF("doc_id", "oddity", "shingles")
+    subsets = jaccard_join._entries(sets, pigeonholes, whole=True)
+    by_shuffle = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, by_shuffle), scratch_tables(spark) as store:
+        matched = jaccard_join._matched_deletions(sets, subsets, pigeonholes, store)
+        rows = matched.select("doc_id", "signature", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(1, 6001))
+    assert len({row.signature for row in rows}) == 1
+    assert len({row.task for row in rows}) > 3

@@ -54,6 +54,8 @@ _TILE = ("left_block", "right_block")
 _BLOCK_DOCUMENTS = 1024
 _BLOCK_SHINGLES = 500_000
 _FEWEST_BLOCK_DOCUMENTS = 100
+# The share of the sets from which the frequent deletions are estimated.
+_ESTIMATE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -254,10 +256,8 @@ class _Index:
         texts = identified_texts(docs)
         sets = store(_sets(texts, store(_suspects(texts, members, similarity)), similarity))
         subsets = store(_entries(sets, similarity.pigeonholes, whole=True))
-        # A deletion can only ever match a whole subset, never another deletion. The entries of a
-        # large group fall on as many signatures as it has shingles, so none needs a salt here.
-        deletions = _entries(sets, similarity.pigeonholes, whole=False)
-        entries = subsets.unionByName(store(deletions.join(subsets, "signature", "left_semi")))
+        deletions = store(_matched_deletions(sets, subsets, similarity.pigeonholes, store))
+        entries = subsets.unionByName(deletions)
 
         lists = store(_lists(entries))
         shared = store(spread_join(entries.drop("oddity"), lists, ["signature"]))
@@ -368,6 +368,21 @@ def _entries(sets: DataFrame, pigeonholes: Pigeonholes, *, whole: bool) -> DataF
     return sets.mapInArrow(list_entries, schema).select(F.lit(whole).alias("whole"), "*")
 
 
+def _matched_deletions(
+    sets: DataFrame, subsets: DataFrame, pigeonholes: Pigeonholes, store: Store
+) -> DataFrame:
+    """The deletions that equal a whole subset. No lookup can reach any other.
+
+    All members of a group of near copies have mostly the same deletions. A sample tells which those
+    are, so that they can be spread over tasks; every deletion is joined whatever it says.
+    """
+    sampled = _entries(sets.sample(_ESTIMATE_SHARE, seed=0), pigeonholes, whole=False)
+    repeated = sampled.groupBy("signature").count().where(F.col("count") > 1)
+    counts = store(repeated.select("signature", (F.col("count") / _ESTIMATE_SHARE).alias("n_rows")))
+    deletions, known = _entries(sets, pigeonholes, whole=False), subsets.select("signature")
+    return spread_join(deletions, known.distinct(), ["signature"], "left_semi", counts=counts)
+
+
 def _lists(entries: DataFrame) -> DataFrame:
     """The lengths of the two lists of each shared signature, and its most typical document."""
     return (
