@@ -8,7 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_extras_are_intact, documents
-from tickshelf.llm.pii import _spans, find_personal_data, redacted
+from tickshelf.llm.pii import _TRANSDUCERS, _spans_by_text, find_personal_data, redacted
+
+
+def spans_in(text):
+    return _spans_by_text(["other [dot] text", text])[1]
 
 
 def plain_spans(text):
@@ -36,17 +40,24 @@ def plain_spans(text):
 
 
 PIECES = [*"a@.-+ (1é😀７\u200b", "b.c", "1.2", "256", "007", "4111 1111", "11111111"]
-PIECES += ["[at]", " at ", " dot ", "one", "plus"]
+PIECES += ["[at]", " at ", " dot ", "one", "plus", "&#64;", "%40", "O", " a b", " un", "double "]
 
 
 @settings(max_examples=2000, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_plain_spans_are_those_of_the_simple_patterns(text):
-    spans = _spans(text)
+    spans = spans_in(text)
     assert [span[:3] for span in spans if not span[3]] == plain_spans(text)
     assert all(0 <= start < end <= len(text) for _, start, end, _ in spans)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
+def test_a_text_that_a_transducer_would_change_triggers_it(text):
+    for transducer in _TRANSDUCERS:
+        assert transducer.apply(text)[0] == text or transducer.triggered_by([text]) == [0]
+
+
 @pytest.mark.parametrize(
     "kind, disguise",
     [
@@ -58,17 +69,29 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "jo.doe at mail.example.com"),
         ("email", "jo AT example.com"),
         ("email", "jo77 at example.com"),
+        ("email", "&#106;o&#x40;example&period;com"),
+        ("email", "jo%40example%2Ecom"),
+        ("email", "j o @ e x a m p l e . c o m"),
+        ("email", "jo (ät) example punkt de"),
+        ("email", "jo arobase mail point example point fr"),
+        ("email", "jo arroba example punto es"),
         ("ip", "192[.]0[.]2[.]17"),
+        ("ip", "l92.O.2.I7"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111-1111 one one one one"),
         ("card", "４１１１\xa0１１１１–١١١١ 𝟏𝟏𝟏𝟏"),
         ("phone", "plus one five five five zero one zero zero one two three"),
+        ("card", "4lll 1111 11I1 111l"),
         ("phone", "+1 (555) zero one zero-0123"),
+        ("phone", "plus one triple five oh one double oh one two three"),
+        ("phone", "+1 555 null eins null null eins zwei fünf"),
+        ("phone", "+1 555 zéro-un-zéro 0123"),
+        ("phone", "+1 cinco, cinco, cinco 010 0123"),
     ],
 )
 def test_a_disguised_span_covers_its_source_characters(kind, disguise):
     before = "😀 ﬁve\u200b two [dot], "
-    found = _spans(f"{before}{disguise}\u200b, nine…")
+    found = spans_in(f"{before}{disguise}\u200b, nine…")
     assert found == [(kind, len(before), len(before + disguise), True)]
 
 
@@ -78,15 +101,18 @@ def test_a_disguised_span_covers_its_source_characters(kind, disguise):
         "Look at example.com, or meet at one of the two dot matrix printers.",
         "SEE US AT EXAMPLE.COM in 2023 at example.com, e.g. at 10.30 or in v2 at 3.50",
         "Version 1.2.3 costs 1,250.00 plus 20 percent; someone atoned.",
+        "We met at some point in the hall, oh, at the point of sale &amp; left with 40%.",
+        "Parts I.I.I.I and l.o.l.o; un 4111 1111 1111 1112 dos; +1 555 010 un deux",
         "999.1.1.1 and 4111 1111 1111 1112 and +1 555",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
-    assert _spans(text) == []
+    assert spans_in(text) == []
 
 
 def test_odd_rows_and_redaction(spark):
-    endless = " ".join(piece * 100_000 for piece in ("a", "1", "a@", "1.", "+1", " at a", "one "))
+    pieces = ("a", "1", "a@", "1.", "+1", " at a", "one ", "b ", "O-", "&", "un, ", "double ")
+    endless = " ".join(piece * 100_000 for piece in pieces)
     expected = {
         **{text: text for text in ODD_TEXTS},
         "😀 jo[dot]doe@example.com, 192.0.2.1!": "😀 <email>, <ip>!",

@@ -1,18 +1,21 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, even in disguise.
 
-The detectors first run on the text as it is. A chain of transducers then undoes look-alike
-characters, spelled digits and spelled "at" and "dot", each noting where it changed what. The
-detectors run again on the outcome, and their spans are mapped back through the chain to the
-characters of the source.
+The detectors first run on the text as it is. A chain of transducers then undoes HTML and URL
+escapes, look-alike characters, spaced-out characters, and digits, "at" and "dot" that are spelled
+in English, German, French or Spanish, each noting where it changed what. The detectors run again
+on the outcome, and their spans are mapped back through the chain to the characters of the source.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tickshelf.llm.words import by_chunks
 
 KINDS = ("email", "ip", "card", "phone")
 
+_Span = tuple[str, int, int, bool]
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 )
@@ -39,7 +43,19 @@ _LOOK_ALIKES = dict(
         strict=True,
     )
 )
-_DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Letters that pass for digits within a number.
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
+
+# The names of 0 to 9.
+_DIGIT_NAMES = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+}
+_DIGITS = {"oh": "0"} | {
+    name: str(digit) for names in _DIGIT_NAMES.values() for digit, name in enumerate(names)
+}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -56,7 +72,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def scan_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(text or "") for text in texts.to_pylist()], pa.list_(_SPAN))
+        return pa.array(_spans_by_text(texts.fill_null("").to_pylist()), pa.list_(_SPAN))
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, disguised: boolean>>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -87,7 +103,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Alignment:
-    """Where a transducer changed a text: each edit's span in the source and in the outcome."""
+    """The edits that changed a text's length: their spans in the source and in the outcome."""
 
     sources: list[tuple[int, int]]
     starts: list[int]
@@ -105,19 +121,31 @@ class _Alignment:
 
 @dataclass(frozen=True)
 class _Transducer:
-    """Rewrites the matches of a pattern."""
+    """Rewrites the matches of a pattern.
+
+    Attributes:
+        trigger: A simpler pattern that every text with something to rewrite holds. Arrow finds it
+            in a whole batch many times faster than Python tries the pattern itself.
+    """
 
     pattern: re.Pattern
     output: Callable[[re.Match], str]
+    trigger: str
+
+    def triggered_by(self, texts: list[str]) -> list[int]:
+        """The places of the texts that may change."""
+        found = pc.match_substring_regex(pa.array(texts, pa.large_string()), self.trigger)
+        return pc.indices_nonzero(found).to_pylist()
 
     def apply(self, text: str) -> tuple[str, _Alignment]:
+        """The rewritten text, and how it lines up with the given one."""
         alignment = _Alignment([], [], [])
         growth = 0
 
         def rewrite(match: re.Match) -> str:
             nonlocal growth
             output = self.output(match)
-            if output != match[0]:
+            if len(output) != len(match[0]):
                 alignment.sources.append(match.span())
                 alignment.starts.append(match.start() + growth)
                 growth += len(output) - len(match[0])
@@ -138,8 +166,19 @@ def _plain_character(match: re.Match) -> str:
 
 
 def _spelled_number(match: re.Match) -> str:
-    names = re.findall("[a-z]+|[0-9]+", match[0].lower())
-    return "".join(name if name.isdigit() else str(_DIGIT_NAMES.index(name)) for name in names)
+    return "".join(_DIGITS.get(name, name) for name in re.findall(r"\w+", match[0].lower()))
+
+
+def _repeated_digit(match: re.Match) -> str:
+    return " ".join([match[2]] * (2 if match[1].lower() == "double" else 3))
+
+
+def _letters_as_digits(match: re.Match) -> str:
+    return match[0].translate(_LETTER_DIGITS) if re.search("[0-9]", match[0]) else match[0]
+
+
+def _french_domain(match: re.Match) -> str:
+    return "@" + ".".join(match[0].split()[1::2])
 
 
 def _at_before_domain(match: re.Match) -> str:
@@ -150,35 +189,78 @@ def _at_before_domain(match: re.Match) -> str:
     return "@" if is_set_off or re.search(r"[A-Za-z]{2}(?:[._]\w|[0-9])", mailbox) else match[0]
 
 
-def _transducer(pattern: str, output: str | Callable[[re.Match], str]) -> _Transducer:
-    compiled = re.compile(pattern, re.ASCII | re.IGNORECASE)
-    return _Transducer(compiled, output if callable(output) else lambda _: output)
+def _transducer(
+    pattern: str, output: str | Callable[[re.Match], str], *, trigger: str | None = None
+) -> _Transducer:
+    return _Transducer(
+        re.compile(pattern, re.ASCII | re.IGNORECASE),
+        output if callable(output) else lambda _: output,
+        f"(?i){trigger or pattern}",
+    )
 
 
-_DIGIT_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_)"
+# Accented Latin letters are common and stand for themselves.
+_UNUSUAL_CHARACTER = r"(?-i:[^\x00-\x7f\xc0-ɏ])"
+_ENGLISH_DIGIT = rf"(?:{'|'.join(_DIGIT_NAMES['en'])})\b"
+_ANY_DIGIT = rf"(?:{'|'.join(_DIGITS)})\b"
+_LETTERED_DIGITS = r"(?-i:[0-9OoIl]++)\b"
+_DOT = r"(?: ?[\[({<] ?(?:dot|punkt|point|punto|\.) ?[\])}>] ?| (?:dot|punkt|punto) |_dot_)"
 _LABEL = "[a-z0-9-]{1,63}+"
 _PLAIN_DOMAIN = rf"(?:{_LABEL}\.){{1,4}}[a-z]{{2,24}}\b(?![\w.%+-]{{0,64}}@)"
-_TRANSDUCERS = (
-    # Accented Latin letters are common and stand for themselves.
-    _Transducer(re.compile("[^\x00-\x7f\xc0-ɏ]"), _plain_character),
-    _transducer(rf"\b{_DIGIT_NAME}(?:[ -](?:{_DIGIT_NAME}|[0-9]++)\b)*+\b", _spelled_number),
-    _transducer(r"plus(?<![a-z]plus) ?(?=[0-9])", "+"),
-    _transducer(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_| @ ", "@"),
+
+_CHARACTER_TRANSDUCERS = (
+    _transducer(r"&#?[a-z0-9]{2,8};", lambda match: html.unescape(match[0])),
+    _transducer("%(?:40|2b|2e)", lambda match: unquote(match[0])),
+    _transducer(_UNUSUAL_CHARACTER, _plain_character),
+    _transducer(
+        r" (?<=\b\w )[\w@.+-](?: [\w@.+-](?!\w)){4,}+",
+        lambda match: match[0].replace(" ", ""),
+        trigger=r"( [\w@.+-]){5}",
+    ),
+)
+_NUMBER_TRANSDUCERS = (
+    _transducer(
+        rf"\b{_LETTERED_DIGITS}(?:[.-]{_LETTERED_DIGITS})*+",
+        _letters_as_digits,
+        trigger="[0-9][.-]?[oil]|[oil][.-]?[0-9]",
+    ),
+    _transducer(rf"\b(double|triple) ({_ANY_DIGIT})", _repeated_digit),
+    # "Un", "dos" and "oh" are everyday words, so they count only in an even run of three or more.
+    _transducer(
+        rf"\b{_ANY_DIGIT}(, | |-){_ANY_DIGIT}(?:\1{_ANY_DIGIT})++",
+        _spelled_number,
+        trigger=f"{_ANY_DIGIT}(,?[ -]{_ANY_DIGIT}){{2}}",
+    ),
+    _transducer(
+        rf"\b{_ENGLISH_DIGIT}(?:[ -](?:{_ENGLISH_DIGIT}|[0-9]++\b))*+",
+        _spelled_number,
+        trigger=rf"\b{_ENGLISH_DIGIT}",
+    ),
+    _transducer(r"plus(?<![a-z]plus) ?(?=[0-9])", "+", trigger="plus ?[0-9]"),
+)
+_SIGN_TRANSDUCERS = (
+    _transducer(r" ?[\[({<] ?(?:at|ät|arobase|arroba|@) ?[\])}>] ?|_at_| (?:@|arroba) ", "@"),
+    # A bare "point" is an ordinary word, unless it follows the French name of the sign.
+    _transducer(rf" arobase {_LABEL}(?: point {_LABEL})*+", _french_domain, trigger="arobase"),
     # A bare "at" is an ordinary word, unless a disguised domain follows it.
-    _transducer(rf" at (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}[a-z])", "@"),
-    _transducer(f" at (?={_PLAIN_DOMAIN})", _at_before_domain),
+    _transducer(rf" at (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}[a-z])", "@", trigger=_DOT),
+    _transducer(f" at (?={_PLAIN_DOMAIN})", _at_before_domain, trigger=r" at [\w-]+\.[\w-]"),
     _transducer(_DOT, "."),
 )
+_TRANSDUCERS = (*_CHARACTER_TRANSDUCERS, *_NUMBER_TRANSDUCERS, *_SIGN_TRANSDUCERS)
 
 
-def _spans(text: str) -> list[tuple[str, int, int, bool]]:
-    plain = set(_detect(text))
-    outcome, alignments = text, []
+def _spans_by_text(texts: list[str]) -> list[list[_Span]]:
+    outcomes, alignments = list(texts), [[] for _ in texts]
     for transducer in _TRANSDUCERS:
-        outcome, alignment = transducer.apply(outcome)
-        alignments.append(alignment)
+        for row in transducer.triggered_by(outcomes):
+            outcomes[row], alignment = transducer.apply(outcomes[row])
+            alignments[row].append(alignment)
+    return list(map(_source_spans, texts, outcomes, alignments))
 
+
+def _source_spans(text: str, outcome: str, alignments: list[_Alignment]) -> list[_Span]:
+    plain = set(_detect(text))
     found = set(plain)
     for kind, start, end in _detect(outcome) if outcome != text else ():
         for alignment in reversed(alignments):
