@@ -66,6 +66,12 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark, any_slicing):
     assert sorted(texts) == ["a b c d", "a b c d", "d e f d e f", "x\ty\n\n", "x\ty\n\n"]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b c"), (1, "d e f a b c"), (2, "a b c x"), (2, "y d e f"), (2, "p q r s")]
+    texts = [row.text for row in drop_repeated_passages(documents(spark, rows), window=3).collect()]
+    assert sorted(texts) == ["a b c", "d e f a b c", "p q r s", "x", "y "]
+
+
 def test_a_passage_in_many_documents_and_at_the_end_of_a_very_long_one(spark):
     chance = random.Random(5)
     passage = prose(chance, 60)

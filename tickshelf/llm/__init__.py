@@ -8,7 +8,8 @@ on documents share these conventions:
 * Other columns pass through untouched, whatever their names. A column that has the name of a
   result column is replaced by it.
 * Rows with the same ``doc_id`` are taken for repeats of one row, and all get the same answer.
-  If their texts differ after all, what is found for any of them is applied to each.
+  If their texts differ after all, they still stay or go together, but the operators that cut
+  lines and passages out of a text go by that text alone.
 * An empty table gives an empty result with the usual columns.
 * Intermediate results are kept in ``spark.checkpoint.dir``, so a lost executor costs only its
   running tasks. The operators therefore start work when they are called, not when they are read.

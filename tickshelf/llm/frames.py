@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickshelf.llm.text import or_empty
@@ -42,6 +42,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return known.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
+def versioned_texts(docs: DataFrame) -> DataFrame:
+    """``identified_texts`` with a ``version`` that tells different texts under one id apart."""
+    return identified_texts(docs).withColumn("version", _version())
+
+
+def _version() -> Column:
+    return F.xxhash64(or_empty("text"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -54,11 +63,15 @@ def attach(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -
     """Add each document's findings as the struct column ``name``.
 
     Args:
-        findings: Stored rows, at most one per ``doc_id``. They are measured, and if they fit in a
-            broadcast the texts stay where they are; otherwise both sides meet by id.
+        findings: Stored rows, at most one per ``doc_id``, or per ``version`` of it if they have
+            that column. They are measured, and if they fit in a broadcast the texts stay where
+            they are; otherwise both sides meet by id.
     """
     packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    return docs.join(packed, F.col("doc_id") == F.col(name)["doc_id"], how)
+    is_own = F.col("doc_id") == F.col(name)["doc_id"]
+    if "version" in findings.columns:
+        is_own &= _version() == F.col(name)["version"]
+    return docs.join(packed, is_own, how)
 
 
 def spread_join(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickshelf.llm.frames import attach, identified_texts, scratch_tables, spare_name, spread_join
+from tickshelf.llm.frames import attach, scratch_tables, spare_name, spread_join, versioned_texts
 from tickshelf.llm.text import BLANKS, lower_ascii, or_empty
 from tickshelf.plans.sharing import checkpoint
 
@@ -17,8 +17,9 @@ def drop_common_lines(docs: DataFrame, *, min_documents: int = 3, min_chars: int
 
     A null or empty text is one empty line. A text that loses every line becomes empty, and one
     that loses none stays as it is, null included. A row without an id is left alone and does not
-    count, and repeated rows count once. Texts of any length are read whole. Other columns pass
-    through, unless they have the name of a result column, and an empty table stays empty.
+    count. Rows that share an id count once, and each loses only common lines of its own text. Texts
+    of any length are read whole. Other columns pass through, unless they have the name of a result
+    column, and an empty table stays empty.
 
     Args:
         min_documents: A line is common if at least this many documents have it.
@@ -31,7 +32,7 @@ def drop_common_lines(docs: DataFrame, *, min_documents: int = 3, min_chars: int
         holdings = store(
             _line_hashes(docs, min_chars)
             .groupBy("line_hash", "doc_id")
-            .agg(F.collect_set("position").alias("positions"))
+            .agg(F.collect_set(F.struct("version", "position")).alias("places"))
         )
         common = store(
             holdings.groupBy("line_hash")
@@ -41,8 +42,9 @@ def drop_common_lines(docs: DataFrame, *, min_documents: int = 3, min_chars: int
         losses = checkpoint(
             spread_join(holdings, common, ["line_hash"])
             .where(F.col("doc_id") != F.col("keeper"))
-            .groupBy("doc_id")
-            .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+            .select("doc_id", F.inline("places"))
+            .groupBy("doc_id", "version")
+            .agg(F.collect_list("position").alias("positions"))
         )
     return _reassemble(docs, losses)
 
@@ -53,11 +55,12 @@ def _lines() -> Column:
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(BLANKS)))
+    line_hash = F.unhex(F.md5(lower_ascii(F.col("line"))))
     return (
-        identified_texts(docs)
-        .select("doc_id", F.posexplode(stripped).alias("position", "line"))
+        versioned_texts(docs)
+        .select("doc_id", "version", F.posexplode(stripped).alias("position", "line"))
         .where(F.length("line") >= min_chars)
-        .select("doc_id", "position", F.unhex(F.md5(lower_ascii(F.col("line")))).alias("line_hash"))
+        .select("doc_id", "version", "position", line_hash.alias("line_hash"))
     )
 
 

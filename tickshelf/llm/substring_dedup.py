@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tickshelf.llm.frames import (
     Store,
     attach,
-    identified_texts,
     scratch_tables,
     spare_name,
     spread_join,
+    versioned_texts,
 )
 from tickshelf.llm.words import (
     Words,
@@ -45,6 +45,10 @@ from tickshelf.plans.sharing import checkpoint
 # quote is cut up once and not once for each of them.
 _PAGE_WORDS = 256
 
+# The columns that name a text, and those that name a page of an anchor's first holder.
+_TEXT = ("doc_id", "version")
+_PAGE = ("source_id", "source_version", "page")
+
 
 def repeated_spans(docs: DataFrame, *, window: int = 50) -> DataFrame:
     """Find the maximal stretches of words that repeated windows cover.
@@ -54,17 +58,17 @@ def repeated_spans(docs: DataFrame, *, window: int = 50) -> DataFrame:
     neither searched nor searched in.
 
     Returns:
-        ``doc_id`` and ``spans`` for each document that has any: ascending ``start`` and ``end``
-        word numbers, from 0 and with the end excluded.
+        ``doc_id``, ``version`` (a hash of the text) and ``spans`` for each text that has any:
+        ascending ``start`` and ``end`` word numbers, from 0 and with the end excluded.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    texts = identified_texts(docs)
+    texts = versioned_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         chains = store(_chain(_seeds(store(_anchors(texts, window)), store)))
         outcomes = store(_extend(_excerpts(texts, chains, window, store), window))
         is_open = F.col("window_hash").isNotNull()
-        repeats = outcomes.where(~is_open).select("doc_id", "first", "last")
+        repeats = outcomes.where(~is_open).select(*_TEXT, "first", "last")
         repeats = repeats.unionByName(_repeats_among(outcomes.where(is_open), store))
         return checkpoint(_merge(repeats, window))
 
@@ -72,9 +76,9 @@ def repeated_spans(docs: DataFrame, *, window: int = 50) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     """Cut the ``repeated_spans`` out of the texts, each with the blanks that follow it.
 
-    Texts of any length are read whole. Repeated rows share an id, so none is earlier than another
-    and all are cut alike. Other columns pass through, unless they have the name of a result column,
-    and an empty table stays empty.
+    Texts of any length are read whole. Of rows that share an id none is earlier than another, and
+    each loses only the repeats in its own text. Other columns pass through, unless they have the
+    name of a result column, and an empty table stays empty.
 
     Returns:
         The documents with their new ``text``, ``n_words`` (before) and ``n_removed``. A null
@@ -113,6 +117,7 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row[first]),
+                    "version": batch["version"].take(row[first]),
                     "anchor": signed(grams[picked[first]]),
                     "position": picked[first] - words.bounds[row[first]],
                     "first": start[first],
@@ -120,7 +125,7 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    columns = "doc_id long, anchor long, position long, first long, last long"
+    columns = "doc_id long, version long, anchor long, position long, first long, last long"
     return texts.mapInArrow(winnow, columns)
 
 
@@ -130,6 +135,7 @@ def _seeds(anchors: DataFrame, store: Store) -> DataFrame:
         anchors.groupBy("anchor")
         .agg(
             F.min("doc_id").alias("source_id"),
+            F.min_by("version", "doc_id").alias("source_version"),
             F.min_by("position", "doc_id").alias("source_position"),
             F.count("*").alias("n_rows"),
             F.max("doc_id").alias("last_id"),
@@ -140,9 +146,9 @@ def _seeds(anchors: DataFrame, store: Store) -> DataFrame:
     shift = F.col("source_position") - F.col("position")
     return (
         spread_join(anchors, origins, ["anchor"])
-        .where((F.col("doc_id") != F.col("source_id")) | (shift != 0))
+        .where(F.expr("doc_id != source_id OR version != source_version") | (shift != 0))
         .select(
-            *("doc_id", "first", "last", "source_id"),
+            *(*_TEXT, "first", "last", "source_id", "source_version"),
             shift.alias("shift"),
             F.floor(F.col("source_position") / _PAGE_WORDS).alias("page"),
         )
@@ -150,7 +156,7 @@ def _seeds(anchors: DataFrame, store: Store) -> DataFrame:
 
 
 def _chain(seeds: DataFrame) -> DataFrame:
-    return _join_ranges(seeds, ["doc_id", "source_id", "page", "shift"], reach=1)
+    return _join_ranges(seeds, [*_TEXT, *_PAGE, "shift"], reach=1)
 
 
 def _join_ranges(ranges: DataFrame, keys: list[str], reach: int) -> DataFrame:
@@ -169,27 +175,29 @@ def _join_ranges(ranges: DataFrame, keys: list[str], reach: int) -> DataFrame:
 def _excerpts(texts: DataFrame, chains: DataFrame, window: int, store: Store) -> DataFrame:
     """Each chain's own ``text``, its ``page_text``, and the words to ``skip`` in the latter."""
     page_start = F.greatest(F.col("page") * _PAGE_WORDS - window, F.lit(0))
-    pages = store(chains.groupBy("source_id", "page").agg(F.count("*").alias("n_rows")))
+    pages = store(chains.groupBy(*_PAGE).agg(F.count("*").alias("n_rows")))
     requests = chains.select(
-        *("doc_id", "source_id", "page"),
+        *(*_TEXT, *_PAGE),
         F.col("first").alias("start"),
         (F.col("last") + window).alias("end"),
         (F.col("first") + F.col("shift") - page_start).alias("skip"),
     ).unionByName(
         pages.select(
-            *(F.col("source_id").alias("doc_id"), "source_id", "page"),
+            F.col("source_id").alias("doc_id"),
+            F.col("source_version").alias("version"),
+            *_PAGE,
             page_start.alias("start"),
             ((F.col("page") + 1) * _PAGE_WORDS + window).alias("end"),
         ),
         allowMissingColumns=True,
     )
-    request = F.struct("source_id", "page", "start", "end", "skip")
-    wanted = requests.groupBy("doc_id").agg(F.collect_list(request).alias("requests"))
-    columns = "doc_id long, source_id long, page long, start long, skip long, text string"
-    fetched = store(texts.join(wanted, "doc_id").mapInArrow(_fetch, columns))
-    key, is_page = ["source_id", "page"], F.col("skip").isNull()
-    page_texts = fetched.where(is_page).select(*key, F.col("text").alias("page_text"))
-    return spread_join(fetched.where(~is_page), page_texts, key, counts=pages)
+    request = F.struct(*_PAGE, "start", "end", "skip")
+    wanted = requests.groupBy(*_TEXT).agg(F.collect_list(request).alias("requests"))
+    numbers = ", ".join(f"{name} long" for name in (*_TEXT, *_PAGE, "start", "skip"))
+    fetched = store(texts.join(wanted, [*_TEXT]).mapInArrow(_fetch, f"{numbers}, text string"))
+    is_page = F.col("skip").isNull()
+    page_texts = fetched.where(is_page).select(*_PAGE, F.col("text").alias("page_text"))
+    return spread_join(fetched.where(~is_page), page_texts, _PAGE, counts=pages)
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +213,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start, stop in zip(first.tolist(), end.tolist())
             ]
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"].take(owner)}
-                | {name: some.field(name) for name in ("source_id", "page", "start", "skip")}
+                {name: batch[name].take(owner) for name in _TEXT}
+                | {name: some.field(name) for name in (*_PAGE, "start", "skip")}
                 | {"text": pa.array(excerpts, pa.binary()).view(pa.string())}
             )
 
@@ -230,18 +238,20 @@ def _extend(excerpts: DataFrame, window: int) -> DataFrame:
             row, place = ragged(np.maximum(own.counts - window + 1, 0))
             word, agreed = own.bounds[row] + place, offsets(agrees)
             is_match = agreed[word + window] - agreed[word] == window
-            doc_id, start = batch["doc_id"].to_numpy()[row], batch["start"].to_numpy()[row] + place
+            doc_id, version = (batch[name].to_numpy()[row] for name in _TEXT)
+            start = batch["start"].to_numpy()[row] + place
 
             repeats = np.flatnonzero(is_match & (batch["source_id"].to_numpy()[row] < doc_id))
             first, last = _runs(np.diff(word[repeats] + row[repeats]) == 1, len(repeats))
             first, last, no_hash = repeats[first], repeats[last], pa.nulls(len(first), pa.int64())
-            yield outcome(doc_id[first], start[first], start[last], no_hash, no_hash)
+            yield outcome(doc_id[first], version[first], start[first], start[last], no_hash, no_hash)
 
             rest = np.flatnonzero(~is_match)
             high, low = (signed(gram_hashes(hashes, window, seed)[word[rest]]) for seed in (0, 1))
-            yield outcome(doc_id[rest], start[rest], start[rest], high, low & 0xFFFFFFFF)
+            check = low & 0xFFFFFFFF
+            yield outcome(doc_id[rest], version[rest], start[rest], start[rest], high, check)
 
-    names = ["doc_id", "first", "last", "window_hash", "window_check"]
+    names = [*_TEXT, "first", "last", "window_hash", "window_check"]
 
     def outcome(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         return pa.record_batch(list(columns), names)
@@ -263,13 +273,13 @@ def _repeats_among(windows: DataFrame, store: Store) -> DataFrame:
         .where(F.col("n_rows") > 1)
     )
     later = spread_join(windows.drop("last"), shared, key).where("source_id < doc_id")
-    return later.select("doc_id", "first", F.col("first").alias("last"))
+    return later.select(*_TEXT, "first", F.col("first").alias("last"))
 
 
 def _merge(repeats: DataFrame, window: int) -> DataFrame:
     span = F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("end"))
-    merged = _join_ranges(repeats, ["doc_id"], reach=window)
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    merged = _join_ranges(repeats, [*_TEXT], reach=window)
+    return merged.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
