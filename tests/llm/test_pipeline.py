@@ -51,7 +51,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name, kept",
-    [("language_id", 6), ("exact_dedup", 7), ("jaccard_join", 10), ("decontamination", 10)],
+    [("language_id", 5), ("exact_dedup", 7), ("jaccard_join", 10), ("decontamination", 10)],
 )
 def test_each_stage_takes_odd_rows_by_itself(spark, corpus_dir, name, kept):
     rows = [(n, text, "xx" if n % 2 else None, None) for n, text in enumerate(ODD_TEXTS)]
@@ -62,6 +62,16 @@ def test_each_stage_takes_odd_rows_by_itself(spark, corpus_dir, name, kept):
     assert {*found} <= {*docs.collect()}
 
 
+def test_the_first_stage_drops_texts_that_are_like_no_labelled_language(spark, corpus_dir):
+    docs = read_dataset(spark, str(corpus_dir), "documents").where("text RLIKE '[a-zA-Z]'")
+    # Gibberish, made up for the test, and two scripts that the corpus does not have.
+    texts = ("w" * 70_000, "xqzj wvkp qqzx " * 20, "Дети играют в саду. " * 9, "庭で遊ぶ子供。" * 9)
+    foreign = frame(spark, [(-1, text, None, None) for text in texts], SCHEMA)
+    mixed = docs.unionByName(foreign, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, mixed, str(corpus_dir))
+    assert sorted(kept.select("doc_id").collect()) == sorted(docs.select("doc_id").collect())
+
+
 def test_the_mix_consists_of_passages_of_the_documents(spark, corpus_dir):
     docs = read_dataset(spark, str(corpus_dir), "documents").collect()
     words = {row.doc_id: words_in(row.text) for row in docs}
