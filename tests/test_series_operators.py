@@ -75,6 +75,13 @@ def test_rows_are_numbered_and_delivered_in_order(spark, any_slicing):
     assert list(map(tuple, found)) == [(*row, n) for n, row in enumerate(sorted(rows), 2**40)]
 
 
+def test_numbering_shuffles_once_and_samples_no_range_bounds(spark, any_slicing):
+    numbered = number_rows(frame(spark, ticks(2), SCHEMA), ["ts", "seq"], "n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+    assert plan.count("Exchange") - plan.count("Exchange RoundRobin") == 1
+
+
 def test_asof_join(spark, any_slicing):
     rows = [*ticks(3), (None, 1_000, "EURO", 0.0), (START - timedelta(1), 1_001, "EURO", 0.0)]
     states = ticks(4, count=12)

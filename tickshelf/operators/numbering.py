@@ -33,9 +33,11 @@ def number_rows(
         rows_before = F.get(F.lit(np.fromiter(totals, np.int64)), SLICE)
 
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order, *ties))
+    # Partition n is slice n, so sorted partitions are a sorted whole, and Spark need not read the
+    # rows once more to sample range bounds of its own.
     return (
-        sliced.repartitionByRange(SLICE)
+        sliced.repartitionById(len(slices.cuts) + 1, SLICE)
         .withColumn(name, position.cast("long") + rows_before + (first - 1))
-        .orderBy(SLICE, *order, *ties)
+        .sortWithinPartitions(SLICE, *order, *ties)
         .drop(SLICE)
     )
