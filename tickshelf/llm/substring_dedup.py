@@ -244,7 +244,9 @@ def _extend(excerpts: DataFrame, window: int) -> DataFrame:
             repeats = np.flatnonzero(is_match & (batch["source_id"].to_numpy()[row] < doc_id))
             first, last = _runs(np.diff(word[repeats] + row[repeats]) == 1, len(repeats))
             first, last, no_hash = repeats[first], repeats[last], pa.nulls(len(first), pa.int64())
-            yield outcome(doc_id[first], version[first], start[first], start[last], no_hash, no_hash)
+            yield outcome(
+                doc_id[first], version[first], start[first], start[last], no_hash, no_hash
+            )
 
             rest = np.flatnonzero(~is_match)
             high, low = (signed(gram_hashes(hashes, window, seed)[word[rest]]) for seed in (0, 1))
