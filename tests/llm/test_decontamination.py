@@ -59,6 +59,50 @@ def test_edited_copies_are_found_as_if_all_pairs_were_aligned(spark):
     assert len(expected) == 40
 
 
+def with_changes(words, places):
+    # The damage is made up for the test.
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+@pytest.mark.parametrize(
+    "copies",
+    [
+        pytest.param({range(3, 40, 5): 1000}, id="one edit repeated"),
+        pytest.param({(): 1000, range(3, 40, 5): 1}, id="one edit beside whole copies"),
+        pytest.param(
+            {(): 30, range(18, 40): 1000, (4, 9, 14, *range(18, 40)): 1},
+            id="one edit of the most quoted part",
+        ),
+        pytest.param({range(3, 40, 3): 30}, id="one n-gram left"),
+    ],
+)
+def test_edited_copies_are_found_however_widely_the_item_leaked(spark, copies):
+    chance = random.Random(7)
+    item = [f"word{at}" for at in range(40)]
+    texts, expected = [], []
+    for places, count in copies.items():
+        text = prose(chance, 30) + with_changes(item, places) + prose(chance, 30)
+        texts += [" ".join(text)] * count
+        expected += [best_score(item, text) / 2 / len(item)] * count
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))]))
+    found = {row.doc_id: row.similarity for row in leaks.collect()}
+    assert len(found) == len(texts)
+    assert found == dict(enumerate(expected))
+
+
+def test_items_that_share_a_stock_phrase_match_only_their_own_copies(spark):
+    chance = random.Random(8)
+    stock = "which of the following is".split()
+    items = [stock + [f"item{n}word{at}" for at in range(15 + 3 * n)] for n in range(20)]
+    texts = [with_changes(item, range(8, len(item), 4)) for item in items] * 25
+    texts += [prose(chance, n % 30) + stock + prose(chance, n % 70) for n in range(300)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    earned = [best_score(item, text) / 2 / len(item) for item, text in zip(items, texts)]
+    expected = [(doc_id, doc_id % 20, earned[doc_id % 20]) for doc_id in range(500)]
+    assert sorted((row.doc_id, row.item_id, row.similarity) for row in found) == expected
+
+
 def test_a_widely_leaked_item_is_found_and_a_stock_phrase_is_not(spark):
     texts = [QUESTION if n % 2 else f"Which of the following is number {n}?" for n in range(1000)]
     kept = drop_contaminated(documents(spark, enumerate(texts)), benchmark(spark, [(1, QUESTION)]))

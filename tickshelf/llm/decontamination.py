@@ -2,15 +2,15 @@
 
 Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
 
-1. The items' word n-grams are counted over the whole corpus. A Bloom filter of bounded size keeps
-   other n-grams from leaving their task.
-2. The rare n-grams become seeds. So that a widely leaked item cannot hide behind its own
-   frequency, the rarest n-gram of each short stretch of an item is a seed as well.
-3. A second scan finds the seeds, so the places of common phrases are never stored or shuffled.
-   Two seeds of an item at about the same offset in a document mark a passage.
+1. Every word n-gram of an item is a seed, however frequent, since a leak makes its own n-grams
+   frequent. What is found in a document thus never depends on the other documents.
+2. One scan finds the seeds. A Bloom filter of bounded size keeps other n-grams from leaving their
+   task.
+3. Each seed marks a passage. Seeds of an item at about the same offset in a document share one.
 4. Smith-Waterman alignment of the passage with the item decides.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +33,7 @@ from tickshelf.llm.words import (
     Words,
     as_lists,
     by_chunks,
+    chunks,
     gram_hashes,
     signed,
     small_batches,
@@ -41,8 +42,8 @@ from tickshelf.plans.sharing import checkpoint
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
-# Every stretch of this many n-grams of an item has a seed.
-_STRETCH = 4
+# Pairs whose lengths differ by less than this many words may be aligned side by side.
+_LENGTH_STEP = 8
 # The words by which insertions and deletions may move one seed against the next.
 _DRIFT = 12
 # The Bloom filter has at most this many 64-bit cells, which is 32 MB.
@@ -59,17 +60,14 @@ class Sensitivity:
         min_similarity: A passage is a copy if it earns this share of the item's length ...
         min_words: ... and at least this much, or all of a shorter item.
         enough_words: This much makes a copy however long the item is.
-        seed_words: The length of the n-grams. Items with fewer words cannot be found.
-        rare_share: An n-gram is rare if it occurs at most this often per document of the corpus,
-            or at most ``rare_count`` times.
+        seed_words: The length of the n-grams. A copy must keep this many words in a row somewhere,
+            so items with fewer words cannot be found.
     """
 
     min_similarity: float = 0.5
     min_words: int = 7
     enough_words: int = 13
     seed_words: int = 3
-    rare_share: float = 0.001
-    rare_count: int = 20
 
     def __post_init__(self) -> None:
         if self.seed_words < 1 or not 0 < self.min_similarity <= 1:
@@ -97,12 +95,9 @@ def find_leaks(
         items = items.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
         item_grams = store(_grams(items.select("item", "text"), sensitivity.seed_words))
-        sightings = _grams(texts, sensitivity.seed_words, _bloom_filter(item_grams))
-        counts = store(sightings.groupBy("gram").agg(F.count("*").alias("n_rows")))
-        rare = max(sensitivity.rare_count, sensitivity.rare_share * texts.count())
-        seeds = store(_seeds(item_grams, counts, rare))
-        hits = _grams(texts, sensitivity.seed_words, _bloom_filter(seeds))
-        seeded = spread_join(hits, seeds, ["gram"], counts=counts)
+        hits = store(_grams(texts, sensitivity.seed_words, _bloom_filter(item_grams)))
+        counts = store(hits.groupBy("gram").agg(F.count("*").alias("n_rows")))
+        seeded = spread_join(hits, _seeds(item_grams), ["gram"], counts=counts)
         passages = store(_passages(seeded, sensitivity.seed_words))
         return checkpoint(_copies(_aligned(passages, texts, items, store), sensitivity))
 
@@ -137,17 +132,43 @@ def drop_contaminated(
     return attach(docs, leaking, spare_name(docs, "leak"), "left_anti")
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """The score of the best local alignment of two sequences, and where it ends in the second."""
-    slope = _GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros_like(slope), np.zeros_like(slope)
+def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score of the best local alignment of two sequences, and where it ends in the second.
+
+    Two matrices are aligned column by column, and give a score and an end for each column.
+    """
+    row, best = np.zeros((2, len(passage) + 1, *passage.shape[1:]), np.int32)
+    slope = _GAP * np.indices(row.shape, np.int32)[0]
     for word in item:
-        diagonal = row[:-1] + np.where(passage == word, _MATCH, _MISMATCH)
+        diagonal = row[:-1] + (passage == word) * np.int32(_MATCH - _MISMATCH) + _MISMATCH
         row[1:] = np.maximum(np.maximum(diagonal, row[1:] + _GAP), 0)
         # With a linear gap cost, the moves along a row amount to a running maximum.
         row = np.maximum.accumulate(row - slope) + slope
         np.maximum(best, row, out=best)
-    return int(best.max()), int(best.argmax())
+    return best.max(axis=0), best.argmax(axis=0)
+
+
+def _align_pairs(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The scores and the ends of many pairs, of which those of like lengths go side by side."""
+    alike = defaultdict(list)
+    for at, (item, passage) in enumerate(zip(items, passages)):
+        alike[len(item) // _LENGTH_STEP, len(passage) // _LENGTH_STEP].append(at)
+    outcomes = np.zeros((2, len(items)), np.int64)
+    for group in alike.values():
+        for part in chunks(np.array([items[at].nbytes + passages[at].nbytes for at in group])):
+            pairs = group[part]
+            # The two paddings match nothing, so they change neither a score nor an end.
+            outcomes[:, pairs] = smith_waterman(
+                _as_columns(items[pairs], padding=0), _as_columns(passages[pairs], padding=1)
+            )
+    return outcomes
+
+
+def _as_columns(sequences: np.ndarray, padding: int) -> np.ndarray:
+    lengths = np.array([len(sequence) for sequence in sequences])
+    columns = np.full((lengths.max(), len(sequences)), padding, np.int64)
+    columns.T[np.arange(len(columns)) < lengths[:, None]] = np.concatenate(sequences)
+    return columns
 
 
 def _words(texts: pa.Array) -> Words:
@@ -203,22 +224,10 @@ def _grams(texts: DataFrame, width: int, wanted: np.ndarray | None = None) -> Da
     return texts.mapInArrow(scan, f"{owner} long, position long, gram long")
 
 
-def _seeds(item_grams: DataFrame, counts: DataFrame, rare: float) -> DataFrame:
-    """Each item's seeds with their ``item_position``, and the item's numbers of both."""
-    of_item = Window.partitionBy("item")
-    along = of_item.orderBy("position")
-    frequency = F.zeroifnull("n_rows")
-    least_ahead = F.min(frequency).over(along.rowsBetween(0, _STRETCH - 1))
-    is_rarest = frequency == F.max("least_ahead").over(along.rowsBetween(1 - _STRETCH, 0))
-    return (
-        item_grams.join(counts, "gram", "left")
-        .withColumns({"least_ahead": least_ahead, "n_grams": F.count("*").over(of_item)})
-        .withColumn("is_seed", (frequency <= rare) | is_rarest)
-        .where("is_seed")
-        .withColumn("n_seeds", F.count("*").over(of_item))
-        .where(frequency > 0)
-        .select("gram", "item", F.col("position").alias("item_position"), "n_grams", "n_seeds")
-    )
+def _seeds(item_grams: DataFrame) -> DataFrame:
+    """Each item's n-grams with their ``item_position``, and the item's number of them."""
+    n_grams = F.count("*").over(Window.partitionBy("item")).alias("n_grams")
+    return item_grams.select("gram", "item", F.col("position").alias("item_position"), n_grams)
 
 
 def _passages(seeded: DataFrame, seed_words: int) -> DataFrame:
@@ -229,13 +238,11 @@ def _passages(seeded: DataFrame, seed_words: int) -> DataFrame:
         seeded.withColumn("offset", F.col("position") - F.col("item_position"))
         .withColumn("is_apart", offset - F.lag("offset").over(by_offset) > _DRIFT)
         .withColumn("passage", F.count_if("is_apart").over(by_offset))
-        .groupBy("doc_id", "item", "passage", "n_grams", "n_seeds")
+        .groupBy("doc_id", "item", "passage", "n_grams")
         .agg(
             F.greatest(F.min(offset) - _DRIFT, F.lit(0)).alias("start"),
             (F.max(offset) + F.col("n_grams") + seed_words + _DRIFT).alias("end"),
-            (F.min("item_position") < F.max("item_position")).alias("has_two"),
         )
-        .where(F.col("has_two") | (F.col("n_seeds") == 1))
         .select("doc_id", "item", "start", "end")
     )
 
@@ -243,19 +250,17 @@ def _passages(seeded: DataFrame, seed_words: int) -> DataFrame:
 def _aligned(passages: DataFrame, texts: DataFrame, items: DataFrame, store: Store) -> DataFrame:
     @F.arrow_udf("score long, end long")
     def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
-        pairs = zip(item_words.to_numpy(False), passage_words.to_numpy(False))
-        outcome = pa.struct({"score": pa.int64(), "end": pa.int64()})
-        return pa.array([smith_waterman(*pair) for pair in pairs], outcome)
-
-    def with_words(passage: Column) -> Column:
-        first, count = passage.start.cast("int") + 1, (passage.end - passage.start).cast("int")
-        return passage.withField("words", F.slice("all_words", first, count))
+        outcomes = _align_pairs(item_words.to_numpy(False), passage_words.to_numpy(False))
+        return pa.StructArray.from_arrays(list(outcomes), ["score", "end"])
 
+    start, end = F.col("start").cast("int"), F.col("end").cast("int")
     listed = F.collect_list(F.struct("item", "start", "end")).alias("passages")
     excerpts = (
         attach(texts, store(passages.groupBy("doc_id").agg(listed)), "wanted", "inner")
         .select("doc_id", "wanted.passages", _word_hashes("text").alias("all_words"))
-        .select("doc_id", F.inline(F.transform("passages", with_words)))
+        .select("doc_id", "all_words", F.inline("passages"))
+        .withColumn("words", F.slice("all_words", start + 1, end - start))
+        .drop("all_words")
     )
     item_words = items.select("item", "item_id", _word_hashes("text").alias("item_words"))
     demand = passages.groupBy("item").agg(F.count("*").alias("n_rows"))
