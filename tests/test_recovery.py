@@ -300,6 +300,14 @@ def test_a_stopped_compaction_of_a_side_table_loses_and_doubles_nothing(spark, w
     assert rows.storage.files().count() == 1
 
 
+def test_piled_up_writes_of_a_side_table_are_compacted_whole(spark, workspace):
+    rows = RowSet(spark, workspace.name("aside"), spark.range(0).schema, "id")
+    for number in range(15):
+        rows.append(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in rows.read().collect()) == list(range(15))
+    assert rows.storage.files().count() == 1
+
+
 def test_a_stopped_compaction_of_the_index_leaves_it_exact(spark, table):
     merge(table, frame(spark, [later := (16, "GBP", 1.0, 1.0, at("2023-02-20"))]))
     with stopped_after("insert", of="trades__index"):

@@ -13,7 +13,7 @@ ENTRY = "entry_no"
 
 # The key of a ledger's partition is its number times this, plus the numbers that it replaces.
 _SPANS = 10**9
-_MERGED_AT_ONCE = 8
+_COMPACT_AT = 8
 
 
 def save_report(name: str, rows: DataFrame, file_format: str = "parquet") -> CatalogTable:
@@ -53,30 +53,26 @@ class Ledger:
         return rows.drop(ENTRY)
 
     def append(self, rows: DataFrame) -> None:
-        """Store the rows as they are. Whenever enough writes of one size pile up, merge them."""
+        """Store the rows as they are. Whenever enough writes pile up, compact the table."""
         if not self.storage.exists():
             self.storage.create(StructType([*self.schema, StructField(ENTRY, LongType())]))
-        live = self._write(rows, replaced=[])
-        while len(live) >= _MERGED_AT_ONCE and live[-_MERGED_AT_ONCE] % _SPANS == live[-1] % _SPANS:
-            live = self._merge(live[-_MERGED_AT_ONCE:], F.lit(True))
+        self._write(rows, replaced=[])
+        if len(self.storage.partitions()) >= _COMPACT_AT:
+            self.compact()
 
     def compact(self, keep: Column | None = None) -> None:
         """Rewrite the table as few files, without the rows that fail ``keep``."""
         live = self._drop_replaced() if self.storage.exists() else []
         if len(live) > 1 or (live and keep is not None):
-            self._merge(live, F.lit(True) if keep is None else keep)
+            rows = self.storage.read_partitions(live).where(F.lit(True) if keep is None else keep)
+            files = 1 + rows.count() // MAX_FILE_ROWS.get(self.storage.spark)
+            self._write(rows.repartition(files), replaced=live)
 
-    def _merge(self, keys: list[int], keep: Column) -> list[int]:
-        rows = self.storage.read_partitions(keys).where(keep)
-        files = 1 + rows.count() // MAX_FILE_ROWS.get(self.storage.spark)
-        return self._write(rows.repartition(files), replaced=keys)
-
-    def _write(self, rows: DataFrame, replaced: list[int]) -> list[int]:
+    def _write(self, rows: DataFrame, replaced: list[int]) -> None:
         number = max(self._drop_replaced(), default=-1) // _SPANS + 1
         key = number * _SPANS + number - min(map(_first_number, replaced), default=number)
         self.storage.insert(rows.withColumn(ENTRY, F.lit(key)), overwrite=True)
         self.storage.drop_partitions(replaced)
-        return self.storage.partitions()
 
     def _drop_replaced(self) -> list[int]:
         """Finish a merge that was stopped, and return the keys that remain."""
