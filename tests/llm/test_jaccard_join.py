@@ -106,6 +106,27 @@ def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
     assert tiled_rows == [0]
 
 
+def test_a_group_around_the_threshold_is_not_multiplied_by_its_hubs(spark, monkeypatch):
+    # Made up for the test: copies with so many edits that only some of them are linked.
+    chance = random.Random(5)
+    base = prose(chance, 400)
+    texts = numbered(chance, [edited(chance, base, chance.randint(4, 12)) for _ in range(300)])
+    spread_join, growth = jaccard_join.spread_join, []
+
+    def counted(rows, *arguments, **options):
+        joined = spread_join(rows, *arguments, **options)
+        if "probes" in rows.columns:
+            facing = joined.where("whole = other_whole AND probes != other_probes")
+            growth.append(facing.count() / rows.count())
+        return joined
+
+    monkeypatch.setattr(jaccard_join, "spread_join", counted)
+    found = similarity_components(documents(spark, texts)).collect()
+    links = all_links({number: shingles(text, 5) for number, text in texts.items()}, 0.8)
+    assert {row.doc_id: row.component_id for row in found} == least_reachable(texts, links)
+    assert growth == [1]
+
+
 def test_a_tie_links_and_repeated_or_nameless_rows_do_no_harm(spark):
     words = [f"w{number}" for number in range(100_000)]
     whole, tie, less = (" ".join(part) for part in (words, words[:80_000], words[20_001:]))

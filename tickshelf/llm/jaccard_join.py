@@ -12,7 +12,8 @@ Four things keep this affordable on a large corpus. None of them can lose a link
 * A document that is alone with its subset in more than H segments has no partner. Counting that
   first spares most documents the index of deletions, which has an entry for every shingle.
 * Candidates are never listed pair by pair. They meet in tiles of bounded size, where one matrix
-  product gives their exact overlaps.
+  product gives their exact overlaps. Documents find their tiles by cluster, and clusters that
+  meet in many documents are merged, so that a growing group does not fall into ever more of them.
 * For components, each candidate is first checked against the most typical document of its longest
   list, and documents that this connects are not compared again. A huge group of near copies thus
   costs one comparison per member; only members that stay outside are tiled against it, at a cost
@@ -54,6 +55,9 @@ _TILE = ("left_block", "right_block")
 _BLOCK_DOCUMENTS = 1024
 _BLOCK_SHINGLES = 500_000
 _FEWEST_BLOCK_DOCUMENTS = 100
+# How many of a hub's documents, and what share of them, tie it to the leader of their lists.
+_FEWEST_TIES = 16
+_TIED_SHARE = 0.25
 # The share of the sets from which the frequent deletions are estimated.
 _ESTIMATE_SHARE = 0.01
 
@@ -106,10 +110,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     with scratch_tables(docs.sparkSession) as store:
         members = store(_classes(docs, similarity, store))
         index = _Index.build(docs, members, similarity, store)
-        clusters = index.hubs.select(
-            "doc_id", F.col("hub").alias("cluster"), F.lit(False).alias("connected")
-        )
-        tiles = index.tiles(clusters, store).groupBy(*_TILE)
+        apart = index.hubs.select("doc_id", F.col("doc_id").alias("component"))
+        tiles = index.tiles(apart, store).groupBy(*_TILE)
         pairs = tiles.applyInArrow(
             _all_links(similarity.pigeonholes), "doc_id long, other_id long, similarity double"
         )
@@ -127,12 +129,10 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         members = store(_classes(docs, similarity, store))
         index = _Index.build(docs, members, similarity, store)
         known = connected_components(index.hub_links(similarity.pigeonholes), store)
-        clusters = index.hubs.join(known, "doc_id", "left").select(
-            "doc_id",
-            F.coalesce("component_id", "hub").alias("cluster"),
-            F.col("component_id").isNotNull().alias("connected"),
+        so_far = index.hubs.join(known, "doc_id", "left").select(
+            "doc_id", F.coalesce("component_id", "doc_id").alias("component")
         )
-        tiles = index.tiles(clusters, store).groupBy(*_TILE)
+        tiles = index.tiles(so_far, store).groupBy(*_TILE)
         further = tiles.applyInArrow(
             _spanning_links(similarity.pigeonholes), "doc_id long, other_id long"
         )
@@ -241,12 +241,14 @@ class _Index:
         postings: ``doc_id``; a list, named by ``signature`` and ``whole``; and whether the
             document ``probes`` that list or else stands in it.
         hubs: Each ``doc_id`` of the postings, with the most typical document near it as ``hub``.
+        clusters: The same documents, each with a ``cluster`` of documents like it.
     """
 
     sets: DataFrame
     lists: DataFrame
     postings: DataFrame
     hubs: DataFrame
+    clusters: DataFrame
 
     @classmethod
     def build(
@@ -274,7 +276,8 @@ class _Index:
         )
         weight = F.when(F.col("leader") == F.col("doc_id"), 0).otherwise(F.col("n_rows"))
         hubs = store(postings.groupBy("doc_id").agg(F.max_by("leader", weight).alias("hub")))
-        return cls(sets.drop("oddity"), lists, postings.drop("leader", "n_rows"), hubs)
+        clusters = _clusters(postings, hubs, store)
+        return cls(sets.drop("oddity"), lists, postings.drop("leader", "n_rows"), hubs, clusters)
 
     def hub_links(self, pigeonholes: Pigeonholes) -> DataFrame:
         """The pairs of a document and its hub that are linked."""
@@ -289,41 +292,34 @@ class _Index:
         linked = both.where(overlap * (above + below) >= total * above)
         return linked.select("doc_id", F.col("hub").alias("other_id"))
 
-    def tiles(self, clusters: DataFrame, store: Store) -> DataFrame:
+    def meetings(self, components: DataFrame, store: Store) -> DataFrame:
+        """Each document with every ``other_cluster`` that has a candidate of another component."""
+        postings = store(self.postings.join(self.clusters.join(components, "doc_id"), "doc_id"))
+        traits = (F.col(name).alias(f"other_{name}") for name in ("whole", "probes", "cluster"))
+        sole = F.when(F.min("component") == F.max("component"), F.min("component"))
+        sides = postings.groupBy("signature", *traits).agg(sole.alias("sole_component"))
+        is_settled = F.col("component").eqNullSafe(F.col("sole_component"))
+        return (
+            spread_join(postings, sides, ["signature"], counts=self.lists)
+            .where(F.expr("whole = other_whole AND probes != other_probes") & ~is_settled)
+            .select("doc_id", "component", "cluster", "other_cluster")
+            .distinct()
+        )
+
+    def tiles(self, components: DataFrame, store: Store) -> DataFrame:
         """Deal the sets out so that every candidate pair meets in exactly one tile.
 
         A cluster is cut into blocks, and a tile is a pair of blocks. A document enters only the
         tiles that its block forms with clusters in which it has a candidate.
 
         Args:
-            clusters: Each ``doc_id`` with a ``cluster`` of documents like it, and whether that
-                cluster is ``connected`` already, so that pairs within it can be skipped.
+            components: Each ``doc_id`` with the ``component`` that it is known to belong to. Pairs
+                within a component need not meet.
         """
+        meetings = store(self.meetings(components, store))
         sizes = self.sets.select("doc_id", F.array_size("shingles").alias("size"))
-        cluster = F.struct(F.col("cluster").alias("id"), "connected").alias("cluster")
-        clusters = store(clusters.join(sizes, "doc_id").select("doc_id", "size", cluster))
-        placed = spread_join(clusters, store(_extents(clusters)), ["cluster"]).select(
-            "doc_id", F.col("cluster.id").alias("cluster"), "cluster.connected", "blocks"
-        )
-        postings = store(self.postings.join(placed, "doc_id"))
-
-        traits = ["whole", "probes", "cluster", "connected", "blocks"]
-        sides = postings.select("signature", *(F.col(c).alias(f"other_{c}") for c in traits))
-        is_settled = F.expr("connected AND other_connected AND cluster = other_cluster")
-        meetings = (
-            spread_join(postings, sides.distinct(), ["signature"], counts=self.lists)
-            .where(F.expr("whole = other_whole AND probes != other_probes") & ~is_settled)
-            .drop("signature", "whole", "probes", "other_whole", "other_probes")
-            .distinct()
-        )
-        own_block = F.xxhash64("cluster", "connected", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        other_blocks = F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1),
-            lambda number: F.xxhash64("other_cluster", "other_connected", number),
-        )
-        routes = meetings.groupBy("doc_id", own_block.alias("block")).agg(
-            F.flatten(F.collect_list(other_blocks)).alias("other_blocks")
-        )
+        entrants = store(meetings.drop("other_cluster").distinct().join(sizes, "doc_id"))
+        routes = _routes(meetings, store(_extents(entrants)))
         routed = attach(self.sets, store(routes), "route", "inner").select(
             "doc_id", "shingles", "route.block", F.explode("route.other_blocks").alias("other")
         )
@@ -428,20 +424,73 @@ def _allocate(shared: DataFrame) -> DataFrame:
     )
 
 
-def _extents(clusters: DataFrame) -> DataFrame:
-    """The ``n_rows`` of each cluster, and the number of ``blocks`` that it is cut into.
+def _clusters(postings: DataFrame, hubs: DataFrame, store: Store) -> DataFrame:
+    """Each ``doc_id`` with its ``cluster``. Clusters steer the work and cannot change the result.
+
+    The larger a group of similar texts, the more hubs its members choose, and every posting is
+    repeated for each cluster in its list. So a cluster takes in all that hubs lead to, linked or
+    not, and the leaders in whose lists many of a hub's documents are found.
+    """
+    led = postings.select("doc_id", "leader").distinct().join(hubs, "doc_id")
+    common = led.groupBy("hub", "leader").count().where(F.col("count") >= _FEWEST_TIES)
+    # A hub leads a list of each of its documents, so its greatest count is their number.
+    share = F.col("count") / F.max("count").over(Window.partitionBy("hub"))
+    ties = common.withColumn("share", share).where(F.col("share") >= _TIED_SHARE)
+    links = hubs.union(ties.select("hub", "leader")).toDF("doc_id", "other_id")
+    return hubs.join(connected_components(links, store), "doc_id", "left").select(
+        "doc_id", F.coalesce("component_id", "doc_id").alias("cluster")
+    )
+
+
+def _extents(entrants: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each cluster, and its ``parts`` with the number of ``blocks`` in each.
+
+    A component that fills a block is the ``owner`` of a part, so that it need not meet itself. All
+    smaller ones share the part without an owner, which comes first.
 
     Large blocks mean fewer copies of each set. They are made smaller only if there would be too
     few tiles altogether to occupy all tasks.
     """
-    n_rows, tasks = F.col("n_rows"), SHUFFLE_PARTITIONS.get(clusters.sparkSession)
-    totals = clusters.groupBy("cluster").agg(
-        F.count("*").alias("n_rows"), F.sum("size").alias("size")
-    )
+    n_rows, tasks = F.col("n_rows"), SHUFFLE_PARTITIONS.get(entrants.sparkSession)
+    sums = F.sum("n_rows").alias("n_rows"), F.sum("size").alias("size")
+    components = entrants.withColumn("n_rows", F.lit(1)).groupBy("cluster", "component").agg(*sums)
+    totals = components.groupBy("cluster").agg(*sums)
     affordable = F.greatest(F.sum(n_rows) / tasks, F.sqrt(F.sum(n_rows**2) / (2 * tasks)))
     per_block = totals.agg(clamp(affordable, _FEWEST_BLOCK_DOCUMENTS, _BLOCK_DOCUMENTS)).first()[0]
     blocks = F.greatest(n_rows / per_block, F.col("size") / _BLOCK_SHINGLES)
-    return totals.select("cluster", "n_rows", F.ceil(blocks).alias("blocks"))
+    owner = F.when(blocks >= 1, F.col("component")).alias("owner")
+    part = F.struct("owner", F.ceil(blocks).alias("blocks"))
+    return (
+        components.groupBy("cluster", owner)
+        .agg(*sums)
+        .groupBy("cluster")
+        .agg(F.sum(n_rows).alias("n_rows"), F.sort_array(F.collect_list(part)).alias("parts"))
+    )
+
+
+def _routes(meetings: DataFrame, extents: DataFrame) -> DataFrame:
+    """Each document's ``block``, and the ``other_blocks`` that it has to meet."""
+    counts = meetings.groupBy("other_cluster").agg(F.count("*").alias("n_rows"))
+    of_others = extents.select("cluster", "parts").toDF("other_cluster", "other_parts")
+    placed = spread_join(meetings, extents, ["cluster"])
+    placed = spread_join(placed, of_others, ["other_cluster"], counts=counts)
+
+    def is_own(part: Column) -> Column:
+        return part.owner.eqNullSafe(F.col("component"))
+
+    def blocks_of(part: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("long"), part.blocks - 1)
+        return F.transform(numbers, lambda number: F.xxhash64("other_cluster", part.owner, number))
+
+    own = F.coalesce(F.get(F.filter("parts", is_own), 0), F.get("parts", 0))
+    own_block = F.xxhash64("cluster", own.owner, F.pmod(F.xxhash64("doc_id"), own.blocks))
+    foreign = F.filter("other_parts", lambda part: ~is_own(part))
+    other_blocks = F.flatten(F.transform(foreign, blocks_of))
+    return (
+        placed.select("doc_id", own_block.alias("block"), other_blocks.alias("other_blocks"))
+        .groupBy("doc_id", "block")
+        .agg(F.flatten(F.collect_list("other_blocks")).alias("other_blocks"))
+    )
 
 
 def _all_links(pigeonholes: Pigeonholes) -> Callable[[pa.Table], pa.Table]:
