@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import chain
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -85,6 +86,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def count_spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and count its Spark jobs. A sample, a shuffle and a write take one each."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def side_by_side(
     request: pytest.FixtureRequest, run: Callable[[str], object]

@@ -1,6 +1,7 @@
 """Creating tables: layout on disk, quarantine, and safety on a rerun."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.support import (
     at,
     by_seq,
     column,
+    count_spark_jobs,
     files_on_disk,
     frame,
     is_in_time_order,
@@ -139,6 +141,36 @@ def test_a_copy_has_its_own_unit_and_leaves_the_source_alone(spark, workspace):
     assert files_on_disk(monthly.storage) == files
 
 
+def test_a_sorted_table_is_copied_without_a_sample_or_a_shuffle(spark, workspace):
+    monthly = create_table(workspace.name("monthly"), frame(spark, HISTORY))
+
+    assert count_spark_jobs(spark, lambda: copy_table(monthly, workspace.name("copy"), "year")) == 1
+
+
+@pytest.mark.parametrize(
+    ("segment_unit", "unit"), [("day", "week"), ("hour", "year"), ("month", "hour")]
+)
+def test_a_copy_sorts_appended_rows_and_keeps_repeats_and_nulls(
+    spark, workspace, segment_unit, unit
+):
+    stored = [*HISTORY, *HISTORY[5:]]
+    late = [(30 - hour, None, None, 1.0, at(f"2023-01-10 {hour:02}:00")) for hour in (3, 13, 14)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = frame(spark, [*stored, (99, "EURO", 1.0, 1.0, None)])
+        source = create_table(workspace.name("source"), rows, Layout(segment_unit=segment_unit))
+    append(source, frame(spark, late))
+
+    copy = copy_table(source, workspace.name("copy"), unit)
+    assert Counter(by_seq(copy.read())) == Counter(stored + late)
+    assert is_in_time_order(copy)
+
+
+def test_an_empty_table_can_be_copied(spark, workspace):
+    empty = create_table(workspace.name("empty"), frame(spark, []))
+
+    assert by_seq(copy_table(empty, workspace.name("copy"), "week").read()) == []
+
+
 def test_sql_text_creates_and_queries_the_same_kind_of_table(spark, workspace):
     table = create_table_as(
         spark,

change_partition_unit: copy sorted segments file by file

Symptom: Each copy into another partition unit read the source table twice and shuffled all of it.
Evidence: On 4.0 million trades, each of the two copies had a sampling scan and a 140 MB range shuffle, to sort rows that were already stored in order.
Fix: copy_table writes each file of a sorted segment straight into the copy. Only unsorted segments, and hourly segments that become daily ones, are still shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 703 s, shuffle 4.41 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.91 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3430 -> 2669 s, shuffle 27.27 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 32.34 -> 22.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 796 -> 666 s, shuffle 4.73 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.89 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -42,6 +42,16 @@ def in_storage_order(rows: DataFrame, layout: Layout, presorted: bool = False) -
     return ranges.sortWithinPartitions(PARTITION_KEY, SEGMENT_KEY, *layout.order)
 
 
+def presorted_rows(snapshot: Snapshot, layout: Layout) -> DataFrame:
+    """All stored rows, dealt out so that the tasks which share a segment do not overlap in time.
+
+    The files of a sorted segment are such ranges already, so only unsorted segments are shuffled.
+    """
+    unsorted = snapshot.state.unsorted
+    rows = snapshot.rows_in({*snapshot.segments} - {*unsorted}, files_apart=True)
+    return rows.unionByName(_in_ranges(snapshot.rows_in(unsorted), layout)) if unsorted else rows
+
+
 def recover(table: TimeSeriesTable) -> Snapshot:
     """Undo or finish an interrupted commit, and return the table as a writer may build on it.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickshelf.plans.settings import MAX_FILE_ROWS
 from tickshelf.tables.catalog import CatalogTable, TableError
-from tickshelf.tables.commits import in_storage_order, recover
+from tickshelf.tables.commits import in_storage_order, presorted_rows, recover
 from tickshelf.tables.layout import BOOKKEEPING, COMMIT, PARTITION_KEY, SEGMENT_KEY, Layout
 from tickshelf.tables.state import PARKING_KEY, Snapshot, TableState
 from tickshelf.tables.table import (
@@ -70,9 +70,16 @@ def create_empty_table(
 def copy_table(
     source: TimeSeriesTable, name: str, unit: str, *, if_absent: bool = False
 ) -> TimeSeriesTable:
-    """Copy a table's rows into a new one with another partition unit."""
+    """Copy a table's rows into a new one with another partition unit.
+
+    Sorted segments are copied file by file, in one pass and without a shuffle. Hourly segments
+    that become daily ones are arranged anew, so that a day does not keep a file for every hour.
+    """
     layout = replace(source.layout, unit=unit, segment_unit=None)
-    return create_table(name, source.read(), layout, if_absent=if_absent)
+    if "hour" in source.layout.units and unit != "hour":
+        return create_table(name, source.read(), layout, if_absent=if_absent)
+    rows = presorted_rows(source.snapshot(), source.layout).drop(*BOOKKEEPING)
+    return create_table(name, rows, layout, if_absent=if_absent, presorted=True)
 
 
 def add_index(table: TimeSeriesTable, column: str) -> TimeSeriesTable:
