@@ -53,6 +53,7 @@ from tickshelf.tables import (
     upsert,
 )
 from tickshelf.tables.catalog import CatalogTable
+from tickshelf.tables.symbol_index import SymbolIndex
 
 TIMELESS = (99, "EURO", 1.0, 1.0, None)
 
@@ -337,6 +338,40 @@ def test_each_column_takes_its_latest_correction(spark, table, any_slicing):
     assert sorted(column(unmatched_corrections(table), "id")) == [4, 5]
 
 
+def correct(table, name, rows):
+    """Correct one column by rows of an id, a target and a new value."""
+    schema = f"id BIGINT, target BIGINT, value {table.schema[name].dataType.simpleString()}"
+    names = {"id_column": "id", "target_column": "target", "new_values": {name: "value"}}
+    return apply_corrections(table, frame(table.spark, rows, schema), recount=False, **names)
+
+
+def test_rewrites_that_keep_the_symbols_do_not_count_the_rows_again(spark, workspace):
+    rows = frame(spark, [*HISTORY, HISTORY[7]])
+    table = create_table(workspace.name("trades"), rows, Layout(index_column="symbol"))
+    append(table, frame(spark, LATE[:1]))
+    with patch.object(SymbolIndex, "_count", side_effect=AssertionError("counted again")):
+        assert correct(table, "price", [(1, 8, 1.0)]) == 2
+        assert compact(table) == [JANUARY]
+
+    january = table.index.counts(table.snapshot(), [JANUARY]).orderBy("segment_key", "symbol")
+    assert january.select("segment_key", "symbol", "row_count", "commit_no").collect() == [
+        (2023010100, "EURO", 1, 0),
+        (2023010200, "EURO", 1, 0),
+        (2023011000, "EURO", 1, 3),
+        (2023011000, "USD", 2, 3),
+        (2023011100, "euro", 1, 0),
+        (2023011200, None, 2, 2),
+        (2023011300, "EURO", 1, 0),
+    ]
+    assert_index_is_exact(table)
+
+
+def test_a_corrected_symbol_reaches_the_index(table):
+    assert correct(table, "symbol", [(1, 8, "GBP")]) == 1
+    assert column(table.read(symbols="GBP")) == [8]
+    assert_index_is_exact(table)
+
+
 @pytest.mark.parametrize("loads", [(0, 1), (1, 0, 1)])
 def test_an_upsert_by_time_keeps_the_last_arrival_whole(spark, workspace, loads):
     noon, night = at("2023-01-10 12:00"), at("2023-02-10 23:00")

@@ -54,7 +54,7 @@ def restate_closed_days(
     books = TimeSeriesTable.open(spark, name)
 
     append(trades, feed_trades(workspace, data_dir))
-    correct_trades(trades, read_dataset(spark, data_dir, "trade_corrections"))
+    correct_trades(trades, read_dataset(spark, data_dir, "trade_corrections"), recount=False)
     compact(trades)
     _restate(books, trades, accounts, rules)
     trade_date = utc_date("day_start").alias("trade_date")

@@ -182,7 +182,11 @@ def audit_trade_table(
 
 
 def correct_trades(
-    table: TimeSeriesTable, corrections: DataFrame, keep_from: datetime | None = None
+    table: TimeSeriesTable,
+    corrections: DataFrame,
+    keep_from: datetime | None = None,
+    *,
+    recount: bool = True,
 ) -> int:
     """Apply rows of ``trade_corrections`` to a trade table; return how many trades changed."""
     return apply_corrections(
@@ -192,4 +196,5 @@ def correct_trades(
         target_column="trade_seq",
         new_values={"price": "new_price", "amount": "new_amount"},
         keep_from=keep_from,
+        recount=recount,
     )

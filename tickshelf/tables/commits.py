@@ -81,6 +81,7 @@ def commit(
     added: DataFrame | None = None,
     kept: DataFrame | None = None,
     keeps_order: bool = True,
+    keeps_counts: bool = False,
     presorted: bool = False,
     last_seq: int | None = None,
     label: str | None = None,
@@ -92,6 +93,7 @@ def commit(
         added: New rows with their keys, for appended and replaced segments.
         kept: Stored rows, possibly altered, that the replaced segments go on holding.
         keeps_order: False if appended rows may be older than rows of the same segment.
+        keeps_counts: The commit only rewrites rows, all of them with their indexed value as it is.
         presorted: The rows' Spark partitions already are consecutive ranges of time.
         last_seq: A number that no stored or added arrival number exceeds, if one is known.
         label: A name to record with the commit.
@@ -121,7 +123,7 @@ def commit(
     )
     _advance(table, current, published)
     log.info("Published commit %d of %s: %s", published.commit, table.name, published.settling)
-    return _settle(table, published)
+    return _settle(table, published, keeps_counts=keeps_counts)
 
 
 def change_values(
@@ -131,6 +133,7 @@ def change_values(
     change: Callable[[DataFrame], DataFrame],
     *,
     shuffles: bool = False,
+    keeps_counts: bool = False,
     label: str | None = None,
 ) -> None:
     """Commit ``change(rows)`` in place of some segments' rows, which keep their place in time.
@@ -140,13 +143,21 @@ def change_values(
 
     Args:
         shuffles: The change itself moves rows between tasks, so all have to be arranged anew.
+        keeps_counts: The change leaves the indexed column alone, so its counts stay right.
     """
     disordered = {*segments} if shuffles else {*segments} & {*snapshot.state.unsorted}
     rows = change(snapshot.rows_in({*segments} - disordered, files_apart=True))
     if disordered:
         rows = rows.unionByName(_in_ranges(change(snapshot.rows_in(disordered)), table.layout))
-    changes = Changes(replaced=sorted(segments))
-    commit(table, snapshot.state, changes, kept=rows, presorted=True, label=label)
+    commit(
+        table,
+        snapshot.state,
+        Changes(replaced=sorted(segments)),
+        kept=rows,
+        keeps_counts=keeps_counts,
+        presorted=True,
+        label=label,
+    )
 
 
 def _in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -179,15 +190,20 @@ def _staged(table: TimeSeriesTable, keys: list[int]) -> list[int]:
     return [key for key in keys if key + STAGING_OFFSET in listed]
 
 
-def _settle(table: TimeSeriesTable, state: TableState, resumed: bool = False) -> TableState:
+def _settle(
+    table: TimeSeriesTable, state: TableState, resumed: bool = False, keeps_counts: bool = False
+) -> TableState:
     changes, storage = state.settling, table.storage
     waiting = _staged(table, changes.replaced)
     storage.drop_partitions([*waiting, *changes.dropped])
     for key in waiting:
         storage.rename_partition(key + STAGING_OFFSET, key)
     if table.layout.index_column is not None:
-        catch_up = table.index.recount if resumed else table.index.follow
-        catch_up(Snapshot.take(storage, state))
+        snapshot = Snapshot.take(storage, state)
+        if resumed:
+            table.index.recount(snapshot)
+        else:
+            table.index.follow(snapshot, keeps_counts)
     settled = replace(state, settling=Changes())
     settled.save(storage)
     return settled

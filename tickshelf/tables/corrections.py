@@ -33,6 +33,7 @@ def apply_corrections(
     target_column: str,
     new_values: Mapping[str, str],
     keep_from: datetime | None = None,
+    recount: bool = True,
 ) -> int:
     """Give rows their latest corrected values, and return how many rows changed.
 
@@ -45,6 +46,8 @@ def apply_corrections(
         new_values: For each stored column, the column of ``corrections`` with its new value.
         keep_from: Partitions that end by this time are about to be dropped. Corrections of their
             rows are logged as matched, but not applied.
+        recount: Read the rewritten segments back to count them for the index. Otherwise they keep
+            their counts, unless the indexed column itself is corrected.
     """
     table.check_numbered()
     table.check_assignable(new_values)
@@ -75,7 +78,10 @@ def apply_corrections(
 
         if keep_from is not None:
             counts = {key: n for key, n in counts.items() if key >= table.layout.key_of(keep_from)}
-        change_values(table, snapshot, counts, patched, shuffles=not small)
+        keeps_counts = not recount and table.layout.index_column not in new_values
+        change_values(
+            table, snapshot, counts, patched, shuffles=not small, keeps_counts=keeps_counts
+        )
     return sum(counts.values())
 
 

@@ -102,7 +102,8 @@ def compact(table: TimeSeriesTable, partitions: Collection[int] | None = None) -
     """
     snapshot = recover(table)
     keys = snapshot.state.unsorted if partitions is None else snapshot.segments_of(partitions)
-    commit(table, snapshot.state, Changes(replaced=keys), kept=snapshot.rows_in(keys))
+    rows = snapshot.rows_in(keys)
+    commit(table, snapshot.state, Changes(replaced=keys), kept=rows, keeps_counts=True)
     return sorted(snapshot.partitions_of(keys))
 
 

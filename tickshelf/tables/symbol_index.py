@@ -84,24 +84,32 @@ class SymbolIndex:
         self.storage.create(counts.schema)
         self._write(counts)
 
-    def follow(self, snapshot: Snapshot) -> None:
-        """Catch up with the commit that is settling, leaving all other partitions alone."""
+    def follow(self, snapshot: Snapshot, keeps_counts: bool = False) -> None:
+        """Catch up with the commit that is settling, leaving all other partitions alone.
+
+        Args:
+            keeps_counts: The commit only rewrote rows, each with the symbol that it had. The
+                counts of its segments just take its number, and the table is not read.
+        """
         changes, segment = snapshot.state.settling, F.col(SEGMENT_KEY)
         touched = snapshot.partitions_of(changes.keys)
         self.storage.drop_partitions(touched - {*snapshot.partitions})
         if touched.isdisjoint(snapshot.partitions):
             return
+        if keeps_counts:
+            number = F.when(segment.isin(changes.replaced), snapshot.state.commit)
+            earlier = self.storage.read_partitions(touched)
+            counts = earlier.withColumn(COMMIT, number.otherwise(F.col(COMMIT)))
+            self._write(self._merged(counts), overwrite=True)
+            return
+
         is_written = (F.col(COMMIT) == snapshot.state.commit) | segment.isin(changes.replaced)
         written = snapshot.rows_in([*changes.appended, *changes.replaced]).where(is_written)
         counts = self._count(written, snapshot)
         if changes.removes_files:
             earlier = self.storage.read_partitions(touched & {*self.storage.partitions()})
-            counts = (
-                earlier.where(~segment.isin([*changes.replaced, *changes.dropped]))
-                .unionByName(counts)
-                .groupBy(self.column, PARTITION_KEY, SEGMENT_KEY)
-                .agg(F.sum("row_count").alias("row_count"), F.max(COMMIT).alias(COMMIT))
-            )
+            others = earlier.where(~segment.isin([*changes.replaced, *changes.dropped]))
+            counts = self._merged(others.unionByName(counts))
         self._write(counts, overwrite=changes.removes_files)
 
     def recount(self, snapshot: Snapshot) -> None:
@@ -115,6 +123,11 @@ class SymbolIndex:
             F.count("*").alias("row_count"), F.lit(snapshot.state.commit).cast("long").alias(COMMIT)
         )
 
+    def _merged(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(self.column, PARTITION_KEY, SEGMENT_KEY).agg(
+            F.sum("row_count").alias("row_count"), F.max(COMMIT).alias(COMMIT)
+        )
+
     def _by_partition(self, counts: DataFrame) -> DataFrame:
         named = counts.where(F.col(self.column).isNotNull())
         return named.groupBy(self.column, PARTITION_KEY).agg(F.sum("row_count").alias("row_count"))
