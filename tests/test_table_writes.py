@@ -53,6 +53,7 @@ from tickshelf.tables import (
     upsert,
 )
 from tickshelf.tables.catalog import CatalogTable
+from tickshelf.tables.corrections import _near_targets
 from tickshelf.tables.symbol_index import SymbolIndex
 
 TIMELESS = (99, "EURO", 1.0, 1.0, None)
@@ -372,6 +373,24 @@ def test_a_corrected_symbol_reaches_the_index(table):
     assert_index_is_exact(table)
 
 
+def test_a_stray_target_does_not_widen_the_search_to_the_rows_between(spark, table):
+    targets = frame(spark, [(-500,), (14,), (15,), (None,)], "seq BIGINT")
+    searched = table.read().where(_near_targets(targets, "seq", -500, 15))
+
+    assert sorted(column(searched)) == [14, 15]
+
+
+@pytest.mark.parametrize(
+    ("targets", "matched"),
+    [([], []), ([None], []), ([-(2**63), 1, 1, 15, None, 2**63 - 1], [1, 15])],
+)
+def test_missing_repeated_and_extreme_targets_are_searched_for(table, targets, matched):
+    rows = [(number, target, -1.0) for number, target in enumerate(targets)]
+
+    assert correct(table, "price", rows) == len(matched)
+    assert sorted(column(table.read().where("price = -1"))) == matched
+
+
 @pytest.mark.parametrize("loads", [(0, 1), (1, 0, 1)])
 def test_an_upsert_by_time_keeps_the_last_arrival_whole(spark, workspace, loads):
     noon, night = at("2023-01-10 12:00"), at("2023-02-10 23:00")

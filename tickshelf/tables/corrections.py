@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -23,6 +23,8 @@ from tickshelf.tables.side_tables import Ledger, RowSet
 from tickshelf.tables.table import TimeSeriesTable
 
 _MATCHED = "matched_a_row"
+# Enough ranges to pass over most of a long history, and few enough to test for every row.
+_TARGET_RANGES = 32
 
 
 def apply_corrections(
@@ -63,9 +65,9 @@ def apply_corrections(
     differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in corrected.items()))
 
     with cached(latest.withColumnRenamed(target_column, seq)) as patches:
+        candidates = snapshot.rows.where(_near_targets(patches, seq, first_target, last_target))
         if small := fits_broadcast(patches):
             patches = F.broadcast(patches)
-        candidates = snapshot.rows.where(F.col(seq).between(first_target, last_target))
         hits = candidates.join(patches, seq).select(seq, SEGMENT_KEY, differs.alias("_differs"))
         with cached(hits) as found:
             counts = dict(found.where("_differs").groupBy(SEGMENT_KEY).count().collect())
@@ -101,6 +103,17 @@ def _log_name(table: TimeSeriesTable) -> str:
     return f"{table.name}__corrections"
 
 
+def _near_targets(patches: DataFrame, seq: str, first: int | None, last: int | None) -> Column:
+    """A filter for a few ranges of arrival numbers that hold all targets, which prunes row groups.
+
+    With a single range, one old or mistyped target would have the whole history searched.
+    """
+    bucket = F.width_bucket(seq, F.lit(first), F.lit(last), _TARGET_RANGES)
+    ranges = patches.where(F.col(seq).isNotNull()).groupBy(bucket).agg(F.min(seq), F.max(seq))
+    tests = (F.col(seq).between(low, high) for _, low, high in ranges.collect())
+    return reduce(or_, tests, F.lit(False))
+
+
 def _latest_values(
     corrections: DataFrame,
     logged: DataFrame,
