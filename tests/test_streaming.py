@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,10 +20,12 @@ from tests.support import (
     column,
     files_on_disk,
     frame,
+    is_in_time_order,
     segments_changed,
     settings,
 )
 from tickshelf.jobs.streams.series_ingest import stream_ingest_quotes
+from tickshelf.jobs.streams.trade_ingest import stream_merge_late_trades
 from tickshelf.operators.bars import price_bars
 from tickshelf.plans.settings import MAX_BATCH_BYTES
 from tickshelf.sources.datasets import FEED_SCHEMAS, follow_dataset
@@ -31,6 +34,7 @@ from tickshelf.streaming.runner import (
     drain,
     in_steps,
     ingesting,
+    reading_once,
     start_ingest,
     wait_until_committed,
 )
@@ -69,6 +73,38 @@ def test_a_batch_is_committed_in_steps_in_order_of_arrival(spark):
     assert [row for step in steps for row in step] == HISTORY
 
 
+def test_a_feed_that_is_merged_in_several_commits_is_read_once(spark, workspace, tmp_path):
+    def delivered(rows):
+        padded = [(*row, None, None, None, None, None, 1) for row in rows]
+        return frame(spark, padded, FEED_SCHEMAS["trade_feed"]).coalesce(1)
+
+    def start_and_keep(*arguments):
+        queries.append(start_ingest(*arguments))
+        return queries[-1]
+
+    queries, late = [], [*LATE, (19, None, None, None, at("2023-01-10 11:00"))]
+    feed = [*late, HISTORY[4], (99, "EURO", 1.0, 1.0, None)]
+    delivered(HISTORY).drop("batch_no").write.parquet(f"{tmp_path}/trades.parquet")
+    delivered(feed * 2).write.parquet(f"{tmp_path}/trade_feed.parquet")
+    with patch("tickshelf.streaming.runner.start_ingest", start_and_keep):
+        stored = stream_merge_late_trades(spark, str(tmp_path), database=workspace.database)
+
+    assert sum(batch.numInputRows for batch in queries[0].recentProgress) == 2 * len(feed)
+    assert by_seq(stored.drop("partition_start")) == HISTORY + late
+    table = TimeSeriesTable.open(spark, workspace.name("trades"))
+    assert table.snapshot().state.commit > 1
+    assert column(table.quarantine.read()) == [99]
+    assert is_in_time_order(table)
+
+
+def test_a_kept_batch_is_released_even_if_its_commit_fails(spark):
+    batch = frame(spark, HISTORY)
+    with pytest.raises(ZeroDivisionError):
+        reading_once(lambda rows: rows.count() / 0)(batch)
+
+    assert not batch.storageLevel.useDisk
+
+
 @pytest.mark.parametrize("shape", ["one file", "many files", "partitioned"])
 def test_any_shape_of_dataset_is_streamed_whole_and_only_once(spark, workspace, tmp_path, shape):
     quotes = [(seq, "EURO", seq % 3 or None, 1.0, 2.0, at("2023-01-01")) for seq in range(12)]

@@ -30,6 +30,7 @@ from tickshelf.streaming.runner import (
     drain,
     in_steps,
     ingesting,
+    reading_once,
     wait_until_committed,
 )
 from tickshelf.tables import TimeSeriesTable, append, merge
@@ -59,7 +60,8 @@ def stream_merge_late_trades(
     table = store_trades(workspace, data_dir)
     feed = follow_dataset(spark, data_dir, "trade_feed").drop("batch_no")
     progress = workspace.folder("trade_merge_progress")
-    with ingesting(feed, in_steps(partial(merge, table), commits), progress, commit_lag) as query:
+    sink = reading_once(in_steps(partial(merge, table), commits))
+    with ingesting(feed, sink, progress, commit_lag) as query:
         query.processAllAvailable()
     return trades_by_partition(table)
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 from itertools import pairwise
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -85,6 +86,24 @@ def in_steps(sink: Sink, commits: int, arrival_column: str = "seq") -> Sink:
     return commit_in_steps
 
 
+def reading_once(sink: Sink) -> Sink:
+    """A sink that reads each batch's files once, however many passes ``sink`` makes over it.
+
+    Spark pushes neither filters nor the choice of columns into a stream's batch, so every pass
+    would read all of it again. The rows wait on the executors' disks until the batch is committed,
+    which takes no memory from its sorts. Lost blocks are read anew.
+    """
+
+    def commit_kept(batch: DataFrame) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            sink(batch)
+        finally:
+            batch.unpersist()
+
+    return commit_kept
+
+
 def check_commit_lag(commit_lag: timedelta) -> None:
     """Raise ``ValueError`` for a commit lag that is out of bounds."""
     if not MIN_COMMIT_LAG <= commit_lag <= MAX_COMMIT_LAG:
